@@ -168,13 +168,14 @@ def zone_index(zones: DataFrame, level: str, *parents: str) -> ZoneIndex:
     return ZoneIndex(zones.select(*codes, "geom"), "geom")
 
 
-def map_legs_to_zones(points: DataFrame, zones: DataFrame, level: str) -> DataFrame:
+def map_legs_to_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per leg, start zone and end zone. An end in no zone counts once, with nulls.
 
     Both ends are looked up in one pass over the legs. ``uuid`` ties together the rows of a leg that
     overlapping zones multiply. It is drawn after the last join and is never a key, so a task that
     is run again cannot mismatch rows.
     """
+    level = "sa1" if "origin_sa1" in zones.columns else "sa4"
     index = zone_index(zones, level, "gcc", "state")
     placed = index.with_zones(points, "s_geom.lon", "s_geom.lat", "origin")
     placed = index.with_zones(placed, "e_geom.lon", "e_geom.lat", "destination")
@@ -242,12 +243,12 @@ def leg_points(spark: SparkSession, root: str) -> DataFrame:
 
 def legs_mapped_sa4(spark: SparkSession, root: str) -> DataFrame:
     """Monthly legs with the SA4 zones of both ends."""
-    return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa4_zones"), "sa4")
+    return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa4_zones"))
 
 
 def legs_mapped_sa1(spark: SparkSession, root: str) -> DataFrame:
     """Monthly legs with the SA1 zones of both ends."""
-    return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa1_zones"), "sa1")
+    return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa1_zones"))
 
 
 def combined_movements(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,9 @@ TRIP_ZONES = tuple(f"{end}_{level}" for end in UNIT_OF_END for level in ZONE_LEV
 COARSE_TRIP_ZONES = tuple(name for name in TRIP_ZONES if not name.endswith("_sa3"))
 _EXTRACT = ("start_time_converted", "agent_id", "dominant_mode", *COARSE_TRIP_ZONES, "distance", "weight")
 
+# What a later delivery can change about a trip, in the order that breaks ties within a delivery.
+_REVISABLE = ("end_time", "distance", "dominant_mode", "start_geo_unit_id", "end_geo_unit_id")
+
 
 def period() -> Column:
     """The month in which a row was delivered."""
@@ -137,6 +140,34 @@ def retain_single_leg_trips(base: DataFrame) -> DataFrame:
     return kept.select("*", F.lit("1").alias("retain"), local_date())
 
 
+def is_identified() -> Column:
+    """Whether a row has the agent and start time by which versions of one trip are recognised."""
+    return F.col("agent_id").isNotNull() & F.col("start_time").isNotNull()
+
+
+def trip_versions(trips: DataFrame) -> DataFrame:
+    """Identified trips as rows of the current trip table, each delivered on its own day."""
+    return trips.where(is_identified()).select(
+        "agent_id",
+        "start_time",
+        *_REVISABLE,
+        F.col("start_time").cast("date").alias("travel_date"),
+        F.col("file_date").alias("first_delivered"),
+        F.col("file_date").alias("last_delivered"),
+    )
+
+
+def latest_trip_versions(versions: DataFrame) -> DataFrame:
+    """One row per trip, from its last delivery. Order, grouping and repeats do not matter."""
+    latest = F.max(F.struct("last_delivered", *_REVISABLE)).alias("latest")
+    return (
+        versions.groupBy("agent_id", "start_time", "travel_date")
+        .agg(F.min("first_delivered").alias("first_delivered"), latest)
+        .select("*", "latest.*")
+        .select(versions.columns)
+    )
+
+
 def base_trips(spark: SparkSession, root: str) -> DataFrame:
     """Trips touching the home state, with weight, zones and local start time."""
     return read_trip_base(Feeds(spark, root)).drop(CONTENT_KEY)

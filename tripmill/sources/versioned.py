@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from tripmill.sources.files import Files
 _PARTITION = "part"
 
 
+class Written(NamedTuple):
+    """The rows of one version, read back from storage, and the sorted keys of their partitions."""
+
+    rows: DataFrame
+    partitions: list[str]
+
+
 class VersionedTable:
     """A table whose upserts survive being stopped at any point.
 
@@ -45,9 +53,13 @@ class VersionedTable:
         """What the writer of the latest version recorded with it."""
         return self._listing(None).get("notes", {})
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The keys of the partitions that the rows belong in."""
-        return sorted(key for (key,) in rows.select(self._partition).distinct().collect())
+    def partitions_of(self, rows: DataFrame, before: int | None = None) -> list[str]:
+        """The keys of the existing partitions that any of the rows belong in."""
+        existing = self.partitions(before)
+        if not existing:
+            return []
+        keys = rows.select(self._partition).distinct().collect()
+        return sorted(key for (key,) in keys if key in existing)
 
     def read(self) -> DataFrame:
         """The latest version of the whole table."""
@@ -62,15 +74,11 @@ class VersionedTable:
         """Columns of some partitions as they were before a version; empty if there were none."""
         folders = self.partitions(before)
         keys = folders if partitions is None else partitions
-        paths = [self._files.path(path) for key in keys for path in folders.get(key, [])]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self._spark.range(0).select(*nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._load(schema, [path for key in keys for path in folders.get(key, [])])
 
-    def append(self, version: int, rows: DataFrame) -> None:
+    def append(self, version: int, rows: DataFrame) -> Written:
         """Add rows as the given version."""
-        self.replace(version, rows, ())
+        return self.replace(version, rows, ())
 
     def replace(
         self,
@@ -78,22 +86,34 @@ class VersionedTable:
         rows: DataFrame,
         partitions: Iterable[str] | None = None,
         notes: dict | None = None,
-    ) -> None:
+    ) -> Written:
         """Put rows in place of some partitions, or of all, as the given version."""
         if self._files.exists(_listing_path(version + 1)):
             raise ValueError(f"{self._files.root} is already past version {version}")
-        if self._files.exists(_listing_path(version)):
-            return
-        kept = self.partitions(before=version)
-        for key in list(kept) if partitions is None else partitions:
-            kept.pop(key, None)
+        if not self._files.exists(_listing_path(version)):
+            kept = self.partitions(before=version)
+            for key in list(kept) if partitions is None else partitions:
+                kept.pop(key, None)
+            for path in self._write(version, rows):
+                kept.setdefault(path.rpartition("=")[2], []).append(path)
+            listing = {"schema": rows.schema.jsonValue(), "partitions": kept, "notes": notes or {}}
+            self._files.publish_text(json.dumps(listing), _listing_path(version))
+        newest = {key: paths[-1] for key, paths in self.partitions(before=version + 1).items()}
+        own = {key: path for key, path in newest.items() if path.startswith(f"data/{version}-")}
+        return Written(self._load(rows.schema, list(own.values())), sorted(own))
+
+    def _write(self, version: int, rows: DataFrame) -> list[str]:
+        """Write to a folder that no earlier attempt can have used, in files of even size."""
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        keyed = rows.withColumn(_PARTITION, self._partition)
+        keyed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
         keyed.write.partitionBy(_PARTITION).parquet(self._files.path(folder))
-        for path in self._files.matching(f"{folder}/{_PARTITION}=*"):
-            kept.setdefault(path.rpartition("=")[2], []).append(path)
-        listing = {"schema": rows.schema.jsonValue(), "partitions": kept, "notes": notes or {}}
-        self._files.publish_text(json.dumps(listing), _listing_path(version))
+        return self._files.matching(f"{folder}/{_PARTITION}=*")
+
+    def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if folders:
+            return self._spark.read.schema(schema).parquet(*map(self._files.path, folders))
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self._spark.range(0).select(*nulls).limit(0)
 
     def _listing(self, before: int | None) -> dict:
         version = (self.next_version() if before is None else before) - 1

@@ -1,0 +1,35 @@
+"""Events from the cell inventory as its snapshots land."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.plans.cells import snapshot_statuses, status_changes, usable_cells
+from tripmill.streaming.runner import StreamJob, replay
+
+
+class CellStatusStream(StreamJob):
+    """Append an event whenever a cell first appears or changes status.
+
+    A cell's last known status is that of its latest event, so the events are the only state.
+    Snapshots must land whole and in date order, and a batch must not cut through one.
+    """
+
+    name = "stream_cell_status_changes"
+
+    def partition(self) -> Column:
+        return F.col("file_date")
+
+    def stream(self) -> DataFrame:
+        return usable_cells(self.arriving("cell_lines")).select("cgi", "file_date", "cell_status")
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        arrived = snapshot_statuses(batch)
+        known = self.table.stored(arrived.schema, before=version)
+        timeline = known.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        events = status_changes(timeline).where("is_new")
+        self.table.append(version, events.select("cgi", "file_date", "old_status", "new_status"))
+
+
+def stream_cell_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's first status and every change of it, as streamed from the inventory."""
+    return replay(CellStatusStream, spark, root)

@@ -1,0 +1,53 @@
+"""The daily stay metrics, revised as more of each agent's day arrives."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.functions.clock import month_text
+from tripmill.operators.weighting import weighted_mean
+from tripmill.plans.stays import NEAR_HOME, agent_days_near_home
+from tripmill.plans.trips import HOME_STATE
+from tripmill.streaming.runner import StreamJob, replay, upsert
+
+
+class StayMetricStream(StreamJob):
+    """Keep each home SA2's daily population and minutes near home.
+
+    A larger weight applies to an agent's earlier minutes too, so zone totals cannot be added to.
+    Agent-days are stored by day, and the days that a batch touches are totalled anew from them.
+    """
+
+    name = "stream_stay_metrics"
+
+    def partition(self) -> Column:
+        return month_text("file_date")
+
+    def stream(self) -> DataFrame:
+        return self.arriving("stays").where(F.col(NEAR_HOME) & F.col("home_sa2").startswith(HOME_STATE))
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        agent_days = self.stored_table("agent_days", F.col("file_date"))
+        added = agent_days_near_home(batch)
+        days = agent_days.partitions_of(batch, before=version)
+        merged = (
+            agent_days.stored(added.schema, days, before=version)
+            .unionByName(added)
+            .groupBy("file_date", "agent_id", "home_sa2")
+            .agg(F.sum("minutes").alias("minutes"), F.max("weight").alias("weight"))
+        )
+        revised, _ = agent_days.replace(version, merged, days)
+        metrics = (
+            revised.where(F.col("weight") >= 1)
+            .groupBy("file_date", "home_sa2")
+            .agg(
+                F.sum("weight").alias("unique_agents"),
+                F.sum(F.col("minutes") * F.col("weight")).alias("total_duration_mins"),
+                weighted_mean(F.col("minutes")).alias("mean_stay_duration"),
+            )
+        )
+        upsert(self.table, version, metrics, ["file_date", "home_sa2"])
+
+
+def stream_stay_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stay metrics per home SA2, as streamed from the stay feed."""
+    return replay(StayMetricStream, spark, root)

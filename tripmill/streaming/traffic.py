@@ -1,0 +1,131 @@
+"""Departures, leg flows and link speeds, corrected in place however late a trip arrives."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.functions.clock import month_text
+from tripmill.functions.numbers import is_length
+from tripmill.functions.text import is_filled, label
+from tripmill.plans.legs import unpack_legs, zone_index
+from tripmill.plans.links import speed_kmh, timed_traversals
+from tripmill.plans.trips import build_trip_base, is_late, is_multi_leg, with_trip_zones
+from tripmill.streaming.runner import StreamJob, cached, replay, upsert
+
+
+class ZoneDepartureStream(StreamJob):
+    """Keep hourly counts of the trips leaving each SA4.
+
+    The state is one small row per zone and hour, so Spark's own aggregation holds it.
+    """
+
+    name = "stream_zone_departures"
+    output_mode = "update"
+
+    def partition(self) -> Column:
+        return month_text(F.col("window_start").cast("date"))
+
+    def stream(self) -> DataFrame:
+        trips = self.arriving("trips").dropna(subset="start_time")
+        km = F.when(is_length("distance"), F.col("distance") / 1000).otherwise(0.0)
+        return (
+            with_trip_zones(trips, self.feeds.read("geo_hierarchy"), ["sa4"], ["origin"])
+            .groupBy(F.window("start_time", "1 hour"), "origin_sa4")
+            .agg(
+                F.count("*").alias("trip_count"),
+                F.count_if(is_late()).alias("late_trips"),
+                F.sum(km).alias("total_km"),
+            )
+            .select(F.col("window.start").alias("window_start"), "*")
+            .drop("window")
+        )
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        upsert(self.table, version, batch, ["window_start", "origin_sa4"])
+
+
+class LegFlowStream(StreamJob):
+    """Keep daily counts of legs by mode and by the SA4 zones that their ends lie in.
+
+    A batch's counts are added to the stored ones. Weights are read for its days alone.
+    """
+
+    name = "stream_leg_zone_flows"
+
+    def partition(self) -> Column:
+        return month_text("file_date")
+
+    def stream(self) -> DataFrame:
+        self._zones = zone_index(self.feeds.read("sa4_zones"), "sa4")
+        return self.arriving("trips").where(is_multi_leg())
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        days = self.days_in(batch)
+        weights = self.feeds.read("agent_weights", days)
+        base = build_trip_base(batch, weights, self.feeds.read("geo_hierarchy"))
+        legs = unpack_legs(base, "file_date", "weight").dropna(subset="route_taken")
+        for end, zone in (("start", "origin_sa4"), ("end", "destination_sa4")):
+            legs = self._zones.join(legs, f"{end}_lon", f"{end}_lat", "left")
+            legs = legs.withColumnRenamed("sa4", zone)
+        keys = ["file_date", "origin_sa4", "destination_sa4", "travel_mode"]
+        added = legs.withColumn("travel_mode", label("mode")).select(
+            *keys,
+            F.lit(1).cast("bigint").alias("legs"),
+            F.col("weight").cast("bigint").alias("weighted_legs"),
+        )
+        months = {day[:6] for day in days}
+        totals = (
+            self.table.stored(added.schema, months, before=version)
+            .unionByName(added)
+            .groupBy(keys)
+            .agg(F.sum("legs").alias("legs"), F.sum("weighted_legs").alias("weighted_legs"))
+        )
+        self.table.replace(version, totals, months)
+
+
+class LinkSpeedStream(StreamJob):
+    """Keep traversals and mean speed of road traffic per link, in sliding one-hour windows.
+
+    Links times half hours would swell a state store without end. The table keeps the summed metres
+    and seconds instead, and a batch adds to the days that it touches.
+    """
+
+    name = "stream_link_speeds"
+
+    def partition(self) -> Column:
+        return F.col("window_start").cast("date")
+
+    def stream(self) -> DataFrame:
+        traversals = timed_traversals(self.arriving("trips"), modes=["CAR", "BUS"])
+        return traversals.where(is_filled("link_id")).select(
+            F.window("enter_time", "60 minutes", "30 minutes")["start"].alias("window_start"),
+            "link_id",
+            F.lit(1).alias("traversals"),
+            F.col("link_distance").alias("metres"),
+            "seconds",
+        )
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        def summed(rows: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in ("traversals", "metres", "seconds"))
+            return rows.groupBy("window_start", "link_id").agg(*sums)
+
+        with cached(summed(batch)) as added:
+            days = self.table.partitions_of(added, before=version)
+            totals = summed(self.table.stored(added.schema, days, before=version).unionByName(added))
+            speed = speed_kmh(F.col("metres"), F.col("seconds"))
+            self.table.replace(version, totals.withColumn("speed_kmh", speed), days)
+
+
+def stream_zone_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly departures from each SA4, as streamed from the trip feed."""
+    return replay(ZoneDepartureStream, spark, root)
+
+
+def stream_leg_zone_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Daily leg flows between SA4 zones, as streamed from the trip feed."""
+    return replay(LegFlowStream, spark, root)
+
+
+def stream_link_speeds(spark: SparkSession, root: str) -> DataFrame:
+    """Link speeds in sliding windows, as streamed from the trip feed."""
+    return replay(LinkSpeedStream, spark, root).drop("metres", "seconds")

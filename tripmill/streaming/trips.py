@@ -1,0 +1,129 @@
+"""The trip base, the monthly extract and agents' journeys, kept current as trips arrive."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.functions.fingerprint import fingerprint
+from tripmill.operators.repeats import with_content_key
+from tripmill.operators.sequences import merge_intervals
+from tripmill.plans.trips import (
+    HOME_STATE,
+    build_trip_base,
+    distinct_month_trips,
+    extract_columns,
+    trips_in_state,
+    usable_weights,
+    weigh_trips,
+)
+from tripmill.streaming.runner import StreamJob, replay
+
+JOURNEY_PAUSE_SECONDS = 30 * 60
+
+
+class BaseTripStream(StreamJob):
+    """Build the trip base from two streams, whichever of a day's trips and weights come first.
+
+    Any trip may still meet another weight, so a stream-stream join would hold every trip in the
+    state store for ever. Both sides are kept in Parquet by day instead, and a batch adds exactly
+    the new pairs: its trips with all weights so far, and earlier trips with its weights.
+    """
+
+    name = "stream_base_trips"
+
+    def partition(self) -> Column:
+        return F.col("file_date")
+
+    def stream(self) -> DataFrame:
+        trips = self.arriving("trips").withColumn("is_trip", F.lit(True))
+        weights = usable_weights(self.arriving("agent_weights")).withColumn("is_trip", F.lit(False))
+        return trips.unionByName(weights, allowMissingColumns=True).dropna(subset="agent_id")
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        seen_trips = self.stored_table("seen_trips", self.partition())
+        seen_weights = self.stored_table("seen_weights", self.partition())
+        trips = batch.where("is_trip").drop("is_trip", "weight")
+        trips = trips_in_state(trips, self.feeds.read("geo_hierarchy"), HOME_STATE)
+        weights = batch.where("NOT is_trip").select("agent_id", "file_date", "weight")
+        trips, trip_days = seen_trips.append(version, trips)
+        weights, weight_days = seen_weights.append(version, weights)
+
+        earlier_trips = seen_trips.stored(trips.schema, weight_days, before=version)
+        all_weights = seen_weights.stored(weights.schema, trip_days, before=version + 1)
+        pairs = weigh_trips(trips, all_weights).unionByName(weigh_trips(earlier_trips, weights))
+        self.table.append(version, pairs)
+
+
+class MonthlyTripStream(StreamJob):
+    """Append the trips that their month has not seen yet to the monthly extract.
+
+    Each stored row carries ``row_key``, a fingerprint of its base row, and a batch is checked
+    against that one column of the months that it touches.
+    """
+
+    name = "stream_monthly_trips"
+
+    def partition(self) -> Column:
+        return F.col("period")
+
+    def stream(self) -> DataFrame:
+        return self.arriving("trips")
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        days = self.days_in(batch)
+        weights = self.feeds.read("agent_weights", days)
+        base = build_trip_base(with_content_key(batch), weights, self.feeds.read("geo_hierarchy"))
+        distinct = distinct_month_trips(base)
+        keyed = distinct.select(
+            *extract_columns(distinct).columns, fingerprint(distinct, distinct.columns).alias("row_key")
+        )
+        months = {day[:6] for day in days}
+        seen = self.table.stored(keyed.select("row_key").schema, months, before=version)
+        self.table.append(version, keyed.join(seen, "row_key", "left_anti"))
+
+
+class JourneyStream(StreamJob):
+    """Group each agent's trips into journeys, rejoining those that a late trip bridges.
+
+    Journeys are laid out by the day on which they end. Only those that end shortly before a batch's
+    earliest trip, or later, can change, so the rest of the history is neither read nor written.
+    """
+
+    name = "stream_agent_journeys"
+
+    def partition(self) -> Column:
+        return F.col("journey_end").cast("date")
+
+    def stream(self) -> DataFrame:
+        trips = self.arriving("trips").select("agent_id", "start_time", "end_time")
+        return trips.dropna().where(F.col("end_time") >= F.col("start_time"))
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        pause = F.make_dt_interval(secs=F.lit(JOURNEY_PAUSE_SECONDS))
+        seen = self.stored_table("seen_trips", (F.col("start_time") - pause).cast("date"))
+        known = seen.stored(batch.schema, seen.partitions_of(batch, before=version), before=version)
+        unseen, days = seen.append(version, batch.distinct().join(known, batch.columns, "left_anti"))
+
+        added = unseen.toDF("agent_id", "journey_start", "journey_end").withColumn(
+            "trip_count", F.lit(1).cast("bigint")
+        )
+        open_days = [day for day in self.table.partitions(before=version) if days and day >= days[0]]
+        pieces = added.unionByName(self.table.stored(added.schema, open_days, before=version))
+        journeys = merge_intervals(
+            pieces, ["agent_id"], "journey_start", "journey_end", "trip_count", JOURNEY_PAUSE_SECONDS
+        )
+        self.table.replace(version, journeys, open_days)
+
+
+def stream_base_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip base as streamed from the trip and weight feeds."""
+    return replay(BaseTripStream, spark, root)
+
+
+def stream_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly trip extract as streamed from the trip feed."""
+    return extract_columns(replay(MonthlyTripStream, spark, root))
+
+
+def stream_agent_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Each agent's journeys, separated by pauses of over 30 minutes."""
+    return replay(JourneyStream, spark, root)
