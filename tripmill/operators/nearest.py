@@ -7,14 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.geometry import EARTH_RADIUS_M, distance_to_segment, great_circle_m
-from tripmill.operators.outlines import (
-    BROADCAST_LIMIT_BYTES,
-    Grid,
-    LayerSize,
-    broadcast_if_within,
-    edges_of,
-    parse_layer,
-)
+from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
+from tripmill.operators.outlines import Grid, LayerSize, edges_of, parse_layer
 
 _FINEST_LEVEL = 4
 _EDGE_BYTES = 80

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.wkt import outline_rings, ring_sign, rings_closed, signed_ring_area
 
-# A broadcast side is held by every executor. Beyond this size, joins shuffle both sides instead.
-BROADCAST_LIMIT_BYTES = 512 * 2**20
-
 _EDGES_PER_CELL = 6
 _LEAST_CELLS = 4096
 
@@ -67,14 +64,6 @@ def edges_of(outlines: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_within(rows: DataFrame, bound_bytes: float, limit_bytes: int) -> DataFrame:
-    """Hint a broadcast if an upper bound on the size allows it.
-
-    Otherwise the join shuffles, and adaptive execution splits the cells that are hot.
-    """
-    return F.broadcast(rows) if bound_bytes <= limit_bytes else rows.hint("merge")
-
-
 @dataclass(frozen=True)
 class Grid:
     """Square cells over a box. Sizes are powers of two, so placing a coordinate never rounds."""

@@ -12,14 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import as_column
-from tripmill.operators.outlines import (
-    BROADCAST_LIMIT_BYTES,
-    Grid,
-    LayerSize,
-    broadcast_if_within,
-    edges_of,
-    parse_layer,
-)
+from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
+from tripmill.operators.outlines import Grid, LayerSize, edges_of, parse_layer
 
 # An edge with the ring and zone records around it, apart from the zone's own fields.
 _ENTRY_BYTES = 240

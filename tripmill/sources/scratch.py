@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tripmill.sources.files import Files
 
@@ -33,3 +33,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """The checkpointed rows and some aggregates over them, such as a loop needs to go on."""
+    kept = checkpointed(rows)
+    return kept, kept.agg(*aggregates).first()
