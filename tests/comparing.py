@@ -32,6 +32,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
 
 
+def files_under(root: Path) -> set[tuple[Path, int]]:
+    """Each file's relative path with the time when it was written."""
+    return {(path.relative_to(root), path.stat().st_mtime_ns) for path in root.rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):

@@ -38,6 +38,12 @@ def awkward(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def delivered(tmp_path_factory) -> str:
+    """The awkward tables as the day folders and file formats in which they are delivered."""
+    return samples.deliver(tmp_path_factory.mktemp("delivered"), **samples.awkward_tables())
+
+
 @pytest.fixture(params=["awkward", "tables"])
 def root(request) -> str:
     return request.getfixturevalue(request.param)

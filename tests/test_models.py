@@ -52,7 +52,7 @@ def test_leg_modes_beat_the_commonest_mode_and_the_stored_model_agrees(spark, ro
     if len(training) >= 1000:
         commonest = (test.known_mode == training.known_mode.mode()[0]).mean()
         assert (test.known_mode == test.predicted_mode).mean() >= commonest + 0.25
-    again = leg_modes.predict_leg_modes(Feeds(spark, root).read("trips"), str(tmp_path))
+    again = leg_modes.predict_leg_modes(spark, root, str(tmp_path))
     assert_same_rows(tuples(again), tuples(scored.drop("held_out")))
 
 
@@ -72,8 +72,7 @@ def test_durations_beat_the_median_and_the_stored_model_agrees(spark, root, tmp_
     if len(training) >= 1000:
         by_median = (test.actual_seconds - training.actual_seconds.median()).abs().mean()
         assert (test.actual_seconds - test.predicted_seconds).abs().mean() <= 0.6 * by_median
-    feeds = Feeds(spark, root)
-    again = durations.predict_trip_durations(feeds.read("trips"), feeds.read("geo_hierarchy"), str(tmp_path))
+    again = durations.predict_trip_durations(spark, root, str(tmp_path))
     assert_same_rows(tuples(again), tuples(scored.drop("held_out")))
 
 
@@ -91,6 +90,8 @@ def test_destinations_beat_the_origins_commonest(spark, root, tmp_path):
         usual = training.groupby("origin_sa2").destination_sa2.agg(lambda ends: ends.mode().min())
         baseline = (test.origin_sa2.map(usual) == test.destination_sa2).mean()
         assert (test.predicted_sa2 == test.destination_sa2).mean() >= baseline + 0.1
+    again = destinations.predict_destinations(spark, root, str(tmp_path))
+    assert set(tuples(scored.drop("destination_sa2"))) <= set(tuples(again))
 
 
 def test_gravity_model_is_the_least_squares_fit(spark, root, tmp_path):

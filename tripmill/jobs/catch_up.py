@@ -11,9 +11,11 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.jobs.stages import BASE_TRIPS, STAGES, Chain, Stage, period_in
 from tripmill.plans.trips import period
+from tripmill.sources.empty import no_rows
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.periods import days_between, days_of
 from tripmill.sources.scratch import scratch_folder
@@ -86,7 +88,7 @@ def _month_end(chain: Chain, trip_stamps: Mapping[str, int]) -> DataFrame:
     days = list(trip_stamps)
     if not days:
         columns = "period string, stage string, row_count bigint, weight_total bigint"
-        return chain.spark.createDataFrame([], columns)
+        return no_rows(chain.spark, StructType.fromDDL(columns))
     stamps = chain.delivery_stamps(days, trip_stamps)
     _refresh_base(chain, stamps)
     _refresh_after(chain, BASE_TRIPS, stamps)

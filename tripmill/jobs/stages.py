@@ -63,7 +63,8 @@ class Chain:
         return PeriodFolders(self.spark, f"{self._output_root}/{stage.name}", stage.grain)
 
     def trip_base(self, days: list[str]) -> DataFrame:
-        """The trip base of some days, from their deliveries."""
+        """The trip base of some days, from their deliveries. Trips with other columns are refused."""
+        self.feeds.require_schema("trips", days)
         daily = (self.feeds.read(name, days) for name in ("trips", "agent_weights"))
         return trips.build_trip_base(*daily, self.feeds.read("geo_hierarchy"))
 

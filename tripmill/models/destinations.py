@@ -4,6 +4,8 @@ The model is a table: for each context that training trips were made in, its com
 A prediction comes from the most specific context that the model knows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def fit_destination_model(training: DataFrame) -> DataFrame:
     )
 
 
-def predict_destinations(trips: DataFrame, output_root: str) -> DataFrame:
+def with_predicted_destination(trips: DataFrame, output_root: str) -> DataFrame:
     """Add ``predicted_sa2``, by the stored model, to distinct rows with agent, start and origin SA2."""
     model = trips.sparkSession.read.parquet(_model_path(output_root))
     return (
@@ -60,7 +62,17 @@ def train_destinations(spark: SparkSession, input_root: str, output_root: str) -
     trips = feeds.read("trips")
     known, held_out = checkpointed(zone_trips(trips, feeds.read("geo_hierarchy"))), is_held_out(trips)
     fit_destination_model(known.where(~held_out)).write.parquet(_model_path(output_root), "overwrite")
-    return predict_destinations(known.where(held_out), output_root)
+    return with_predicted_destination(known.where(held_out), output_root)
+
+
+def predict_destinations(
+    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+) -> DataFrame:
+    """Predict where the trips of later deliveries end, from their start alone, by the stored model."""
+    feeds = Feeds(spark, input_root)
+    zoned = with_trip_zones(feeds.read("trips", days), feeds.read("geo_hierarchy"), ["sa2"], ["origin"])
+    starts = zoned.select("agent_id", "start_time", "origin_sa2").dropna().distinct()
+    return with_predicted_destination(starts, output_root)
 
 
 def next_destination_model(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """How long trips take, learned so that missing or wrong end times can be estimated."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -69,9 +71,13 @@ def train_trip_durations(spark: SparkSession, input_root: str, output_root: str)
     return _predictions(model, features)
 
 
-def predict_trip_durations(trips: DataFrame, hierarchy: DataFrame, output_root: str) -> DataFrame:
-    """Estimate the duration of any trips by the stored model."""
-    return _predictions(PipelineModel.load(_model_path(output_root)), trip_features(trips, hierarchy))
+def predict_trip_durations(
+    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+) -> DataFrame:
+    """Estimate how long the trips of later deliveries took, by the stored model."""
+    feeds = Feeds(spark, input_root)
+    features = trip_features(feeds.read("trips", days), feeds.read("geo_hierarchy"))
+    return _predictions(PipelineModel.load(_model_path(output_root)), features)
 
 
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:

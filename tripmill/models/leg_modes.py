@@ -1,5 +1,7 @@
 """A leg's mode learned from its speed, length and shape, to fill in or question stated modes."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -77,9 +79,12 @@ def train_leg_modes(spark: SparkSession, input_root: str, output_root: str) -> D
     return _predictions(model, features)
 
 
-def predict_leg_modes(trips: DataFrame, output_root: str) -> DataFrame:
-    """Give the legs of any trips their mode by the stored model."""
-    return _predictions(PipelineModel.load(_model_path(output_root)), leg_features(trips))
+def predict_leg_modes(
+    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+) -> DataFrame:
+    """Give the legs of later deliveries their mode by the stored model."""
+    features = leg_features(Feeds(spark, input_root).read("trips", days))
+    return _predictions(PipelineModel.load(_model_path(output_root)), features)
 
 
 def leg_mode_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ Each input is either a consolidated Parquet table ``<root>/<name>.parquet``, or
 ``suburb_boundaries/``              CSV separated by ``|``, with header
 =================================== =====================================================
 
-Both layouts give the same columns, so every query and job runs on either.
+Both layouts give the same columns, so every query and job runs on either. Delivered trips may
+spell their columns as ``agent_id`` or as ``agentId``, as long as all days that are read agree.
 """
 
 import re
@@ -22,11 +23,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tripmill.functions.clock import day_date, day_in_path, day_text
+from tripmill.sources.empty import no_rows
 from tripmill.sources.files import Files
 from tripmill.sources.periods import to_date
-from tripmill.sources.schemas import SCHEMAS, delivered_schema
+from tripmill.sources.schemas import SCHEMAS, delivered_schema, in_camel_case, mismatches
 
 # The file format of each input that is delivered day by day.
 _DAILY_FORMATS = {
@@ -57,8 +60,8 @@ class Feeds:
         if name in _DAILY_FORMATS:
             folders = self._day_folders(name, days)
             if not folders:
-                return self.spark.createDataFrame([], SCHEMAS[name])
-            return _dated_by_path(name, _delivery_reader(self.spark.read, name).load(folders))
+                return no_rows(self.spark, SCHEMAS[name])
+            return _load_deliveries(self.spark.read, name, self._file_schema(name, folders), folders)
         if name in _BOUNDARY_FILES:
             rows = self.spark.read.csv(self._location(name), sep="|", header=True, escape='"')
             return rows.select(*(F.col(field).alias(field) for field in SCHEMAS[name].names))
@@ -66,7 +69,8 @@ class Feeds:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A daily input as a stream of its files, oldest first."""
-        reader = self.spark.readStream
+        # By default Spark ignores a file that is dated a week before the newest, as a late copy can be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._is_consolidated(name):
@@ -74,7 +78,8 @@ class Feeds:
             table = f"{name}.parquet"
             table = table if self._files.is_folder(table) else f"{{{table}}}"
             return reader.schema(SCHEMAS[name]).parquet(self._files.path(table))
-        return _dated_by_path(name, _delivery_reader(reader, name).load(self._location(name)))
+        schema = self._file_schema(name, self._day_folders(name, None))
+        return _load_deliveries(reader, name, schema, self._location(name))
 
     def deliveries(self, name: str, days: Sequence[str] | None = None) -> dict[str, int]:
         """The days on which an input came, each with a stamp that changes when its files do."""
@@ -110,15 +115,11 @@ class Feeds:
         if self._is_consolidated(name):
             declared, paths = SCHEMAS[name], [self._location(name)]
         else:
-            declared, paths = delivered_schema(name), self._day_folders(name, days)
+            paths = list(filter(self._holds_files, self._day_folders(name, days)))
+            declared = self._file_schema(name, paths)
         for path in paths:
-            found = dict(self.spark.read.parquet(path, mergeSchema=True).dtypes)
-            faults = [
-                f"{field.name} is {found.get(field.name, 'missing')}, not {wanted}"
-                for field in declared
-                if found.get(field.name) != (wanted := field.dataType.simpleString())
-            ]
-            if faults:
+            found = self.spark.read.parquet(path, mergeSchema=True)
+            if faults := list(mismatches(found.schema, declared)):
                 raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
 
     def _is_consolidated(self, name: str) -> bool:
@@ -138,6 +139,17 @@ class Feeds:
             folders = [path for path in folders if _first_day(path) in wanted]
         return [self._files.path(folder) for folder in folders]
 
+    def _holds_files(self, folder: str) -> bool:
+        return bool(Files(self.spark, folder).matching("[!._]*"))
+
+    def _file_schema(self, name: str, folders: list[str]) -> StructType:
+        """The declared columns of delivered files, in the spelling that the latest folder uses."""
+        declared = delivered_schema(name)
+        latest = next(filter(self._holds_files, reversed(folders)), None) if name == "trips" else None
+        if latest and "agentId" in self.spark.read.parquet(latest, recursiveFileLookup=True).columns:
+            return in_camel_case(declared)
+        return declared
+
     def _stamped_files(self, paths: list[str]) -> DataFrame:
         """One row per file; no file is opened."""
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
@@ -159,18 +171,19 @@ def _delivered_on(name: str, days: Sequence[str]) -> Column:
     return F.col("file_date").isin([F.lit(str(to_date(day))).cast("date") for day in days])
 
 
-def _delivery_reader(reader: DataFrameReader | DataStreamReader, name: str):
-    schema = "raw_line string" if name == "cell_lines" else delivered_schema(name)
-    return reader.format(_DAILY_FORMATS[name]).schema(schema).option("recursiveFileLookup", True)
-
-
 def _path_in_feed(name: str, path: Column) -> Column:
     """A file's path from the feed's folder down, so that digits in the root are no date."""
     return F.concat(F.lit(f"{name}/"), F.substring_index(path, f"/{name}/", -1))
 
 
-def _dated_by_path(name: str, rows: DataFrame) -> DataFrame:
+def _load_deliveries(
+    reader: DataFrameReader | DataStreamReader, name: str, schema: StructType, paths: str | list[str]
+) -> DataFrame:
+    """Delivered files with the columns of the consolidated table, dated by their paths."""
+    rows = reader.load(paths, _DAILY_FORMATS[name], schema, recursiveFileLookup=True)
     path = _path_in_feed(name, F.col("_metadata.file_path"))
     if name == "cell_lines":
         return rows.select(path.alias("source_path"), "raw_line")
-    return rows.withColumn("file_date", day_date(day_in_path(path)))
+    fields = zip(schema.names, delivered_schema(name))
+    renamed = (F.col(spelling).cast(field.dataType).alias(field.name) for spelling, field in fields)
+    return rows.select(*renamed, day_date(day_in_path(path)).alias("file_date"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmill.sources.empty import no_rows
 from tripmill.sources.files import Files
 
 _PARTITION = "part"
@@ -110,10 +111,9 @@ class VersionedTable:
         return self._files.matching(f"{folder}/{_PARTITION}=*")
 
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if folders:
-            return self._spark.read.schema(schema).parquet(*map(self._files.path, folders))
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self._spark.range(0).select(*nulls).limit(0)
+        if not folders:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*map(self._files.path, folders))
 
     def _listing(self, before: int | None) -> dict:
         version = (self.next_version() if before is None else before) - 1

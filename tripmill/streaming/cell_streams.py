@@ -10,8 +10,9 @@ from tripmill.streaming.runner import StreamJob, replay
 class CellStatusStream(StreamJob):
     """Append an event whenever a cell first appears or changes status.
 
-    A cell's last known status is that of its latest event, so the events are the only state.
-    Snapshots must land whole and in date order, and a batch must not cut through one.
+    A cell's last known status is that of its latest event, so a new snapshot is compared with the
+    earlier events alone. Each snapshot's statuses are kept as well: if a batch cuts through one, or
+    an older one lands late, the events from that day on are derived again.
     """
 
     name = "stream_cell_status_changes"
@@ -23,11 +24,15 @@ class CellStatusStream(StreamJob):
         return usable_cells(self.arriving("cell_lines")).select("cgi", "file_date", "cell_status")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        arrived = snapshot_statuses(batch)
-        known = self.table.stored(arrived.schema, before=version)
-        timeline = known.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        events = status_changes(timeline).where("is_new")
-        self.table.append(version, events.select("cgi", "file_date", "old_status", "new_status"))
+        snapshots = self.stored_table("snapshots", self.partition())
+        _, days = snapshots.append(version, batch)
+        known_days = snapshots.partitions(before=version + 1)
+        open_days = {day for day in known_days if days and day >= days[0]}
+
+        statuses = snapshot_statuses(snapshots.stored(batch.schema, open_days, before=version + 1))
+        settled = self.table.stored(statuses.schema, known_days.keys() - open_days, before=version)
+        events = status_changes(settled.unionByName(statuses)).where(F.col("file_date").isin(open_days))
+        self.table.replace(version, events.select("cgi", "file_date", "old_status", "new_status"), open_days)
 
 
 def stream_cell_status_changes(spark: SparkSession, root: str) -> DataFrame:
