@@ -287,6 +287,7 @@ class _Draws:
             self.mostly(f"{self.one(*DAYS):%Y%m%d}", "manual"),
             lac=self.mostly(7, 7, ""),
             cell_id=number,
+            antenna_azimuth=("0", "120.5", "-90", "", "400", "n/a")[number % 6],
             gda_94_longitude=lon or "",
             gda_94_latitude=lat or "",
             site_name=self.one(' Mt "Bäld", East ', "Hill\\", ""),

@@ -3,14 +3,18 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tripmill.jobs import catch_up, catch_up_sql, upserts
+from tripmill.jobs import catch_up, catch_up_sql, intake, upserts
 from tripmill.plans import (
+    access,
+    access_sql,
     agents,
     agents_sql,
     cells,
     cells_sql,
     demand,
     demand_sql,
+    gaps,
+    gaps_sql,
     legs,
     legs_sql,
     links,
@@ -21,6 +25,14 @@ from tripmill.plans import (
     places_sql,
     quality,
     quality_sql,
+    release,
+    release_sql,
+    residence,
+    residence_sql,
+    routines,
+    routines_sql,
+    sectors,
+    sectors_sql,
     stays,
     stays_sql,
     trips,
@@ -39,6 +51,8 @@ from tripmill.streaming import (
 )
 
 STATED_IN_SQL = {
+    access.job_accessibility: access_sql.JOBS_WITHIN_REACH,
+    access.stop_catchments: access_sql.WALKS_TO_BOARDINGS,
     agents.agent_activity_space: agents_sql.ACTIVITY_SPACES,
     agents.agent_tours: agents_sql.TOURS,
     agents.overlapping_trips: agents_sql.OVERLAPPING_TRIPS,
@@ -48,7 +62,6 @@ STATED_IN_SQL = {
     catch_up.base_trips_backfill: catch_up_sql.DAILY_BASE_TOTALS,
     catch_up.month_end_run: catch_up_sql.STAGE_TOTALS,
     cell_streams.stream_cell_status_changes: cells_sql.CELL_STATUS_CHANGES,
-    cells.cell_inventory_load: cells_sql.CELL_INVENTORY,
     cells.cells_enriched: cells_sql.ENRICHED_CELLS,
     demand.hourly_departure_profile: demand_sql.DEPARTURE_PROFILE,
     demand.interstate_flows: demand_sql.STATE_FLOWS,
@@ -59,6 +72,14 @@ STATED_IN_SQL = {
     demand.od_travel_time_reliability: demand_sql.TRAVEL_TIME_RELIABILITY,
     demand.top_destinations: demand_sql.TOP_DESTINATIONS,
     demand.trip_length_distribution: demand_sql.LENGTH_DISTRIBUTION,
+    gaps.delivery_completeness: gaps_sql.DAY_COMPLETENESS,
+    gaps.weight_gap_fill: gaps_sql.BORROWED_WEIGHTS,
+    intake.boundaries_load: zones_sql.OUTLINE_MEASURES,
+    intake.cell_inventory_load: cells_sql.CELL_INVENTORY,
+    intake.route_check: quality_sql.ROUTE_STATUS_COUNTS,
+    intake.stay_feed_check: quality_sql.STAY_FAULT_COUNTS,
+    intake.trip_feed_check: quality_sql.TRIP_FAULT_COUNTS,
+    intake.weights_load: quality_sql.WEIGHT_STATUSES,
     legs.combined_movements: legs_sql.COMBINED_MOVEMENTS,
     legs.exploded_legs: legs_sql.EXPLODED_LEGS,
     legs.exploded_trips: legs_sql.EXPLODED_TRIPS,
@@ -67,6 +88,7 @@ STATED_IN_SQL = {
     legs.route_sublegs: legs_sql.ROUTE_SUBLEGS,
     links.approx_busy_corridors: links_sql.BUSY_CORRIDORS,
     links.link_congestion: links_sql.HOURLY_CAR_SPEEDS,
+    links.link_slowdowns: links_sql.SLOW_SPELLS,
     links.link_turn_volumes: links_sql.TURN_VOLUMES,
     links.link_volumes: links_sql.LINK_VOLUMES,
     links.od_route_choice: links_sql.ROUTE_CHOICES,
@@ -78,13 +100,16 @@ STATED_IN_SQL = {
     places.suburb_cell_load: places_sql.SUBURB_CELL_LOAD,
     places.suburb_hourly_presence: places_sql.HOURLY_PRESENCE,
     places.unmapped_point_snap: places_sql.SNAPPED_ENDS,
-    quality.route_check: quality_sql.ROUTE_STATUS_COUNTS,
-    quality.stay_feed_check: quality_sql.STAY_FAULT_COUNTS,
     quality.trip_attrition: quality_sql.TRIP_ATTRITION,
-    quality.trip_feed_check: quality_sql.TRIP_FAULT_COUNTS,
     quality.trip_route_reconciliation: quality_sql.ROUTE_RECONCILIATION,
-    quality.weights_load: quality_sql.WEIGHT_STATUSES,
     quality.zone_assignment_agreement: quality_sql.ORIGIN_ZONE_AGREEMENT,
+    release.od_matrix_release: release_sql.RELEASED_FLOWS,
+    residence.home_relocations: residence_sql.RELOCATIONS,
+    residence.home_zone_check: residence_sql.HOME_AGREEMENT,
+    residence.overnight_visitors: residence_sql.NIGHTLY_POPULATION,
+    routines.car_accumulation: routines_sql.CAR_BALANCES,
+    routines.daily_travel_motifs: routines_sql.MOTIF_COUNTS,
+    sectors.cell_sector_load: sectors_sql.SECTOR_LOADS,
     stay_streams.stream_stay_metrics: stays_sql.HOME_ZONE_TOTALS,
     stays.commute_matrix: stays_sql.COMMUTE_MATRIX,
     stays.home_episodes: stays_sql.HOME_EPISODES,
@@ -105,7 +130,6 @@ STATED_IN_SQL = {
     upserts.cell_history: cells_sql.CELL_HISTORY,
     upserts.cell_registry_upsert: cells_sql.CELL_REGISTRY,
     upserts.late_trips_merge: trips_sql.CURRENT_TRIPS,
-    zones.boundaries_load: zones_sql.OUTLINE_MEASURES,
     zones.zone_adjacency: zones_sql.BORDERING_SA1S,
 }
 

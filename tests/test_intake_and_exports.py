@@ -56,7 +56,7 @@ def test_weights_are_split_into_a_typed_table_and_quarantine(spark, delivered, a
     intake.load_weights(spark, delivered, str(tmp_path), ["20240406"])
     judged = f"FROM ({quality_sql.WEIGHT_STATUSES})"
     sound = spark.read.parquet(f"{tmp_path}/weights").drop("day")
-    assert_matches_sql(sound, f"SELECT file_date, agent_id, weight {judged} WHERE status = 'ok'", awkward)
+    assert_matches_sql(sound, f"{judged} WHERE status = 'ok'", awkward)
     others = spark.read.parquet(f"{tmp_path}/quarantine/weights").drop("day")
     assert_matches_sql(others, f"{judged} WHERE status <> 'ok'", awkward)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import shapes
 from tests.comparing import assert_same_rows, database, tuples
 from tests.samples import box, frame, ring
+from tripmill.operators.line_shares import split_lines
 from tripmill.operators.nearest import nearest_outline, nearest_site
 from tripmill.operators.overlay import common_areas
 from tripmill.operators.zone_index import ZoneIndex
@@ -80,7 +81,7 @@ def test_lines_are_shared_out_by_the_length_strictly_inside(spark, outlines):
     lines = [line for line in lines if line[:2] != line[2:]]
     ends = ("x1", "y1", "x2", "y2")
     index = ZoneIndex(frame(spark, "code string, wkt string", outlines), "wkt")
-    stretches = index.split_lines(frame(spark, " double, ".join(ends) + " double", lines), *ends)
+    stretches = split_lines(frame(spark, " double, ".join(ends) + " double", lines), index, *ends)
     shares = stretches.groupBy(*ends, "code").agg(F.sum("fraction").alias("share"))
 
     expected = Counter()

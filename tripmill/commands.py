@@ -12,7 +12,24 @@ from tripmill.models import (
     route_repair,
     segments,
 )
-from tripmill.plans import agents, demand, legs, links, modes, networks, places, quality, stays, zones
+from tripmill.plans import (
+    access,
+    agents,
+    demand,
+    gaps,
+    legs,
+    links,
+    modes,
+    networks,
+    places,
+    quality,
+    release,
+    residence,
+    routines,
+    sectors,
+    stays,
+    zones,
+)
 from tripmill.streaming import cell_streams, stay_streams, traffic_streams, trip_streams
 
 # Jobs keep their own tables under the output root. Their parameters are the command's arguments.
@@ -68,6 +85,8 @@ REPORTS = (
     quality.trip_attrition,
     quality.trip_route_reconciliation,
     quality.zone_assignment_agreement,
+    gaps.delivery_completeness,
+    gaps.weight_gap_fill,
     demand.od_matrix_sa4,
     demand.leg_od_matrix_sa1,
     demand.mode_share_rollup,
@@ -77,12 +96,18 @@ REPORTS = (
     demand.od_month_change,
     demand.top_destinations,
     demand.interstate_flows,
+    release.od_matrix_release,
+    routines.daily_travel_motifs,
+    routines.car_accumulation,
+    access.job_accessibility,
+    access.stop_catchments,
     modes.walk_access_egress,
     modes.mode_transfers,
     modes.mode_chain_patterns,
     legs.route_sublegs,
     links.link_volumes,
     links.link_congestion,
+    links.link_slowdowns,
     links.link_turn_volumes,
     links.select_link_flows,
     links.od_route_choice,
@@ -100,8 +125,12 @@ REPORTS = (
     stays.stay_at_home_trend,
     stays.home_episodes,
     stays.commute_matrix,
+    residence.home_zone_check,
+    residence.overnight_visitors,
+    residence.home_relocations,
     places.suburb_hourly_presence,
     places.suburb_cell_load,
+    sectors.cell_sector_load,
     places.leg_start_nearest_cell,
     places.unmapped_point_snap,
     places.zone_person_km,

@@ -76,6 +76,11 @@ def is_weekend(time: Column | str) -> Column:
     return F.weekday(as_column(time).cast("date")) >= 5
 
 
+def day_type(time: Column | str) -> Column:
+    """``weekend`` or ``weekday``."""
+    return F.when(is_weekend(time), "weekend").otherwise("weekday")
+
+
 def day_text(date: Column | str) -> Column:
     """A date as ``YYYYMMDD``."""
     return F.replace(as_column(date).cast("string"), F.lit("-"))

@@ -60,6 +60,13 @@ def great_circle_m(
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
+def bearing_degrees(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:
+    """The direction from one position to another, clockwise from north, between -180 and 180."""
+    across, start, end = F.radians(as_column(lon2) - as_column(lon1)), F.radians(lat1), F.radians(lat2)
+    northward = F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(across)
+    return F.degrees(F.atan2(F.sin(across) * F.cos(end), northward))
+
+
 def distance_to_segment(
     x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column
 ) -> Column:

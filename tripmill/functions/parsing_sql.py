@@ -26,6 +26,14 @@ def seconds(start: str, end: str) -> str:
     return f"floor((epoch_us({end}) - epoch_us({start})) / 1e6)::BIGINT"
 
 
+def local_time(utc: str, state: str) -> str:
+    return f"""timezone(
+        'Australia/' || CASE {state}
+            WHEN '2' THEN 'Melbourne' WHEN '3' THEN 'Brisbane' WHEN '4' THEN 'Adelaide'
+            WHEN '5' THEN 'Perth' WHEN '6' THEN 'Hobart' WHEN '7' THEN 'Darwin' ELSE 'Sydney' END,
+        timezone('UTC', {utc}))"""
+
+
 def great_circle(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     return f"""2 * 6371000 * asin(least(1, sqrt(sin(radians({lat2} - {lat1}) / 2) ** 2
         + cos(radians({lat1})) * cos(radians({lat2})) * sin(radians({lon2} - {lon1}) / 2) ** 2)))"""

@@ -5,15 +5,14 @@ folders of a stage are written by one Spark job.
 """
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.jobs.stages import BASE_TRIPS, STAGES, Chain, Stage, period_in
+from tripmill.operators.tasks import side_by_side
 from tripmill.plans.trips import period
 from tripmill.sources.empty import no_rows
 from tripmill.sources.feeds import Feeds
@@ -74,14 +73,7 @@ def _refresh_after(chain: Chain, source: Stage, source_stamps: Mapping[str, str]
             chain.replace(stage, chain.rows(stage, needed), outdated)
         _refresh_after(chain, stage, stamps)
 
-    with ThreadPoolExecutor() as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(chain.spark)(refresh), stage)
-            for stage in STAGES
-            if stage.source is source
-        ]
-    for run in runs:
-        run.result()
+    side_by_side(chain.spark, refresh, [stage for stage in STAGES if stage.source is source])
 
 
 def _month_end(chain: Chain, trip_stamps: Mapping[str, int]) -> DataFrame:

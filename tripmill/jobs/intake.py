@@ -1,17 +1,21 @@
 """Taking deliveries in: usable rows go to typed tables, the others to ``quarantine/`` with a reason."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_text
+from tripmill.operators.tasks import side_by_side
 from tripmill.plans import quality
 from tripmill.plans.cells import parse_inventory
 from tripmill.plans.zones import OUTLINE_MEASURES, judge_outlines
+from tripmill.sources.empty import no_rows
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.folders import PeriodFolders, stamp_of
 from tripmill.sources.schemas import LAYERS
+from tripmill.sources.scratch import cached, scratch_folder
 
 Days = Sequence[str] | None
 
@@ -19,53 +23,39 @@ _OK, _NOT_OK = "status = 'ok'", "status <> 'ok'"
 _UNDATED = "undated"
 
 
-def store_by_delivery(rows: DataFrame, path: str, deliveries: Mapping[str, object]) -> None:
-    """Replace the day folders of these deliveries, also of those that now have no such rows."""
+def store_by_delivery(rows: DataFrame, path: str, deliveries: Mapping[str, object]) -> DataFrame:
+    """Replace the day folders of these deliveries, also of those that now have no such rows.
+
+    Returns the rows as they were stored, so that they need not be computed again.
+    """
+    if not deliveries:
+        return no_rows(rows.sparkSession, rows.schema)
+    folders = PeriodFolders(rows.sparkSession, path, "day")
     stamps = {day: stamp_of(stamp) for day, stamp in deliveries.items()}
     day = F.coalesce(day_text("file_date"), F.lit(_UNDATED))
-    balanced = rows.hint("rebalance", "file_date")
-    PeriodFolders(rows.sparkSession, path, "day").replace(balanced, day, stamps)
+    folders.replace(rows.hint("rebalance", "file_date"), day, stamps)
+    return folders.read(stamps, rows.schema)
 
 
-def load_weights(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> None:
-    """Store the sound weight rows as a typed table by day, and quarantine the others."""
-    feeds = Feeds(spark, input_root)
-    deliveries = feeds.deliveries("agent_weights", days)
-    judged = quality.judge_weights(feeds.read("agent_weights", list(deliveries)))
-    sound = judged.where(_OK).select("file_date", "agent_id", "weight")
-    store_by_delivery(sound, f"{output_root}/weights", deliveries)
-    store_by_delivery(judged.where(_NOT_OK), f"{output_root}/quarantine/weights", deliveries)
+def load_weights(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
+    """Store the sound weight rows as a typed table by day, quarantine the others, and count both."""
+    return _take_in_weights(Feeds(spark, input_root), output_root, days).groupBy("file_date", "status").count()
 
 
 def load_cell_inventory(
     spark: SparkSession, input_root: str, output_root: str, days: Days = None
-) -> None:
-    """Store the usable inventory lines as a table by snapshot, and quarantine the others."""
-    feeds = Feeds(spark, input_root)
-    snapshots = feeds.deliveries("cell_lines", days)
-    lines = feeds.read("cell_lines", days)
-    parsed = parse_inventory(lines)
-    usable = parsed.where(_OK).drop(*lines.columns, "status")
-    store_by_delivery(usable, f"{output_root}/cell_inventory", snapshots)
-    store_by_delivery(
-        parsed.where(_NOT_OK).select("file_date", *lines.columns, "status"),
-        f"{output_root}/quarantine/cell_lines",
-        snapshots if days is not None else snapshots | {_UNDATED: None},
-    )
+) -> DataFrame:
+    """Store the usable inventory lines as a table by snapshot, quarantine the others, and count both."""
+    lines = _take_in_inventory(Feeds(spark, input_root), output_root, days)
+    return lines.groupBy("file_date", "status").count()
 
 
-def load_boundaries(spark: SparkSession, input_root: str, output_root: str) -> None:
-    """Store each layer's usable outlines with their codes and measures, and quarantine the others.
+def load_boundaries(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+    """Store each layer's usable outlines with their codes, quarantine the others, and count both.
 
     ``<output root>/boundaries`` can then serve as the input root of the zone mapping jobs.
     """
-    feeds = Feeds(spark, input_root)
-    for name in LAYERS:
-        judged = judge_outlines(feeds.read(name))
-        usable = judged.where(_OK).drop("status")
-        usable.write.parquet(f"{output_root}/boundaries/{name}.parquet", mode="overwrite")
-        others = judged.where(_NOT_OK).drop(*OUTLINE_MEASURES)
-        others.write.parquet(f"{output_root}/quarantine/{name}", mode="overwrite")
+    return _take_in_boundaries(Feeds(spark, input_root), output_root).groupBy("layer", "status").count()
 
 
 def check_trips(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
@@ -91,9 +81,82 @@ def check_stays(spark: SparkSession, input_root: str, output_root: str, days: Da
 def check_routes(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
     """Quarantine the legs with a faulty route, and count all legs per day and status."""
     trips, deliveries = _checked_deliveries(Feeds(spark, input_root), "trips", days)
-    judged = quality.judge_routes(trips)
-    store_by_delivery(judged.where(_NOT_OK), f"{output_root}/quarantine/routes", deliveries)
-    return quality.count_route_statuses(judged)
+    faulty = quality.judge_routes(trips).where(_NOT_OK)
+    set_aside = store_by_delivery(faulty, f"{output_root}/quarantine/routes", deliveries)
+    return quality.count_route_statuses(trips, set_aside)
+
+
+def weights_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every weight row as loaded into a scratch folder, marked if it would drop or distort trips."""
+    return _take_in_weights(Feeds(spark, root), scratch_folder(spark, "weights"), days=None)
+
+
+def cell_inventory_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every inventory line as loaded into a scratch folder: 28 fields, a date and a status."""
+    return _take_in_inventory(Feeds(spark, root), scratch_folder(spark, "inventory"), days=None)
+
+
+def boundaries_load(spark: SparkSession, root: str) -> DataFrame:
+    """The outlines of all four layers as loaded into a scratch folder, with size, extent and area."""
+    return _take_in_boundaries(Feeds(spark, root), scratch_folder(spark, "boundaries"))
+
+
+def trip_feed_check(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of incomplete, inconsistent, repeated and late trips; quarantines to scratch."""
+    return check_trips(spark, root, scratch_folder(spark, "trip-check"))
+
+
+def stay_feed_check(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of the stays that the stay metrics would lose or miscount; quarantines to scratch."""
+    return check_stays(spark, root, scratch_folder(spark, "stay-check"))
+
+
+def route_check(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of legs by what is wrong with their route; quarantines to scratch."""
+    return check_routes(spark, root, scratch_folder(spark, "route-check"))
+
+
+def _take_in_weights(feeds: Feeds, output_root: str, days: Days) -> DataFrame:
+    deliveries = feeds.deliveries("agent_weights", days)
+    judged = quality.judge_weights(feeds.read("agent_weights", list(deliveries)))
+    tables = (
+        (judged.where(_OK), f"{output_root}/weights", deliveries),
+        (judged.where(_NOT_OK), f"{output_root}/quarantine/weights", deliveries),
+    )
+    sound, others = side_by_side(feeds.spark, lambda table: store_by_delivery(*table), tables)
+    return sound.unionByName(others)
+
+
+def _take_in_inventory(feeds: Feeds, output_root: str, days: Days) -> DataFrame:
+    snapshots, lines = feeds.deliveries("cell_lines", days), feeds.read("cell_lines", days)
+    parsed = parse_inventory(lines)
+    tables = (
+        (parsed.where(_OK).drop(*lines.columns, "status"), f"{output_root}/cell_inventory", snapshots),
+        (
+            parsed.where(_NOT_OK).select("file_date", *lines.columns, "status"),
+            f"{output_root}/quarantine/cell_lines",
+            snapshots if days is not None else snapshots | {_UNDATED: None},
+        ),
+    )
+    usable, others = side_by_side(feeds.spark, lambda table: store_by_delivery(*table), tables)
+    malformed = parse_inventory(others.select(lines.columns)).drop(*lines.columns)
+    return malformed.unionByName(usable.withColumn("status", F.lit("ok")))
+
+
+def _take_in_boundaries(feeds: Feeds, output_root: str) -> DataFrame:
+    def stored(rows: DataFrame, path: str) -> DataFrame:
+        rows.write.parquet(path, mode="overwrite")
+        return feeds.spark.read.schema(rows.schema).parquet(path)
+
+    def take_in(name: str) -> DataFrame:
+        with cached(judge_outlines(feeds.read(name))) as judged:
+            usable = stored(judged.where(_OK).drop("status"), f"{output_root}/boundaries/{name}.parquet")
+            others = stored(judged.where(_NOT_OK).drop(*OUTLINE_MEASURES), f"{output_root}/quarantine/{name}")
+        both = usable.withColumn("status", F.lit("ok")).unionByName(others, allowMissingColumns=True)
+        code = F.col(both.columns[0]).alias("code")
+        return both.select(F.lit(name).alias("layer"), code, "status", *OUTLINE_MEASURES)
+
+    return reduce(DataFrame.unionByName, side_by_side(feeds.spark, take_in, LAYERS))
 
 
 def _checked_deliveries(feeds: Feeds, name: str, days: Days) -> tuple[DataFrame, dict[str, int]]:

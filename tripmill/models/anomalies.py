@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_length, whole_number
 from tripmill.operators.sequences import Fold, with_preceding
+from tripmill.plans.agents import hot_agents
 from tripmill.plans.trips import latest_trip_versions, trip_seconds, trip_versions
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.scratch import checkpointed
@@ -33,25 +34,24 @@ def trip_signals(trips: DataFrame) -> DataFrame:
     A trip overlaps if it starts while an earlier one is under way. It jumps if it starts in another
     unit than the previous trip of that day ended in. Revised deliveries of a trip count as one.
     """
-    current = latest_trip_versions(trip_versions(trips)).select(
-        "agent_id", "start_time", "end_time", "travel_date", "start_geo_unit_id", "end_geo_unit_id", "distance"
-    )
+    current = latest_trip_versions(trip_versions(trips)).drop("first_delivered", "last_delivered")
     folds = {
         "busy_until": Fold.greatest(F.col("end_time")),
         "previous": Fold.greatest(F.struct("start_time", "travel_date", "end_geo_unit_id")),
     }
     jumps = F.expr("previous.travel_date = travel_date AND previous.end_geo_unit_id <> start_geo_unit_id")
     count, days = F.count("*"), F.count_distinct("travel_date")
+    observations = count + _PRIOR_OBSERVATIONS
     return (
-        with_preceding(checkpointed(current), ["agent_id"], ["start_time"], folds)
+        with_preceding(current, hot_agents(trips), ["start_time"], folds)
         .groupBy("agent_id")
         .agg(
             count.alias("trip_count"),
             (F.sum(F.when(is_length("distance"), F.col("distance"))) / 1000).alias("total_km"),
             (count / days).alias("trips_per_day"),
             (F.sum(trip_seconds()) / 3600 / days).alias("travel_hours_per_day"),
-            (F.count_if(F.expr("start_time < busy_until")) / (count + _PRIOR_OBSERVATIONS)).alias("overlap_rate"),
-            (F.count_if(jumps) / (count + _PRIOR_OBSERVATIONS)).alias("jump_rate"),
+            (F.count_if(F.expr("start_time < busy_until")) / observations).alias("overlap_rate"),
+            (F.count_if(jumps) / observations).alias("jump_rate"),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import is_weekend, local_time, seconds_between
 from tripmill.operators.sequences import with_next_event
-from tripmill.plans.agents import NEXT_STAY_WITHIN_SECONDS
+from tripmill.plans.agents import NEXT_STAY_WITHIN_SECONDS, hot_agents
 from tripmill.plans.stays import NEAR_HOME
 from tripmill.plans.trips import latest_trip_versions, trip_versions, with_trip_zones
 from tripmill.sources.feeds import Feeds
@@ -49,7 +49,7 @@ def arrivals(trips: DataFrame, stays: DataFrame, hierarchy: DataFrame) -> DataFr
     trip_events = timed.select("agent_id", F.col("departure").alias("at"), F.lit(True).alias("is_trip"))
     events = stay_events.unionByName(trip_events, allowMissingColumns=True)
     linked = with_next_event(
-        timed, events, ["agent_id"], "departure", events.columns[1:], _LONGEST_DWELL_SECONDS
+        timed, events, hot_agents(trips, stays), "departure", events.columns[1:], _LONGEST_DWELL_SECONDS
     )
     pause = seconds_between("arrival", "next.at")
     stay = F.when(~F.col("next.is_trip") & (pause <= NEXT_STAY_WITHIN_SECONDS), F.col("next"))

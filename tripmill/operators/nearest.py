@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.geometry import EARTH_RADIUS_M, distance_to_segment, great_circle_m
+from tripmill.functions.grids import grid_lines
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
-from tripmill.operators.outlines import Grid, LayerSize, edges_of, parse_layer
+from tripmill.operators.outlines import LayerSize, edges_of, parse_layer
 
 _FINEST_LEVEL = 4
 _EDGE_BYTES = 80
@@ -91,19 +92,20 @@ def nearest_outline(
     edges = edges_of(parse_layer(zones, wkt))
     layer = LayerSize.measure(edges)
     reach = max_degrees * (1 + 1e-9)
-    size = max(layer.grid().size, 2.0 ** math.floor(math.log2(reach)))
-    grid = Grid(size, layer.west - reach, layer.east + reach, layer.south - reach, layer.north + reach)
+    size = max(layer.cell_size(), 2.0 ** math.floor(math.log2(reach)))
     x, y, x1, y1, x2, y2 = map(F.col, ("lon", "lat", "x1", "y1", "x2", "y2"))
     filed = (
-        edges.withColumn("_edge_column", F.explode(grid.lines(x1, x2)))
-        .withColumn("_edge_row", F.explode(grid.lines(y1, y2)))
+        edges.withColumn("_edge_column", F.explode(grid_lines(x1, x2, size)))
+        .withColumn("_edge_row", F.explode(grid_lines(y1, y2, size)))
         .select("_edge_column", "_edge_row", "zone", x1, y1, x2, y2)
     )
     bound = layer.edge_cells(size) * (_EDGE_BYTES + layer.zone_bytes)
+    near_layer = x.between(layer.west - reach, layer.east + reach)
+    near_layer &= y.between(layer.south - reach, layer.north + reach)
 
     def around(coordinate: Column) -> Column:
-        lines = grid.lines(coordinate - reach, coordinate + reach)
-        return F.explode_outer(F.when(grid.covers(x, y), lines))
+        lines = grid_lines(coordinate - reach, coordinate + reach, size)
+        return F.explode_outer(F.when(near_layer, lines))
 
     degrees = distance_to_segment(x, y, x1, y1, x2, y2)
     same_cell = (F.col("_column") == F.col("_edge_column")) & (F.col("_row") == F.col("_edge_row"))

@@ -1,4 +1,4 @@
-"""Zone outlines as rings and edges, and the grid that the spatial operators join on."""
+"""Zone outlines as rings and edges, and the measures of a whole layer."""
 
 import math
 from dataclasses import dataclass
@@ -64,38 +64,6 @@ def edges_of(outlines: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Grid:
-    """Square cells over a box. Sizes are powers of two, so placing a coordinate never rounds."""
-
-    size: float
-    west: float
-    east: float
-    south: float
-    north: float
-
-    def line(self, coordinate: Column) -> Column:
-        """The column that holds an x, or the row that holds a y."""
-        return F.floor(coordinate / self.size)
-
-    def lines(self, a: Column, b: Column) -> Column:
-        """All columns or rows between two coordinates."""
-        return F.sequence(self.line(F.least(a, b)), self.line(F.greatest(a, b)))
-
-    def cell(self, column: Column, row: Column) -> Column:
-        """One number for a cell of the box."""
-        first_column, first_row = (math.floor(side / self.size) for side in (self.west, self.south))
-        rows = math.floor(self.north / self.size) - first_row + 1
-        return (column - first_column) * rows + (row - first_row)
-
-    def covers(self, x: Column, y: Column) -> Column:
-        return x.between(self.west, self.east) & y.between(self.south, self.north)
-
-    def cell_at(self, x: Column, y: Column) -> Column:
-        """The cell that holds a point, null outside the box."""
-        return F.when(self.covers(x, y), self.cell(self.line(x), self.line(y)))
-
-
 @dataclass(frozen=True)
 class LayerSize:
     """Totals over a layer's edges, enough to choose a grid and to bound an index built on it."""
@@ -128,8 +96,8 @@ class LayerSize:
         ).first()
         return cls(*(total or 0 for total in totals))
 
-    def grid(self) -> Grid:
-        """A grid over the layer with a few edges to a cell on average."""
+    def cell_size(self) -> float:
+        """The size of a grid over the whole layer with a few edges to a cell on average."""
         cells = max(self.edges / _EDGES_PER_CELL, _LEAST_CELLS)
         reach = max(abs(self.west), abs(self.east), abs(self.south), abs(self.north), 1)
         size = max(
@@ -137,12 +105,8 @@ class LayerSize:
             self.edge_spans / (cells * _EDGES_PER_CELL),
             reach / 2**29,
         )
-        return Grid(2.0 ** round(math.log2(size)), self.west, self.east, self.south, self.north)
+        return 2.0 ** round(math.log2(size))
 
     def edge_cells(self, size: float) -> float:
         """At most this many pairs of an edge and a cell that its box touches."""
         return self.edge_boxes / size**2 + 2 * self.edge_spans / size + 4 * self.edges
-
-    def inner_cells(self, size: float) -> float:
-        """At most this many pairs of a ring and a cell wholly inside it."""
-        return self.ring_boxes / size**2

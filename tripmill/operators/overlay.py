@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.grids import grid_line, grid_lines
 from tripmill.functions.wkt import outline_area
-from tripmill.operators.outlines import Grid, LayerSize, edges_of, parse_layer
+from tripmill.operators.outlines import LayerSize, edges_of, parse_layer
 
 
 def shared_borders(zones: DataFrame, wkt: str) -> DataFrame:
@@ -46,13 +47,10 @@ def common_areas(left: DataFrame, left_wkt: str, right: DataFrame, right_wkt: st
         edges_of(parse_layer(zones, wkt).withColumn("area", outline_area("rings")))
         for zones, wkt in ((left, left_wkt), (right, right_wkt))
     )
-    grid = max(
-        (LayerSize.measure(edges).grid() for edges in (left_edges, right_edges)),
-        key=lambda candidate: candidate.size,
-    )
-    a, b = _column_parts(left_edges, grid).alias("a"), _column_parts(right_edges, grid).alias("b")
+    size = max(LayerSize.measure(edges).cell_size() for edges in (left_edges, right_edges))
+    a, b = _column_parts(left_edges, size).alias("a"), _column_parts(right_edges, size).alias("b")
     boxes_meet = F.expr("a.west < b.east AND b.west < a.east AND a.south < b.north AND b.south < a.north")
-    first_common_row = F.col("row") == grid.line(F.greatest("a.south", "b.south"))
+    first_common_row = F.col("row") == grid_line(F.greatest("a.south", "b.south"), size)
     e, f = F.col("e"), F.col("f")
     west, east = F.greatest(e["west"], f["west"]), F.least(e["east"], f["east"])
     between = _area_between(_height(e, west) - _height(f, west), _height(e, east) - _height(f, east))
@@ -74,11 +72,11 @@ def common_areas(left: DataFrame, left_wkt: str, right: DataFrame, right_wkt: st
     )
 
 
-def _column_parts(edges: DataFrame, grid: Grid) -> DataFrame:
+def _column_parts(edges: DataFrame, size: float) -> DataFrame:
     """Each zone's edges within one grid column, repeated for every row that they span."""
     x1, y1, x2, y2, column = map(F.col, ("x1", "y1", "x2", "y2", "column"))
-    west = F.greatest(F.least(x1, x2), column * grid.size)
-    east = F.least(F.greatest(x1, x2), (column + 1) * grid.size)
+    west = F.greatest(F.least(x1, x2), column * size)
+    east = F.least(F.greatest(x1, x2), (column + 1) * size)
     edge = F.struct(
         west.alias("west"),
         east.alias("east"),
@@ -89,7 +87,7 @@ def _column_parts(edges: DataFrame, grid: Grid) -> DataFrame:
     )
     return (
         edges.where(x1 != x2)
-        .withColumn("column", F.explode(grid.lines(x1, x2)))
+        .withColumn("column", F.explode(grid_lines(x1, x2, size)))
         .groupBy("outline", "column", "zone", "area")
         .agg(
             F.collect_list(edge).alias("edges"),
@@ -98,7 +96,7 @@ def _column_parts(edges: DataFrame, grid: Grid) -> DataFrame:
             F.min(F.least(y1, y2)).alias("south"),
             F.max(F.greatest(y1, y2)).alias("north"),
         )
-        .withColumn("row", F.explode(grid.lines(F.col("south"), F.col("north"))))
+        .withColumn("row", F.explode(grid_lines(F.col("south"), F.col("north"), size)))
     )
 
 

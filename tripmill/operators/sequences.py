@@ -1,8 +1,8 @@
-"""Ordered work along each key's timeline, without sorting a whole key in one task.
+"""Ordered work along each key's timeline, without sorting a hot key in one task.
 
-One agent id can hold a third of all rows, so ``Window.partitionBy(agent)`` is not an option.
-Timelines are cut into slices of a few minutes. Windows run within a slice, and only summaries of
-slices, whose number the calendar bounds, meet per key. Keys and times must not be null.
+One agent id can hold a third of all rows, so ``Window.partitionBy(agent)`` serves only the ordinary
+agents. The timeline of a hot key is cut into slices of time. Windows run within a slice, and only
+summaries of slices, whose number the calendar bounds, meet per key. Keys and times must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,8 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import epoch_seconds
+from tripmill.operators.hot_keys import PARTS, HotKeys
+from tripmill.sources.scratch import checkpointed
 
-SLICE_SECONDS = 300
+# A hot key is cut as if its rows were spread over a week. Any other span only changes their number.
+_ASSUMED_SPAN_SECONDS = 7 * 24 * 3600
+
+_MERGE_SLICE_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -40,45 +45,56 @@ class Fold:
 
 def with_preceding(
     rows: DataFrame,
-    keys: Sequence[str],
+    hot: HotKeys,
     order: Sequence[str],
-    folds: Mapping[str, Fold],
+    *steps: Mapping[str, Fold],
     backwards: bool = False,
 ) -> DataFrame:
     """Add to each row the named folds over all rows of its key that come before it.
 
-    The first ``order`` column is the time. With ``backwards``, rows run from last to first.
+    The folds of a step may use those of the steps before. The first ``order`` column is the time.
+    With ``backwards``, rows run from last to first. Ordinary keys are shuffled and sorted once.
     """
 
     def earlier(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(*map(F.desc if backwards else F.asc, by))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    sliced = rows.withColumn("_slice", _slice_of(order[0]))
-    slice_keys = [*keys, "_slice"]
-    within = sliced.withColumns(
-        {n: f.aggregate(f.value).over(earlier(slice_keys, order)) for n, f in folds.items()}
-    )
-    summaries = sliced.groupBy(*slice_keys).agg(
-        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-    )
-    carried = summaries.select(
-        *slice_keys,
-        *(
-            fold.aggregate(F.col(name)).over(earlier(keys, ["_slice"])).alias(f"_carried_{name}")
-            for name, fold in folds.items()
-        ),
-    )
-    return within.join(carried, slice_keys).select(
-        *rows.columns,
-        *(f.combine(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, f in folds.items()),
-    )
+    def running(fold: Fold, partition: Sequence[str], carried: Column) -> Column:
+        return fold.combine(fold.aggregate(fold.value).over(earlier(partition, order)), carried)
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        for folds in steps:
+            ordinary = ordinary.withColumns(
+                {name: running(fold, [hot.key], F.lit(None)) for name, fold in folds.items()}
+            )
+        return ordinary
+
+    def in_slices(crowded: DataFrame) -> DataFrame:
+        seconds = F.greatest(_ASSUMED_SPAN_SECONDS / F.col(PARTS), F.lit(1))
+        sliced, slice_keys = crowded.withColumn("_slice", _slice_of(order[0], seconds)), [hot.key, "_slice"]
+        earlier_slices = earlier([hot.key], ["_slice"])
+        for folds in steps:
+            sliced = checkpointed(sliced)
+            so_far = (
+                fold.aggregate(fold.aggregate(fold.value)).over(earlier_slices).alias(name)
+                for name, fold in folds.items()
+            )
+            carried = sliced.groupBy(slice_keys).agg(F.struct(*so_far).alias("_carried"))
+            sliced = (
+                sliced.join(carried, slice_keys)
+                .withColumns({n: running(fold, slice_keys, F.col("_carried")[n]) for n, fold in folds.items()})
+                .drop("_carried")
+            )
+        return sliced.drop("_slice")
+
+    return hot.apply(rows, whole, in_slices)
 
 
 def with_next_event(
     rows: DataFrame,
     events: DataFrame,
-    keys: Sequence[str],
+    hot: HotKeys,
     time: str,
     event: Sequence[Column | str],
     within_seconds: int,
@@ -88,20 +104,20 @@ def with_next_event(
     ``event`` lists the fields of that struct. The first is the event's time; among events at one
     time, the least in the other fields wins. ``next`` is null if none comes within the limit.
     """
-    asked = rows.select(*keys, F.col(time).alias("_time"), F.struct(*rows.columns).alias("_row"))
-    offered = events.select(*keys, F.struct(*event).alias("_event"))
+    asked = rows.select(hot.key, F.col(time).alias("_time"), F.struct(*rows.columns).alias("_row"))
+    offered = events.select(hot.key, F.struct(*event).alias("_event"))
     event_time = offered.schema["_event"].dataType.names[0]
     timeline = asked.withColumn("_asked", F.lit(True)).unionByName(
         offered.withColumns({"_time": F.col("_event")[event_time], "_asked": F.lit(False)}),
         allowMissingColumns=True,
     )
     folds = {"next": Fold.least(F.col("_event"))}
-    matched = with_preceding(timeline, keys, ["_time", "_asked"], folds, backwards=True)
+    matched = with_preceding(timeline, hot, ["_time", "_asked"], folds, backwards=True)
     in_time = F.col("next")[event_time] <= F.col("_time") + _seconds(within_seconds)
     return matched.where("_asked").select("_row.*", F.when(in_time, F.col("next")).alias("next"))
 
 
-def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+def count_overlaps(intervals: DataFrame, hot: HotKeys, start: str, end: str) -> DataFrame:
     """Add ``overlaps``: how many other intervals of the key share more than an instant with each.
 
     Intervals must be distinct and not empty. No pairs are formed: an interval overlaps those that
@@ -113,13 +129,13 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     )
     opens = F.col("_opens")
     swept = with_preceding(
-        intervals.select(*keys, start, end, F.inline(marks)),
-        keys,
+        intervals.select(hot.key, start, end, F.inline(marks)),
+        hot,
         ["_time", "_opens"],
         {"_opened": Fold.count(opens), "_closed": Fold.count(~opens)},
     )
     change = F.when(opens, -F.col("_closed")).otherwise(F.col("_opened"))
-    return swept.groupBy(*keys, start, end).agg((F.sum(change) - 1).alias("overlaps"))
+    return swept.groupBy(hot.key, start, end).agg((F.sum(change) - 1).alias("overlaps"))
 
 
 def merge_intervals(
@@ -143,11 +159,12 @@ def merge_intervals(
             .select(*keys, start, end, count)
         )
 
-    return merged(merged(intervals.withColumn("_slice", _slice_of(start)), [*keys, "_slice"]), keys)
+    sliced = intervals.withColumn("_slice", _slice_of(start, _MERGE_SLICE_SECONDS))
+    return merged(merged(sliced, [*keys, "_slice"]), keys)
 
 
-def _slice_of(time: str) -> Column:
-    return F.floor(epoch_seconds(time) / SLICE_SECONDS)
+def _slice_of(time: str, seconds: Column | int) -> Column:
+    return F.floor(epoch_seconds(time) / seconds)
 
 
 def _seconds(seconds: int) -> Column:

@@ -1,9 +1,15 @@
-"""Python functions that run inside Spark tasks."""
+"""Running Python inside Spark tasks, and running Spark jobs side by side."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def runs_in_tasks(function: Callable) -> Callable:
@@ -13,3 +19,13 @@ def runs_in_tasks(function: Callable) -> Callable:
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit the Spark jobs of independent items together, so that none leaves the cluster idle.
+
+    Results come in the order of the items. A failure is raised once the others have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [run.result() for run in runs]

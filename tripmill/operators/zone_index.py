@@ -1,4 +1,7 @@
-"""Placing points and straight lines in zones, as an equi-join on grid cells.
+"""Placing points in zones, as equi-joins on grid cells.
+
+Zones are tiny in a city and vast in the country, and most points lie in the city. So each zone is cut
+into cells of a size that suits its own outline, and a point is looked up once for each size in use.
 
 A point is inside a ring if a ray from it to the east crosses the ring an odd number of times. The
 index keeps, for each cell and ring, only the edges whose box touches the cell, and one bit for all
@@ -11,50 +14,59 @@ and against none in a cell that lies wholly inside.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.grids import cell_key, grid_line, grid_lines
 from tripmill.functions.text import as_column
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
-from tripmill.operators.outlines import Grid, LayerSize, edges_of, parse_layer
+from tripmill.operators.outlines import edges_of, parse_layer
+from tripmill.sources.scratch import checkpointed_with
+
+_EDGES_PER_CELL = 4
+
+# Cell sizes are the powers of four from about seven metres up, so that a layer uses only a few.
+_SIZE_STEP = 4.0
+_LEAST_SIZE = _SIZE_STEP**-7
 
-# An edge with the ring and zone records around it, apart from the zone's own fields.
-_ENTRY_BYTES = 240
+# What an edge takes in the index, and a zone's entry apart from its edges and its own fields.
+_EDGE_BYTES = 56
+_ENTRY_BYTES = 256
 
 
 class ZoneIndex:
     """A layer of zones, cut into grid cells. Build it once and use it for any number of joins.
 
-    The layer is measured first. If its index is sure to stay under ``broadcast_limit`` bytes it is
-    broadcast, and the rows being placed are never shuffled.
+    ``cells`` has a row per cell: its ``size``, ``column``, ``row`` and ``key``, and in ``entries``
+    the zones that may hold points of it. It grows linearly with the layer's edges and is measured
+    as it is stored. Within ``broadcast_limit`` bytes it is broadcast, and the rows being placed are
+    never shuffled.
     """
 
     def __init__(self, zones: DataFrame, wkt: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
-        edges = edges_of(parse_layer(zones, wkt))
-        size = LayerSize.measure(edges)
-        self.grid = size.grid()
-        entries = size.edge_cells(self.grid.size) + size.inner_cells(self.grid.size)
-        self._cells = broadcast_if_within(
-            _cell_entries(edges, self.grid),
-            entries * (_ENTRY_BYTES + size.zone_bytes),
-            broadcast_limit,
+        outlines = parse_layer(zones, wkt).withColumn("size", _cell_size(F.col("rings")))
+        self.cells, (sizes, stored_bytes) = checkpointed_with(
+            _cell_entries(edges_of(outlines)), F.collect_set("size"), F.sum(_bytes_of(F.col("entries")))
         )
+        self.sizes = sorted(sizes) or [1.0]
+        self._bytes, self._broadcast_limit = stored_bytes or 0, broadcast_limit
+
+    def as_join_side(self, part: DataFrame) -> DataFrame:
+        """Hint how to join a table that is made from ``cells`` and is no larger."""
+        return broadcast_if_within(part, self._bytes, self._broadcast_limit)
 
     def with_zones(self, rows: DataFrame, x: Column | str, y: Column | str, name: str) -> DataFrame:
         """Add the array of zone rows that hold each point strictly inside.
 
         Holes, edges and vertices are outside, as are null points. Every row stays exactly once.
         """
-        placed = rows.withColumns({"_x": as_column(x), "_y": as_column(y)})
-        x, y = F.col("_x"), F.col("_y")
-        holding = F.filter("_entries", lambda entry: _holds(entry, x, y))
-        zones = F.flatten(F.transform(holding, lambda e: F.array_repeat(e["zone"], e["copies"])))
-        return (
-            placed.withColumn("_cell", self.grid.cell_at(x, y))
-            .join(self._cells, "_cell", "left")
-            .select(*rows.columns, F.coalesce(zones, F.array()).alias(name))
-        )
-
-    def join(
-        self, rows: DataFrame, x: Column | str, y: Column | str, how: str = "inner"
-    ) -> DataFrame:
+        points = rows.withColumns({"_x": as_column(x), "_y": as_column(y)})
+        if self._bytes <= self._broadcast_limit:
+            placed = self._look_up(points)
+        else:
+            # Each cell size costs a shuffle here, so only the distinct points go through them.
+            places = points.select("_x", "_y").distinct()
+            placed = points.join(self._look_up(places), places.columns, "left")
+        return placed.select(*rows.columns, F.coalesce("_found", F.array()).alias(name))
+
+    def join(self, rows: DataFrame, x: Column | str, y: Column | str, how: str = "inner") -> DataFrame:
         """Add the zone's columns, once for each zone that holds the point.
 
         A ``left`` join keeps a point without a zone once, with nulls; an ``inner`` join drops it.
@@ -64,33 +76,68 @@ class ZoneIndex:
         zones = F.slice("_zones", 1, F.size("_zones"))
         return self.with_zones(rows, x, y, "_zones").select(*rows.columns, unpack(zones))
 
-    def split_lines(self, rows: DataFrame, x1: str, y1: str, x2: str, y2: str) -> DataFrame:
-        """Cut straight lines into stretches by zone, adding the zone's columns and ``fraction``.
+    def _look_up(self, points: DataFrame) -> DataFrame:
+        x, y = F.col("_x"), F.col("_y")
+        cells = self.as_join_side(self.cells.select("key", "entries"))
+        candidates = []
+        for level, size in enumerate(self.sizes):
+            key, entries = f"_key{level}", f"_entries{level}"
+            own_cell = cell_key(grid_line(x, size), grid_line(y, size), size)
+            points = points.join(cells.toDF(key, entries), own_cell == F.col(key), "left")
+            candidates.append(F.coalesce(entries, F.array()))
+        holding = F.filter("_entries", lambda entry: entry_holds(entry, x, y))
+        zones = F.transform(holding, lambda entry: F.array_repeat(entry["zone"], entry["copies"]))
+        found = F.when(F.size("_entries") > 0, F.flatten(zones))
+        return points.withColumn("_entries", F.concat(*candidates)).withColumn("_found", found)
+
+
+def entry_holds(entry: Column, x: Column, y: Column) -> Column:
+    """Whether a zone holds a point of the cell: in more outer rings than holes, and on no edge."""
 
-        A line gives a row for each cell it passes and each zone there. The fractions of its rows in
-        a zone add up to the share of its length strictly inside. Its ends must differ.
-        """
-        line = _Line(*map(F.col, (x1, y1, x2, y2)))
-        entry = F.col("_entry")
+    def crossings(edge: Column) -> Column:
+        """Of this edge and of the chain it may begin. Null, which spreads, if the point is on it."""
+        x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
+        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
         return (
-            _cells_along(rows, line, self.grid)
-            .join(self._cells, "_cell")
-            .select(*rows.columns, "_from", "_to", F.explode("_entries").alias("_entry"))
-            .withColumn("_met", _edges_met(entry, line))
-            .select(
-                *rows.columns,
-                "_entry.zone.*",
-                (entry["copies"] * _fraction_inside(entry, line)).alias("fraction"),
-            )
+            F.when(y < y1, edge["passes_east"])
+            .when(y > y2, 0)
+            .when((side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), None)
+            .when(y == y2, 0)
+            .otherwise((side > 0).cast("int") + F.when(x2 > x1, edge["passes_east"]).otherwise(0))
         )
 
+    def depth(total: Column, ring: Column) -> Column:
+        crossed = F.aggregate(ring["edges"], ring["above"], lambda n, edge: n + crossings(edge))
+        return total + ring["sign"] * (crossed % 2)
+
+    in_box = (x > entry["west"]) & (x < entry["east"]) & (y > entry["south"]) & (y < entry["north"])
+    return in_box & (F.aggregate(entry["rings"], F.lit(0), depth) > 0)
+
+
+def _cell_size(rings: Column) -> Column:
+    """The size at which a zone has a few edges to a cell, and an edge touches only a few cells."""
+
+    def add_ring(area: Column, ring: Column) -> Column:
+        """The area to be covered with cells: the ring's box, and a square on each of its edges."""
+        xs, ys = ring["xs"], ring["ys"]
+        box = (F.array_max(xs) - F.array_min(xs)) * (F.array_max(ys) - F.array_min(ys))
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(xs) - 1),
+            area + box,
+            lambda total, at: total + (xs[at] - xs[at - 1]) ** 2 + (ys[at] - ys[at - 1]) ** 2,
+        )
 
-def _cell_entries(edges: DataFrame, grid: Grid) -> DataFrame:
+    cells = F.size(F.flatten(rings["xs"])) / _EDGES_PER_CELL
+    wanted = F.greatest(F.sqrt(F.aggregate(rings, F.lit(0.0), add_ring) / cells), F.lit(_LEAST_SIZE))
+    return F.pow(_SIZE_STEP, F.rint(F.log(_SIZE_STEP, wanted)))
+
+
+def _cell_entries(edges: DataFrame) -> DataFrame:
     """One row per cell, with an entry for each zone that may hold points of it."""
-    x1, y1, x2, y2, column, row = map(F.col, ("x1", "y1", "x2", "y2", "column", "row"))
-    zone_keys, box = ["outline", "zone", "copies"], ["west", "east", "south", "north"]
+    x1, y1, x2, y2, size, column, row = map(F.col, ("x1", "y1", "x2", "y2", "size", "column", "row"))
+    zone_keys, box = ["outline", "zone", "copies", "size"], ["west", "east", "south", "north"]
 
-    passes_east = (grid.line(F.greatest(x1, x2)) > column).cast("int")
+    passes_east = (grid_line(F.greatest(x1, x2), size) > column).cast("int")
     rising = y1 <= y2
     edge = F.struct(
         F.when(rising, x1).otherwise(x2).alias("x1"),
@@ -99,11 +146,11 @@ def _cell_entries(edges: DataFrame, grid: Grid) -> DataFrame:
         F.greatest(y1, y2).alias("y2"),
         passes_east.alias("passes_east"),
     )
-    lowest = row == grid.line(F.least(y1, y2))
+    lowest = row == grid_line(F.least(y1, y2), size)
     touched = (
-        edges.withColumn("column", F.explode(grid.lines(x1, x2)))
-        .withColumn("row", F.explode(grid.lines(y1, y2)))
-        .groupBy("outline", "ring_no", "column", "row", "zone", "copies", "sign", *box)
+        edges.withColumn("column", F.explode(grid_lines(x1, x2, size)))
+        .withColumn("row", F.explode(grid_lines(y1, y2, size)))
+        .groupBy("outline", "ring_no", "column", "row", *zone_keys[1:], "sign", *box)
         .agg(
             F.collect_list(edge).alias("edges"),
             F.sum(F.when(lowest, passes_east).otherwise(0)).alias("passing"),
@@ -111,7 +158,7 @@ def _cell_entries(edges: DataFrame, grid: Grid) -> DataFrame:
     )
 
     # Down each column, an odd count of edges passing east means that the cells below are inside.
-    downward = Window.partitionBy("outline", "ring_no", "column", "zone").orderBy(row.desc())
+    downward = Window.partitionBy("outline", "ring_no", "column").orderBy(row.desc())
     counted = touched.withColumns(
         {"passed": F.sum("passing").over(downward), "next_row": F.lead(row).over(downward)}
     )
@@ -125,7 +172,7 @@ def _cell_entries(edges: DataFrame, grid: Grid) -> DataFrame:
     )
     return (
         counted.withColumn("cell_row", F.explode(F.sequence(row, last_row)))
-        .groupBy(grid.cell(column, F.col("cell_row")).alias("_cell"), *zone_keys)
+        .groupBy("column", "cell_row", *zone_keys)
         .agg(
             F.collect_list(ring).alias("rings"),
             F.min("west").alias("west"),
@@ -133,113 +180,13 @@ def _cell_entries(edges: DataFrame, grid: Grid) -> DataFrame:
             F.min("south").alias("south"),
             F.max("north").alias("north"),
         )
-        .groupBy("_cell")
-        .agg(F.collect_list(F.struct("zone", "copies", *box, "rings")).alias("_entries"))
+        .groupBy("column", F.col("cell_row").alias("row"), "size")
+        .agg(F.collect_list(F.struct("zone", "copies", *box, "rings")).alias("entries"))
+        .withColumn("key", cell_key(column, row, size))
     )
 
 
-def _holds(entry: Column, x: Column, y: Column) -> Column:
-    """Whether a zone holds a point of the cell: in more outer rings than holes, and on no edge."""
-
-    def crossings(edge: Column) -> Column:
-        """Of this edge and of the chain it may begin. Null, which spreads, if the point is on it."""
-        x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when(y < y1, edge["passes_east"])
-            .when(y > y2, 0)
-            .when((side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), None)
-            .when(y == y2, 0)
-            .otherwise((side > 0).cast("int") + F.when(x2 > x1, edge["passes_east"]).otherwise(0))
-        )
-
-    def depth(total: Column, ring: Column) -> Column:
-        crossed = F.aggregate(ring["edges"], ring["above"], lambda n, edge: n + crossings(edge))
-        return total + ring["sign"] * (crossed % 2)
-
-    in_box = (x > entry["west"]) & (x < entry["east"]) & (y > entry["south"]) & (y < entry["north"])
-    return in_box & (F.aggregate(entry["rings"], F.lit(0), depth) > 0)
-
-
-class _Line:
-    """A straight line whose positions run from 0 at its start to 1 at its end."""
-
-    def __init__(self, x1: Column, y1: Column, x2: Column, y2: Column):
-        self.x1, self.y1, self.x2, self.y2 = x1, y1, x2, y2
-        self.dx, self.dy = x2 - x1, y2 - y1
-
-    def at(self, position: Column) -> tuple[Column, Column]:
-        return self.x1 + position * self.dx, self.y1 + position * self.dy
-
-    def position(self, x: Column, y: Column) -> Column:
-        along = (x - self.x1) * self.dx + (y - self.y1) * self.dy
-        return F.try_divide(along, self.dx * self.dx + self.dy * self.dy)
-
-    def side(self, x: Column, y: Column) -> Column:
-        return self.dx * (y - self.y1) - self.dy * (x - self.x1)
-
-
-def _cells_along(rows: DataFrame, line: _Line, grid: Grid) -> DataFrame:
-    """A row per line and cell that it passes, with the positions ``_from`` and ``_to`` there."""
-
-    def cut(parts: DataFrame, name: str, start: Column, step: Column, low: float, high: float):
-        a, b = start + F.col("_from") * step, start + F.col("_to") * step
-        first, last = F.greatest(F.least(a, b), F.lit(low)), F.least(F.greatest(a, b), F.lit(high))
-        # A line parallel to the cut has null bounds, which ``least`` and ``greatest`` skip.
-        bounds = [F.try_divide((F.col(name) + i) * grid.size - start, step) for i in (0, 1)]
-        return parts.withColumn(
-            name, F.explode(F.when(first <= last, grid.lines(first, last)))
-        ).withColumns(
-            {
-                "_from": F.greatest("_from", F.least(*bounds)),
-                "_to": F.least("_to", F.greatest(*bounds)),
-            }
-        )
-
-    whole = rows.withColumns({"_from": F.lit(0.0), "_to": F.lit(1.0)})
-    by_column = cut(whole, "_column", line.x1, line.dx, grid.west, grid.east)
-    by_cell = cut(by_column, "_row", line.y1, line.dy, grid.south, grid.north)
-    return by_cell.where(F.col("_from") < F.col("_to")).withColumn(
-        "_cell", grid.cell(F.col("_column"), F.col("_row"))
-    )
-
-
-def _edges_met(entry: Column, line: _Line) -> Column:
-    """The positions ``first`` to ``last`` that each edge shares with the line, if it meets it.
-
-    They differ only for an edge that the line runs along.
-    """
-
-    def sides(edge: Column) -> tuple[Column, Column]:
-        return line.side(edge["x1"], edge["y1"]), line.side(edge["x2"], edge["y2"])
-
-    def meets(edge: Column) -> Column:
-        side1, side2 = sides(edge)
-        return side1 * side2 <= 0
-
-    def shared(edge: Column) -> Column:
-        side1, side2 = sides(edge)
-        at1, at2 = line.position(edge["x1"], edge["y1"]), line.position(edge["x2"], edge["y2"])
-        crossing = at1 + (at2 - at1) * F.try_divide(side1, side1 - side2)
-        return F.struct(
-            F.coalesce(crossing, F.least(at1, at2)).alias("first"),
-            F.coalesce(crossing, F.greatest(at1, at2)).alias("last"),
-        )
-
-    return F.transform(F.filter(F.flatten(entry["rings"]["edges"]), meets), shared)
-
-
-def _fraction_inside(entry: Column, line: _Line) -> Column:
-    """Cut the line wherever it meets an edge; each piece is inside if its middle is."""
-    start, end, met = F.col("_from"), F.col("_to"), F.col("_met")
-    cuts = F.filter(F.concat(met["first"], met["last"]), lambda at: (at > start) & (at < end))
-
-    def add_piece(done: Column, cut: Column) -> Column:
-        middle = (done["until"] + cut) / 2
-        on_edge = F.exists(met, lambda edge: middle.between(edge["first"], edge["last"]))
-        inside = (cut > done["until"]) & ~on_edge & _holds(entry, *line.at(middle))
-        length = F.when(inside, cut - done["until"]).otherwise(0.0)
-        return F.struct(cut.alias("until"), (done["inside"] + length).alias("inside"))
-
-    nothing = F.struct(start.alias("until"), F.lit(0.0).alias("inside"))
-    return F.aggregate(F.concat(F.sort_array(cuts), F.array(end)), nothing, add_piece)["inside"]
+def _bytes_of(entries: Column) -> Column:
+    edges = F.flatten(F.flatten(entries["rings"])["edges"])
+    own_fields = F.octet_length(entries["zone"].cast("string"))
+    return F.size(entries) * _ENTRY_BYTES + F.size(edges) * _EDGE_BYTES + 2 * own_fields

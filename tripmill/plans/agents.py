@@ -1,20 +1,23 @@
 """Following each agent through time: the panel, tours, overlaps, trip rates and range.
 
-Unresolved devices share one id, so nothing here sorts or gathers all rows of an agent in one task.
+Unresolved devices share one id, so nothing here sorts or gathers all rows of such an id in one task.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.geometry import great_circle_m, is_real_position, location_columns
 from tripmill.functions.numbers import is_length, whole_number
 from tripmill.functions.text import is_filled
-from tripmill.operators.repeats import without_repeats
+from tripmill.operators.hot_keys import HotKeys
+from tripmill.operators.repeats import CONTENT_KEY, with_content_key
 from tripmill.operators.sequences import Fold, count_overlaps, with_next_event, with_preceding
 from tripmill.operators.totals import with_group_sums
 from tripmill.operators.weighting import weighted_mean
 from tripmill.plans.stays import NEAR_HOME, with_stay_weight
-from tripmill.plans.trips import base_trips, period
+from tripmill.plans.trips import AGENT_DAY, period, read_trip_base
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.scratch import checkpointed
 
@@ -23,6 +26,11 @@ NEXT_STAY_WITHIN_SECONDS = 6 * 3600
 _LEAST_RADIUS_M = 0.01
 
 
+def hot_agents(*tables: DataFrame) -> HotKeys:
+    """The agents, such as the id of unresolved devices, with very many rows in these tables."""
+    return HotKeys(reduce(DataFrame.union, (table.select("agent_id") for table in tables)), "agent_id")
+
+
 def follow_panel(weights: DataFrame) -> DataFrame:
     """Per day: the panel's size, population and effective size, and who joined or left it.
 
@@ -66,28 +74,25 @@ def chain_tours(trips: DataFrame) -> DataFrame:
     """
     order = ["start_time", "end_time", "start_geo_unit_id", "end_geo_unit_id"]
     trip, start_unit = F.struct(*order), F.col("start_geo_unit_id")
-
-    def folded(rows: DataFrame, fold: Fold) -> DataFrame:
-        return with_preceding(rows, ["agent_id"], order, {"earlier": fold})
-
-    distinct = trips.select("agent_id", *order).dropna().distinct()
-    chained = folded(distinct, Fold.greatest(trip)).select(
-        "agent_id", *order, start_unit.eqNullSafe(F.col("earlier.end_geo_unit_id")).alias("follows")
-    )
-    base_unit = F.when(F.col("follows"), F.col("earlier.start_geo_unit_id")).otherwise(start_unit)
-    based = folded(checkpointed(chained), Fold.greatest(F.when(~F.col("follows"), trip))).select(
-        "agent_id", *order, base_unit.alias("base_unit")
-    )
-    opens = start_unit == F.col("base_unit")
-    tour_no = (F.col("earlier") + opens.cast("int")).cast("int")
+    follows = start_unit.eqNullSafe(F.col("previous.end_geo_unit_id"))
+    base_unit = F.when(follows, F.col("first_of_chain.start_geo_unit_id")).otherwise(start_unit)
+    opens = start_unit == base_unit
+    tour_no = (F.col("earlier_tours") + opens.cast("int")).cast("int")
     return (
-        folded(checkpointed(based), Fold.count(opens))
-        .groupBy("agent_id", tour_no.alias("tour_no"), "base_unit")
+        with_preceding(
+            trips.select("agent_id", *order).dropna().distinct(),
+            hot_agents(trips),
+            order,
+            {"previous": Fold.greatest(trip)},
+            {"first_of_chain": Fold.greatest(F.when(~follows, trip))},
+            {"earlier_tours": Fold.count(opens)},
+        )
+        .groupBy("agent_id", tour_no.alias("tour_no"), base_unit.alias("base_unit"))
         .agg(
             F.min("start_time").alias("tour_start"),
             F.max("end_time").alias("tour_end"),
             F.count("*").alias("trip_count"),
-            F.bool_or(F.col("end_geo_unit_id") == F.col("base_unit")).alias("closed"),
+            F.bool_or(F.col("end_geo_unit_id") == base_unit).alias("closed"),
         )
     )
 
@@ -96,28 +101,27 @@ def trip_overlaps(trips: DataFrame) -> DataFrame:
     """Each distinct trip that takes time, with the number of its agent's other trips it overlaps."""
     lasting = trips.where(F.col("end_time") > F.col("start_time"))
     distinct = lasting.select("agent_id", "start_time", "end_time").dropna().distinct()
-    counted = count_overlaps(distinct, ["agent_id"], "start_time", "end_time")
+    counted = count_overlaps(distinct, hot_agents(trips), "start_time", "end_time")
     return counted.withColumnRenamed("overlaps", "other_trips")
 
 
 def trip_rates(stays: DataFrame, trips: DataFrame) -> DataFrame:
     """Trips and kilometres per resident, by day and home SA2. People who did not travel count."""
-    agent_day = ["agent_id", "file_date"]
     heaviest = F.min(F.struct(-F.col("weight"), "home_sa2", "weight"))
     residents = (
         with_stay_weight(stays.where(is_filled("agent_id") & is_filled("home_sa2")))
-        .groupBy(agent_day)
+        .groupBy(AGENT_DAY)
         .agg(heaviest["home_sa2"].alias("home_sa2"), heaviest["weight"].alias("weight"))
     )
     travel = (
         trips.dropna(subset=["agent_id", "start_time"])
-        .groupBy(*agent_day, "start_time")
+        .groupBy(*AGENT_DAY, "start_time")
         .agg(F.max(F.when(is_length("distance"), F.col("distance"))).alias("metres"))
-        .groupBy(agent_day)
+        .groupBy(AGENT_DAY)
         .agg(F.count("*").alias("trips"), (F.sum("metres") / 1000).alias("km"))
     )
     return (
-        residents.join(travel, agent_day, "left")
+        residents.join(travel, AGENT_DAY, "left")
         .fillna(0, ["trips", "km"])
         .groupBy("file_date", "home_sa2")
         .agg(
@@ -133,14 +137,14 @@ def trip_rates(stays: DataFrame, trips: DataFrame) -> DataFrame:
 
 def link_next_stays(base: DataFrame, stays: DataFrame) -> DataFrame:
     """Each distinct start of a base trip with the agent's first stay in the six hours after it."""
-    starts = base.select("agent_id", "start_time_converted").dropna().distinct()
+    starts = checkpointed(base.select("agent_id", "start_time_converted").dropna().distinct())
     minutes, near_home = F.col("stay_dur_mins"), F.col(NEAR_HOME)
     longest_first = (minutes.isNull(), -minutes.cast("bigint"))
     near_home_first = (near_home.isNull(), ~near_home)
     linked = with_next_event(
         starts,
         stays.dropna(subset=["agent_id", "in_time_local"]),
-        ["agent_id"],
+        hot_agents(starts, stays),
         "start_time_converted",
         ["in_time_local", *longest_first, *near_home_first, minutes, near_home.alias("near_home")],
         NEXT_STAY_WITHIN_SECONDS,
@@ -153,15 +157,18 @@ def activity_spaces(stays: DataFrame) -> DataFrame:
     keys = ["period", "agent_id"]
     lasting = stays.where(F.col("agent_id").isNotNull() & (F.col("stay_dur_mins") > 0))
     places = (
-        without_repeats(lasting, period(), "agent_id", "stay_dur_mins", location_columns("coords"))
+        with_content_key(lasting)
+        .select(CONTENT_KEY, period(), "agent_id", "stay_dur_mins", location_columns("coords"))
         .where(is_real_position("lon", "lat"))
+        .distinct()
         .withColumnRenamed("stay_dur_mins", "weight")
     )
     minutes = F.col("weight")
     centred = with_group_sums(
         places,
+        hot_agents(stays),
         keys,
-        ["lon", "lat", "weight"],
+        CONTENT_KEY,
         total_mins=minutes,
         centre_lon=F.col("lon") * minutes,
         centre_lat=F.col("lat") * minutes,
@@ -197,7 +204,8 @@ def resident_trip_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_next_stay(spark: SparkSession, root: str) -> DataFrame:
     """Each base trip with the stay that follows it."""
-    return link_next_stays(base_trips(spark, root), Feeds(spark, root).read("stays"))
+    feeds = Feeds(spark, root)
+    return link_next_stays(read_trip_base(feeds), feeds.read("stays"))
 
 
 def agent_activity_space(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.geometry import is_on_globe
 from tripmill.functions.numbers import decimal_number
 from tripmill.functions.text import empty_to_null, is_filled, label
+from tripmill.operators.tasks import side_by_side
 from tripmill.operators.zone_index import ZoneIndex
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.schemas import INVENTORY_FIELDS
@@ -51,12 +52,12 @@ def usable_cells(lines: DataFrame) -> DataFrame:
     return parse_inventory(lines).where(F.col("status") == "ok")
 
 
-def active_cells(lines: DataFrame) -> DataFrame:
-    """``cgi``, ``lon`` and ``lat`` of the cells that are active in the latest snapshot."""
-    cells = usable_cells(lines)
-    latest = cells.select(F.max("file_date")).scalar()
-    current = cells.where((F.col("file_date") == latest) & (label("cell_status") == "ACTIVE"))
-    return current.select("cgi", *POSITION).toDF("cgi", "lon", "lat")
+def active_cells(lines: DataFrame, *fields: str) -> DataFrame:
+    """``cgi``, ``lon``, ``lat`` and further fields of the cells that are active in the latest snapshot."""
+    latest = usable_cells(lines).select(F.max("file_date")).scalar()
+    snapshot = usable_cells(lines.where(day_in_path("source_path") == latest))
+    current = snapshot.where(label("cell_status") == "ACTIVE")
+    return current.select("cgi", *POSITION, *fields).toDF("cgi", "lon", "lat", *fields)
 
 
 def enrich_cells(lines: DataFrame, sa1s: DataFrame, suburbs: DataFrame) -> DataFrame:
@@ -71,9 +72,12 @@ def enrich_cells(lines: DataFrame, sa1s: DataFrame, suburbs: DataFrame) -> DataF
     suburb_names = {"ssc_name16": "suburb_name", "ssc_code16": "suburb_code"}
     described = ("site_name", "cell_name", "cell_status", "lga_name", "sa3_code", "site_type")
     cells = parse_inventory(lines).select("cgi", *described, *POSITION, "file_date")
-    for layer, names in ((sa1s, sa1_names), (suburbs, suburb_names)):
-        zones = layer.select(*names, "geometry").withColumnsRenamed(names)
-        cells = ZoneIndex(zones, "geometry").join(cells, *POSITION)
+    layers = [
+        layer.select(*names, "geometry").withColumnsRenamed(names)
+        for layer, names in ((sa1s, sa1_names), (suburbs, suburb_names))
+    ]
+    for index in side_by_side(lines.sparkSession, lambda zones: ZoneIndex(zones, "geometry"), layers):
+        cells = index.join(cells, *POSITION)
     return cells
 
 
@@ -146,13 +150,10 @@ def status_changes(statuses: DataFrame) -> DataFrame:
     return statuses.withColumn("old_status", previous).where("NOT old_status <=> new_status")
 
 
-def cell_inventory_load(spark: SparkSession, root: str) -> DataFrame:
-    """Every inventory line as 28 fields, dated by its path and marked usable or malformed."""
-    lines = Feeds(spark, root).read("cell_lines")
-    return parse_inventory(lines).drop(*lines.columns)
-
-
 def cells_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The cells of all snapshots with global id, SA1 and suburb."""
+    """The cells of all snapshots with global id, SA1 and suburb.
+
+    ``jobs.exports.export_enriched_cells`` exports one snapshot of it.
+    """
     feeds = Feeds(spark, root)
     return enrich_cells(*map(feeds.read, ("cell_lines", "sa1_boundaries", "suburb_boundaries")))

@@ -28,7 +28,7 @@ FROM (
 _USABLE = f"(SELECT * FROM ({CELL_INVENTORY}) WHERE status = 'ok')"
 
 ACTIVE_CELLS = f"""(
-    SELECT cgi, gda_94_longitude AS lon, gda_94_latitude AS lat FROM {_USABLE}
+    SELECT cgi, gda_94_longitude AS lon, gda_94_latitude AS lat, antenna_azimuth FROM {_USABLE}
     QUALIFY file_date = max(file_date) OVER () AND {label("cell_status")} = 'ACTIVE')"""
 
 ENRICHED_CELLS = f"""

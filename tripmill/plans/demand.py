@@ -7,7 +7,7 @@ Shares and ranks are windows over those rows, so a hub with a third of all trips
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import is_weekend
+from tripmill.functions.clock import day_type
 from tripmill.functions.numbers import is_length
 from tripmill.functions.text import label
 from tripmill.operators.totals import share_of
@@ -100,11 +100,10 @@ def mode_shares(month_trips: DataFrame) -> DataFrame:
 def departure_profile(month_trips: DataFrame) -> DataFrame:
     """Departures in each of the 24 local hours per origin SA4, on weekdays and at weekends."""
     start = "start_time_converted"
-    day_type = F.when(is_weekend(start), "weekend").otherwise("weekday")
     by_hour = (
         _people(month_trips)
         .dropna(subset=start)
-        .groupBy("origin_sa4", day_type.alias("day_type"), F.hour(start).alias("hour"))
+        .groupBy("origin_sa4", day_type(start).alias("day_type"), F.hour(start).alias("hour"))
         .agg(_weighted_trips())
     )
     days = by_hour.groupBy("origin_sa4", "day_type").agg(

@@ -18,6 +18,7 @@ from tripmill.plans.trips import (
     is_multi_leg,
     local_date,
     period,
+    read_merged_trip_base,
     retained_trips,
 )
 from tripmill.sources.feeds import Feeds
@@ -58,6 +59,11 @@ def list_sublegs(base: DataFrame) -> DataFrame:
     return unpack_sublegs(legs, *trip, "leg_no", "leg_mode")
 
 
+def _copies(base: DataFrame) -> Column:
+    """How many rows of the trip base each row stands for: one, unless the base is a merged one."""
+    return (F.col("copies") if "copies" in base.columns else F.lit(1)).alias("copies")
+
+
 def _merge_equal_legs(legs: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Make one leg of all that agree in the keys and in their route.
 
@@ -74,9 +80,10 @@ def _merge_equal_legs(legs: DataFrame, keys: Sequence[Column | str]) -> DataFram
         routes.total_length(routes.lengths_of("_sublegs")).alias("leg_distance"),
         routes.links_of("_sublegs").alias("leg_links"),
         "weight",
+        "copies",
     )
-    merged = read.groupBy(read.drop("weight").columns).agg(
-        F.count("*").cast("int").alias("_copies"), F.max("weight").alias("weight")
+    merged = read.groupBy(read.drop("weight", "copies").columns).agg(
+        F.sum("copies").cast("int").alias("_copies"), F.max("weight").alias("weight")
     )
     return merged.withColumns(
         {
@@ -89,9 +96,8 @@ def _merge_equal_legs(legs: DataFrame, keys: Sequence[Column | str]) -> DataFram
 def explode_all_trips(base: DataFrame) -> DataFrame:
     """Every base trip as legs with mode, times, distance and links, keeping the trip's zones."""
     trip = (*_TRIP, *TRIP_ZONES, "list_of_modes")
-    legs = unpack_legs(
-        base, *trip, "distance", "weight", fingerprint(base, ["list_of_links"]).alias("_links")
-    )
+    links = fingerprint(base, ["list_of_links"]).alias("_links")
+    legs = unpack_legs(base, *trip, "distance", "weight", _copies(base), links)
     return _merge_equal_legs(legs, [*trip, "distance", "_links"]).select(
         *trip,
         "leg_mode",
@@ -105,7 +111,7 @@ def explode_all_trips(base: DataFrame) -> DataFrame:
 
 def explode_multi_leg_trips(base: DataFrame) -> DataFrame:
     """The legs of multi-leg base trips, with end coordinates and times as they were written."""
-    legs = unpack_legs(base.where(is_multi_leg()), *_TRIP, *COARSE_TRIP_ZONES, "weight")
+    legs = unpack_legs(base.where(is_multi_leg()), *_TRIP, *COARSE_TRIP_ZONES, "weight", _copies(base))
     ends = [location_text(f"{end}_lon", f"{end}_lat").alias(f"{end}_loc") for end in ("start", "end")]
     duration = seconds_between(clock_time("leg_start_time"), clock_time("leg_end_time"))
     return (
@@ -222,35 +228,56 @@ def route_sublegs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exploded_trips(spark: SparkSession, root: str) -> DataFrame:
-    """All base trips as legs, with their trips' zones and distance."""
-    return explode_all_trips(base_trips(spark, root))
+    """All base trips as legs, with their trips' zones and distance.
+
+    ``jobs.stages.write_exploded_trips`` stores one day of it.
+    """
+    return explode_all_trips(read_merged_trip_base(Feeds(spark, root)))
 
 
 def exploded_legs(spark: SparkSession, root: str) -> DataFrame:
-    """The legs of multi-leg trips, with end coordinates and duration."""
-    return explode_multi_leg_trips(base_trips(spark, root))
+    """The legs of multi-leg trips, with end coordinates and duration.
+
+    ``jobs.stages.write_exploded_legs`` stores one day of it.
+    """
+    return explode_multi_leg_trips(read_merged_trip_base(Feeds(spark, root)))
 
 
 def monthly_legs(spark: SparkSession, root: str) -> DataFrame:
-    """Each month's distinct legs as a flat table."""
+    """Each month's distinct legs as a flat table.
+
+    ``jobs.stages.write_monthly_legs`` stores one month of it.
+    """
     return gather_monthly_legs(exploded_legs(spark, root))
 
 
 def leg_points(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly legs with start and end points."""
+    """Monthly legs with start and end points.
+
+    ``jobs.stages.write_leg_points`` stores one month of it.
+    """
     return to_leg_points(monthly_legs(spark, root))
 
 
 def legs_mapped_sa4(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly legs with the SA4 zones of both ends."""
+    """Monthly legs with the SA4 zones of both ends.
+
+    ``jobs.stages.write_legs_mapped_sa4`` stores one month of it.
+    """
     return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa4_zones"))
 
 
 def legs_mapped_sa1(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly legs with the SA1 zones of both ends."""
+    """Monthly legs with the SA1 zones of both ends.
+
+    ``jobs.stages.write_legs_mapped_sa1`` stores one month of it.
+    """
     return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa1_zones"))
 
 
 def combined_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Single-leg trips and mapped legs as one monthly table of movements."""
+    """Single-leg trips and mapped legs as one monthly table of movements.
+
+    ``jobs.stages.write_combined_movements`` stores one month of it.
+    """
     return combine_movements(retained_trips(spark, root), legs_mapped_sa4(spark, root))

@@ -2,22 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import routes
-from tripmill.functions.clock import seconds_between
+from tripmill.functions.clock import hour_number, hour_start, seconds_between
 from tripmill.functions.text import is_filled, label
 from tripmill.operators.repeats import without_repeats
 from tripmill.operators.totals import share_of
 from tripmill.operators.weighting import exact_percentile
-from tripmill.plans.legs import route_sublegs, unpack_legs, unpack_sublegs
+from tripmill.plans.legs import list_sublegs, unpack_legs, unpack_sublegs
 from tripmill.plans.trips import UNIT_OF_END, read_trip_base, weighted_trips
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.scratch import checkpointed
 
 FREE_FLOW_PERCENTILE = 85
 
+# An hour is slow under this share of its link's median hour, given enough hours to know that median.
+SLOW_RATIO = 0.6
+LEAST_OBSERVED_HOURS = 5
+
 # A sketched quantile is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2000
 
@@ -91,14 +95,18 @@ def daily_link_volumes(sublegs: DataFrame) -> DataFrame:
     )
 
 
-def hourly_car_speeds(trips: DataFrame) -> DataFrame:
-    """Mean car speed per link, direction and hour of day, against the link's free-flow speed."""
+def car_traversals(trips: DataFrame) -> DataFrame:
+    """The ``timed_traversals`` of named links by car, with each trip counted once."""
     by_car = F.filter("links_info", lambda leg: label(leg["mode"]) == "CAR")
     driven = without_repeats(trips.where(F.size(by_car) > 0), by_car.alias("links_info"))
+    return timed_traversals(driven).where(is_filled("link_id"))
+
+
+def hourly_car_speeds(trips: DataFrame) -> DataFrame:
+    """Mean car speed per link, direction and hour of day, against the link's free-flow speed."""
     way = ["link_id", "direction"]
     speeds = checkpointed(
-        timed_traversals(driven)
-        .where(is_filled("link_id"))
+        car_traversals(trips)
         .groupBy(*way, F.hour("enter_time").alias("local_hour"), "link_distance", "seconds")
         .count()
     )
@@ -120,6 +128,42 @@ def hourly_car_speeds(trips: DataFrame) -> DataFrame:
     )
 
 
+def slow_spells(trips: DataFrame) -> DataFrame:
+    """Each unbroken run of hours in which cars on a link were far slower than is usual there.
+
+    ``delay_seconds`` is the time that the observed cars lost against ``usual_kmh``. The windows see
+    one row per hour, however busy the link is.
+    """
+    way = Window.partitionBy("link_id", "direction")
+    metres, seconds, usual = map(F.col, ("metres", "seconds", "usual_kmh"))
+    hourly = (
+        car_traversals(trips)
+        .groupBy("link_id", "direction", hour_number("enter_time").alias("hour"))
+        .agg(
+            F.count("*").alias("cars"),
+            F.sum("link_distance").alias("metres"),
+            F.sum(seconds).alias("seconds"),
+        )
+        .withColumn("speed", speed_kmh(metres, seconds))
+        .withColumns({"usual_kmh": F.median("speed").over(way), "hours": F.count("*").over(way)})
+    )
+    # Times are whole seconds, so exact ratios are common and must not be decided by rounding noise.
+    slow = F.round(F.col("speed") / usual, 6) < SLOW_RATIO
+    return (
+        hourly.where(slow & (F.col("hours") >= LEAST_OBSERVED_HOURS))
+        .withColumn("spell", F.col("hour") - F.row_number().over(way.orderBy("hour")))
+        .groupBy("link_id", "direction", "spell", usual)
+        .agg(
+            hour_start(F.min("hour")).alias("spell_start"),
+            hour_start(F.max("hour") + 1).alias("spell_end"),
+            F.sum("cars").alias("traversals"),
+            speed_kmh(F.sum(metres), F.sum(seconds)).alias("speed_kmh"),
+            F.sum(seconds * (1 - F.col("speed") / usual)).alias("delay_seconds"),
+        )
+        .drop("spell")
+    )
+
+
 def turn_volumes(base: DataFrame) -> DataFrame:
     """Movements from each link to the next within a leg, and each turn's share of its approach."""
     steps = F.transform("links_info", lambda leg: route_steps(leg["route_taken"]))
@@ -214,7 +258,7 @@ def busy_corridors(trips: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def link_volumes(spark: SparkSession, root: str) -> DataFrame:
     """Weighted daily traversals of every link, by direction and mode."""
-    return daily_link_volumes(route_sublegs(spark, root))
+    return daily_link_volumes(list_sublegs(read_trip_base(Feeds(spark, root))))
 
 
 def link_congestion(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +266,11 @@ def link_congestion(spark: SparkSession, root: str) -> DataFrame:
     return hourly_car_speeds(Feeds(spark, root).read("trips"))
 
 
+def link_slowdowns(spark: SparkSession, root: str) -> DataFrame:
+    """When and where road traffic slowed far below its usual speed, as after an incident."""
+    return slow_spells(Feeds(spark, root).read("trips"))
+
+
 def link_turn_volumes(spark: SparkSession, root: str) -> DataFrame:
     """Weighted movements from each link to the next."""
     return turn_volumes(read_trip_base(Feeds(spark, root)))

@@ -36,6 +36,26 @@ SELECT *, speed_kmh / free_flow_kmh AS speed_ratio
 FROM hourly JOIN free_flow USING (link_id, direction)
 """
 
+SLOW_SPELLS = f"""
+WITH hourly AS (
+    SELECT link_id, direction, date_trunc('hour', enter_time) AS hour, count(*) AS cars,
+        sum(link_distance) AS metres, sum(took) AS spent, 3.6 * metres / spent AS mean_speed
+    FROM {traversals_of(DISTINCT_TRIPS)} WHERE travel_mode = 'CAR' AND link_id <> '' GROUP BY 1, 2, 3),
+slow AS (
+    SELECT *, median(mean_speed) OVER way AS usual_kmh FROM hourly
+    WINDOW way AS (PARTITION BY link_id, direction)
+    QUALIFY count(*) OVER way >= 5 AND round(mean_speed / usual_kmh, 6) < 0.6),
+opened AS (
+    SELECT *, if(lag(hour) OVER (PARTITION BY link_id, direction ORDER BY hour) = hour - INTERVAL 1 HOUR,
+        NULL, hour) AS opening
+    FROM slow)
+SELECT link_id, direction, usual_kmh, spell_start, max(hour) + INTERVAL 1 HOUR AS spell_end,
+    sum(cars)::BIGINT AS traversals, 3.6 * sum(metres) / sum(spent) AS speed_kmh,
+    sum(spent - 3.6 * metres / usual_kmh) AS delay_seconds
+FROM (SELECT *, max(opening) OVER (PARTITION BY link_id, direction ORDER BY hour) AS spell_start FROM opened)
+GROUP BY ALL
+"""
+
 _NUMBERED_LEGS = f"(SELECT weight, leg, row_number() OVER () AS id FROM {legs_of(WEIGHTED_TRIPS)})"
 
 TURN_VOLUMES = f"""

@@ -14,13 +14,7 @@ from tripmill.operators.repeats import CONTENT_KEY, with_content_key
 from tripmill.operators.totals import share_of
 from tripmill.plans.legs import unpack_legs, zone_index
 from tripmill.plans.stays import NEAR_HOME
-from tripmill.plans.trips import (
-    HOME_STATE,
-    is_late,
-    is_multi_leg,
-    touches_state,
-    with_trip_zones,
-)
+from tripmill.plans.trips import AGENT_DAY, HOME_STATE, is_late, is_multi_leg, touches_state, with_trip_zones
 from tripmill.sources.feeds import Feeds
 
 TRIP_FAULTS = ("no_agent", "bad_times", "unknown_unit", "bad_distance", "no_legs", "mode_mismatch")
@@ -141,10 +135,20 @@ def judge_routes(trips: DataFrame) -> DataFrame:
     return with_route_status(unpack_legs(trips, *trip).select(*trip, "leg_no", "route_taken"))
 
 
-def count_route_statuses(judged: DataFrame) -> DataFrame:
-    """Per delivery day and route status: the legs, and their share of the day."""
-    counts = judged.groupBy("file_date", "status").agg(F.count("*").alias("legs"))
-    return counts.withColumn("share", share_of("legs", "file_date"))
+def count_route_statuses(trips: DataFrame, faulty_legs: DataFrame) -> DataFrame:
+    """Per delivery day and route status: the legs, and their share of the day.
+
+    The legs that are not among the faulty ones are ``ok``, so no route is read again.
+    """
+    every = trips.select("file_date", F.lit("ok").alias("status"), _length("links_info.mode").alias("legs"))
+    moved = faulty_legs.selectExpr("file_date", "stack(2, status, 1, 'ok', -1) AS (status, legs)")
+    return (
+        every.unionByName(moved)
+        .groupBy("file_date", "status")
+        .agg(F.sum("legs").alias("legs"))
+        .where(F.col("legs") > 0)
+        .withColumn("share", share_of("legs", "file_date"))
+    )
 
 
 def judge_weights(weights: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def judge_weights(weights: DataFrame) -> DataFrame:
     weight = F.col("weight")
     rivals = (
         typed.where(weight > 0)
-        .groupBy("file_date", "agent_id")
+        .groupBy(AGENT_DAY)
         .agg(F.count("*").alias("rows"), (F.min(weight) != F.max(weight)).alias("differ"))
         .where(F.col("rows") > 1)
     )
@@ -175,7 +179,7 @@ def judge_weights(weights: DataFrame) -> DataFrame:
         .when(~F.col("differ"), "repeated")
         .otherwise("ok")
     )
-    judged = typed.join(rivals, ["file_date", "agent_id"], "left")
+    judged = typed.join(rivals, AGENT_DAY, "left")
     return judged.select(*typed.columns, status.alias("status"))
 
 
@@ -186,17 +190,16 @@ def account_for_trips(
 
     Both feeds are reduced to one row per agent and day before they are joined.
     """
-    agent_day = ["file_date", "agent_id"]
     trip_counts = (
         with_trip_zones(trips, hierarchy, ["state"])
-        .groupBy(agent_day)
+        .groupBy(AGENT_DAY)
         .agg(
             F.count("*").alias("trips"),
             F.count_if(touches_state(state)).alias("inside"),
             F.count_if(touches_state(state) & is_multi_leg()).alias("multi_leg"),
         )
     )
-    weight_counts = weights.groupBy(agent_day).agg(
+    weight_counts = weights.groupBy(AGENT_DAY).agg(
         F.count_if(whole_number("weight") != 0).alias("usable")
     )
     every, inside, multi_leg, usable = map(F.col, ("trips", "inside", "multi_leg", "usable"))
@@ -211,7 +214,7 @@ def account_for_trips(
         "multi_leg_rows": multi_leg * usable,
     }
     return (
-        trip_counts.join(weight_counts, agent_day, "left")
+        trip_counts.join(weight_counts, AGENT_DAY, "left")
         .groupBy("file_date")
         .agg(*(F.zeroifnull(F.sum(figure)).alias(name) for name, figure in figures.items()))
     )
@@ -254,30 +257,6 @@ def compare_origin_zones(trips: DataFrame, hierarchy: DataFrame, sa4_zones: Data
     )
 
 
-def weights_load(spark: SparkSession, root: str) -> DataFrame:
-    """Every weight row, marked if it would drop, distort or multiply its agent's trips."""
-    return judge_weights(Feeds(spark, root).read("agent_weights"))
-
-
-def trip_feed_check(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts of incomplete, inconsistent, repeated and late trips."""
-    feeds = Feeds(spark, root)
-    feeds.require_schema("trips")
-    return count_trip_faults(feeds.read("trips"), feeds.read("geo_hierarchy"))
-
-
-def stay_feed_check(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts of the stays that the stay metrics would lose or miscount."""
-    feeds = Feeds(spark, root)
-    feeds.require_schema("stays")
-    return count_stay_faults(feeds.read("stays"), feeds.read("geo_hierarchy"))
-
-
-def route_check(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts of legs by what is wrong with their route."""
-    return count_route_statuses(judge_routes(Feeds(spark, root).read("trips")))
-
-
 def trip_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered trip accounted for: lost, kept or multiplied."""
     feeds = Feeds(spark, root)

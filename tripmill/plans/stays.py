@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_text, exact_seconds_between
+from tripmill.functions.geometry import is_real_position, location_columns
 from tripmill.functions.numbers import whole_number
 from tripmill.functions.text import is_filled
 from tripmill.operators.repeats import without_repeats
@@ -24,6 +25,12 @@ def with_stay_weight(stays: DataFrame) -> DataFrame:
     return stays.withColumn("weight", whole_number("w")).where(F.col("weight") >= 1)
 
 
+def located_stays(stays: DataFrame) -> DataFrame:
+    """The stays with an agent and a real position, which is added as ``lon`` and ``lat``."""
+    located = stays.dropna(subset="agent_id").select("*", location_columns("coords"))
+    return located.where(is_real_position("lon", "lat"))
+
+
 def agent_days_near_home(stays: DataFrame, zone: str = "home_sa2") -> DataFrame:
     """Per day, agent and zone: the ``minutes`` within 1 km of home, and the largest ``weight``."""
     return (
@@ -167,7 +174,10 @@ def home_to_work_matrix(stays: DataFrame) -> DataFrame:
 
 
 def stay_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Daily population and minutes near home for each home SA2 of the home state."""
+    """Daily population and minutes near home for each home SA2 of the home state.
+
+    ``jobs.exports.export_stay_metrics`` exports one month of it, for any state.
+    """
     feeds = Feeds(spark, root)
     return daily_stay_metrics(feeds.read("stays"), feeds.read("geo_hierarchy"))
 

@@ -11,11 +11,13 @@ from tripmill.operators.repeats import CONTENT_KEY, with_content_key, without_re
 from tripmill.sources.feeds import Feeds
 
 HOME_STATE = "1"
+AGENT_DAY = ["agent_id", "file_date"]
 ZONE_LEVELS = ("state", "gcc", "sa4", "sa3")
 UNIT_OF_END = {"origin": "start_geo_unit_id", "destination": "end_geo_unit_id"}
 
 TRIP_ZONES = tuple(f"{end}_{level}" for end in UNIT_OF_END for level in ZONE_LEVELS)
 COARSE_TRIP_ZONES = tuple(name for name in TRIP_ZONES if not name.endswith("_sa3"))
+_BASE_INPUTS = ("trips", "agent_weights", "geo_hierarchy")
 _EXTRACT = ("start_time_converted", "agent_id", "dominant_mode", *COARSE_TRIP_ZONES, "distance", "weight")
 
 # What a later delivery can change about a trip, in the order that breaks ties within a delivery.
@@ -84,10 +86,10 @@ def trips_in_state(trips: DataFrame, hierarchy: DataFrame, state: str | None) ->
 def weigh_trips(zoned: DataFrame, weights: DataFrame) -> DataFrame:
     """Pair trips that have zones with every usable weight of their agent and delivery day."""
     own = [name for name in zoned.columns if name not in ("file_date", *TRIP_ZONES)]
-    return zoned.join(weights, ["agent_id", "file_date"]).select(
+    return zoned.join(weights, AGENT_DAY).select(
         "file_date",
         *own,
-        "weight",
+        *(name for name in weights.columns if name not in AGENT_DAY),
         *TRIP_ZONES,
         local_time("start_time", "origin_state").alias("start_time_converted"),
     )
@@ -104,10 +106,31 @@ def build_trip_base(
     return weigh_trips(trips_in_state(trips, hierarchy, state), usable_weights(weights))
 
 
+def keyed_trip_base(
+    trips: DataFrame, weights: DataFrame, hierarchy: DataFrame, state: str | None = HOME_STATE
+) -> DataFrame:
+    """The trip base for results that count repeated rows once, with each trip's content key.
+
+    Repeated weights are dropped before the join, so they never multiply the trips of a shared id.
+    """
+    zoned = trips_in_state(with_content_key(trips), hierarchy, state)
+    return weigh_trips(zoned, usable_weights(weights).distinct())
+
+
 def read_trip_base(feeds: Feeds, state: str | None = HOME_STATE) -> DataFrame:
-    """The trip base of all days, with each trip's content key. An unused key costs nothing."""
-    trips = with_content_key(feeds.read("trips"))
-    return build_trip_base(trips, feeds.read("agent_weights"), feeds.read("geo_hierarchy"), state)
+    """The ``keyed_trip_base`` of all delivered days. An unused key costs nothing."""
+    return keyed_trip_base(*map(feeds.read, _BASE_INPUTS), state)
+
+
+def read_merged_trip_base(feeds: Feeds) -> DataFrame:
+    """The trip base with each delivered trip once, for results that merge a trip's rows anyway.
+
+    ``weight`` is the largest of its usable weights and ``copies`` is their number.
+    """
+    trips, weights, hierarchy = map(feeds.read, _BASE_INPUTS)
+    merged = (F.max("weight").alias("weight"), F.count("*").alias("copies"))
+    weights = usable_weights(weights).groupBy(AGENT_DAY).agg(*merged)
+    return weigh_trips(trips_in_state(trips, hierarchy, HOME_STATE), weights)
 
 
 def weighted_trips(base: DataFrame, *columns: Column | str) -> DataFrame:
@@ -169,15 +192,24 @@ def latest_trip_versions(versions: DataFrame) -> DataFrame:
 
 
 def base_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Trips touching the home state, with weight, zones and local start time."""
-    return read_trip_base(Feeds(spark, root)).drop(CONTENT_KEY)
+    """Trips touching the home state, with weight, zones and local start time.
+
+    ``jobs.stages.write_base_trips`` stores one day of it.
+    """
+    return build_trip_base(*map(Feeds(spark, root).read, _BASE_INPUTS))
 
 
 def monthly_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly trip extract, without repeated deliveries."""
+    """The monthly trip extract, without repeated deliveries.
+
+    ``jobs.stages.write_monthly_trips`` stores one month of it.
+    """
     return extract_monthly_trips(read_trip_base(Feeds(spark, root)))
 
 
 def retained_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Each month's single-leg trips, kept whole."""
-    return retain_single_leg_trips(base_trips(spark, root))
+    """Each month's single-leg trips, kept whole.
+
+    ``jobs.stages.write_retained_trips`` stores one month of it.
+    """
+    return retain_single_leg_trips(read_trip_base(Feeds(spark, root)))

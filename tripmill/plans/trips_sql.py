@@ -1,17 +1,13 @@
 """The trip base and its extracts in DuckDB SQL."""
 
-from tripmill.functions.parsing_sql import PERIOD, label, whole
+from tripmill.functions.parsing_sql import PERIOD, label, local_time, whole
 
 ALL_STATES_BASE = f"""
 SELECT t.file_date, t.* EXCLUDE (file_date), w.weight,
     o.state AS origin_state, o.gcc AS origin_gcc, o.sa4 AS origin_sa4, o.sa3 AS origin_sa3,
     d.state AS destination_state, d.gcc AS destination_gcc,
     d.sa4 AS destination_sa4, d.sa3 AS destination_sa3,
-    timezone(
-        'Australia/' || CASE o.state
-            WHEN '2' THEN 'Melbourne' WHEN '3' THEN 'Brisbane' WHEN '4' THEN 'Adelaide'
-            WHEN '5' THEN 'Perth' WHEN '6' THEN 'Hobart' WHEN '7' THEN 'Darwin' ELSE 'Sydney' END,
-        timezone('UTC', t.start_time)) AS start_time_converted
+    {local_time("t.start_time", "o.state")} AS start_time_converted
 FROM trips t
 JOIN (SELECT * REPLACE ({whole("weight")} AS weight) FROM agent_weights) w
     ON t.agent_id = w.agent_id AND t.file_date = w.file_date AND w.weight <> 0

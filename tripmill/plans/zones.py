@@ -1,7 +1,5 @@
 """The map itself: whether its outlines are usable, and how its zones border and overlap."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from tripmill.functions.wkt import is_blank, is_empty_outline, outline_area
 from tripmill.operators.outlines import with_rings
 from tripmill.operators.overlay import common_areas, shared_borders
 from tripmill.sources.feeds import Feeds
-from tripmill.sources.schemas import LAYERS
 
 OUTLINE_MEASURES = ("polygons", "holes", "edges", "min_lon", "min_lat", "max_lon", "max_lat", "area")
 
@@ -17,6 +14,14 @@ OUTLINE_MEASURES = ("polygons", "holes", "edges", "min_lon", "min_lat", "max_lon
 LEAST_SA1_SHARE = 0.001
 
 
+def with_parent_zones(rows: DataFrame, hierarchy: DataFrame, role: str, *levels: str) -> DataFrame:
+    """Add ``<role>_<level>`` for the SA2 in ``<role>_sa2``: null if unknown, the least of several."""
+    parents = hierarchy.groupBy(F.col("sa2").alias(f"{role}_sa2")).agg(
+        *(F.min(level).alias(f"{role}_{level}") for level in levels)
+    )
+    return rows.join(parents, f"{role}_sa2", "left")
+
+
 def judge_outlines(layer: DataFrame) -> DataFrame:
     """Add the ``status`` of the outline in the last column and, if ``ok``, its measures."""
     wkt = layer.columns[-1]
@@ -77,18 +82,6 @@ def area_correspondence(sa1s: DataFrame, suburbs: DataFrame) -> DataFrame:
     )
 
 
-def boundaries_load(spark: SparkSession, root: str) -> DataFrame:
-    """The outlines of all four layers, validated, with size, extent and area."""
-    feeds = Feeds(spark, root)
-
-    def described(name: str) -> DataFrame:
-        layer = feeds.read(name)
-        code = F.col(layer.columns[0]).alias("code")
-        return judge_outlines(layer).select(F.lit(name).alias("layer"), code, "status", *OUTLINE_MEASURES)
-
-    return reduce(DataFrame.unionByName, map(described, LAYERS))
-
-
 def zone_adjacency(spark: SparkSession, root: str) -> DataFrame:
     """Which SA1 zones border each other."""
     return bordering_sa1s(Feeds(spark, root).read("sa1_boundaries"))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmill.sources.files import Files
 
@@ -56,8 +57,10 @@ class PeriodFolders:
             raise FileNotFoundError(f"{self._files.root} holds nothing for {period}")
         return stamps
 
-    def read(self, periods: Iterable[str]) -> DataFrame:
-        return self._spark.read.parquet(*(self.path(period) for period in periods))
+    def read(self, periods: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some periods. Without a schema, Spark takes it from the files."""
+        reader = self._spark.read if schema is None else self._spark.read.schema(schema)
+        return reader.parquet(*(self.path(period) for period in periods))
 
     def create(self, rows: DataFrame, period: str, stamp: str) -> None:
         """Write the folder of one period. Fails, changing nothing, if it exists."""

@@ -1,14 +1,19 @@
 """Working storage that outlives a lost executor."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripmill.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -16,11 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tripmill-"))
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(CHECKPOINT_SETTING, None)
+            if folder is None and not context.master.startswith("local"):
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tripmill-"))
     return context.getCheckpointDir()
 
 
@@ -35,7 +41,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
-    """The checkpointed rows and some aggregates over them, such as a loop needs to go on."""
-    kept = checkpointed(rows)
-    return kept, kept.agg(*aggregates).first()
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """The checkpointed rows and some aggregates over them, observed while they are written."""
+    observation = Observation()
+    named = (aggregate.alias(f"figure{at}") for at, aggregate in enumerate(aggregates))
+    kept = checkpointed(rows.observe(observation, *named))
+    return kept, tuple(observation.get.values())
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a few writes in a row all need. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,7 +1,6 @@
 """What all streaming jobs share: a stored table, a checkpoint beside it, and exactly-once batches."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions.clock import day_text
 from tripmill.sources.feeds import Feeds
-from tripmill.sources.scratch import scratch_folder
+from tripmill.sources.scratch import cached, scratch_folder
 from tripmill.sources.versioned import VersionedTable
 
 
@@ -76,15 +75,6 @@ def replay(job: Callable[..., StreamJob], spark: SparkSession, root: str) -> Dat
     return job(spark, root, scratch_folder(spark, "stream")).catch_up()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a micro-batch needs more than once. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def upsert(table: VersionedTable, version: int, changed: DataFrame, keys: Sequence[str]) -> None:
     """Put rows in place of the stored rows with equal keys, null matching null."""
     with cached(changed):

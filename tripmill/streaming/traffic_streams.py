@@ -9,7 +9,8 @@ from tripmill.functions.text import is_filled, label
 from tripmill.plans.legs import unpack_legs, zone_index
 from tripmill.plans.links import speed_kmh, timed_traversals
 from tripmill.plans.trips import build_trip_base, is_late, is_multi_leg, with_trip_zones
-from tripmill.streaming.runner import StreamJob, cached, replay, upsert
+from tripmill.sources.scratch import cached
+from tripmill.streaming.runner import StreamJob, replay, upsert
 
 
 class ZoneDepartureStream(StreamJob):

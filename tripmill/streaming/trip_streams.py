@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.fingerprint import fingerprint
-from tripmill.operators.repeats import with_content_key
 from tripmill.operators.sequences import merge_intervals
 from tripmill.plans.trips import (
     HOME_STATE,
-    build_trip_base,
     distinct_month_trips,
     extract_columns,
+    keyed_trip_base,
     trips_in_state,
     usable_weights,
     weigh_trips,
@@ -71,7 +70,7 @@ class MonthlyTripStream(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         days = self.days_in(batch)
         weights = self.feeds.read("agent_weights", days)
-        base = build_trip_base(with_content_key(batch), weights, self.feeds.read("geo_hierarchy"))
+        base = keyed_trip_base(batch, weights, self.feeds.read("geo_hierarchy"))
         distinct = distinct_month_trips(base)
         keyed = distinct.select(
             *extract_columns(distinct).columns, fingerprint(distinct, distinct.columns).alias("row_key")
