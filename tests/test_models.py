@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, database, records, tuples
 from tests.samples import DAY, at, feed, frame, leg, route, trip
-from tripmill.functions.parsing_sql import label, legs_of, seconds
 from tripmill.jobs import visitors
 from tripmill.jobs.visitors_sql import EXACT_VISITORS
 from tripmill.models import (
     anomalies,
     destinations,
     durations,
+    examples_sql,
     forecast,
     gravity,
     leg_modes,
@@ -26,12 +26,8 @@ from tripmill.models import (
 )
 from tripmill.plans import links
 from tripmill.plans.links_sql import RANKED_SPEEDS
-from tripmill.plans.trips_sql import DISTINCT_TRIPS, PEOPLES_TRIPS, WEIGHTED_TRIPS
 from tripmill.sources.feeds import Feeds
 
-FIRST_TEST_DAY = "(SELECT max(file_date) - 6 FROM trips)"
-HELD_OUT = f"start_time::DATE >= {FIRST_TEST_DAY}"
-
 
 def pandas_of(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
@@ -39,13 +35,7 @@ def pandas_of(rows) -> pd.DataFrame:
 
 def test_leg_modes_beat_the_commonest_mode_and_the_stored_model_agrees(spark, root, tmp_path):
     scored = leg_modes.train_leg_modes(spark, root, str(tmp_path))
-    assert_matches_sql(
-        scored.drop("predicted_mode"),
-        f"""SELECT agent_id, start_time, leg_no, nullif({label("leg.mode")}, '') AS known_mode,
-            {HELD_OUT} AS held_out
-        FROM {legs_of(DISTINCT_TRIPS)} WHERE start_time IS NOT NULL AND leg.route_taken IS NOT NULL""",
-        root,
-    )
+    assert_matches_sql(scored.drop("predicted_mode"), examples_sql.LABELLED_LEGS, root)
     legs = pandas_of(scored)
     training, test = (legs[legs.known_mode.notna() & (legs.held_out == side)] for side in (False, True))
     assert legs.predicted_mode.isin(training.known_mode).all()
@@ -58,14 +48,7 @@ def test_leg_modes_beat_the_commonest_mode_and_the_stored_model_agrees(spark, ro
 
 def test_durations_beat_the_median_and_the_stored_model_agrees(spark, root, tmp_path):
     scored = durations.train_trip_durations(spark, root, str(tmp_path))
-    took = seconds("start_time", "end_time")
-    assert_matches_sql(
-        scored.drop("predicted_seconds"),
-        f"""SELECT agent_id, start_time, distance, if({took} >= 1, {took}, NULL) AS actual_seconds,
-            {HELD_OUT} AS held_out
-        FROM {DISTINCT_TRIPS} WHERE start_time IS NOT NULL AND distance > 0 AND isfinite(distance)""",
-        root,
-    )
+    assert_matches_sql(scored.drop("predicted_seconds"), examples_sql.TIMED_TRIPS, root)
     trips = pandas_of(scored)
     assert (np.isfinite(trips.predicted_seconds) & (trips.predicted_seconds > 0)).all()
     training, test = (trips[trips.actual_seconds.notna() & (trips.held_out == side)] for side in (False, True))
@@ -77,14 +60,9 @@ def test_durations_beat_the_median_and_the_stored_model_agrees(spark, root, tmp_
 
 
 def test_destinations_beat_the_origins_commonest(spark, root, tmp_path):
-    known = f"""
-        SELECT DISTINCT agent_id, start_time, o.sa2 AS origin_sa2, d.sa2 AS destination_sa2 FROM trips
-        JOIN geo_hierarchy o ON o.geo_hierarchy_base_id = start_geo_unit_id
-        JOIN geo_hierarchy d ON d.geo_hierarchy_base_id = end_geo_unit_id
-        WHERE agent_id IS NOT NULL AND o.sa2 IS NOT NULL AND d.sa2 IS NOT NULL"""
     scored = destinations.train_destinations(spark, root, str(tmp_path))
-    assert_matches_sql(scored.drop("predicted_sa2"), f"{known} AND {HELD_OUT}", root)
-    training, test = database(root).sql(f"{known} AND NOT {HELD_OUT}").df(), pandas_of(scored)
+    assert_matches_sql(scored.drop("predicted_sa2"), examples_sql.HELD_OUT_ZONED_TRIPS, root)
+    training, test = database(root).sql(examples_sql.TRAINING_ZONED_TRIPS).df(), pandas_of(scored)
     assert test.predicted_sa2.isin(training.destination_sa2).all()
     if len(training) >= 1000:
         usual = training.groupby("origin_sa2").destination_sa2.agg(lambda ends: ends.mode().min())
@@ -96,14 +74,7 @@ def test_destinations_beat_the_origins_commonest(spark, root, tmp_path):
 
 def test_gravity_model_is_the_least_squares_fit(spark, root, tmp_path):
     fitted = gravity.train_gravity(spark, root, str(tmp_path))
-    assert_matches_sql(
-        fitted.drop("fitted_trips", "distance_exponent"),
-        f"""SELECT origin_sa3, destination_sa3, sum(weight)::BIGINT AS weighted_trips,
-            weighted_avg(distance / 1000, weight) AS mean_km
-        FROM {WEIGHTED_TRIPS} WHERE distance > 0 AND isfinite(distance) AND origin_sa3 <> destination_sa3
-        GROUP BY ALL""",
-        root,
-    )
+    assert_matches_sql(fitted.drop("fitted_trips", "distance_exponent"), examples_sql.SA3_FLOWS, root)
     flows = pandas_of(fitted)
     ends = [flows.groupby(end).weighted_trips.transform("sum") for end in ("origin_sa3", "destination_sa3")]
     design = np.column_stack([np.ones(len(flows)), *np.log([*ends, flows.mean_km])])
@@ -122,14 +93,7 @@ def test_gravity_model_without_a_unique_solution(spark, count):
 
 def test_segments_are_tight_and_their_centres_stored(spark, root, tmp_path):
     placed = segments.train_segments(spark, root, str(tmp_path))
-    shares = ", ".join(f"avg((m = '{mode}')::INTEGER) AS {share}" for mode, share in zip(segments.MODES, segments.SHARES))
-    assert_matches_sql(
-        placed.drop("segment"),
-        f"""SELECT agent_id, count(*) AS trip_count, {shares}
-        FROM (SELECT agent_id, {label("dominant_mode")} AS m FROM {DISTINCT_TRIPS})
-        WHERE agent_id IS NOT NULL AND m IN {segments.MODES} GROUP BY agent_id""",
-        root,
-    )
+    assert_matches_sql(placed.drop("segment"), examples_sql.MODE_PROFILES, root)
     agents = pandas_of(placed)
     profiles = agents[list(segments.SHARES)]
     centres = profiles.groupby(agents.segment).mean()
@@ -145,14 +109,7 @@ def test_segments_are_tight_and_their_centres_stored(spark, root, tmp_path):
 
 def test_forecast_beats_the_week_before_and_reports_both_errors(spark, tables, tmp_path):
     predicted = forecast.forecast_zone_demand(spark, tables, str(tmp_path))
-    assert_matches_sql(
-        predicted.drop("forecast_trips"),
-        f"""SELECT origin_sa4, day AS date, sum(if(t.date = day, weight, 0))::BIGINT AS actual_trips,
-            sum(if(t.date = day - 7, weight, 0))::BIGINT AS week_before_trips
-        FROM (SELECT *, {FIRST_TEST_DAY} + unnest(range(7))::INTEGER AS day FROM {PEOPLES_TRIPS}) t
-        WHERE origin_sa4 IS NOT NULL GROUP BY origin_sa4, day HAVING min(t.date) < {FIRST_TEST_DAY}""",
-        tables,
-    )
+    assert_matches_sql(predicted.drop("forecast_trips"), examples_sql.TEST_WEEK_DEMAND, tables)
     days = pandas_of(predicted)
     error, baseline = ((days[name] - days.actual_trips).abs().sum() for name in ("forecast_trips", "week_before_trips"))
     assert (days.forecast_trips >= 0).all() and error < 0.9 * baseline
@@ -252,17 +209,12 @@ def test_agents_merged_under_one_id_and_a_fleet_device_are_found(spark, tables):
 
 
 def test_labels_and_scores_cover_odd_rows(spark, awkward):
-    identified = "SELECT DISTINCT agent_id, start_time FROM trips WHERE agent_id IS NOT NULL AND start_time IS NOT NULL"
     labelled = purposes.trip_purpose_inference(spark, awkward).dropna(subset="purpose")
-    assert_matches_sql(labelled.select("agent_id", "start_time"), identified, awkward)
+    assert_matches_sql(labelled.select("agent_id", "start_time"), examples_sql.IDENTIFIED_TRIPS, awkward)
     assert np.isfinite(pandas_of(anomalies.agent_anomaly_scores(spark, awkward)).score).all()
     assert np.isfinite(pandas_of(forecast.zone_demand_forecast(spark, awkward)).forecast_trips).all()
-    assert_matches_sql(
-        route_repair.route_gap_repair(spark, awkward).select("agent_id", "start_time", "leg_no"),
-        f"""SELECT agent_id, start_time, leg_no FROM {legs_of(DISTINCT_TRIPS)}
-        WHERE len(string_split(string_split(coalesce(leg.route_taken, ''), '->')[-1], '/')) < 6""",
-        awkward,
-    )
+    repaired = route_repair.route_gap_repair(spark, awkward)
+    assert_matches_sql(repaired.select("agent_id", "start_time", "leg_no"), examples_sql.DAMAGED_LEGS, awkward)
 
 
 def test_each_way_of_repairing_a_route(spark):

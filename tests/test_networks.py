@@ -11,18 +11,14 @@ import pytest
 
 from tests.comparing import assert_same_rows, database, tuples
 from tests.samples import frame
-from tripmill.functions.parsing_sql import PERIOD, legs_of, seconds
+from tripmill.functions.parsing_sql import legs_of
 from tripmill.operators.communities import improve_communities
 from tripmill.operators.components import connected_components
 from tripmill.operators.graphs import page_rank, shortest_paths
 from tripmill.operators.similarity import best_matches
 from tripmill.plans import networks, places
+from tripmill.plans.networks_sql import MONTHLY_SA3_FLOWS, SA2_MOVES, UNIT_MOVES
 from tripmill.plans.places_sql import DENSE_SQUARES
-from tripmill.plans.trips_sql import BASE_TRIPS, DISTINCT_TRIPS
-
-MOVES = f"""
-    SELECT start_geo_unit_id AS a, end_geo_unit_id AS b, {seconds("start_time", "end_time")} AS took
-    FROM {DISTINCT_TRIPS} WHERE a <> b"""
 
 
 def fetch(root: str, sql: str) -> list[tuple]:
@@ -134,7 +130,7 @@ def test_matching_stays_whole_when_a_third_of_all_sets_are_alike(spark):
 
 
 def test_unit_flow_rank(spark, root):
-    moves = [(a, b) for a, b, _ in fetch(root, MOVES)]
+    moves = [(a, b) for a, b, _ in fetch(root, UNIT_MOVES)]
     out, into = Counter(a for a, _ in moves), Counter(b for _, b in moves)
     found = {unit: tuple(figures) for unit, *figures in tuples(networks.unit_flow_rank(spark, root))}
     assert found == {
@@ -145,7 +141,7 @@ def test_unit_flow_rank(spark, root):
 
 def test_hub_travel_times(spark, root):
     times = defaultdict(lambda: defaultdict(list))
-    for a, b, took in fetch(root, f"{MOVES} AND took >= 1 ORDER BY took"):
+    for a, b, took in fetch(root, f"{UNIT_MOVES} AND took >= 1 ORDER BY took"):
         times[a][b].append(took)
     hub = min(times, key=lambda unit: (-sum(map(len, times[unit].values())), unit))
     settled, queue = {}, [(0, 0, hub)]
@@ -174,12 +170,7 @@ def test_stay_hotspots(spark, root):
 
 
 def test_travel_regions(spark, root):
-    pairs = fetch(
-        root,
-        f"""SELECT o.sa2, d.sa2 FROM ({MOVES})
-        JOIN geo_hierarchy o ON o.geo_hierarchy_base_id = a
-        JOIN geo_hierarchy d ON d.geo_hierarchy_base_id = b WHERE o.sa2 <> d.sa2""",
-    )
+    pairs = fetch(root, SA2_MOVES)
     rows = tuples(networks.travel_regions(spark, root))
     assert_same_rows([row[:2] for row in rows], Counter(zone for pair in pairs for zone in pair).items())
     regions = {zone: region for zone, _, region in rows}
@@ -187,13 +178,7 @@ def test_travel_regions(spark, root):
 
 
 def test_od_matrix_balancing(spark, root):
-    flows = fetch(
-        root,
-        f"""SELECT period, origin_sa3, destination_sa3, sum(weight)
-        FROM (SELECT DISTINCT {PERIOD} AS period, * EXCLUDE (file_date) FROM ({BASE_TRIPS}))
-        WHERE weight > 0 AND origin_sa3 IS NOT NULL AND destination_sa3 IS NOT NULL
-        GROUP BY ALL ORDER BY period""",
-    )
+    flows = fetch(root, MONTHLY_SA3_FLOWS)
     start, latest = ({(a, b): n for month, a, b, n in flows if month == flows[end][0]} for end in (0, -1))
 
     def sums(cells: dict, axis: int) -> Counter:

@@ -72,6 +72,20 @@ def test_an_outline_of_a_hundred_thousand_vertices(spark):
     assert tuples(index.join(points, "x", "y"), "x") == [(0.0,), (0.7071,)]
 
 
+def test_a_city_among_vast_zones_is_cut_as_finely_as_it_needs(spark):
+    blocks = [(x / 1000, y / 1000) for x in range(30) for y in range(30)]
+    city = [("city", f"POLYGON ({box(x, y, x + 0.001, y + 0.001)})") for x, y in blocks]
+    country = [("country", f"POLYGON ({box(10 * n + 1, 0, 10 * n + 11, 10)})") for n in range(5)]
+    index = ZoneIndex(frame(spark, "code string, wkt string", city + country), "wkt")
+    cells, most_zones = index.cells.agg(F.count("*"), F.max(F.size("entries"))).first()
+    assert cells < 4 * len(city) and most_zones <= 4
+
+    across = frame(spark, "x1 double, y1 double, x2 double, y2 double", [(-40.0, 0.0105, 60.0, 0.0105)])
+    stretches = split_lines(across, index, *across.columns)
+    assert stretches.count() < 300
+    assert_same_rows(tuples(stretches.groupBy("code").sum("fraction")), [("city", 0.0003), ("country", 0.5)])
+
+
 def test_lines_are_shared_out_by_the_length_strictly_inside(spark, outlines):
     chance = random.Random(6)
     lines = {tuple(float(chance.randint(-36, 36)) for _ in range(4)) for _ in range(150)}
@@ -104,7 +118,8 @@ def test_common_areas_equal_those_found_by_clipping(spark, outlines):
     )
 
 
-def test_nearest_site_across_clusters_poles_and_the_date_line(spark):
+@pytest.mark.parametrize("broadcast_limit", [2**30, 0], ids=["broadcast", "shuffled"])
+def test_nearest_site_across_clusters_poles_and_the_date_line(spark, broadcast_limit):
     chance = random.Random(7)
 
     def scatter(count: int) -> list[tuple[float, float]]:
@@ -124,6 +139,7 @@ def test_nearest_site_across_clusters_poles_and_the_date_line(spark):
         frame(spark, "lon double, lat double", points),
         frame(spark, "lon double, lat double, site string", sites),
         max_metres=3000.0,
+        broadcast_limit=broadcast_limit,
     )
     assert found.count() == len(points)
     for lon, lat, site, distance in tuples(found):

@@ -46,13 +46,19 @@ def fit_destination_model(training: DataFrame) -> DataFrame:
 
 
 def with_predicted_destination(trips: DataFrame, output_root: str) -> DataFrame:
-    """Add ``predicted_sa2``, by the stored model, to distinct rows with agent, start and origin SA2."""
+    """Add ``predicted_sa2``, by the stored model, to distinct rows with agent, start and origin SA2.
+
+    The empty context is looked up once rather than joined, as it would be a key with a row for every trip.
+    """
     model = trips.sparkSession.read.parquet(_model_path(output_root))
+    overall = model.where("context.agent_id IS NULL AND context.origin_sa2 IS NULL").select("predicted_sa2")
+    specific = F.slice(_contexts(), 1, len(CONTEXTS) - 1)
     return (
-        trips.select("*", F.posexplode(_contexts()).alias("vagueness", "context"))
-        .join(model, "context")
+        trips.select("*", F.posexplode(specific).alias("vagueness", "context"))
+        .join(model, "context", "left")
         .groupBy(trips.columns)
-        .agg(F.min_by("predicted_sa2", "vagueness").alias("predicted_sa2"))
+        .agg(F.expr("min_by(predicted_sa2, vagueness) FILTER (WHERE predicted_sa2 IS NOT NULL)").alias("best"))
+        .select(*trips.columns, F.coalesce("best", overall.scalar()).alias("predicted_sa2"))
     )
 
 

@@ -15,10 +15,11 @@ from tripmill.models.holdout import is_held_out
 from tripmill.operators.repeats import with_content_key, without_repeats
 from tripmill.plans.trips import trip_seconds, with_trip_zones
 from tripmill.sources.feeds import Feeds
-from tripmill.sources.scratch import checkpointed, scratch_folder
+from tripmill.sources.scratch import checkpointed_with, scratch_folder
 
 _CLASSES = ("mode_and_length", "mode_and_legs", "time_of_week", "region")
 _LONGEST_LOG_SECONDS = 20.0
+_ASSUMED_METRES_PER_SECOND = 8.0
 
 
 def trip_features(trips: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def trip_features(trips: DataFrame, hierarchy: DataFrame) -> DataFrame:
     )
 
 
-def fit_duration_model(features: DataFrame) -> PipelineModel:
+def fit_duration_model(timed: DataFrame) -> PipelineModel:
     """A ridge regression of log seconds, solved in one pass by the normal equations.
 
     On the log scale effects multiply, predictions are positive, and stray end times weigh little.
@@ -56,17 +57,25 @@ def fit_duration_model(features: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=["log_distance", *encoded], outputCol="features"),
         LinearRegression(regParam=1e-3, solver="normal"),
     ]
-    timed = features.dropna(subset="actual_seconds").withColumn("label", F.ln("actual_seconds"))
-    return Pipeline(stages=stages).fit(timed)
+    return Pipeline(stages=stages).fit(timed.withColumn("label", F.ln("actual_seconds")))
 
 
 def train_trip_durations(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
-    """Train on all but the last week, store the model, and give every trip its predicted seconds."""
+    """Train on all but the last week, store the model, and give every trip its predicted seconds.
+
+    Without a trip to learn from, no model is stored and all trips are taken to go at one speed.
+    """
     feeds = Feeds(spark, input_root)
     trips = feeds.read("trips")
-    features = trip_features(trips, feeds.read("geo_hierarchy"))
-    features = checkpointed(features.withColumn("held_out", is_held_out(trips)))
-    model = fit_duration_model(features.where("NOT held_out"))
+    for_training = F.expr("NOT held_out AND actual_seconds IS NOT NULL")
+    features, (examples,) = checkpointed_with(
+        trip_features(trips, feeds.read("geo_hierarchy")).withColumn("held_out", is_held_out(trips)),
+        F.count_if(for_training),
+    )
+    if not examples:
+        assumed = F.greatest(F.col("distance") / _ASSUMED_METRES_PER_SECOND, F.lit(1.0))
+        return features.drop("log_distance", *_CLASSES).withColumn("predicted_seconds", assumed)
+    model = fit_duration_model(features.where(for_training))
     model.write().overwrite().save(_model_path(output_root))
     return _predictions(model, features)
 

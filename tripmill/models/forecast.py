@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import is_weekend
 from tripmill.models.holdout import TEST_DAYS, first_test_day
-from tripmill.plans.trips import monthly_trips
+from tripmill.plans.trips import local_date, read_month_trips
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.scratch import checkpointed, scratch_folder
 
@@ -78,8 +78,9 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def forecast_zone_demand(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
     """Forecast the latest week from the days before it, and store its error beside the baseline's."""
-    first_day = first_test_day(Feeds(spark, input_root).read("trips"))
-    demand = checkpointed(daily_demand(monthly_trips(spark, input_root)))
+    feeds = Feeds(spark, input_root)
+    first_day = first_test_day(feeds.read("trips"))
+    demand = checkpointed(daily_demand(read_month_trips(feeds, "origin_sa4", local_date())))
     forecast = checkpointed(forecast_week(demand, first_day))
     forecast_errors(forecast).write.parquet(f"{output_root}/models/demand_errors", "overwrite")
     return forecast

@@ -16,9 +16,10 @@ from tripmill.models.holdout import is_held_out
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key, without_repeats
 from tripmill.plans.legs import unpack_legs
 from tripmill.sources.feeds import Feeds
-from tripmill.sources.scratch import checkpointed, scratch_folder
+from tripmill.sources.scratch import checkpointed_with, scratch_folder
 
-FEATURES = ("leg_no", "trip_legs", "metres", "seconds", "speed", "link_metres", "directness")
+_MEASURES = ("trip_legs", "metres", "seconds", "speed", "link_metres", "directness")
+FEATURES = ("leg_no", *_MEASURES)
 
 # Stands for a measure that cannot be taken; a tree can split it off from all real values.
 _UNKNOWN = -1.0
@@ -58,9 +59,8 @@ def leg_features(trips: DataFrame) -> DataFrame:
     return measured.withColumns(ratios).drop("sublegs", "direct").fillna(_UNKNOWN, FEATURES)
 
 
-def fit_mode_model(features: DataFrame) -> PipelineModel:
-    """A decision tree from the legs with a known mode; it adds ``predicted_mode``."""
-    known = features.dropna(subset="known_mode")
+def fit_mode_model(known: DataFrame) -> PipelineModel:
+    """A decision tree from legs with a known mode; it adds ``predicted_mode``."""
     modes = StringIndexer(inputCol="known_mode", outputCol="label", handleInvalid="keep").fit(known)
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -71,10 +71,18 @@ def fit_mode_model(features: DataFrame) -> PipelineModel:
 
 
 def train_leg_modes(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
-    """Train on all but the last week, store the model, and give every leg its predicted mode."""
+    """Train on all but the last week, store the model, and give every leg its predicted mode.
+
+    Without a leg to learn from, no model is stored and the predictions are null.
+    """
     trips = Feeds(spark, input_root).read("trips")
-    features = checkpointed(leg_features(trips).withColumn("held_out", is_held_out(trips)))
-    model = fit_mode_model(features.where("NOT held_out"))
+    for_training = F.expr("NOT held_out AND known_mode IS NOT NULL")
+    features, (examples,) = checkpointed_with(
+        leg_features(trips).withColumn("held_out", is_held_out(trips)), F.count_if(for_training)
+    )
+    if not examples:
+        return features.drop(*_MEASURES).withColumn("predicted_mode", F.lit(None).cast("string"))
+    model = fit_mode_model(features.where(for_training))
     model.write().overwrite().save(_model_path(output_root))
     return _predictions(model, features)
 
@@ -97,4 +105,4 @@ def _model_path(output_root: str) -> str:
 
 
 def _predictions(model: PipelineModel, features: DataFrame) -> DataFrame:
-    return model.transform(features).select(*features.drop(*FEATURES[1:]).columns, "predicted_mode")
+    return model.transform(features).select(*features.drop(*_MEASURES).columns, "predicted_mode")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.text import label
 from tripmill.operators.repeats import without_repeats
+from tripmill.operators.tasks import side_by_side
 from tripmill.sources.feeds import Feeds
-from tripmill.sources.scratch import checkpointed, scratch_folder
+from tripmill.sources.scratch import checkpointed, checkpointed_with, scratch_folder
 
 MODES = ("WALK", "CYCLE", "CAR", "BUS", "TRAIN", "TRAM")
 SHARES = tuple(f"{mode.lower()}_share" for mode in MODES)
@@ -37,16 +38,20 @@ def mode_profiles(trips: DataFrame) -> DataFrame:
 def fit_segments(profiles: DataFrame) -> KMeansModel:
     """K-means over the distinct profiles, weighted by their agents; the best of a few starts."""
     distinct = checkpointed(_with_features(profiles.groupBy(*SHARES).count()))
-    fits = [
-        KMeans(k=SEGMENTS, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(distinct)
-        for seed in range(_STARTS)
-    ]
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=SEGMENTS, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(distinct)
+
+    fits = side_by_side(profiles.sparkSession, fit, range(_STARTS))
     return min(fits, key=lambda model: model.summary.trainingCost)
 
 
 def train_segments(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
     """Give every agent a segment, and store each segment's centre and size."""
-    profiles = checkpointed(mode_profiles(Feeds(spark, input_root).read("trips")))
+    trips = Feeds(spark, input_root).read("trips")
+    profiles, (travellers,) = checkpointed_with(mode_profiles(trips), F.count("*"))
+    if not travellers:
+        return profiles.withColumn("segment", F.lit(None).cast("int"))
     placed = fit_segments(profiles).transform(_with_features(profiles))
     agents = placed.select(*profiles.columns, F.col("prediction").alias("segment"))
     centres = agents.groupBy("segment").agg(

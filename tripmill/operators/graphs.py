@@ -26,12 +26,15 @@ def page_rank(
 
     A walk that jumps, or reaches a dead end, lands evenly everywhere, which scales all scores
     alike. So that mass is not tracked: ranks solve rank = 1 + damping * inflow and are normalised
-    at the end. Iteration stops once no rank grows by more than ``tolerance`` of itself in a step.
+    at the end. Iteration stops once no rank changes by more than ``tolerance`` of itself in a step.
+
+    A batch of steps leaves up to damping ** steps of the error. Travel is local, so much of the error
+    is of that slowest kind, and going a little further than each batch went saves batches.
     """
     weight = F.col("weight")
     chance = damping * weight / F.sum(weight).over(Window.partitionBy("source"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    # A loop that is never taken keeps each node, and its previous rank, in the result of a step.
+    # A loop that is never taken keeps each node, and its earlier ranks, in the result of a step.
     loops = nodes.select("node", "node", F.lit(0.0))
     moves = _prepared(edges.select("source", "target", chance.alias("chance")).union(loops), broadcast_limit)
 
@@ -40,13 +43,18 @@ def page_rank(
     updates = (
         (1 + F.sum(rank * F.col("chance"))).alias("rank"),
         F.max(F.when(is_loop, rank)).alias("previous"),
+        F.max(F.when(is_loop, F.col("before_batch"))).alias("before_batch"),
     )
-    ranks, unsettled = checkpointed(nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("rank"))), True
+    changing = F.count_if(F.abs(rank - F.col("previous")) > tolerance * rank)
+    slowest = damping**_STEPS_PER_CHECKPOINT
+    further = rank + slowest / (2 - slowest) * (rank - F.col("before_batch")) if slowest < 0.5 else rank
+    ranks = checkpointed(nodes.selectExpr("node AS source", "1D AS rank", "1D AS before_batch"))
+    unsettled = True
     while unsettled:
+        ranks = ranks.withColumns({"rank": further, "before_batch": further})
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = ranks.join(moves, "source").groupBy(onward).agg(*updates)
-        growing = F.count_if(rank - F.col("previous") > tolerance * rank)
-        ranks, (unsettled, total) = checkpointed_with(ranks, growing, F.sum(rank))
+        ranks, (unsettled, total) = checkpointed_with(ranks, changing, F.sum(rank))
     return ranks.select(F.col("source").alias("node"), (rank / total).alias("score"))
 
 

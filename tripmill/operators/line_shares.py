@@ -34,7 +34,7 @@ class _Line(NamedTuple):
 def split_lines(rows: DataFrame, index: ZoneIndex, x1: str, y1: str, x2: str, y2: str) -> DataFrame:
     """Cut straight lines into stretches by zone, adding the zone's columns and ``fraction``.
 
-    A line gives a row for each cell it passes and each zone there. The fractions of its rows in a
+    A line gives rows for each cell it passes and each zone there. The fractions of its rows in a
     zone add up to the share of its length strictly inside. Its ends must differ.
 
     Lines are cut into large tiles first, and into cells of a size only where a tile has such cells.
@@ -52,14 +52,8 @@ def split_lines(rows: DataFrame, index: ZoneIndex, x1: str, y1: str, x2: str, y2
     by_tile = _cut(whole, line, tile_size, *whole_layer).join(index.as_join_side(tiles), "_key")
     by_cell = _cut(by_tile, line, F.col("_size"), F.col("_columns"), F.col("_rows"))
     cells = index.as_join_side(index.cells.select("key", "entries").toDF("_key", "_entries"))
-    entry = F.col("_entry")
-    return (
-        by_cell.join(cells, "_key")
-        .select(*rows.columns, "_from", "_to", F.explode("_entries").alias("_entry"))
-        .withColumn("_met", _edges_met(entry, line))
-        .withColumn("fraction", entry["copies"] * _fraction_inside(entry, line))
-        .select(*rows.columns, "_entry.zone.*", "fraction")
-    )
+    in_zones = by_cell.join(cells, "_key").withColumn("_entry", F.explode("_entries"))
+    return _pieces(in_zones, line).select(*rows.columns, "_entry.zone.*", "fraction")
 
 
 def _span(number: Column | str) -> Column:
@@ -108,17 +102,20 @@ def _edges_met(entry: Column, line: _Line) -> Column:
     return F.transform(F.filter(F.flatten(entry["rings"]["edges"]), meets), shared)
 
 
-def _fraction_inside(entry: Column, line: _Line) -> Column:
-    """Cut the line wherever it meets an edge; each piece is inside if its middle is."""
-    start, end, met = F.col("_from"), F.col("_to"), F.col("_met")
-    cuts = F.filter(F.concat(met["first"], met["last"]), lambda at: (at > start) & (at < end))
-
-    def add_piece(done: Column, cut: Column) -> Column:
-        middle = (done["until"] + cut) / 2
-        on_edge = F.exists(met, lambda edge: middle.between(edge["first"], edge["last"]))
-        inside = (cut > done["until"]) & ~on_edge & entry_holds(entry, *line.at(middle))
-        length = F.when(inside, cut - done["until"]).otherwise(0.0)
-        return F.struct(cut.alias("until"), (done["inside"] + length).alias("inside"))
-
-    nothing = F.struct(start.alias("until"), F.lit(0.0).alias("inside"))
-    return F.aggregate(F.concat(F.sort_array(cuts), F.array(end)), nothing, add_piece)["inside"]
+def _pieces(stretches: DataFrame, line: _Line) -> DataFrame:
+    """Cut stretches wherever they meet an edge of their ``_entry``. A piece is inside if its middle is."""
+    entry, met, start, end, middle = map(F.col, ("_entry", "_met", "_from", "_to", "_middle"))
+    cuts = F.filter(F.flatten(F.array(met["first"], met["last"])), lambda at: (at > start) & (at < end))
+    in_order = F.sort_array(F.array_union(cuts, F.array(end)))
+    x, y = line.at(middle)
+    along_edge = F.exists(met, lambda edge: middle.between(edge["first"], edge["last"]))
+    inside = ~along_edge & entry_holds(entry, F.col("_x"), F.col("_y"))
+    return (
+        stretches.withColumn("_met", _edges_met(entry, line))
+        .withColumn("_ends", F.when(F.size(met) == 0, F.array(end)).otherwise(in_order))
+        .select("*", F.posexplode_outer("_ends").alias("_at", "_end"))
+        .withColumns({"_from": F.coalesce(F.get("_ends", F.col("_at") - 1), start), "_to": F.col("_end")})
+        .withColumn("_middle", (start + end) / 2)
+        .withColumns({"_x": x, "_y": y})
+        .withColumn("fraction", F.when(inside, entry["copies"] * (end - start)).otherwise(0.0))
+    )

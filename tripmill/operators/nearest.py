@@ -7,11 +7,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.geometry import EARTH_RADIUS_M, distance_to_segment, great_circle_m
-from tripmill.functions.grids import grid_lines
+from tripmill.functions.grids import grid_line, grid_lines
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
 from tripmill.operators.outlines import LayerSize, edges_of, parse_layer
+from tripmill.sources.scratch import checkpointed_with
 
-_FINEST_LEVEL = 4
+_FINEST_LEVEL = 5
+_AXES = ("_x", "_y", "_z")
+
+# Searches go this much further than they need to, so that rounding loses no site.
+_SLACK_M = 1e-3
+
+# What a filed site or edge takes, apart from its name.
+_SITE_BYTES = 96
 _EDGE_BYTES = 80
 
 
@@ -20,57 +28,53 @@ def nearest_site(
     sites: DataFrame,
     max_metres: float,
     tie_metres: float = 0.0,
-    keys: Sequence[str] = (),
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Add ``site`` and ``metres`` of the nearest site within the limit, or nulls.
+    """Add ``site`` and great-circle ``metres`` of the nearest site within the limit, or nulls.
 
-    Both sides have ``lon`` and ``lat``, and match only on equal ``keys``. Points must be distinct
-    rows. Sites within ``tie_metres`` of the nearest tie, and the least ``site`` wins.
+    Both sides have ``lon`` and ``lat``, and points must be distinct rows. Sites within ``tie_metres``
+    of the nearest tie, and the least ``site`` wins.
 
     Both sides grow with the data, and in a city every point has thousands of sites within the
     limit. So sites are filed in cubes of 2**level metres, which know no poles or date line. One
     sample site from each of a point's own cubes bounds its distance, and only the few cubes of the
-    level that fits this bound are searched.
+    size that fits this bound are searched. Until the last step distances are chords, which order as
+    arcs do and need no trigonometry.
     """
-    levels = range(_FINEST_LEVEL, max(math.ceil(math.log2(2 * max_metres)), _FINEST_LEVEL) + 1)
-    each_level = F.explode(F.lit(list(levels)))
-    level, axes = F.col("_level"), ("_x", "_y", "_z")
-
-    def step(coordinate: Column) -> Column:
-        return F.floor(coordinate / F.pow(2.0, level))
-
-    def cube(*steps: Column) -> Column:
-        return F.xxhash64(*keys, level, *steps)
-
-    own_cube = cube(*(step(F.col(axis)) for axis in axes))
-    filed = (
-        sites.groupBy(*keys, "lon", "lat")
-        .agg(F.min("site").alias("site"))
-        .withColumns(_on_sphere())
-        .withColumn("_level", each_level)
-        .select(own_cube.alias("_cube"), "site", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+    top_level = max(math.ceil(math.log2(2 * max_metres)), _FINEST_LEVEL)
+    sizes = [2.0**level for level in range(_FINEST_LEVEL, top_level + 1)]
+    size, reach = F.col("_size"), F.col("_reach")
+    own_cube = F.xxhash64(size, *(grid_line(F.col(axis), size) for axis in _AXES))
+
+    distinct, (site_bytes,) = checkpointed_with(
+        sites.groupBy("lon", "lat").agg(F.min("site").alias("site")).withColumns(_on_sphere()),
+        F.zeroifnull(F.sum(F.octet_length(F.col("site").cast("string")) + _SITE_BYTES)),
     )
-    samples = filed.groupBy("_cube").agg(F.min(F.struct("_lon", "_lat")).alias("_sample"))
-    metres = great_circle_m("lon", "lat", "_lon", "_lat")
-    bounded = (
-        points.withColumns(_on_sphere())
-        .withColumn("_level", each_level)
-        .withColumn("_cube", own_cube)
-        .join(samples.select("_cube", "_sample.*"), "_cube", "left")
-        .groupBy(*points.columns)
-        .agg((F.least(F.min(metres), F.lit(max_metres)) + tie_metres + 1e-3).alias("_reach"))
+    filed = distinct.withColumn("_size", F.explode(F.lit(sizes))).select(
+        own_cube.alias("_cube"), F.struct("lon", "lat", *_AXES).alias("_at"), "site"
+    )
+    samples = filed.groupBy("_cube").agg(F.min("_at").alias("_at"))
+    filed, samples = (
+        broadcast_if_within(side, site_bytes * len(sizes), broadcast_limit) for side in (filed, samples)
     )
+    gaps = [F.col(axis) - F.col("_at")[axis] for axis in _AXES]
+    chord = F.sqrt(sum(gap * gap for gap in gaps))
 
-    reach = F.col("_reach")
-    fitting = F.least(F.greatest(F.ceil(F.log2(2 * reach)), F.lit(levels[0])), F.lit(levels[-1]))
-    probes = bounded.withColumns(_on_sphere()).withColumn("_level", fitting.cast("int"))
-    for axis in axes:
-        steps = F.sequence(step(F.col(axis) - reach), step(F.col(axis) + reach))
-        probes = probes.withColumn(axis, F.explode(steps))
-    candidates = (
-        probes.withColumn("_probe", cube(*map(F.col, axes)))
-        .join(filed, (F.col("_probe") == F.col("_cube")) & (metres <= reach), "left")
-        .select(*points.columns, "site", metres.alias("distance"))
+    probes = (
+        points.withColumns(_on_sphere())
+        .withColumn("_size", F.explode(F.lit(sizes)))
+        .join(samples, own_cube == F.col("_cube"), "left")
+        .groupBy(*points.columns, *_AXES)
+        .agg((F.least(F.min(chord), F.lit(max_metres)) + tie_metres + _SLACK_M).alias("_reach"))
+    )
+    fitting = F.least(F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL)), F.lit(top_level))
+    probes = probes.withColumn("_size", F.pow(2.0, fitting))
+    for axis in _AXES:
+        steps = grid_lines(F.col(axis) - reach, F.col(axis) + reach, size)
+        probes = probes.withColumn(f"{axis}_step", F.explode(steps))
+    probed_cube = F.xxhash64(size, *(f"{axis}_step" for axis in _AXES))
+    candidates = probes.join(filed, (probed_cube == F.col("_cube")) & (chord <= reach), "left").select(
+        *points.columns, "site", great_circle_m("lon", "lat", "_at.lon", "_at.lat").alias("distance")
     )
     nearest = _closest(candidates, points.columns, "site", max_metres, tie_metres)
     return nearest.select(*points.columns, "winner.site", F.col("winner.distance").alias("metres"))

@@ -22,6 +22,9 @@ from tripmill.sources.scratch import checkpointed_with
 
 _EDGES_PER_CELL = 4
 
+# Keeps the cells of a zone with very few edges from being larger than the zone.
+_LEAST_CELLS = 8
+
 # Cell sizes are the powers of four from about seven metres up, so that a layer uses only a few.
 _SIZE_STEP = 4.0
 _LEAST_SIZE = _SIZE_STEP**-7
@@ -127,7 +130,7 @@ def _cell_size(rings: Column) -> Column:
             lambda total, at: total + (xs[at] - xs[at - 1]) ** 2 + (ys[at] - ys[at - 1]) ** 2,
         )
 
-    cells = F.size(F.flatten(rings["xs"])) / _EDGES_PER_CELL
+    cells = F.greatest(F.size(F.flatten(rings["xs"])) / _EDGES_PER_CELL, F.lit(_LEAST_CELLS))
     wanted = F.greatest(F.sqrt(F.aggregate(rings, F.lit(0.0), add_ring) / cells), F.lit(_LEAST_SIZE))
     return F.pow(_SIZE_STEP, F.rint(F.log(_SIZE_STEP, wanted)))
 

@@ -71,7 +71,9 @@ def enrich_cells(lines: DataFrame, sa1s: DataFrame, suburbs: DataFrame) -> DataF
     }
     suburb_names = {"ssc_name16": "suburb_name", "ssc_code16": "suburb_code"}
     described = ("site_name", "cell_name", "cell_status", "lga_name", "sa3_code", "site_type")
-    cells = parse_inventory(lines).select("cgi", *described, *POSITION, "file_date")
+    # An inventory comes as a few files, which would leave the lookups to as few tasks.
+    spread = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+    cells = parse_inventory(spread).select("cgi", *described, *POSITION, "file_date")
     layers = [
         layer.select(*names, "geometry").withColumnsRenamed(names)
         for layer, names in ((sa1s, sa1_names), (suburbs, suburb_names))

@@ -15,8 +15,8 @@ from tripmill.operators.weighting import weighted_mean, weighted_summary
 from tripmill.plans.legs import legs_mapped_sa1
 from tripmill.plans.trips import (
     local_date,
-    monthly_trips,
     period,
+    read_month_trips,
     read_trip_base,
     trip_seconds,
     weighted_trips,
@@ -24,6 +24,7 @@ from tripmill.plans.trips import (
 from tripmill.sources.feeds import Feeds
 
 _SA4_PAIR = ("origin_sa4", "destination_sa4")
+_ORIGIN_AREA = ("origin_state", "origin_gcc", "origin_sa4")
 
 
 def _people(rows: DataFrame, mode: str = "dominant_mode") -> DataFrame:
@@ -79,8 +80,7 @@ def leg_matrix(mapped_legs: DataFrame) -> DataFrame:
 
 def mode_shares(month_trips: DataFrame) -> DataFrame:
     """Each mode's share per month and origin SA4, with subtotals by GCC, by state and overall."""
-    area = ["origin_state", "origin_gcc", "origin_sa4"]
-    always = ["period", "travel_mode"]
+    always, area = ["period", "travel_mode"], list(_ORIGIN_AREA)
     level = (
         F.when(F.grouping("origin_state") == 1, "all")
         .when(F.grouping("origin_gcc") == 1, "state")
@@ -221,7 +221,8 @@ def state_flows(base: DataFrame) -> DataFrame:
 
 def od_matrix_sa4(spark: SparkSession, root: str) -> DataFrame:
     """The monthly origin-destination matrix between SA4 zones, by main mode."""
-    return trip_matrix(monthly_trips(spark, root))
+    columns = (*_SA4_PAIR, "dominant_mode", "agent_id", "distance")
+    return trip_matrix(read_month_trips(Feeds(spark, root), *columns))
 
 
 def leg_od_matrix_sa1(spark: SparkSession, root: str) -> DataFrame:
@@ -231,17 +232,17 @@ def leg_od_matrix_sa1(spark: SparkSession, root: str) -> DataFrame:
 
 def mode_share_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Mode shares by origin SA4, GCC and state, and overall."""
-    return mode_shares(monthly_trips(spark, root))
+    return mode_shares(read_month_trips(Feeds(spark, root), *_ORIGIN_AREA, "dominant_mode"))
 
 
 def hourly_departure_profile(spark: SparkSession, root: str) -> DataFrame:
     """When people set out from each SA4, with the peak hour."""
-    return departure_profile(monthly_trips(spark, root))
+    return departure_profile(read_month_trips(Feeds(spark, root), "origin_sa4", "start_time_converted"))
 
 
 def trip_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Trip lengths by mode, in one-kilometre bands."""
-    return length_distribution(monthly_trips(spark, root))
+    return length_distribution(read_month_trips(Feeds(spark, root), "dominant_mode", "distance"))
 
 
 def od_travel_time_reliability(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +252,8 @@ def od_travel_time_reliability(spark: SparkSession, root: str) -> DataFrame:
 
 def od_month_change(spark: SparkSession, root: str) -> DataFrame:
     """Daily flows between SA4 zones against the month before."""
-    return month_on_month(monthly_trips(spark, root), Feeds(spark, root).read("trips"))
+    feeds = Feeds(spark, root)
+    return month_on_month(read_month_trips(feeds, *_SA4_PAIR), feeds.read("trips"))
 
 
 def top_destinations(spark: SparkSession, root: str) -> DataFrame:

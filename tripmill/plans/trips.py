@@ -138,6 +138,11 @@ def weighted_trips(base: DataFrame, *columns: Column | str) -> DataFrame:
     return without_repeats(base.where(F.col("weight") > 0), "weight", *columns)
 
 
+def read_month_trips(feeds: Feeds, *columns: Column | str) -> DataFrame:
+    """The rows of the monthly extract that stand for people, with only the columns that are needed."""
+    return weighted_trips(read_trip_base(feeds), period(), *columns)
+
+
 def distinct_month_trips(base: DataFrame) -> DataFrame:
     """Each month's distinct base rows, as the extract's columns and what else tells them apart."""
     finer = (CONTENT_KEY, "origin_sa3", "destination_sa3")

@@ -78,8 +78,8 @@ class VersionedTable:
         return self._load(schema, [path for key in keys for path in folders.get(key, [])])
 
     def append(self, version: int, rows: DataFrame) -> Written:
-        """Add rows as the given version."""
-        return self.replace(version, rows, ())
+        """Add rows as the given version. They are written as they lie, without a shuffle."""
+        return self._commit(version, rows.withColumn(_PARTITION, self._partition), (), None)
 
     def replace(
         self,
@@ -88,25 +88,31 @@ class VersionedTable:
         partitions: Iterable[str] | None = None,
         notes: dict | None = None,
     ) -> Written:
-        """Put rows in place of some partitions, or of all, as the given version."""
+        """Put rows in place of some partitions, or of all, as the given version, in files of even size."""
+        keyed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        return self._commit(version, keyed, partitions, notes)
+
+    def _commit(
+        self, version: int, keyed: DataFrame, partitions: Iterable[str] | None, notes: dict | None
+    ) -> Written:
+        schema = keyed.drop(_PARTITION).schema
         if self._files.exists(_listing_path(version + 1)):
             raise ValueError(f"{self._files.root} is already past version {version}")
         if not self._files.exists(_listing_path(version)):
             kept = self.partitions(before=version)
             for key in list(kept) if partitions is None else partitions:
                 kept.pop(key, None)
-            for path in self._write(version, rows):
+            for path in self._write(version, keyed):
                 kept.setdefault(path.rpartition("=")[2], []).append(path)
-            listing = {"schema": rows.schema.jsonValue(), "partitions": kept, "notes": notes or {}}
+            listing = {"schema": schema.jsonValue(), "partitions": kept, "notes": notes or {}}
             self._files.publish_text(json.dumps(listing), _listing_path(version))
         newest = {key: paths[-1] for key, paths in self.partitions(before=version + 1).items()}
         own = {key: path for key, path in newest.items() if path.startswith(f"data/{version}-")}
-        return Written(self._load(rows.schema, list(own.values())), sorted(own))
+        return Written(self._load(schema, list(own.values())), sorted(own))
 
-    def _write(self, version: int, rows: DataFrame) -> list[str]:
-        """Write to a folder that no earlier attempt can have used, in files of even size."""
+    def _write(self, version: int, keyed: DataFrame) -> list[str]:
+        """Write to a folder that no earlier attempt can have used."""
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        keyed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
         keyed.write.partitionBy(_PARTITION).parquet(self._files.path(folder))
         return self._files.matching(f"{folder}/{_PARTITION}=*")
 
