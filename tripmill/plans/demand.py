@@ -27,9 +27,13 @@ _SA4_PAIR = ("origin_sa4", "destination_sa4")
 _ORIGIN_AREA = ("origin_state", "origin_gcc", "origin_sa4")
 
 
-def _people(rows: DataFrame, mode: str = "dominant_mode") -> DataFrame:
-    """The rows that stand for people, with their mode in standard spelling."""
-    return rows.where(F.col("weight") > 0).withColumn("travel_mode", label(mode))
+def _people(rows: DataFrame) -> DataFrame:
+    """The rows that stand for people."""
+    return rows.where(F.col("weight") > 0)
+
+
+def _travel_mode(mode: str = "dominant_mode") -> Column:
+    return label(mode).alias("travel_mode")
 
 
 def _trip_count() -> Column:
@@ -49,7 +53,7 @@ def trip_matrix(month_trips: DataFrame) -> DataFrame:
     km = F.when(is_length("distance"), F.col("distance") / 1000)
     return (
         _people(month_trips)
-        .groupBy("period", *_SA4_PAIR, "travel_mode")
+        .groupBy("period", *_SA4_PAIR, _travel_mode())
         .agg(
             _trip_count(),
             _agents(),
@@ -67,8 +71,8 @@ def leg_matrix(mapped_legs: DataFrame) -> DataFrame:
         return weighted_mean(F.when(F.col(name) >= 0, F.col(name).cast("double")))
 
     return (
-        _people(mapped_legs, "leg_mode")
-        .groupBy("period", "origin_sa1", "destination_sa1", "travel_mode")
+        _people(mapped_legs)
+        .groupBy("period", "origin_sa1", "destination_sa1", _travel_mode("leg_mode"))
         .agg(
             F.count("*").alias("legs"),
             F.sum("weight").alias("weighted_legs"),
@@ -88,7 +92,7 @@ def mode_shares(month_trips: DataFrame) -> DataFrame:
         .otherwise("sa4")
     )
     # Rolling up the finest totals, not the trips, keeps Spark from copying every trip four times.
-    finest = _people(month_trips).groupBy(*always, *area).agg(F.sum("weight").alias("weight"))
+    finest = _people(month_trips).groupBy("period", _travel_mode(), *area).agg(F.sum("weight").alias("weight"))
     return (
         finest.groupingSets([always + area[:depth] for depth in range(4)], *always, *area)
         .agg(level.alias("zone_level"), _weighted_trips())
@@ -129,7 +133,7 @@ def length_distribution(month_trips: DataFrame) -> DataFrame:
     return (
         _people(month_trips)
         .where(is_length("distance"))
-        .groupBy("period", "travel_mode", F.floor(F.col("distance") / 1000).alias("band_km"))
+        .groupBy("period", _travel_mode(), F.floor(F.col("distance") / 1000).alias("band_km"))
         .agg(_trip_count(), _weighted_trips())
         .withColumns(
             {
@@ -143,9 +147,8 @@ def length_distribution(month_trips: DataFrame) -> DataFrame:
 def travel_time_reliability(base: DataFrame) -> DataFrame:
     """Weighted median and 95th percentile of travel time per SA4 pair and mode, and their ratio."""
     keys = [*_SA4_PAIR, "travel_mode"]
-    timed = weighted_trips(
-        base, *_SA4_PAIR, label("dominant_mode").alias("travel_mode"), trip_seconds().alias("seconds")
-    ).dropna(subset="seconds")
+    lasting = base.where(trip_seconds().isNotNull())
+    timed = weighted_trips(lasting, *_SA4_PAIR, _travel_mode(), trip_seconds().alias("seconds"))
     percentiles = {"median_seconds": 50, "p95_seconds": 95}
     return weighted_summary(timed, keys, "seconds", "weight", percentiles).select(
         *keys,
