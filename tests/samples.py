@@ -170,7 +170,11 @@ def _layers() -> dict[str, list[dict]]:
         "sa4_zones": zones + zones[1:2],
         "sa1_zones": zones + zones[:1],
         "sa1_boundaries": [
-            {"sa1_main16": f"1{n:04}", "sa2_main16": "10001" if n < 2 else None, "geometry": wkt and wkt.strip("\n")}
+            {
+                "sa1_main16": f"1{n:04}",
+                "sa2_main16": {0: "100001", 1: "100001", 4: "101011"}.get(n),
+                "geometry": wkt and wkt.strip("\n"),
+            }
             for n, wkt in enumerate(OUTLINES)
         ],
         "suburb_boundaries": [
@@ -201,7 +205,8 @@ class _Draws:
         return self.mostly(self.one("0000", "0000", "a1", "A1", "é"), None, "", " a1", "b2")
 
     def mode(self) -> str | None:
-        return self.mostly(self.one("WALK", "WALK", "CAR", "CAR", "BUS", "TRAM"), None, "", " ", "walk", " Car ")
+        usual = self.one("WALK", "WALK", "CAR", "CAR", "BUS", "TRAM")
+        return self.mostly(usual, None, "", " ", "walk", " Car ")
 
     def weight(self) -> str | None:
         odd = (None, "", "0", "0.4", "-1", "-2.9", "n/a", "NaN", "1d", "2147483648", "1e1", " 7 ", "+3.")
@@ -209,7 +214,8 @@ class _Draws:
 
     def time(self, day: date) -> datetime:
         midnight = datetime.combine(day - timedelta(self.mostly(0, 1, 2, 9)), datetime.min.time())
-        return midnight + timedelta(minutes=self.chance.randrange(0, 1200, 30), microseconds=self.mostly(0, 1, 500_000))
+        minutes = self.chance.randrange(0, 1200, 30)
+        return midnight + timedelta(minutes=minutes, microseconds=self.mostly(0, 1, 500_000))
 
     def later(self, time: datetime) -> datetime | None:
         seconds = self.mostly(self.one(600, 1800, 3600, 5400), 0, 0.5, -60, 1.9, 200_000, None)
@@ -217,9 +223,9 @@ class _Draws:
 
     def position(self) -> tuple:
         on_lattice = (150 + self.chance.randrange(-1, 10) / 32, -34 + self.chance.randrange(-1, 10) / 32)
-        anywhere = (round(self.chance.uniform(149.97, 150.28), 4), round(self.chance.uniform(-34.03, -33.72), 4))
+        anywhere = [round(self.chance.uniform(*span), 4) for span in ((149.97, 150.28), (-34.03, -33.72))]
         odd = ((None, -33.9), (0.0, 0.0), (99999.0, 99999.0), (-33.9, 150.1), (179.999, 89.99), (150.1, None))
-        return self.mostly(self.one(on_lattice, anywhere), *odd)
+        return self.mostly(self.one(on_lattice, tuple(anywhere)), *odd)
 
     def link(self) -> str:
         return self.mostly(f"R{self.chance.randrange(7)}", "", " R1", "T9", "Ü")
@@ -230,8 +236,8 @@ class _Draws:
             enter, time = time, time + timedelta(seconds=self.mostly(self.one(30, 45, 60), 0, -5))
             tokens = [self.one("1", "-1"), self.link(), f"{enter:%F %T}", f"{time:%F %T}", "250.5", "s"]
             if self.chance.random() < 0.15:
-                bad_times = ("", "null", "2024-02-30 10:00:00", f"{time:%FT%T}", f"{time:%F %T}.5", "2024-4-1 8:00:00")
-                tokens[self.one(2, 3)] = self.one(*bad_times)
+                other_forms = (f"{time:%FT%T}", f"{time:%F %T}.5", "2024-4-1 8:00:00")
+                tokens[self.one(2, 3)] = self.one("", "null", "2024-02-30 10:00:00", *other_forms)
             tokens[4] = self.mostly(self.one("250.5", "80"), "", "n/a", "-4", "0", " 12 ", "NaN", "1e2")
             pieces.append("/".join(tokens[: self.mostly(6, 6, 6, 1, 2, 4)]))
         whole = "->".join(pieces)
@@ -244,7 +250,8 @@ class _Draws:
             leg(self.route(start + timedelta(minutes=4 * n)), self.mode(), self.position(), self.position())
             for n in range(self.chance.randint(1, 4))
         ]
-        links = [piece.split("/")[1] for one in legs for piece in (one["route_taken"] or "").split("->") if "/" in piece]
+        pieces = [piece for one in legs for piece in (one["route_taken"] or "").split("->")]
+        links = [piece.split("/")[1] for piece in pieces if "/" in piece]
         return {
             "start_geo_unit_id": self.mostly(self.one(1, 1, 2, 3, self.chance.randint(1, 17)), None, 99),
             "end_geo_unit_id": self.mostly(self.one(1, 1, 2, 3, self.chance.randint(1, 17)), None, 99),
@@ -282,7 +289,8 @@ class _Draws:
 
     def cell_line(self) -> dict:
         number = self.chance.randrange(14)
-        lon, lat = self.mostly((150.01 + number // 2 / 32, -33.99 + number // 2 / 40), self.position(), ("TBC", " -33.9 "))
+        site = (150.01 + number // 2 / 32, -33.99 + number // 2 / 40)
+        lon, lat = self.mostly(site, self.position(), ("TBC", " -33.9 "))
         row = inventory_line(
             self.mostly(f"{self.one(*DAYS):%Y%m%d}", "manual"),
             lac=self.mostly(7, 7, ""),

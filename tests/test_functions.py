@@ -125,5 +125,6 @@ def test_fingerprints_differ_exactly_where_rows_do(spark):
     lists = [None, [], [None], [""], ["a"], ["a", None], [None, "a"], ["a", "b"], ["ab"]]
     points = [None, [None], [{}], [{"x": 1.0}], [{"y": 1.0}], [{"x": 0.0}], [{"x": -0.0}], [{"x": NAN}]]
     combinations = [(a, b, c) for a in lists for b in lists for c in points]
-    rows = frame(spark, "a array<string>, b array<string>, c array<struct<x:double,y:double>>", combinations * 2)
+    columns = "a array<string>, b array<string>, c array<struct<x:double,y:double>>"
+    rows = frame(spark, columns, combinations * 2)
     assert rows.select(fingerprint(rows, rows.columns)).distinct().count() == rows.distinct().count()

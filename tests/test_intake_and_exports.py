@@ -66,7 +66,8 @@ def test_inventory_lines_are_split_and_none_is_lost(spark, delivered, awkward, t
     parsed = f"FROM ({cells_sql.CELL_INVENTORY})"
     usable = spark.read.parquet(f"{tmp_path}/cell_inventory").drop("day")
     assert_matches_sql(usable, f"SELECT * EXCLUDE (status) {parsed} WHERE status = 'ok'", awkward)
-    others = spark.read.parquet(f"{tmp_path}/quarantine/cell_lines").dropna(subset=["source_path", "raw_line"])
+    others = spark.read.parquet(f"{tmp_path}/quarantine/cell_lines")
+    others = others.dropna(subset=["source_path", "raw_line"])
     expected = f"SELECT file_date, status {parsed} WHERE status <> 'ok'"
     assert_matches_sql(others.select("file_date", "status"), expected, awkward)
 
@@ -75,8 +76,9 @@ def test_boundaries_are_split_by_whether_their_outline_is_usable(spark, delivere
     intake.load_boundaries(spark, delivered, str(tmp_path))
     found = []
     for layer in LAYERS:
-        usable = spark.read.parquet(f"{tmp_path}/boundaries/{layer}.parquet").withColumn("status", F.lit("ok"))
-        for rows in (usable, spark.read.parquet(f"{tmp_path}/quarantine/{layer}")):
+        usable = spark.read.parquet(f"{tmp_path}/boundaries/{layer}.parquet")
+        others = spark.read.parquet(f"{tmp_path}/quarantine/{layer}")
+        for rows in (usable.withColumn("status", F.lit("ok")), others):
             found += [(layer, *row) for row in tuples(rows, rows.columns[0], "status")]
     expected = database(awkward).sql(f"SELECT layer, code, status FROM ({zones_sql.OUTLINE_MEASURES})")
     assert_same_rows(found, expected.fetchall())

@@ -51,7 +51,8 @@ def test_durations_beat_the_median_and_the_stored_model_agrees(spark, root, tmp_
     assert_matches_sql(scored.drop("predicted_seconds"), examples_sql.TIMED_TRIPS, root)
     trips = pandas_of(scored)
     assert (np.isfinite(trips.predicted_seconds) & (trips.predicted_seconds > 0)).all()
-    training, test = (trips[trips.actual_seconds.notna() & (trips.held_out == side)] for side in (False, True))
+    timed = trips[trips.actual_seconds.notna()]
+    training, test = timed[~timed.held_out], timed[timed.held_out]
     if len(training) >= 1000:
         by_median = (test.actual_seconds - training.actual_seconds.median()).abs().mean()
         assert (test.actual_seconds - test.predicted_seconds).abs().mean() <= 0.6 * by_median
@@ -111,7 +112,8 @@ def test_forecast_beats_the_week_before_and_reports_both_errors(spark, tables, t
     predicted = forecast.forecast_zone_demand(spark, tables, str(tmp_path))
     assert_matches_sql(predicted.drop("forecast_trips"), examples_sql.TEST_WEEK_DEMAND, tables)
     days = pandas_of(predicted)
-    error, baseline = ((days[name] - days.actual_trips).abs().sum() for name in ("forecast_trips", "week_before_trips"))
+    error = (days.forecast_trips - days.actual_trips).abs().sum()
+    baseline = (days.week_before_trips - days.actual_trips).abs().sum()
     assert (days.forecast_trips >= 0).all() and error < 0.9 * baseline
     reported = tuples(spark.read.parquet(f"{tmp_path}/models/demand_errors"))
     assert reported == [pytest.approx((days.actual_trips.sum(), error, baseline))]
@@ -144,7 +146,8 @@ def test_visitor_sketches_stay_small_and_count_an_agent_once_across_days(spark):
     sketches = visitors.daily_visitor_sketches(arrivals, hierarchy)
     assert all(len(row["sketch"]) < 10_000 for row in records(sketches))
     true_counts = {"20240401": 150_000, "20240402": 150_000, "202404": 200_000, "all": 200_000}
-    assert dict(tuples(visitors.visitors_by_span(sketches), "span", "visitors")) == pytest.approx(true_counts, rel=0.04)
+    estimates = dict(tuples(visitors.visitors_by_span(sketches), "span", "visitors"))
+    assert estimates == pytest.approx(true_counts, rel=0.04)
 
 
 def test_speed_quantiles_are_real_speeds_near_their_rank(spark, root):
@@ -154,7 +157,8 @@ def test_speed_quantiles_are_real_speeds_near_their_rank(spark, root):
     for mode, hour, count, *quantiles in rows:
         assert quantiles == sorted(quantiles)
         for share, speed in zip((0.15, 0.5, 0.85), quantiles):
-            lowest, highest = bisect_left(exact[mode, hour], speed) + 1, bisect_right(exact[mode, hour], speed)
+            lowest = bisect_left(exact[mode, hour], speed) + 1
+            highest = bisect_right(exact[mode, hour], speed)
             slack = count / 200 + 1
             assert lowest <= highest and lowest - slack <= share * count <= highest + slack
 
@@ -174,7 +178,8 @@ def test_purposes_of_a_commuters_days(spark):
         {**stay, "in_time_local": at("08:20"), "distance_from_home": 9000.0},
         {**stay, "in_time_local": at("20:20"), "distance_from_home": 0.0},
     ]
-    inputs = {"trips": [*trips, trips[0], trip(agent_id="b"), trip(agent_id=None)], "stays": stays, "geo_hierarchy": hierarchy}
+    trips += [trips[0], trip(agent_id="b"), trip(agent_id=None)]
+    inputs = {"trips": trips, "stays": stays, "geo_hierarchy": hierarchy}
     labelled = purposes.infer_purposes(*(feed(spark, name, rows) for name, rows in inputs.items()))
     between = [("errand", "dwell"), ("leisure", "dwell")]
     days = [[("work", evidence), *between, ("home", evidence)] for evidence in ("stay", "routine", "routine")]
@@ -191,7 +196,8 @@ def test_routines_alone_recover_the_trips_that_stays_show_to_lead_home(spark, ta
 
 
 def test_the_shared_id_scores_highest_and_few_agents_are_suspect(spark, tables):
-    agents = pandas_of(anomalies.agent_anomaly_scores(spark, tables)).set_index("agent_id", verify_integrity=True)
+    scores = anomalies.agent_anomaly_scores(spark, tables)
+    agents = pandas_of(scores).set_index("agent_id", verify_integrity=True)
     assert agents.score.idxmax() == "0" * 16 and agents.suspect["0" * 16]
     assert np.isfinite(agents.score).all() and agents.suspect.mean() < 0.05
 
@@ -202,7 +208,10 @@ def test_agents_merged_under_one_id_and_a_fleet_device_are_found(spark, tables):
     ordinary = [agent for agent, count in tuples(counts) if 30 <= count <= 60][:4]
     renamed = F.when(F.col("agent_id").isin(ordinary), "shared").otherwise(F.col("agent_id"))
     starts = [at("00:00") + timedelta(minutes=20 * n) for n in range(200)]
-    taxi = [trip(agent_id="taxi", start_time=t, end_time=t + timedelta(minutes=15), end_geo_unit_id=1) for t in starts]
+    taxi = [
+        trip(agent_id="taxi", start_time=start, end_time=start + timedelta(minutes=15), end_geo_unit_id=1)
+        for start in starts
+    ]
     altered = trips.withColumn("agent_id", renamed).unionByName(feed(spark, "trips", taxi))
     scores = anomalies.score_agents(altered, stays.withColumn("agent_id", renamed), weights)
     assert {("shared",), ("taxi",)} <= set(tuples(scores.where("suspect"), "agent_id"))
@@ -213,13 +222,16 @@ def test_labels_and_scores_cover_odd_rows(spark, awkward):
     assert_matches_sql(labelled.select("agent_id", "start_time"), examples_sql.IDENTIFIED_TRIPS, awkward)
     assert np.isfinite(pandas_of(anomalies.agent_anomaly_scores(spark, awkward)).score).all()
     assert np.isfinite(pandas_of(forecast.zone_demand_forecast(spark, awkward)).forecast_trips).all()
-    repaired = route_repair.route_gap_repair(spark, awkward)
-    assert_matches_sql(repaired.select("agent_id", "start_time", "leg_no"), examples_sql.DAMAGED_LEGS, awkward)
+    repaired = route_repair.route_gap_repair(spark, awkward).select("agent_id", "start_time", "leg_no")
+    assert_matches_sql(repaired, examples_sql.DAMAGED_LEGS, awkward)
 
 
 def test_each_way_of_repairing_a_route(spark):
     west, middle, east = (150.0, -33.0), (150.02, -33.0), (150.04, -33.0)
-    seen = [leg(route("A", "B", "C"), start=west, end=(150.03, -33.0)), leg(route("C", "D"), start=middle, end=east)]
+    seen = [
+        leg(route("A", "B", "C"), start=west, end=(150.03, -33.0)),
+        leg(route("C", "D"), start=middle, end=east),
+    ]
     trips = [
         trip(agent_id="seen", links_info=seen),
         trip(agent_id="listed", links_info=[leg(route("A")), leg(None)], list_of_links=["A", "B", "C"]),
@@ -228,8 +240,9 @@ def test_each_way_of_repairing_a_route(spark):
         trip(agent_id="no such network", links_info=[leg(None, "TRAM", west, middle)]),
     ]
     repaired = route_repair.repair_routes(feed(spark, "trips", trips + trips))
+    in_metres = repaired.withColumn("distance", F.round("distance"))
     assert_same_rows(
-        tuples(repaired.withColumn("distance", F.round("distance")), "agent_id", "damage", "method", "links", "distance"),
+        tuples(in_metres, "agent_id", "damage", "method", "links", "distance"),
         [
             ("listed", "missing", "link_list", ["B", "C"], 200.0),
             ("routed", "missing", "network", ["A", "B", "C", "D"], 400.0),
@@ -249,9 +262,10 @@ def test_hidden_routes_are_largely_recovered_from_the_network(spark, tables):
             "list_of_links": F.when(hidden, None).otherwise(F.col("list_of_links")),
         }
     )
-    truth = trips.where(hidden).select("agent_id", "start_time", "list_of_links", F.col("distance").alias("true"))
+    truth = trips.where(hidden).selectExpr("agent_id", "start_time", "list_of_links", "distance AS stated")
     both = pandas_of(route_repair.repair_routes(damaged).join(truth.dropna(), ["agent_id", "start_time"]))
-    recovered = [len({*found} & {*true}) / len({*found, *true, ""}) for found, true in zip(both.links, both.list_of_links)]
+    pairs = zip(both.links, both.list_of_links)
+    recovered = [len({*found} & {*true}) / len({*found, *true, ""}) for found, true in pairs]
     assert len(both) > 100 and (both.method == "network").mean() > 0.85
     assert np.mean(recovered) > 0.5
-    assert np.nanmedian(abs(both.distance / both.true - 1)) < 0.15
+    assert np.nanmedian(abs(both.distance / both.stated - 1)) < 0.15

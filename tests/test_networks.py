@@ -3,13 +3,12 @@
 import heapq
 import random
 from collections import Counter, defaultdict
-from contextlib import contextmanager
 from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows, database, tuples
+from tests.comparing import assert_same_rows, database, settings, tuples
 from tests.samples import frame
 from tripmill.functions.parsing_sql import legs_of
 from tripmill.operators.communities import improve_communities
@@ -25,15 +24,9 @@ def fetch(root: str, sql: str) -> list[tuple]:
     return database(root).sql(sql).fetchall()
 
 
-@contextmanager
 def many_tasks(spark):
     """Keep Spark from gathering a small shuffle in one task, as it could not with a large one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def flood_fill(edges) -> list[tuple]:
@@ -102,8 +95,10 @@ def test_communities_reach_a_local_optimum_over_many_tasks(spark):
     weights = Counter(pairs + [(b, a) for a, b in pairs])
     degrees = Counter(node for pair in pairs for node in pair)
     start = {node: node[1] for node in degrees}
-    edges = frame(spark, "node string, neighbour string, weight bigint", [(*k, w) for k, w in weights.items()])
-    members = frame(spark, "node string, degree bigint, community string", [(n, d, start[n]) for n, d in degrees.items()])
+    ties = [(*pair, weight) for pair, weight in weights.items()]
+    nodes = [(node, degree, start[node]) for node, degree in degrees.items()]
+    edges = frame(spark, "node string, neighbour string, weight bigint", ties)
+    members = frame(spark, "node string, degree bigint, community string", nodes)
     with many_tasks(spark):
         regions = dict(tuples(improve_communities(edges, members, 1e-4), "node", "community"))
     assert_local_optimum(pairs, regions, start, 1e-4)
@@ -111,13 +106,15 @@ def test_communities_reach_a_local_optimum_over_many_tasks(spark):
 
 def test_page_rank_with_a_cycle_and_a_dead_end_without_broadcasts(spark):
     moves = [(1, 2), (2, 3), (3, 1), (4, 1), (4, 1), (4, 5)]
-    edges = frame(spark, "source bigint, target bigint, weight bigint", [(*m, n) for m, n in Counter(moves).items()])
-    assert dict(tuples(page_rank(edges, broadcast_limit=0))) == pytest.approx(stationary_shares(moves), rel=1e-7)
+    edges = [(*move, count) for move, count in Counter(moves).items()]
+    scores = page_rank(frame(spark, "source bigint, target bigint, weight bigint", edges), broadcast_limit=0)
+    assert dict(tuples(scores)) == pytest.approx(stationary_shares(moves), rel=1e-7)
 
 
 def test_shortest_paths_prefer_cost_then_few_hops(spark):
     chain = [(n, n + 1, 1) for n in range(10)]
-    edges = frame(spark, "source bigint, target bigint, length bigint", [*chain, (0, 3, 3), (0, 10, 11), (11, 0, 1)])
+    others = [(0, 3, 3), (0, 10, 11), (11, 0, 1)]
+    edges = frame(spark, "source bigint, target bigint, length bigint", chain + others)
     paths = shortest_paths(edges, frame(spark, "node bigint", [(0,)]), broadcast_limit=0)
     assert_same_rows(tuples(paths), [(n, n, n if n < 3 else n - 2, 0) for n in range(11)])
 

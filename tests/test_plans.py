@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.comparing import settings
 from tripmill.plans import agents, legs, places, quality, stays, trips
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.scratch import checkpointed
@@ -12,15 +13,13 @@ from tripmill.sources.scratch import checkpointed
 @pytest.fixture
 def plan_of(spark, capsys):
     """The plan that Spark picks when no input is small enough to be broadcast on its own accord."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
 
     def explained(rows) -> str:
         rows.explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set(setting, -1)
-    yield explained
-    spark.conf.unset(setting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield explained
 
 
 def shuffled_columns(plan: str) -> list[set[str]]:

@@ -59,9 +59,11 @@ def test_the_next_event_is_strictly_later_and_within_the_limit(spark, intervals,
     linked = with_next_event(rows, rows, hot, "end", ["start", "end"], limit.seconds)
 
     def following(key: str, end) -> tuple | None:
-        return min(((a, b) for other, a, b in intervals if other == key and end < a <= end + limit), default=None)
+        in_time = [(a, b) for other, a, b in intervals if other == key and end < a <= end + limit]
+        return min(in_time, default=None)
 
-    assert_same_rows(tuples(linked), [(key, start, end, following(key, end)) for key, start, end in intervals])
+    expected = [(key, start, end, following(key, end)) for key, start, end in intervals]
+    assert_same_rows(tuples(linked), expected)
 
 
 @pytest.mark.parametrize("gap", [timedelta(0), timedelta(minutes=30)], ids=["touching", "paused"])

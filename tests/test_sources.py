@@ -66,7 +66,8 @@ def test_trips_delivered_in_camel_case_with_utc_instants(spark, tmp_path):
 
     feeds = Feeds(spark, str(tmp_path))
     feeds.require_schema("trips")
-    lists = {"list_of_modes": ["CAR"], "list_of_links": ["R1"], "links_info": [leg("1/R1", "CAR", (1, 2), (3, 4))]}
+    legs = [leg("1/R1", "CAR", (1, 2), (3, 4))]
+    lists = {"list_of_modes": ["CAR"], "list_of_links": ["R1"], "links_info": legs}
     assert records(feeds.read("trips")) == [trip(distance=5.0, dominant_mode="CAR", **lists)]
 
 
@@ -94,6 +95,8 @@ def test_a_versioned_table_replaces_partitions_and_ignores_a_replay(spark, tmp_p
         assert (tuples(written.rows), written.partitions) == ([("b", 5)], ["b"])
     assert tuples(table.read()) == [("a", 1), ("a", 4), ("b", 5)]
     assert tuples(table.stored(written.rows.schema, ["b"], before=2)) == [("b", 2)]
+    assert table.unused_folders() == []
+    assert [folder.rpartition("=")[2] for folder in table.unused_folders(versions_kept=1)] == ["b", "none"]
     with pytest.raises(ValueError, match="already past"):
         table.append(0, rows())
 

@@ -89,7 +89,8 @@ def test_a_city_among_vast_zones_is_cut_as_finely_as_it_needs(spark):
 def test_lines_are_shared_out_by_the_length_strictly_inside(spark, outlines):
     chance = random.Random(6)
     lines = {tuple(float(chance.randint(-36, 36)) for _ in range(4)) for _ in range(150)}
-    lines |= {(-30.0, 8.0, 30.0, 8.0), (20.0, -40.0, 20.0, 0.0), (0.0, -36.0, 0.0, 36.0), (-8.0, -8.0, 8.0, 8.0)}
+    lines |= {(-30.0, 8.0, 30.0, 8.0), (20.0, -40.0, 20.0, 0.0)}
+    lines |= {(0.0, -36.0, 0.0, 36.0), (-8.0, -8.0, 8.0, 8.0)}
     border = shapes.parse(outlines[0][1])[0][0].tolist()
     lines |= {(*border[n], *border[n + step]) for n in range(30) for step in (1, 2, 9)}
     lines = [line for line in lines if line[:2] != line[2:]]
@@ -124,7 +125,7 @@ def test_nearest_site_across_clusters_poles_and_the_date_line(spark, broadcast_l
 
     def scatter(count: int) -> list[tuple[float, float]]:
         clusters = [(151.0, -33.0, 0.0005), (151.01, -33.0, 0.05), (180.0, 10.0, 0.03), (0.0, 0.0, 0.03)]
-        near = [(x + chance.gauss(0, s), y + chance.gauss(0, s)) for x, y, s in clusters for _ in range(count)]
+        near = [(x + chance.gauss(0, s), y + chance.gauss(0, s)) for x, y, s in clusters * count]
         polar = [(chance.uniform(-180, 180), 90 - chance.random() / 20) for _ in range(count)]
         return [((x + 180) % 360 - 180, y) for x, y in near] + polar
 
@@ -164,7 +165,8 @@ def test_nearest_outline_counts_holes_breaks_ties_and_keeps_far_points(spark, br
 
 def test_person_km_by_zone(spark, root):
     sql = database(root).sql
-    layer = [(code, shapes.parse(wkt)) for code, wkt in sql("SELECT origin_sa4, geom FROM sa4_zones").fetchall()]
+    texts = sql("SELECT origin_sa4, geom FROM sa4_zones").fetchall()
+    layer = [(code, shapes.parse(wkt)) for code, wkt in texts]
     boxed = [(code, polygons, shapes.bounds(polygons)) for code, polygons in layer if polygons]
     lines = sql(f"""
         SELECT period, [start_lon, start_lat] AS a, [end_lon, end_lat] AS b, sum(weight * leg_distance) / 1000
@@ -176,7 +178,7 @@ def test_person_km_by_zone(spark, root):
     for period, a, b, km in lines:
         for code, polygons, limits in boxed:
             if (np.maximum(a, b) >= limits[:2]).all() and (np.minimum(a, b) <= limits[2:]).all():
-                expected[period, code] += km * float(shapes.fraction_inside(polygons, np.array(a), np.array(b)))
+                expected[period, code] += km * float(shapes.fraction_inside(polygons, *np.array([a, b])))
     assert_same_rows(tuples(places.zone_person_km(spark, root)), [(*key, km) for key, km in expected.items()])
 
 
@@ -185,7 +187,8 @@ def test_sa1_suburb_correspondence(spark, root):
         rows = database(root).sql(f"SELECT {columns} ORDER BY 1").fetchall()
         return [(code, polygons) for code, wkt in rows if (polygons := shapes.parse(wkt))]
 
-    sa1s, suburbs = layer("sa1_main16, geometry FROM sa1_boundaries"), layer("ssc_code16, geometry FROM suburb_boundaries")
+    sa1s = layer("sa1_main16, geometry FROM sa1_boundaries")
+    suburbs = layer("ssc_code16, geometry FROM suburb_boundaries")
     boxes = np.array([shapes.bounds(polygons) for _, polygons in suburbs])
     expected = []
     for code, sa1 in sa1s:

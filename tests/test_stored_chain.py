@@ -166,7 +166,8 @@ def test_a_backfill_empties_a_day_whose_new_delivery_gives_no_rows(spark, tmp_pa
     feeds, output = write_tables(tmp_path / "in", **tables), str(tmp_path / "out")
     catch_up.backfill_base_trips(spark, "20240301", "20241031", feeds, output)
 
-    zeroed = [{**row, "weight": "0"} if row["file_date"] == DAYS[0] else row for row in tables["agent_weights"]]
+    weights = tables["agent_weights"]
+    zeroed = [{**row, "weight": "0"} if row["file_date"] == DAYS[0] else row for row in weights]
     write_tables(tmp_path / "in", agent_weights=zeroed)
     report = catch_up.backfill_base_trips(spark, "20240301", "20241031", feeds, output)
     assert (DAYS[0], 0) in tuples(report, "file_date", "rows_written")

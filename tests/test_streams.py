@@ -77,7 +77,8 @@ def test_a_late_trip_joins_two_journeys_across_midnight(spark, tmp_path):
 
 def test_snapshots_in_date_order_only_append_events(spark, tmp_path):
     statuses = {"20240401": "planned", "20240408": "", "20240415": " Planned ", "20240422": "ACTIVE"}
-    feeds = deliver(tmp_path / "in", cell_lines=[inventory_line(d, cell_status=s) for d, s in statuses.items()])
+    lines = [inventory_line(day, cell_status=status) for day, status in statuses.items()]
+    feeds = deliver(tmp_path / "in", cell_lines=lines)
     for landed, file in enumerate(sorted((tmp_path / "in").glob("*/*/part-*"))):
         os.utime(file, (1e9 + landed, 1e9 + landed))
     job = CellStatusStream(spark, feeds, str(tmp_path), files_per_batch=1)

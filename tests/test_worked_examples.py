@@ -9,7 +9,14 @@ from tests.samples import DAY, at, box, feed, frame, leg, route, trip, write_tab
 from tripmill.plans import access, gaps, legs, links, release, residence, routines, sectors, trips
 
 HIERARCHY = [
-    {"geo_hierarchy_base_id": unit, "state": sa3[0], "gcc": f"{sa3[0]}CITY", "sa4": sa3[:3], "sa3": sa3, "sa2": f"{sa3}1"}
+    {
+        "geo_hierarchy_base_id": unit,
+        "state": sa3[0],
+        "gcc": f"{sa3[0]}CITY",
+        "sa4": sa3[:3],
+        "sa3": sa3,
+        "sa2": f"{sa3}1",
+    }
     for unit, sa3 in enumerate(["10101", "10102", "10103", "10201", "50101"], start=1)
 ]
 
@@ -86,22 +93,26 @@ def test_small_flows_are_pooled_until_they_are_safe(spark, inputs):
 
 
 def test_a_move_needs_a_settled_home_on_both_sides(spark):
-    stays = [{"agent_id": "a", "w": "4", "home_sa2": zone, "file_date": day(n)} for n, zone in enumerate("AAAXAAABBBC")]
-    assert tuples(residence.find_relocations(feed(spark, "stays", stays))) == [("a", "A", "B", day(6), day(7), 4)]
+    homes = enumerate("AAAXAAABBBC")
+    stays = [{"agent_id": "a", "w": "4", "home_sa2": zone, "file_date": day(n)} for n, zone in homes]
+    moves = residence.find_relocations(feed(spark, "stays", stays))
+    assert tuples(moves) == [("a", "A", "B", day(6), day(7), 4)]
 
 
 def test_a_long_stay_counts_for_each_night_that_it_covers(spark, inputs):
     times = {"in_time_local": at("03:00"), "out_time_local": at("03:00", day(2))}
+    outline = f"POLYGON ({box(0, 0, 2, 2)})"
     root = inputs(
         stays=[{"agent_id": "a", "w": "4", "home_sa2": "501011", "coords": "1,1", "file_date": DAY, **times}],
-        sa1_boundaries=[{"sa1_main16": "1", "sa2_main16": "101011", "geometry": f"POLYGON ({box(0, 0, 2, 2)})"}],
+        sa1_boundaries=[{"sa1_main16": "1", "sa2_main16": "101011", "geometry": outline}],
     )
     assert tuples(residence.overnight_visitors(spark, root)) == [(day(n), "101", 1, 4, 4, 4) for n in (0, 1)]
     assert tuples(residence.home_zone_check(spark, root)) == [("a", 2, 0, "501011", "101011", False)]
 
 
 def test_each_motif(spark, inputs):
-    paths = {"open": [1, 2, 3], "loop": [1, 2, 3, 1], "star": [1, 2, 1, 3, 1], "network": [1, 2, 3, 2, 1, 3, 1]}
+    paths = {"open": [1, 2, 3], "loop": [1, 2, 3, 1], "star": [1, 2, 1, 3, 1]}
+    paths["network"] = [1, 2, 3, 2, 1, 3, 1]
     moves = [
         trip(agent_id=motif, start_geo_unit_id=a, end_geo_unit_id=b)
         for motif, path in paths.items()
@@ -122,8 +133,9 @@ def test_a_catchment_counts_only_the_walk_straight_before_the_ride(spark, inputs
 
 def test_slow_hours_in_a_row_are_one_spell(spark):
     seconds = {6: 10, 7: 10, 8: 40, 9: 20, 10: 10, 11: 50, 12: 10}
-    driven = [trip(links_info=[leg(route("R", start=at(f"{hour:02}:15"), seconds=s))]) for hour, s in seconds.items()]
-    found = tuples(links.slow_spells(feed(spark, "trips", driven)), "spell_start", "spell_end", "delay_seconds")
+    routes = [route("R", start=at(f"{hour:02}:15"), seconds=took) for hour, took in seconds.items()]
+    spells = links.slow_spells(feed(spark, "trips", [trip(links_info=[leg(one)]) for one in routes]))
+    found = tuples(spells, "spell_start", "spell_end", "delay_seconds")
     assert_same_rows(found, [(at("08:00"), at("10:00"), 40.0), (at("11:00"), at("12:00"), 40.0)])
 
 

@@ -1,4 +1,4 @@
-"""Square grid cells. Their sizes are powers of two, so placing a coordinate never rounds."""
+"""Square grid cells. Their sizes are powers of two, so a coordinate is placed exactly."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -9,9 +9,10 @@ from tripmill.functions.text import as_column
 
 # Spark's cast also takes 'NaN', 'Infinity', '1d' and hexadecimal, which are not numbers in a feed.
 # The limits on whole digits and on the exponent keep every match within the range of a double.
-_DECIMAL = (
-    r"\A *[+-]?(?:[0-9]{1,200}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?0*[0-9]{1,2}))? *\z"
-)
+_DECIMAL = r"\A *[+-]?(?:[0-9]{1,200}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?0*[0-9]{1,2}))? *\z"
+
+# A number format with room for the decimals of the smallest double.
+_ALL_DECIMALS = "0.0" + "#" * 339
 
 
 def decimal_number(text: Column | str) -> Column:
@@ -45,20 +46,8 @@ def is_positive_length(number: Column | str) -> Column:
 def decimal_text(number: Column | str) -> Column:
     """A double as decimal text that reads back to the same value, never in exponent notation."""
     number = as_column(number)
-    text = number.cast("string")
     magnitude = F.abs(number)
-    sign = F.when(number < 0, "-").otherwise("")
-    digits = F.regexp_replace(text, r"^-|\.|0?E.*", "")
-    exponent = F.substring_index(text, "E", -1).cast("int")
-    below_one = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    above_one = F.concat(
-        sign,
-        F.rpad(digits, exponent + 1, "0"),
-        F.lit("."),
-        F.regexp_replace(F.substr(digits, exponent + 2), "^$", "0"),
-    )
-    return (
-        F.when((magnitude > 0) & (magnitude < 1e-3), below_one)
-        .when((magnitude >= 1e7) & (magnitude < math.inf), above_one)
-        .otherwise(text)
-    )
+    # A cast is faster, but outside this range it writes an exponent.
+    plain = ((magnitude >= 1e-3) & (magnitude < 1e7)) | ~is_finite(number)
+    in_full = F.call_function("format_number", number, F.lit(_ALL_DECIMALS))
+    return F.when(plain, number.cast("string")).otherwise(in_full)

@@ -22,9 +22,8 @@ def export_enriched_cells(spark: SparkSession, day: str, input_root: str, output
     """Export one inventory snapshot with SA1 and suburb, replacing an earlier export of it."""
     feeds, days = Feeds(spark, input_root), [checked_day(day)]
     feeds.require_delivery("cell_lines", days)
-    cells = enrich_cells(
-        feeds.read("cell_lines", days), feeds.read("sa1_boundaries"), feeds.read("suburb_boundaries")
-    )
+    lines = feeds.read_spread("cell_lines", days)
+    cells = enrich_cells(lines, feeds.read("sa1_boundaries"), feeds.read("suburb_boundaries"))
     export_csv(cells, f"{output_root}/cells_enriched/day={day}")
 
 

@@ -39,7 +39,8 @@ def store_by_delivery(rows: DataFrame, path: str, deliveries: Mapping[str, objec
 
 def load_weights(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
     """Store the sound weight rows as a typed table by day, quarantine the others, and count both."""
-    return _take_in_weights(Feeds(spark, input_root), output_root, days).groupBy("file_date", "status").count()
+    weights = _take_in_weights(Feeds(spark, input_root), output_root, days)
+    return weights.groupBy("file_date", "status").count()
 
 
 def load_cell_inventory(

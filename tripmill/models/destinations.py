@@ -53,11 +53,12 @@ def with_predicted_destination(trips: DataFrame, output_root: str) -> DataFrame:
     model = trips.sparkSession.read.parquet(_model_path(output_root))
     overall = model.where("context.agent_id IS NULL AND context.origin_sa2 IS NULL").select("predicted_sa2")
     specific = F.slice(_contexts(), 1, len(CONTEXTS) - 1)
+    if_known = F.when(F.col("predicted_sa2").isNotNull(), F.col("vagueness"))
     return (
         trips.select("*", F.posexplode(specific).alias("vagueness", "context"))
         .join(model, "context", "left")
         .groupBy(trips.columns)
-        .agg(F.expr("min_by(predicted_sa2, vagueness) FILTER (WHERE predicted_sa2 IS NOT NULL)").alias("best"))
+        .agg(F.min_by("predicted_sa2", if_known).alias("best"))
         .select(*trips.columns, F.coalesce("best", overall.scalar()).alias("predicted_sa2"))
     )
 

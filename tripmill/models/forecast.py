@@ -50,6 +50,7 @@ def forecast_week(demand: DataFrame, first_day: Column) -> DataFrame:
         share = _DAY_TYPE_TRUST * F.coalesce(day_type, "any") + (1 - _DAY_TYPE_TRUST) * F.col("any")
         return F.zeroifnull(share) * (overall[f"{day_type}_day"] or overall["any_day"] or 0.0)
 
+    forecast = F.when(is_weekend(date), expected("weekend")).otherwise(expected("weekday"))
     actual = demand.withColumnRenamed("trips", "actual_trips")
     week_before = demand.select(
         "origin_sa4", F.date_add(date, 7).alias("date"), trips.alias("week_before_trips")
@@ -62,7 +63,7 @@ def forecast_week(demand: DataFrame, first_day: Column) -> DataFrame:
             "origin_sa4",
             date,
             *(F.zeroifnull(name).alias(name) for name in ("actual_trips", "week_before_trips")),
-            F.when(is_weekend(date), expected("weekend")).otherwise(expected("weekday")).alias("forecast_trips"),
+            forecast.alias("forecast_trips"),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import is_weekend, local_time, seconds_between
+from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.sequences import with_next_event
 from tripmill.plans.agents import NEXT_STAY_WITHIN_SECONDS, hot_agents
 from tripmill.plans.stays import NEAR_HOME
@@ -108,7 +109,7 @@ def infer_purposes(trips: DataFrame, stays: DataFrame, hierarchy: DataFrame) ->
         )
     )
     return (
-        arrived.join(routines(arrived), "agent_id", "left")
+        splittable_join(arrived, routines(arrived), ["agent_id"], "left")
         .withColumn("verdict", verdict)
         .select("agent_id", "start_time", "arrival", "destination_sa2", "dwell_mins", "verdict.*")
     )

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.tasks import runs_in_tasks
 from tripmill.sources.scratch import checkpointed
 
@@ -27,15 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "node", "component", "component", "node").alias(*links.columns)
     while True:
         gathered = links.select(both_ways).hint("rebalance", "node")
-        links = checkpointed(gathered.mapInPandas(_contract, gathered.schema).distinct())
+        links = checkpointed(gathered.mapInPandas(_to_stars, gathered.schema).distinct())
         if links.groupBy("node").count().where("count > 1").isEmpty():
             break
     sizes = links.groupBy("component").agg(F.count("*").alias("size"))
-    return links.join(sizes, "component").select("node", "component", "size")
+    return splittable_join(links, sizes, ["component"]).select("node", "component", "size")
 
 
 @runs_in_tasks
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     chunk: list[pd.DataFrame] = []
     for batch in batches:
         chunk.append(batch)

@@ -1,10 +1,11 @@
-"""Finding the keys that hold too many rows for one task, so that only they pay for being split."""
+"""Splitting the keys that hold too many rows for one task, at no cost to the others."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.evaluation import evaluated_once
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
 from tripmill.sources.scratch import checkpointed_with
 
@@ -20,7 +21,7 @@ Plan = Callable[[DataFrame], DataFrame]
 
 
 class HotKeys:
-    """The values of a text column that have more than ``rows_per_part`` rows.
+    """The values of a column that have more than ``rows_per_part`` rows.
 
     Counting reads that one column and combines within each task. Results never depend on which keys
     are found, so a raw table can stand in for rows that are costly to derive from it.
@@ -30,7 +31,7 @@ class HotKeys:
         self.key = key
         parts = F.ceil(F.count("*") / (rows_per_part or ROWS_PER_PART))
         hot = rows.dropna(subset=key).groupBy(key).agg(parts.alias(PARTS)).where(F.col(PARTS) > 1)
-        hot, (size,) = checkpointed_with(hot, F.sum(F.octet_length(key) + _ROW_BYTES))
+        hot, (size,) = checkpointed_with(hot, F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_BYTES))
         self._hot = broadcast_if_within(hot, size, BROADCAST_LIMIT_BYTES) if size else None
 
     def apply(self, rows: DataFrame, whole: Plan, in_parts: Plan) -> DataFrame:
@@ -42,3 +43,18 @@ class HotKeys:
             return whole(rows)
         ordinary = rows.join(self._hot, self.key, "left_anti").select(rows.columns)
         return whole(ordinary).unionByName(in_parts(rows.join(self._hot, self.key)).drop(PARTS))
+
+
+def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is free to split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and no later step counts
+    on the join's partitioning. An aggregate by the same keys, before or after, silently prevents it.
+    """
+    joined = rows.join(without_partitioning(other, keys[0]), list(keys), how)
+    return without_partitioning(joined, keys[0])
+
+
+def without_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by a key."""
+    return rows.select(*rows.drop(key).columns, evaluated_once(**{key: F.col(key)})).select(rows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.geometry import EARTH_RADIUS_M, distance_to_segment, great_circle_m
 from tripmill.functions.grids import grid_line, grid_lines
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
+from tripmill.operators.hot_keys import without_partitioning
 from tripmill.operators.outlines import LayerSize, edges_of, parse_layer
 from tripmill.sources.scratch import checkpointed_with
 
@@ -53,7 +54,7 @@ def nearest_site(
     filed = distinct.withColumn("_size", F.explode(F.lit(sizes))).select(
         own_cube.alias("_cube"), F.struct("lon", "lat", *_AXES).alias("_at"), "site"
     )
-    samples = filed.groupBy("_cube").agg(F.min("_at").alias("_at"))
+    samples = without_partitioning(filed.groupBy("_cube").agg(F.min("_at").alias("_at")), "_cube")
     filed, samples = (
         broadcast_if_within(side, site_bytes * len(sizes), broadcast_limit) for side in (filed, samples)
     )

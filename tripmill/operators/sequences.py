@@ -73,7 +73,7 @@ def with_preceding(
     def in_slices(crowded: DataFrame) -> DataFrame:
         seconds = F.greatest(_ASSUMED_SPAN_SECONDS / F.col(PARTS), F.lit(1))
         sliced, slice_keys = crowded.withColumn("_slice", _slice_of(order[0], seconds)), [hot.key, "_slice"]
-        earlier_slices = earlier([hot.key], ["_slice"])
+        earlier_slices, before = earlier([hot.key], ["_slice"]), F.col("_carried")
         for folds in steps:
             sliced = checkpointed(sliced)
             so_far = (
@@ -81,11 +81,8 @@ def with_preceding(
                 for name, fold in folds.items()
             )
             carried = sliced.groupBy(slice_keys).agg(F.struct(*so_far).alias("_carried"))
-            sliced = (
-                sliced.join(carried, slice_keys)
-                .withColumns({n: running(fold, slice_keys, F.col("_carried")[n]) for n, fold in folds.items()})
-                .drop("_carried")
-            )
+            folded = {name: running(fold, slice_keys, before[name]) for name, fold in folds.items()}
+            sliced = sliced.join(carried, slice_keys).withColumns(folded).drop("_carried")
         return sliced.drop("_slice")
 
     return hot.apply(rows, whole, in_slices)

@@ -1,14 +1,17 @@
 """Finding, for each set, another that is about as similar to it as any."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.hot_keys import PARTS, HotKeys
 from tripmill.sources.scratch import checkpointed
 
 _ORDERINGS = 48
-_HASHES_PER_ORDERING = 6
 _BUCKET_HASHES = 2
 
+# The hashes that make up an ordering. Their differences all differ, so two orderings share at most one.
+_HASH_OFFSETS = (0, 1, 4, 10, 12, 17)
+
 
 def best_matches(items: DataFrame, least_similarity: float, rows_per_task: int = 1_000_000) -> DataFrame:
     """For each ``owner`` of ``item`` rows, a ``match`` of high Jaccard ``similarity``, if one is found.
@@ -52,24 +55,21 @@ def best_matches(items: DataFrame, least_similarity: float, rows_per_task: int =
 def _neighbours(sets: DataFrame, least_similarity: float, rows_per_task: int) -> DataFrame:
     """The distinct pairs ``a`` < ``b`` that are next to each other in some order and close in size."""
     ordering = F.col("ordering")
-    # Offsets whose differences all differ: two orderings have at most one hash in common.
-    offsets = (0, 1, 4, 10, 12, 17)[:_HASHES_PER_ORDERING]
-    signature = [F.col("hashes")[(ordering + offset) % _ORDERINGS] for offset in offsets]
+    signature = [F.col("hashes")[(ordering + offset) % _ORDERINGS] for offset in _HASH_OFFSETS]
     entries = sets.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(_ORDERINGS - 1)))).select(
         F.xxhash64(ordering, *signature[:_BUCKET_HASHES]).alias("bucket"),
         F.struct(*signature[_BUCKET_HASHES:], F.hash(ordering, "owner")).alias("place"),
         "owner",
         F.size("items").alias("size"),
     )
-    crowded = (
-        entries.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    line = Window.partitionBy("bucket", F.pmod(F.hash("place"), "parts")).orderBy("place", "owner")
+
+    def with_neighbour(rows: DataFrame, *part: Column) -> DataFrame:
+        line = Window.partitionBy("bucket", *part).orderBy("place", "owner")
+        return rows.withColumns({"other": F.lag("owner").over(line), "other_size": F.lag("size").over(line)})
+
     return (
-        entries.join(crowded, "bucket", "left")
-        .withColumns({"other": F.lag("owner").over(line), "other_size": F.lag("size").over(line)})
+        HotKeys(entries, "bucket", rows_per_task)
+        .apply(entries, with_neighbour, lambda rows: with_neighbour(rows, F.pmod(F.hash("place"), PARTS)))
         .dropna(subset="other")
         .where(F.least("size", "other_size") >= least_similarity * F.greatest("size", "other_size"))
         .select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"))

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.hot_keys import splittable_join
+
 _COPIES_PER_BLOCK = 100_000
 _BANDS_PER_DOUBLING = 256
 
@@ -76,7 +78,7 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent:
         .select(*keys, "_band", "_total", below.alias("_below"))
     )
     inside = (
-        banded.join(chosen, [*keys, "_band"])
+        splittable_join(banded, chosen, [*keys, "_band"])
         .groupBy(*keys, value, "_total", "_below")
         .agg(F.sum("count").alias("count"))
     )

@@ -71,9 +71,7 @@ def enrich_cells(lines: DataFrame, sa1s: DataFrame, suburbs: DataFrame) -> DataF
     }
     suburb_names = {"ssc_name16": "suburb_name", "ssc_code16": "suburb_code"}
     described = ("site_name", "cell_name", "cell_status", "lga_name", "sa3_code", "site_type")
-    # An inventory comes as a few files, which would leave the lookups to as few tasks.
-    spread = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
-    cells = parse_inventory(spread).select("cgi", *described, *POSITION, "file_date")
+    cells = parse_inventory(lines).select("cgi", *described, *POSITION, "file_date")
     layers = [
         layer.select(*names, "geometry").withColumnsRenamed(names)
         for layer, names in ((sa1s, sa1_names), (suburbs, suburb_names))
@@ -158,4 +156,5 @@ def cells_enriched(spark: SparkSession, root: str) -> DataFrame:
     ``jobs.exports.export_enriched_cells`` exports one snapshot of it.
     """
     feeds = Feeds(spark, root)
-    return enrich_cells(*map(feeds.read, ("cell_lines", "sa1_boundaries", "suburb_boundaries")))
+    lines = feeds.read_spread("cell_lines")
+    return enrich_cells(lines, feeds.read("sa1_boundaries"), feeds.read("suburb_boundaries"))

@@ -288,7 +288,7 @@ def od_route_choice(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated quantiles of link speeds, by mode and hour."""
-    return speed_quantiles(Feeds(spark, root).read("trips"))
+    return speed_quantiles(Feeds(spark, root).read_spread("trips"))
 
 
 def approx_busy_corridors(spark: SparkSession, root: str) -> DataFrame:

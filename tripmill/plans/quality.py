@@ -10,6 +10,7 @@ from tripmill.functions.clock import exact_seconds_between
 from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.numbers import decimal_number, is_length, is_positive_length, whole_number
 from tripmill.functions.text import empty_to_null, is_filled
+from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key
 from tripmill.operators.totals import share_of
 from tripmill.plans.legs import unpack_legs, zone_index
@@ -179,7 +180,7 @@ def judge_weights(weights: DataFrame) -> DataFrame:
         .when(~F.col("differ"), "repeated")
         .otherwise("ok")
     )
-    judged = typed.join(rivals, AGENT_DAY, "left")
+    judged = splittable_join(typed, rivals, AGENT_DAY, "left")
     return judged.select(*typed.columns, status.alias("status"))
 
 

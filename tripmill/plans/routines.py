@@ -67,7 +67,7 @@ def accumulate_cars(base: DataFrame) -> DataFrame:
 
 
 def daily_travel_motifs(spark: SparkSession, root: str) -> DataFrame:
-    """How often a day of travel is a simple round, a star around one place, or something else."""
+    """How often a day of travel is a simple loop, a star around one place, or something else."""
     feeds = Feeds(spark, root)
     return count_motifs(feeds.read("trips"), feeds.read("geo_hierarchy"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import local_time, month_text, seconds_between
 from tripmill.functions.numbers import whole_number
+from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key, without_repeats
 from tripmill.sources.feeds import Feeds
 
@@ -86,7 +87,7 @@ def trips_in_state(trips: DataFrame, hierarchy: DataFrame, state: str | None) ->
 def weigh_trips(zoned: DataFrame, weights: DataFrame) -> DataFrame:
     """Pair trips that have zones with every usable weight of their agent and delivery day."""
     own = [name for name in zoned.columns if name not in ("file_date", *TRIP_ZONES)]
-    return zoned.join(weights, AGENT_DAY).select(
+    return splittable_join(zoned, weights, AGENT_DAY).select(
         "file_date",
         *own,
         *(name for name in weights.columns if name not in AGENT_DAY),
@@ -127,10 +128,10 @@ def read_merged_trip_base(feeds: Feeds) -> DataFrame:
 
     ``weight`` is the largest of its usable weights and ``copies`` is their number.
     """
-    trips, weights, hierarchy = map(feeds.read, _BASE_INPUTS)
+    zoned = trips_in_state(feeds.read_spread("trips"), feeds.read("geo_hierarchy"), HOME_STATE)
     merged = (F.max("weight").alias("weight"), F.count("*").alias("copies"))
-    weights = usable_weights(weights).groupBy(AGENT_DAY).agg(*merged)
-    return weigh_trips(trips_in_state(trips, hierarchy, HOME_STATE), weights)
+    weights = usable_weights(feeds.read("agent_weights")).groupBy(AGENT_DAY).agg(*merged)
+    return weigh_trips(zoned, weights)
 
 
 def weighted_trips(base: DataFrame, *columns: Column | str) -> DataFrame:

@@ -67,6 +67,14 @@ class Feeds:
             return rows.select(*(F.col(field).alias(field) for field in SCHEMAS[name].names))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
 
+    def read_spread(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, for work that is costly per row, such as parsing routes or placing points.
+
+        An input of so few files that most cores would idle is dealt out to all. Others are not shuffled.
+        """
+        rows, cores = self.read(name, days), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A daily input as a stream of its files, oldest first."""
         # By default Spark ignores a file that is dated a week before the newest, as a late copy can be.

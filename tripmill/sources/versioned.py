@@ -54,6 +54,17 @@ class VersionedTable:
         """What the writer of the latest version recorded with it."""
         return self._listing(None).get("notes", {})
 
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The data folders that none of the latest versions needs, for the operator to clear away.
+
+        A stream needs two versions to replay a batch. Ask only while nothing writes to the table.
+        """
+        latest = self.next_version()
+        kept = (self.partitions(before=latest - back) for back in range(versions_kept))
+        used = {path for partitions in kept for paths in partitions.values() for path in paths}
+        stored = self._files.matching(f"data/*/{_PARTITION}=*")
+        return [self._files.path(folder) for folder in stored if folder not in used]
+
     def partitions_of(self, rows: DataFrame, before: int | None = None) -> list[str]:
         """The keys of the existing partitions that any of the rows belong in."""
         existing = self.partitions(before)
