@@ -16,12 +16,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
-ROWS = 12_000
+ROWS = 3000
 
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory) -> str:
-    """One id has a third of the trips and a third of the weights, which makes 16 million pairs."""
+    """One id has a third of the trips and a third of the weights, which makes a million pairs."""
     root = tmp_path_factory.mktemp("skewed")
     number = F.col("id")
     agent = F.when(number % 3 == 0, "shared").otherwise(number.cast("string"))
@@ -48,4 +48,4 @@ def test_the_shared_id_is_split_and_every_row_stays(spark, skewed, capsys, query
         rows = query(spark, skewed)
         assert len(rows.collect()) == ROWS
     rows.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert "SortMergeJoin(skew=true) [agent_id" in capsys.readouterr().out

@@ -30,6 +30,10 @@ class Subleg:
     def direction(self) -> Column:
         return F.get(self.tokens, 0)
 
+    @property
+    def is_forward(self) -> Column:
+        return self.direction == "1"
+
     @property
     def link(self) -> Column:
         return F.get(self.tokens, 1)

@@ -1,31 +1,36 @@
 """Agents who do not move like one person: fleet devices, and ids that several devices share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import is_length, whole_number
+from tripmill.functions.numbers import is_length
 from tripmill.operators.sequences import Fold, with_preceding
 from tripmill.plans.agents import hot_agents
-from tripmill.plans.trips import latest_trip_versions, trip_seconds, trip_versions
+from tripmill.plans.trips import latest_trip_versions, trip_seconds, trip_versions, usable_weights
 from tripmill.sources.feeds import Feeds
-from tripmill.sources.scratch import checkpointed
+from tripmill.sources.scratch import checkpointed_with
+
+
+class Signal(NamedTuple):
+    """The column that a rate is counted over, and a rate that is never remarkable."""
+
+    exposure: str
+    harmless_rate: float
+
 
-# Each signal with the least spread assumed for it, as most agents have exactly none of some.
 SIGNALS = {
-    "trips_per_day": 0.5,
-    "travel_hours_per_day": 1.0,
-    "overlap_rate": 0.04,
-    "jump_rate": 0.1,
-    "overfull_day_rate": 0.1,
+    "trips_per_day": Signal("travel_days", 4.0),
+    "travel_hours_per_day": Signal("travel_days", 3.0),
+    "overlap_rate": Signal("trip_count", 0.01),
+    "jump_rate": Signal("trip_count", 0.02),
+    "overfull_day_rate": Signal("stay_days", 0.02),
 }
 SUSPECT_SCORE = 5.0
 
-# Rates are taken as if each agent also had this many unremarkable trips or days on record, so
-# that one odd row of a rarely seen agent is no alarm.
-_PRIOR_OBSERVATIONS = 5
-
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPREAD = 1.349
+# Agents are set against a busy person, whose rates exceed those of this share of all agents.
+_BUSY_QUANTILE = 0.95
 
 
 def trip_signals(trips: DataFrame) -> DataFrame:
@@ -41,17 +46,17 @@ def trip_signals(trips: DataFrame) -> DataFrame:
     }
     jumps = F.expr("previous.travel_date = travel_date AND previous.end_geo_unit_id <> start_geo_unit_id")
     count, days = F.count("*"), F.count_distinct("travel_date")
-    observations = count + _PRIOR_OBSERVATIONS
     return (
         with_preceding(current, hot_agents(trips), ["start_time"], folds)
         .groupBy("agent_id")
         .agg(
             count.alias("trip_count"),
+            days.alias("travel_days"),
             (F.sum(F.when(is_length("distance"), F.col("distance"))) / 1000).alias("total_km"),
             (count / days).alias("trips_per_day"),
             (F.sum(trip_seconds()) / 3600 / days).alias("travel_hours_per_day"),
-            (F.count_if(F.expr("start_time < busy_until")) / observations).alias("overlap_rate"),
-            (F.count_if(jumps) / observations).alias("jump_rate"),
+            (F.count_if(F.expr("start_time < busy_until")) / count).alias("overlap_rate"),
+            (F.count_if(jumps) / count).alias("jump_rate"),
         )
     )
 
@@ -68,29 +73,31 @@ def stay_signals(stays: DataFrame) -> DataFrame:
         .groupBy("agent_id", day)
         .agg(F.sum(until - F.col("in_time_local")).alias("filled"))
         .groupBy("agent_id")
-        .agg((overfull / (F.count("*") + _PRIOR_OBSERVATIONS)).alias("overfull_day_rate"))
+        .agg(F.count("*").alias("stay_days"), (overfull / F.count("*")).alias("overfull_day_rate"))
     )
 
 
 def score_agents(trips: DataFrame, stays: DataFrame, weights: DataFrame) -> DataFrame:
     """Each agent's signals, ``score``, main ``reason``, ``suspect`` flag and what is at stake.
 
-    A signal counts by how many robust standard deviations it lies above the median agent's, and the
-    score is the length of that vector. ``weighted_trips`` is what the agent adds to people's trips.
+    A signal counts by how unlikely its events would be for a busy person, and the score is the length
+    of that vector. So one odd row of a rarely seen agent is no alarm, while a steady excess is.
+    ``weighted_trips`` is what the agent adds to people's trips.
     """
-    signals = checkpointed(trip_signals(trips).join(stay_signals(stays), "agent_id", "full").fillna(0))
-    quartiles = signals.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in SIGNALS)).first()
-    excesses = {}
-    for (name, least_spread), found in zip(SIGNALS.items(), quartiles):
-        low, median, high = found or (0.0, 0.0, 0.0)
-        spread = max((high - low) / _QUARTILE_SPREAD, least_spread)
-        excesses[name] = F.greatest((F.col(name) - median) / spread, F.lit(0.0))
+    signals, busy_rates = checkpointed_with(
+        trip_signals(trips).join(stay_signals(stays), "agent_id", "full").fillna(0),
+        *(F.percentile_approx(name, _BUSY_QUANTILE) for name in SIGNALS),
+    )
+    excesses = {
+        name: _surprise(F.col(name), F.col(signal.exposure), max(busy or 0.0, signal.harmless_rate))
+        for (name, signal), busy in zip(SIGNALS.items(), busy_rates)
+    }
     score = F.sqrt(sum(excess**2 for excess in excesses.values()))
     strongest = F.greatest(
         *(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items())
     )
-    weight = whole_number("weight")
-    mean_weights = weights.where(weight > 0).groupBy("agent_id").agg(F.avg(weight).alias("mean_weight"))
+    positive = usable_weights(weights).where(F.col("weight") > 0)
+    mean_weights = positive.groupBy("agent_id").agg(F.avg("weight").alias("mean_weight"))
     return signals.join(mean_weights, "agent_id", "left").withColumns(
         {
             "weighted_trips": F.zeroifnull("mean_weight") * F.col("trip_count"),
@@ -101,6 +108,12 @@ def score_agents(trips: DataFrame, stays: DataFrame, weights: DataFrame) -> Data
     )
 
 
+def _surprise(rate: Column, exposure: Column, usual: float) -> Column:
+    """By about how many standard deviations a rate exceeds the usual: the root of its Poisson deviance."""
+    deviance = 2 * exposure * (rate * F.ln(rate / usual) - (rate - usual))
+    return F.when(rate > usual, F.sqrt(F.abs(deviance))).otherwise(0.0)
+
+
 def agent_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every agent scored by how unlike one person's their movement is."""
     feeds = Feeds(spark, root)

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions import routes
-from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.geometry import great_circle_m, is_real_position
+from tripmill.functions.numbers import is_positive_length
 from tripmill.functions.text import empty_to_null, is_filled, label
+from tripmill.models.link_network import observed_network
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key
 from tripmill.operators.routing import route_requests
-from tripmill.operators.weighting import weighted_mean
 from tripmill.plans.legs import unpack_legs
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.scratch import checkpointed
@@ -17,106 +17,64 @@ from tripmill.sources.scratch import checkpointed
 _ENDS = ("start_lon", "start_lat", "end_lon", "end_lat")
 
 
-def _is_located() -> Column:
-    return is_real_position("start_lon", "start_lat") & is_real_position("end_lon", "end_lat")
-
-
-def _damage(route: Column) -> Column:
-    """``missing``, ``cut_off`` if the last sub-leg lacks tokens, or null for a whole route."""
-    last = routes.Subleg.parse(F.substring_index(route, routes.SUBLEG_SEPARATOR, -1))
-    return F.when(~is_filled(route), "missing").when(
-        F.size(last.tokens) < routes.TOKENS_PER_SUBLEG, "cut_off"
-    )
-
-
-def _named_links(route: Column) -> Column:
-    return F.coalesce(F.array_remove(routes.links_of(routes.route_tokens(route)), ""), F.array())
-
-
-def observed_network(trips: DataFrame) -> DataFrame:
-    """Each link with its mean length, the modes and neighbours seen on it, and a rough position.
-
-    Routes carry no geometry. A link is taken to lie on the straight line of a leg, as far along it
-    as it comes in the route; short legs pin it down best and count most.
-    """
-    sublegs = routes.route_tokens("route_taken")
-    legs = unpack_legs(trips).select(
-        label("mode").alias("mode"), *_ENDS, evaluated_once(sublegs=sublegs)
-    )
-    at, count = F.col("at"), F.size("sublegs")
-    here, before, after = (routes.Subleg(F.get("sublegs", at + step)) for step in (0, -1, 1))
-
-    def along(axis: str) -> Column:
-        start, end = F.col(f"start_{axis}"), F.col(f"end_{axis}")
-        return F.when(_is_located(), start + (end - start) * (at + 0.5) / count).alias(axis)
-
-    sightings = legs.withColumn("at", F.explode(F.sequence(F.lit(0), count - 1))).select(
-        "mode",
-        along("lon"),
-        along("lat"),
-        (1 / count**3).alias("weight"),
-        here.link.alias("link_id"),
-        here.metres.alias("metres"),
-        before.link.alias("before"),
-        after.link.alias("after"),
-    )
-    return (
-        sightings.where(is_filled("link_id"))
-        .groupBy("link_id")
-        .agg(
-            F.avg(F.when(F.col("metres") > 0, F.col("metres"))).alias("metres"),
-            weighted_mean(F.col("lon")).alias("lon"),
-            weighted_mean(F.col("lat")).alias("lat"),
-            F.collect_set("mode").alias("modes"),
-            F.array_union(F.collect_set("before"), F.collect_set("after")).alias("neighbours"),
-        )
-    )
-
-
 def damaged_legs(trips: DataFrame) -> DataFrame:
-    """The damaged legs of distinct trips, with the links that are ``known`` and those ``listed``.
+    """The damaged legs of distinct trips, with the links that are ``known`` and all else that is.
 
     ``listed`` is what remains of the trip's own link list between the links of the legs before and
-    after. It is null unless the list fits them and no other damaged leg could claim a part.
+    after, and ``metres`` what remains of its distance for the way from the last known link on. Both
+    are null if another damaged leg could claim a part. Ends that are no real position are null.
     """
     damages = F.transform("links_info", lambda leg: _damage(leg["route_taken"]))
     affected = with_content_key(trips.where(F.exists(damages, lambda damage: damage.isNotNull())))
+    routed = routes.total_length(F.transform("links_info.route_taken", lambda r: routes.route_metres(r)))
     legs = unpack_legs(
         affected,
         CONTENT_KEY,
         "agent_id",
         "start_time",
         "list_of_links",
-        F.size(F.array_compact(damages)).alias("damaged"),
-        F.transform("links_info", lambda leg: _named_links(leg["route_taken"])).alias("per_leg"),
+        (F.col("distance") - F.zeroifnull(routed)).alias("unexplained"),
+        (F.size(F.array_compact(damages)) == 1).alias("alone"),
+        F.transform("links_info.route_taken", lambda r: routes.links_of(_named_sublegs(r))).alias("per_leg"),
     ).withColumns(
         {
             "damage": _damage(F.col("route_taken")),
             "before": F.flatten(F.slice("per_leg", 1, F.col("leg_no") - 1)),
             "known": F.get("per_leg", F.col("leg_no") - 1),
             "after": F.flatten(F.slice("per_leg", F.col("leg_no") + 1, F.size("per_leg"))),
+            "last": F.try_element_at(_named_sublegs(F.col("route_taken")), F.lit(-1)),
         }
     )
     spare = F.size("list_of_links") - F.size("before") - F.size("after")
     middle = F.slice("list_of_links", F.size("before") + 1, F.greatest(spare, F.lit(0)))
-    fits = (
+    list_fits = (
         (spare > 0)
         & (F.concat("before", F.array_compact(middle), "after") == F.col("list_of_links"))
         & (F.slice(middle, 1, F.size("known")) == F.col("known"))
-        & ((F.col("damaged") == 1) | (spare == F.size("known")))
+        & (F.col("alone") | (spare == F.size("known")))
+    )
+    last = routes.Subleg("last")
+    remaining = F.col("unexplained") + F.zeroifnull(last.metres)
+    usable_ends = (
+        F.when(is_real_position(f"{end}_lon", f"{end}_lat"), F.col(f"{end}_{axis}")).alias(f"{end}_{axis}")
+        for end in ("start", "end")
+        for axis in ("lon", "lat")
     )
     return (
         legs.dropna(subset="damage")
         .select(
-            F.struct(CONTENT_KEY, "leg_no").alias("leg"),
+            F.to_json(F.struct(CONTENT_KEY, "leg_no")).alias("leg"),
             "agent_id",
             "start_time",
             "leg_no",
             empty_to_null(label("mode")).alias("travel_mode"),
-            *_ENDS,
+            *usable_ends,
             "damage",
             "known",
-            F.when(fits, middle).alias("listed"),
+            F.when(list_fits, middle).alias("listed"),
+            F.when(F.col("alone") & is_positive_length(remaining), remaining).alias("metres"),
+            last.link.alias("from_link"),
+            last.is_forward.alias("from_forward"),
         )
         .distinct()
     )
@@ -126,23 +84,21 @@ def repair_routes(trips: DataFrame) -> DataFrame:
     """One row per damaged leg, with complete ``links``, their ``distance`` and the ``method`` used.
 
     - ``link_list``: the trip's own list of links pins the gap down.
-    - ``network``: the shortest path from the last known link, or the leg's start, to its end.
+    - ``network``: a path from the last known link, or the leg's start, to its end. If ``length_fits``,
+      it makes up exactly what the trip's distance leaves unexplained; otherwise it is the shortest.
     - ``none``: neither works, and the links that were readable stand.
 
     The distance sums the links' usual lengths. If some were never measured, or there is no path, it
     is at least the straight line between the leg's ends.
     """
     network, legs = checkpointed(observed_network(trips)), checkpointed(damaged_legs(trips))
-    requests = legs.where(F.col("listed").isNull() & _is_located()).select(
-        F.to_json("leg").alias("request"),
-        "travel_mode",
-        *_ENDS,
-        F.try_element_at("known", F.lit(-1)).alias("from_link"),
+    requests = legs.where("listed IS NULL AND coalesce(start_lon, end_lon) IS NOT NULL").select(
+        "leg", "travel_mode", *_ENDS, "metres", "from_link", "from_forward"
     )
-    paths = route_requests(requests, network.dropna()).select("request", "path")
+    paths = route_requests(requests, network.dropna()).select("leg", "path", "fits")
     all_but_last = F.slice("known", 1, F.greatest(F.size("known") - 1, F.lit(0)))
     method = F.when(F.col("listed").isNotNull(), "link_list").when(F.col("path").isNotNull(), "network")
-    repaired = legs.join(paths, F.to_json("leg") == F.col("request"), "left").select(
+    repaired = legs.join(paths, "leg", "left").select(
         "leg",
         "agent_id",
         "start_time",
@@ -150,9 +106,10 @@ def repair_routes(trips: DataFrame) -> DataFrame:
         "travel_mode",
         "damage",
         method.otherwise("none").alias("method"),
+        F.col("fits").alias("length_fits"),
         F.size("known").alias("known_links"),
         F.coalesce("listed", F.concat(all_but_last, "path"), "known").alias("links"),
-        F.when(_is_located(), great_circle_m(*_ENDS)).alias("direct"),
+        great_circle_m(*_ENDS).alias("direct"),
     )
     measured = (F.col("method") != "none") & (F.count("metres") == F.count("*"))
     distance = F.when(measured, F.sum("metres")).otherwise(F.greatest(F.sum("metres"), "direct"))
@@ -167,4 +124,17 @@ def repair_routes(trips: DataFrame) -> DataFrame:
 
 def route_gap_repair(spark: SparkSession, root: str) -> DataFrame:
     """Missing and cut-off leg routes, completed with a plausible path and its length."""
-    return repair_routes(Feeds(spark, root).read("trips"))
+    return repair_routes(Feeds(spark, root).read_spread("trips"))
+
+
+def _damage(route: Column) -> Column:
+    """``missing``, ``cut_off`` if the last sub-leg lacks tokens, or null for a whole route."""
+    last = routes.Subleg.parse(F.substring_index(route, routes.SUBLEG_SEPARATOR, -1))
+    cut_off = F.size(last.tokens) < routes.TOKENS_PER_SUBLEG
+    return F.when(~is_filled(route), "missing").when(cut_off, "cut_off")
+
+
+def _named_sublegs(route: Column) -> Column:
+    """The tokens of each sub-leg that names a link; none for a null route."""
+    named = F.filter(routes.route_tokens(route), lambda tokens: is_filled(routes.Subleg(tokens).link))
+    return F.coalesce(named, F.array())

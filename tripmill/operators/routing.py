@@ -1,6 +1,9 @@
-"""Shortest paths for many requests over a network whose links have approximate positions."""
+"""Plausible paths for many requests over a network whose junctions have approximate positions."""
 
 import heapq
+import math
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,32 +15,36 @@ from tripmill.operators.tasks import runs_in_tasks
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
 _FINEST_LEVEL = -3
-_REQUESTS_PER_TASK = 20_000
+_REQUESTS_PER_TASK = 2_000
 _METRES_PER_DEGREE = 111_195.0
 
-# A path may join and leave the network at any of the links closest to its ends, at a price.
-_ACCESS_LINKS = 8
-_OFF_NETWORK_PRICE = 4.0
+# A path may join and leave the network at any of the junctions closest to its ends, at a price.
+_ACCESS_JUNCTIONS = 8
+_OFF_NETWORK_PRICE = 8.0
+
+# Lengths are delivered to a tenth of a metre.
+_LENGTH_TOLERANCE_M = 0.1
 
 
 def route_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each request its shortest ``path`` of links, or null if the network has none.
+    """Add to each request a ``path`` of links and whether it ``fits`` the known length; null without one.
 
-    Requests have ``start_lon``, ``start_lat``, ``end_lon``, ``end_lat``, a ``travel_mode`` (null for
-    any) and a ``from_link`` on which the path must begin (null for any near the start). Links have
-    ``link_id``, ``lon``, ``lat``, ``metres``, the ``modes`` seen on them and their ``neighbours``.
+    Requests have ``start_lon``, ``start_lat``, ``end_lon``, ``end_lat``, a ``travel_mode``, the path's
+    ``metres``, and a ``from_link`` on which it must begin, going ``from_forward`` or not. Any of these
+    may be unknown, though not both ends. Links have ``link_id``, ``metres``, the ``modes`` seen on them,
+    and junctions ``tail`` and ``head``, each with ``_lon`` and ``_lat``.
 
     The network is never broadcast. A request belongs to a square tile at least as wide as its span,
     and a task gets some requests of a tile with the links of that tile and the eight around it.
     """
-    span = F.greatest(*(F.abs(F.col(f"end_{axis}") - F.col(f"start_{axis}")) for axis in ("lon", "lat")))
+    ends = {axis: F.array(f"start_{axis}", f"end_{axis}") for axis in ("lon", "lat")}
+    between_ends = F.greatest(*(F.abs(both[1] - both[0]) for both in ends.values()))
+    span = F.coalesce(between_ends, F.col("metres") / _METRES_PER_DEGREE)
     size = F.pow(2.0, "level")
+    column, row = (F.floor((F.array_min(both) + F.array_max(both)) / 2 / size) for both in ends.values())
     tile = ["level", "column", "row"]
-    tiled = checkpointed(
-        requests.withColumn("level", F.greatest(F.ceil(F.log2(span)), F.lit(_FINEST_LEVEL)))
-        .withColumn("column", F.floor(F.expr("start_lon + end_lon") / 2 / size))
-        .withColumn("row", F.floor(F.expr("start_lat + end_lat") / 2 / size))
-    )
+    levelled = requests.withColumn("level", F.greatest(F.ceil(F.log2(span)), F.lit(_FINEST_LEVEL)))
+    tiled = checkpointed(levelled.withColumns({"column": column, "row": row}))
     tiles, (levels,) = checkpointed_with(
         tiled.groupBy(tile).agg(F.ceil(F.count("*") / _REQUESTS_PER_TASK).alias("parts")),
         F.collect_set("level"),
@@ -47,13 +54,13 @@ def route_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
         "y", F.explode(F.expr("sequence(row - 1, row + 1)"))
     )
     nearby = (
-        links.withColumn("level", F.explode(F.lit(list(levels or [])).cast("array<bigint>")))
-        .withColumns({"x": F.floor(F.col("lon") / size), "y": F.floor(F.col("lat") / size)})
+        links.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
+        .withColumns({"x": F.floor(F.col("tail_lon") / size), "y": F.floor(F.col("tail_lat") / size)})
         .join(around, ["level", "x", "y"])
         .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
     )
     columns = requests.columns
-    routed = StructType([*requests.schema, *StructType.fromDDL("path array<string>")])
+    routed = StructType([*requests.schema, *StructType.fromDDL("path array<string>, fits boolean")])
     return (
         parts.groupBy(*tile, "part")
         .cogroup(nearby.toDF(*nearby.columns).groupBy(*tile, "part"))
@@ -61,54 +68,115 @@ def route_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+class _Step(NamedTuple):
+    """How a search reached a junction. At its sources there is no link."""
+
+    metres: float
+    previous: str
+    link: str
+
+
+_Tree = dict[str, _Step]
+_Prices = dict[str, float]
+
+
+class _Network:
+    """The links of one task, as a graph of junctions."""
+
+    def __init__(self, links: pd.DataFrame):
+        self._links = {link.link_id: link for link in links.sort_values("link_id").itertuples()}
+        self._ways, places = defaultdict(list), defaultdict(dict)
+        for link in self._links.values():
+            self._ways[link.tail].append((link.link_id, link.head, link.metres))
+            self._ways[link.head].append((link.link_id, link.tail, link.metres))
+            for mode in (None, *link.modes):
+                places[mode][link.tail] = link.tail_lon, link.tail_lat
+                places[mode][link.head] = link.head_lon, link.head_lat
+        self._places = {mode: (list(at), np.array(list(at.values())).T) for mode, at in places.items()}
+
+    def route(self, request) -> tuple[list[str] | None, bool | None]:
+        """A path of the known length if there is one, else the shortest."""
+        mode = None if pd.isna(request.travel_mode) else request.travel_mode
+        begun, metres = [], request.metres
+        if pd.isna(request.from_link):
+            entries = self._near(request.start_lon, request.start_lat, mode)
+        elif first := self._links.get(request.from_link):
+            entries = {first.head if request.from_forward else first.tail: 0.0}
+            begun, metres = [first.link_id], metres - first.metres
+        else:
+            return None, None
+        exits = self._near(request.end_lon, request.end_lat, mode)
+        fitting = self._of_length(entries, exits, metres) if metres > -_LENGTH_TOLERANCE_M else None
+        rest = self._shortest(entries, exits) if fitting is None else fitting
+        return (begun + rest, fitting is not None) if rest is not None and begun + rest else (None, None)
+
+    def _near(self, lon: float, lat: float, mode: str | None) -> _Prices:
+        if pd.isna(lon) or mode not in self._places:
+            return {}
+        names, (lons, lats) = self._places[mode]
+        away = np.hypot((lons - lon) * np.cos(np.radians(lat)), lats - lat) * _METRES_PER_DEGREE
+        closest = np.argsort(away, kind="stable")[:_ACCESS_JUNCTIONS]
+        return {names[at]: away[at] * _OFF_NETWORK_PRICE for at in closest}
+
+    def _of_length(self, entries: _Prices, exits: _Prices, metres: float) -> list[str] | None:
+        """Of the shortest ways through any one junction, the one of this length that lies nearest the ends.
+
+        Such ways are the usual model of the alternatives that travellers consider. If only one end is
+        known, they stop at that junction.
+        """
+        outward, inward = (
+            [(price, self._search({junction: 0.0}, metres)) for junction, price in side.items()]
+            for side in (entries, exits)
+        )
+        if outward and inward:
+            ways = (
+                (price + exit_price, there[via].metres + back[via].metres, via, there, back)
+                for price, there in outward
+                for exit_price, back in inward
+                for via in there.keys() & back.keys()
+                if there[via].link != back[via].link or not there[via].link
+            )
+        elif outward:
+            ways = ((price, tree[end].metres, end, tree, {}) for price, tree in outward for end in tree)
+        else:
+            ways = ((price, tree[start].metres, start, {}, tree) for price, tree in inward for start in tree)
+        fitting = [
+            (price, _links_back(there, via)[::-1] + _links_back(back, via))
+            for price, length, via, there, back in ways
+            if abs(length - metres) <= _LENGTH_TOLERANCE_M
+        ]
+        return min(fitting)[1] if fitting else None
+
+    def _shortest(self, entries: _Prices, exits: _Prices) -> list[str] | None:
+        tree = self._search(exits, wanted=set(entries))
+        reached = [(price + tree[entry].metres, entry) for entry, price in entries.items() if entry in tree]
+        return _links_back(tree, min(reached)[1]) if reached else None
+
+    def _search(self, sources: _Prices, within: float = math.inf, wanted: set[str] | None = None) -> _Tree:
+        """Dijkstra's search, up to a distance or until the wanted junctions are reached."""
+        queue = sorted((_Step(price, junction, ""), junction) for junction, price in sources.items())
+        tree: _Tree = {}
+        while queue and not (wanted is not None and wanted <= tree.keys()):
+            step, junction = heapq.heappop(queue)
+            if junction not in tree and step.metres <= within + _LENGTH_TOLERANCE_M:
+                tree[junction] = step
+                for link, onward, metres in self._ways[junction]:
+                    if onward not in tree:
+                        heapq.heappush(queue, (_Step(step.metres + metres, junction, link), onward))
+        return tree
+
+
+def _links_back(tree: _Tree, junction: str) -> list[str]:
+    """The links from a junction back to the source of a search."""
+    links = []
+    while junction in tree and tree[junction].link:
+        links.append(tree[junction].link)
+        junction = tree[junction].previous
+    return links
+
+
 @runs_in_tasks
 def _route_all(requests: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    links = links.sort_values("link_id")
-    names = links["link_id"].tolist()
-    number = {name: at for at, name in enumerate(names)}
-    neighbours = [[number[name] for name in near if name in number] for near in links["neighbours"]]
-    lons, lats, metres = (links[name].to_numpy(float) for name in ("lon", "lat", "metres"))
-    open_to = {
-        mode: np.flatnonzero([mode is None or mode in modes for modes in links["modes"]])
-        for mode in requests["travel_mode"].unique()
-    }
-
-    def access(lon: float, lat: float, mode: str | None) -> dict[int, float]:
-        usable = open_to[mode]
-        away = np.hypot((lons[usable] - lon) * np.cos(np.radians(lat)), lats[usable] - lat)
-        closest = np.argsort(away, kind="stable")[:_ACCESS_LINKS]
-        return dict(zip(usable[closest], away[closest] * _METRES_PER_DEGREE * _OFF_NETWORK_PRICE))
-
-    def path(request) -> list[str] | None:
-        if request.from_link is None:
-            entries = access(request.start_lon, request.start_lat, request.travel_mode)
-        else:
-            entries = {number[request.from_link]: 0.0} if request.from_link in number else {}
-        exits = access(request.end_lon, request.end_lat, request.travel_mode)
-        found = _cheapest_path(entries, exits, neighbours, metres)
-        return [names[link] for link in found] or None
-
-    return requests.assign(path=[path(request) for request in requests.itertuples()])
-
-
-def _cheapest_path(
-    entries: dict[int, float], exits: dict[int, float], neighbours: list[list[int]], metres: np.ndarray
-) -> list[int]:
-    """Dijkstra's search from priced entry links to priced exit links; empty if none connect."""
-    outside = -1
-    queue = sorted((price + metres[link], link, outside) for link, price in entries.items())
-    came_from: dict[int, int] = {}
-    while queue and outside not in came_from:
-        cost, link, previous = heapq.heappop(queue)
-        if link in came_from:
-            continue
-        came_from[link] = previous
-        if link in exits:
-            heapq.heappush(queue, (cost + exits[link], outside, link))
-        for onward in neighbours[link] if link != outside else ():
-            heapq.heappush(queue, (cost + metres[onward], onward, link))
-    backwards, link = [], came_from.get(outside, outside)
-    while link != outside:
-        backwards.append(link)
-        link = came_from[link]
-    return backwards[::-1]
+    network = _Network(links)
+    found = [network.route(request) for request in requests.itertuples()]
+    return requests.assign(path=[path for path, _ in found], fits=[fits for _, fits in found])

@@ -92,7 +92,8 @@ def mode_shares(month_trips: DataFrame) -> DataFrame:
         .otherwise("sa4")
     )
     # Rolling up the finest totals, not the trips, keeps Spark from copying every trip four times.
-    finest = _people(month_trips).groupBy("period", _travel_mode(), *area).agg(F.sum("weight").alias("weight"))
+    people = _people(month_trips)
+    finest = people.groupBy("period", _travel_mode(), *area).agg(F.sum("weight").alias("weight"))
     return (
         finest.groupingSets([always + area[:depth] for depth in range(4)], *always, *area)
         .agg(level.alias("zone_level"), _weighted_trips())
