@@ -25,8 +25,10 @@ def skewed(spark, tmp_path_factory) -> str:
     root = tmp_path_factory.mktemp("skewed")
     number = F.col("id")
     agent = F.when(number % 3 == 0, "shared").otherwise(number.cast("string"))
+    # Spark judges skew by compressed bytes, so each row gets a made-up value that does not compress.
+    two_modes = trip(list_of_modes=["CAR"] * 2, links_info=[leg(route("A"))])
     templates = {
-        "trips": (trip(list_of_modes=["CAR"] * 2, links_info=[leg(route("A"))]), "distance", number * 1.0),
+        "trips": (two_modes, "dominant_mode", F.sha2(number.cast("string"), 512)),
         "agent_weights": ({"file_date": DAY}, "weight", F.concat(F.lit("2."), F.abs(F.xxhash64(number)))),
     }
     for name, (row, column, value) in templates.items():
