@@ -39,8 +39,8 @@ def nearest_site(
     Both sides grow with the data, and in a city every point has thousands of sites within the
     limit. So sites are filed in cubes of 2**level metres, which know no poles or date line. One
     sample site from each of a point's own cubes bounds its distance, and only the few cubes of the
-    size that fits this bound are searched. Until the last step distances are chords, which order as
-    arcs do and need no trigonometry.
+    size that fits this bound are searched. A second search, bounded by the nearest site found, leaves
+    just the ties. Until then distances are chords, which order as arcs do and need no trigonometry.
     """
     top_level = max(math.ceil(math.log2(2 * max_metres)), _FINEST_LEVEL)
     sizes = [2.0**level for level in range(_FINEST_LEVEL, top_level + 1)]
@@ -60,21 +60,24 @@ def nearest_site(
     )
     gaps = [F.col(axis) - F.col("_at")[axis] for axis in _AXES]
     chord = F.sqrt(sum(gap * gap for gap in gaps))
-
-    probes = (
-        points.withColumns(_on_sphere())
-        .withColumn("_size", F.explode(F.lit(sizes)))
-        .join(samples, own_cube == F.col("_cube"), "left")
-        .groupBy(*points.columns, *_AXES)
-        .agg((F.least(F.min(chord), F.lit(max_metres)) + tie_metres + _SLACK_M).alias("_reach"))
-    )
-    fitting = F.least(F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL)), F.lit(top_level))
-    probes = probes.withColumn("_size", F.pow(2.0, fitting))
-    for axis in _AXES:
-        steps = grid_lines(F.col(axis) - reach, F.col(axis) + reach, size)
-        probes = probes.withColumn(f"{axis}_step", F.explode(steps))
-    probed_cube = F.xxhash64(size, *(f"{axis}_step" for axis in _AXES))
-    candidates = probes.join(filed, (probed_cube == F.col("_cube")) & (chord <= reach), "left").select(
+    bound = (F.least(F.min(chord), F.lit(max_metres)) + tie_metres + _SLACK_M).alias("_reach")
+    fitting_level = F.least(F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL)), F.lit(top_level))
+    steps = {f"{axis}_step": grid_lines(F.col(axis) - reach, F.col(axis) + reach, size) for axis in _AXES}
+    in_reach = (F.xxhash64(size, *steps) == F.col("_cube")) & (chord <= reach)
+
+    def bounded_by(found: DataFrame) -> DataFrame:
+        return found.groupBy(*points.columns, *_AXES).agg(bound)
+
+    def sites_in_reach(probes: DataFrame) -> DataFrame:
+        probes = probes.withColumn("_size", F.pow(2.0, fitting_level))
+        for name, along_axis in steps.items():
+            probes = probes.withColumn(name, F.explode_outer(along_axis))
+        return probes.join(filed, in_reach, "left")
+
+    in_own_cubes = points.withColumns(_on_sphere()).withColumn("_size", F.explode(F.lit(sizes)))
+    roughly = bounded_by(in_own_cubes.join(samples, own_cube == F.col("_cube"), "left"))
+    tightly = bounded_by(sites_in_reach(roughly))
+    candidates = sites_in_reach(tightly).select(
         *points.columns, "site", great_circle_m("lon", "lat", "_at.lon", "_at.lat").alias("distance")
     )
     nearest = _closest(candidates, points.columns, "site", max_metres, tie_metres)

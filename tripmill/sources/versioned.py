@@ -88,8 +88,14 @@ class VersionedTable:
         keys = folders if partitions is None else partitions
         return self._load(schema, [path for key in keys for path in folders.get(key, [])])
 
-    def append(self, version: int, rows: DataFrame) -> Written:
-        """Add rows as the given version. They are written as they lie, without a shuffle."""
+    def append(self, version: int, rows: DataFrame, scattered: bool = False) -> Written:
+        """Add rows as the given version.
+
+        They are written as they lie, unless they are so ``scattered`` that every task would write a
+        small file to every partition.
+        """
+        if scattered:
+            return self.replace(version, rows, partitions=())
         return self._commit(version, rows.withColumn(_PARTITION, self._partition), (), None)
 
     def replace(

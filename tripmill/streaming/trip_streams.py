@@ -100,7 +100,8 @@ class JourneyStream(StreamJob):
         pause = F.make_dt_interval(secs=F.lit(JOURNEY_PAUSE_SECONDS))
         seen = self.stored_table("seen_trips", (F.col("start_time") - pause).cast("date"))
         known = seen.stored(batch.schema, seen.partitions_of(batch, before=version), before=version)
-        unseen, days = seen.append(version, batch.distinct().join(known, batch.columns, "left_anti"))
+        unseen = batch.distinct().join(known, batch.columns, "left_anti")
+        unseen, days = seen.append(version, unseen, scattered=True)
 
         added = unseen.toDF("agent_id", "journey_start", "journey_end").withColumn(
             "trip_count", F.lit(1).cast("bigint")
