@@ -8,7 +8,16 @@ from tripmill.functions.numbers import is_length
 from tripmill.functions.text import is_filled, label
 from tripmill.plans.legs import unpack_legs, zone_index
 from tripmill.plans.links import speed_kmh, timed_traversals
-from tripmill.plans.trips import build_trip_base, is_late, is_multi_leg, with_trip_zones
+from tripmill.plans.trips import (
+    AGENT_DAY,
+    HOME_STATE,
+    is_late,
+    is_multi_leg,
+    trips_in_state,
+    usable_weights,
+    weigh_trips,
+    with_trip_zones,
+)
 from tripmill.sources.scratch import cached
 from tripmill.streaming.runner import StreamJob, replay, upsert
 
@@ -47,7 +56,8 @@ class ZoneDepartureStream(StreamJob):
 class LegFlowStream(StreamJob):
     """Keep daily counts of legs by mode and by the SA4 zones that their ends lie in.
 
-    A batch's counts are added to the stored ones. Weights are read for its days alone.
+    A batch's counts are added to the stored ones. Weights are read for its days alone and totalled
+    per agent and day, so a leg is placed once however many weights it has.
     """
 
     name = "stream_leg_zone_flows"
@@ -61,18 +71,18 @@ class LegFlowStream(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         days = self.days_in(batch)
-        weights = self.feeds.read("agent_weights", days)
-        base = build_trip_base(batch, weights, self.feeds.read("geo_hierarchy"))
-        legs = unpack_legs(base, "file_date", "weight").dropna(subset="route_taken")
+        weights = (
+            usable_weights(self.feeds.read("agent_weights", days))
+            .groupBy(AGENT_DAY)
+            .agg(F.count("*").alias("legs"), F.sum("weight").alias("weighted_legs"))
+        )
+        base = weigh_trips(trips_in_state(batch, self.feeds.read("geo_hierarchy"), HOME_STATE), weights)
+        legs = unpack_legs(base, "file_date", "legs", "weighted_legs").dropna(subset="route_taken")
         for end, zone in (("start", "origin_sa4"), ("end", "destination_sa4")):
             legs = self._zones.join(legs, f"{end}_lon", f"{end}_lat", "left")
             legs = legs.withColumnRenamed("sa4", zone)
         keys = ["file_date", "origin_sa4", "destination_sa4", "travel_mode"]
-        added = legs.withColumn("travel_mode", label("mode")).select(
-            *keys,
-            F.lit(1).cast("bigint").alias("legs"),
-            F.col("weight").cast("bigint").alias("weighted_legs"),
-        )
+        added = legs.withColumn("travel_mode", label("mode")).select(*keys, "legs", "weighted_legs")
         months = {day[:6] for day in days}
         totals = (
             self.table.stored(added.schema, months, before=version)
