@@ -41,13 +41,13 @@ def _to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         chunk.append(batch)
         if sum(map(len, chunk)) >= _EDGES_PER_CHUNK:
-            yield _stars(pd.concat(chunk))
+            yield stars(pd.concat(chunk))
             chunk = []
     if chunk:
-        yield _stars(pd.concat(chunk))
+        yield stars(pd.concat(chunk))
 
 
-def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+def stars(edges: pd.DataFrame) -> pd.DataFrame:
     """Link every node of these edges to the least node that they connect it with."""
     codes, nodes = pd.factorize(pd.concat([edges["node"], edges["component"]]), sort=True)
     a, b = np.split(codes, 2)

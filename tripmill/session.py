@@ -1,5 +1,8 @@
 """The Spark session that the command line uses. Library functions work with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,3 +22,19 @@ SETTINGS = {
 def build_session(name: str = "tripmill", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change some settings of a session for a while."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
