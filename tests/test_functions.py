@@ -26,6 +26,7 @@ def results(spark):
 
 def test_only_finite_decimal_text_is_a_number(results):
     readable = {"12.7": 12.7, " -3 ": -3.0, "+.5": 0.5, "7.": 7.0, "1e3": 1000.0}
+    readable |= {"1e100": 1e100, "1" + "0" * 250: 1e250, "1" + "0" * 400 + "e-399": 10.0, "1e-999": 0.0}
     unreadable = [None, "", " ", "n/a", "NaN", "Infinity", "1d", "0x10", "1e999", "1 2", "1,5", "3\n", "٣"]
     cases = readable | dict.fromkeys(unreadable)
     assert results("text string", numbers.decimal_number("text"), cases) == cases
@@ -33,6 +34,8 @@ def test_only_finite_decimal_text_is_a_number(results):
 
 def test_weights_are_cut_toward_zero_and_must_fit(results):
     cases = {"12.7": 12, "0.4": 0, "-2.9": -2, "2147483647.9": 2**31 - 1, "2147483648": None, "x": None}
+    cases |= {"12.99999999999999999": 12, " -0.99999999999999999999 ": 0, "12999999999999999999.9e-18": 12}
+    cases |= {"0" * 30 + "13": 13, "13" + "0" * 30 + "e-30": 13, "0e1234567890123456789": 0, "1e100": None}
     assert results("text string", numbers.whole_number("text"), cases) == cases
 
 
@@ -114,6 +117,7 @@ def test_areas_leave_out_holes_whichever_way_rings_turn(results):
     cases = {
         f"POLYGON ({box(0, 0, 4, 4)}, {box(1, 1, 2, 2)})": 15.0,
         f"multipolygon(({box(4, 0, 0, 4)},{box(1, 1, 2, 2)}) , ({box(5, 5, 6, 7)}))": 17.0,
+        f"POLYGON ({box(0, 0, '1e100', '0' * 60 + '1')})": 1e100,
         "POLYGON EMPTY": None,
         "POLYGON ((0 0, 1 0, 1 1, 0": None,
         "POINT (1 2)": None,
@@ -121,6 +125,11 @@ def test_areas_leave_out_holes_whichever_way_rings_turn(results):
     assert results("text string", wkt.outline_area(wkt.outline_rings("text")), cases) == cases
 
 
+def test_a_ring_beyond_the_range_of_a_double_is_not_closed(results):
+    cases = {f"POLYGON ({box(0, 0, east, 1)})": east == "1e300" for east in ("1e300", "1e999", "-1e999")}
+    assert results("text string", wkt.rings_closed(wkt.outline_rings("text")), cases) == cases
+
+
 def test_fingerprints_differ_exactly_where_rows_do(spark):
     lists = [None, [], [None], [""], ["a"], ["a", None], [None, "a"], ["a", "b"], ["ab"]]
     points = [None, [None], [{}], [{"x": 1.0}], [{"y": 1.0}], [{"x": 0.0}], [{"x": -0.0}], [{"x": NAN}]]

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from tripmill.functions.text import as_column
 
 # Spark's cast also takes 'NaN', 'Infinity', '1d' and hexadecimal, which are not numbers in a feed.
-# The limits on whole digits and on the exponent keep every match within the range of a double.
-_DECIMAL = r"\A *[+-]?(?:[0-9]{1,200}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?0*[0-9]{1,2}))? *\z"
+_DECIMAL = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+
+# Nearly all numbers are so short that they cannot overflow, and need no second look.
+_SHORT_DECIMAL = r"\A[0-9]{1,15}+(?:\.[0-9]*+)?+\z"
+
+# Each digit after the fifteenth significant one, with what precedes it.
+_EXCESS_DIGIT = r"(\A[^1-9eE]*+(?:[0-9]\.?){15}|\G(?!\A)\.?)[0-9]"
 
 # A number format with room for the decimals of the smallest double.
 _ALL_DECIMALS = "0.0" + "#" * 339
@@ -18,12 +23,18 @@ _ALL_DECIMALS = "0.0" + "#" * 339
 def decimal_number(text: Column | str) -> Column:
     """The finite decimal number in the text, spaces around ignored; null for any other text."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL) | (text.rlike(_DECIMAL) & is_finite(number)), number)
 
 
 def whole_number(text: Column | str) -> Column:
-    """Decimal text cut toward zero to a 32-bit integer; null if unreadable or too large."""
-    return decimal_number(text).try_cast("int")
+    """Decimal text cut toward zero to a 32-bit integer; null if unreadable or too large.
+
+    Digits that a double cannot hold are set to zero first, or they could round up to the next integer.
+    """
+    text = as_column(text)
+    cut = F.regexp_replace(text, _EXCESS_DIGIT, r"$1\0").try_cast("double").try_cast("int")
+    return F.when(text.rlike(_DECIMAL), cut)
 
 
 def is_finite(number: Column | str) -> Column:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmill.functions.numbers import is_finite
 from tripmill.functions.text import as_column
 
 # Every repetition is possessive, so that Java matches outlines of any length without recursion.
-_NUMBER = r"[+-]?+(?:\d{1,50}+(?:\.\d*+)?+|\.\d++)(?:e(?:-\d++|\+?+0?\d{1,2}+))?+"
+_NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:e[+-]?+\d++)?+"
 _POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
 _RING = rf"\s*+\({_POINT}(?:,{_POINT}){{3,}}+\)\s*+"
 _POLYGON = rf"\s*+\({_RING}(?:,{_RING})*+\)\s*+"
@@ -48,10 +49,11 @@ def outline_rings(wkt: Column | str) -> Column:
 
 
 def rings_closed(rings: Column | str) -> Column:
-    """Whether every ring ends on its first point."""
+    """Whether every ring ends on its first point, and has no coordinate too large for a double."""
 
     def closed(values: Column) -> Column:
-        return values[0] == F.element_at(values, -1)
+        bounded = is_finite(F.array_min(values)) & is_finite(F.array_max(values))
+        return bounded & (values[0] == F.element_at(values, -1))
 
     return F.forall(rings, lambda ring: closed(ring["xs"]) & closed(ring["ys"]))
 

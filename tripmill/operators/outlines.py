@@ -105,8 +105,8 @@ class LayerSize:
             self.edge_spans / (cells * _EDGES_PER_CELL),
             reach / 2**29,
         )
-        return 2.0 ** round(math.log2(size))
+        return 2.0 ** round(math.log2(min(size, reach / 2)))
 
     def edge_cells(self, size: float) -> float:
         """At most this many pairs of an edge and a cell that its box touches."""
-        return self.edge_boxes / size**2 + 2 * self.edge_spans / size + 4 * self.edges
+        return self.edge_boxes / size / size + 2 * self.edge_spans / size + 4 * self.edges
