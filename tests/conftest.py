@@ -28,7 +28,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    """A month of generated mobility data."""
+    """A month of generated mobility data. Tests that need it are skipped where it is not named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

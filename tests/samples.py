@@ -130,7 +130,7 @@ OUTLINES = [
 
 @cache
 def awkward_tables() -> dict[str, list[dict]]:
-    """All nine inputs. One agent holds a third of the rows, and many rows come again."""
+    """All inputs. One agent holds a third of the rows, and many rows come again."""
     draw = _Draws(random.Random(20240401))
     return {
         "trips": draw.with_repeats([draw.trip() for _ in range(420)], "end_time", "list_of_links"),
@@ -139,6 +139,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "cell_lines": [draw.cell_line() for _ in range(160)],
         "geo_hierarchy": [_unit(number) for number in range(1, 17)] + [{"geo_hierarchy_base_id": 17}],
         **_layers(),
+        **_network(draw),
     }
 
 
@@ -184,6 +185,23 @@ def _layers() -> dict[str, list[dict]]:
     }
 
 
+def _network(draw: "_Draws") -> dict[str, list[dict]]:
+    """A grid of roads in which many paths tie, with parallel links, a loop, an island and faulty rows."""
+    nodes = [{"node_id": n, "lon": 150.003 + n % 6 / 19, "lat": -34.002 + n // 6 / 21} for n in range(38)]
+    ends = [(n, n + 1) for n in range(36) if n % 6 < 5] + [(n + 6, n) for n in range(30)]
+    links = [
+        {
+            "link_id": f"R{number}",
+            "from_node": a,
+            "to_node": b,
+            "length_m": draw.mostly(5000, 5000, 10_000, 10_000, None, 0),
+            "modes": draw.mostly(["WALK", "CAR"], ["CAR"], ["CAR", None], ["TRAIN"], [], None),
+        }
+        for number, (a, b) in enumerate([*ends, (0, 1), (7, 7), (36, 37), (3, None), (99, 4)])
+    ]
+    return {"network_nodes": [{"node_id": 14}, *nodes[:14], *nodes[15:]], "network_links": links}
+
+
 class _Draws:
     def __init__(self, chance: random.Random):
         self.chance = chance

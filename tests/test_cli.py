@@ -27,6 +27,8 @@ ROOTS = "--input in --output out"
         f"stay_metrics 202404 NSW {ROOTS}",
         f"month_end_run {ROOTS}",
         f"weights_load --days yesterday {ROOTS}",
+        f"commute_matrix --period 20240402-20240401 {ROOTS}",
+        "commute_matrix --at no_such_input=in --output out",
     ],
 )
 def test_bad_arguments_are_refused(line):
@@ -56,6 +58,14 @@ def test_a_job_a_stream_and_a_report(spark, delivered, awkward, tmp_path):
     assert_matches_sql(report, stays_sql.COMMUTE_MATRIX, awkward)
 
 
+@pytest.mark.parametrize("period", ["202404", "20240401-20240407"])
+def test_a_report_of_one_period_from_an_input_at_its_own_location(spark, delivered, awkward, tmp_path, period):
+    places = ["--at", f"stays={delivered}/stays", "--output", str(tmp_path)]
+    cli.main(["commute_matrix", "--period", period, *places], spark)
+    report = spark.read.parquet(f"{tmp_path}/reports/commute_matrix_{period}")
+    assert_matches_sql(report, f"FROM ({stays_sql.COMMUTE_MATRIX}) WHERE period = '202404'", awkward)
+
+
 def test_a_job_that_cannot_start_says_why(spark, delivered, tmp_path, capsys):
     with pytest.raises(SystemExit) as refusal:
         cli.main(["base_trips", "20230101", "--input", delivered, "--output", str(tmp_path)], spark)

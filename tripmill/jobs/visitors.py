@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_text, month_text
 from tripmill.plans.trips import with_trip_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import scratch_folder
 from tripmill.sources.versioned import VersionedTable
 
@@ -41,7 +41,7 @@ def visitors_by_span(sketches: DataFrame) -> DataFrame:
 
 
 def sketch_zone_visitors(
-    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Sequence[str] | None = None
 ) -> DataFrame:
     """Store or replace the sketches of some days, and report on all days from the store alone."""
     feeds = Feeds(spark, input_root)
@@ -54,6 +54,6 @@ def sketch_zone_visitors(
     return visitors_by_span(table.read())
 
 
-def approx_zone_visitors(spark: SparkSession, root: str) -> DataFrame:
+def approx_zone_visitors(spark: SparkSession, root: Root) -> DataFrame:
     """Estimated distinct visitors per SA3 by day, by month and overall."""
     return sketch_zone_visitors(spark, root, scratch_folder(spark, "visitors"))

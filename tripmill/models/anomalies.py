@@ -9,7 +9,7 @@ from tripmill.functions.numbers import is_length
 from tripmill.operators.sequences import Fold, with_preceding
 from tripmill.plans.agents import hot_agents
 from tripmill.plans.trips import latest_trip_versions, trip_seconds, trip_versions, usable_weights
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed_with
 
 
@@ -114,7 +114,7 @@ def _surprise(rate: Column, exposure: Column, usual: float) -> Column:
     return F.when(rate > usual, F.sqrt(F.abs(deviance))).otherwise(0.0)
 
 
-def agent_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+def agent_anomaly_scores(spark: SparkSession, root: Root) -> DataFrame:
     """Every agent scored by how unlike one person's their movement is."""
     feeds = Feeds(spark, root)
     return score_agents(*map(feeds.read, ("trips", "stays", "agent_weights")))

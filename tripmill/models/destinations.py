@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.clock import is_weekend, local_time
 from tripmill.models.holdout import is_held_out
 from tripmill.plans.trips import with_trip_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed, scratch_folder
 
 # From the most specific to the empty one, which every trip has.
@@ -63,7 +63,7 @@ def with_predicted_destination(trips: DataFrame, output_root: str) -> DataFrame:
     )
 
 
-def train_destinations(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def train_destinations(spark: SparkSession, input_root: Root, output_root: str) -> DataFrame:
     """Train on all but the last week, store the model, and predict the last week's trips."""
     feeds = Feeds(spark, input_root)
     trips = feeds.read("trips")
@@ -73,7 +73,7 @@ def train_destinations(spark: SparkSession, input_root: str, output_root: str) -
 
 
 def predict_destinations(
-    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Sequence[str] | None = None
 ) -> DataFrame:
     """Predict where the trips of later deliveries end, from their start alone, by the stored model."""
     feeds = Feeds(spark, input_root)
@@ -82,7 +82,7 @@ def predict_destinations(
     return with_predicted_destination(starts, output_root)
 
 
-def next_destination_model(spark: SparkSession, root: str) -> DataFrame:
+def next_destination_model(spark: SparkSession, root: Root) -> DataFrame:
     """The last week's trips with the SA2 that each was predicted to end in."""
     return train_destinations(spark, root, scratch_folder(spark, "destinations"))
 

@@ -14,7 +14,7 @@ from tripmill.functions.text import label
 from tripmill.models.holdout import is_held_out
 from tripmill.operators.repeats import with_content_key, without_repeats
 from tripmill.plans.trips import trip_seconds, with_trip_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed_with, scratch_folder
 
 _CLASSES = ("mode_and_length", "mode_and_legs", "time_of_week", "region")
@@ -60,7 +60,7 @@ def fit_duration_model(timed: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(timed.withColumn("label", F.ln("actual_seconds")))
 
 
-def train_trip_durations(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def train_trip_durations(spark: SparkSession, input_root: Root, output_root: str) -> DataFrame:
     """Train on all but the last week, store the model, and give every trip its predicted seconds.
 
     Without a trip to learn from, no model is stored and all trips are taken to go at one speed.
@@ -81,7 +81,7 @@ def train_trip_durations(spark: SparkSession, input_root: str, output_root: str)
 
 
 def predict_trip_durations(
-    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Sequence[str] | None = None
 ) -> DataFrame:
     """Estimate how long the trips of later deliveries took, by the stored model."""
     feeds = Feeds(spark, input_root)
@@ -89,7 +89,7 @@ def predict_trip_durations(
     return _predictions(PipelineModel.load(_model_path(output_root)), features)
 
 
-def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+def trip_duration_model(spark: SparkSession, root: Root) -> DataFrame:
     """Each trip's duration beside the one that distance, mode, place and time suggest."""
     return train_trip_durations(spark, root, scratch_folder(spark, "trip-durations"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.clock import is_weekend
 from tripmill.models.holdout import TEST_DAYS, first_test_day
 from tripmill.plans.trips import local_date, read_month_trips
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed, scratch_folder
 
 # A day counts half as much as one this many days later.
@@ -77,7 +77,7 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def forecast_zone_demand(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def forecast_zone_demand(spark: SparkSession, input_root: Root, output_root: str) -> DataFrame:
     """Forecast the latest week from the days before it, and store its error beside the baseline's."""
     feeds = Feeds(spark, input_root)
     first_day = first_test_day(feeds.read("trips"))
@@ -87,6 +87,6 @@ def forecast_zone_demand(spark: SparkSession, input_root: str, output_root: str)
     return forecast
 
 
-def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+def zone_demand_forecast(spark: SparkSession, root: Root) -> DataFrame:
     """The latest week's daily trips per origin SA4: actual, a week before, and forecast."""
     return forecast_zone_demand(spark, root, scratch_folder(spark, "forecast"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.numbers import is_positive_length
 from tripmill.operators.weighting import weighted_mean
 from tripmill.plans.trips import read_trip_base, weighted_trips
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed, scratch_folder
 
 COEFFICIENTS = ("intercept", "origin_exponent", "destination_exponent", "distance_exponent")
@@ -50,7 +50,7 @@ def fit_gravity(flows: DataFrame) -> dict[str, float | None]:
     return dict(zip(COEFFICIENTS, map(float, (means[3] - exponents @ means[:3], *exponents))))
 
 
-def train_gravity(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def train_gravity(spark: SparkSession, input_root: Root, output_root: str) -> DataFrame:
     """Fit the gravity model, store its four coefficients, and give each pair its expected flow."""
     flows = checkpointed(sa3_flows(read_trip_base(Feeds(spark, input_root))))
     fit = [F.lit(value).cast("double").alias(name) for name, value in fit_gravity(flows).items()]
@@ -59,6 +59,6 @@ def train_gravity(spark: SparkSession, input_root: str, output_root: str) -> Dat
     return flows.select(*flows.drop(*_FACTORS[:2]).columns, F.exp(fitted).alias("fitted_trips"), fit[-1])
 
 
-def od_gravity_model(spark: SparkSession, root: str) -> DataFrame:
+def od_gravity_model(spark: SparkSession, root: Root) -> DataFrame:
     """Each SA3 pair's flow beside the gravity model's, with the distance decay."""
     return train_gravity(spark, root, scratch_folder(spark, "gravity"))

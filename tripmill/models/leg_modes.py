@@ -15,7 +15,7 @@ from tripmill.functions.text import empty_to_null, label
 from tripmill.models.holdout import is_held_out
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key, without_repeats
 from tripmill.plans.legs import unpack_legs
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed_with, scratch_folder
 
 _MEASURES = ("trip_legs", "metres", "seconds", "speed", "link_metres", "directness")
@@ -70,7 +70,7 @@ def fit_mode_model(known: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(modes.transform(known))
 
 
-def train_leg_modes(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def train_leg_modes(spark: SparkSession, input_root: Root, output_root: str) -> DataFrame:
     """Train on all but the last week, store the model, and give every leg its predicted mode.
 
     Without a leg to learn from, no model is stored and the predictions are null.
@@ -88,14 +88,14 @@ def train_leg_modes(spark: SparkSession, input_root: str, output_root: str) -> D
 
 
 def predict_leg_modes(
-    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Sequence[str] | None = None
 ) -> DataFrame:
     """Give the legs of later deliveries their mode by the stored model."""
     features = leg_features(Feeds(spark, input_root).read("trips", days))
     return _predictions(PipelineModel.load(_model_path(output_root)), features)
 
 
-def leg_mode_classifier(spark: SparkSession, root: str) -> DataFrame:
+def leg_mode_classifier(spark: SparkSession, root: Root) -> DataFrame:
     """Each leg's stated mode beside the one that its speed, length and shape suggest."""
     return train_leg_modes(spark, root, scratch_folder(spark, "leg-modes"))
 

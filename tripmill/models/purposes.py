@@ -9,7 +9,7 @@ from tripmill.operators.sequences import with_next_event
 from tripmill.plans.agents import NEXT_STAY_WITHIN_SECONDS, hot_agents
 from tripmill.plans.stays import NEAR_HOME
 from tripmill.plans.trips import latest_trip_versions, trip_versions, with_trip_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
 
 AT_HOME_METRES = 100
@@ -115,7 +115,7 @@ def infer_purposes(trips: DataFrame, stays: DataFrame, hierarchy: DataFrame) ->
     )
 
 
-def trip_purpose_inference(spark: SparkSession, root: str) -> DataFrame:
+def trip_purpose_inference(spark: SparkSession, root: Root) -> DataFrame:
     """Each trip labelled home, work, errand or leisure."""
     feeds = Feeds(spark, root)
     return infer_purposes(*map(feeds.read, ("trips", "stays", "geo_hierarchy")))

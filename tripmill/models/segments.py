@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.text import label
 from tripmill.operators.repeats import without_repeats
 from tripmill.operators.tasks import side_by_side
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed, checkpointed_with, scratch_folder
 
 MODES = ("WALK", "CYCLE", "CAR", "BUS", "TRAIN", "TRAM")
@@ -46,7 +46,7 @@ def fit_segments(profiles: DataFrame) -> KMeansModel:
     return min(fits, key=lambda model: model.summary.trainingCost)
 
 
-def train_segments(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def train_segments(spark: SparkSession, input_root: Root, output_root: str) -> DataFrame:
     """Give every agent a segment, and store each segment's centre and size."""
     trips = Feeds(spark, input_root).read("trips")
     profiles, (travellers,) = checkpointed_with(mode_profiles(trips), F.count("*"))
@@ -61,7 +61,7 @@ def train_segments(spark: SparkSession, input_root: str, output_root: str) -> Da
     return agents
 
 
-def agent_mode_segments(spark: SparkSession, root: str) -> DataFrame:
+def agent_mode_segments(spark: SparkSession, root: Root) -> DataFrame:
     """Each agent's mix of modes, and which of five traveller types it makes them."""
     return train_segments(spark, root, scratch_folder(spark, "segments"))
 

@@ -26,6 +26,9 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
     Results come in the order of the items. A failure is raised once the others have ended.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [work(*items)]
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [run.result() for run in runs]

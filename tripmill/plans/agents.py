@@ -18,7 +18,7 @@ from tripmill.operators.totals import with_group_sums
 from tripmill.operators.weighting import weighted_mean
 from tripmill.plans.stays import NEAR_HOME, with_stay_weight
 from tripmill.plans.trips import AGENT_DAY, period, read_trip_base
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
 
 NEXT_STAY_WITHIN_SECONDS = 6 * 3600
@@ -181,33 +181,33 @@ def activity_spaces(stays: DataFrame) -> DataFrame:
     )
 
 
-def panel_turnover(spark: SparkSession, root: str) -> DataFrame:
+def panel_turnover(spark: SparkSession, root: Root) -> DataFrame:
     """The weighted panel day by day, with agents joining and leaving."""
     return follow_panel(Feeds(spark, root).read("agent_weights"))
 
 
-def agent_tours(spark: SparkSession, root: str) -> DataFrame:
+def agent_tours(spark: SparkSession, root: Root) -> DataFrame:
     """Each agent's trips chained into tours, closed or broken off."""
     return chain_tours(Feeds(spark, root).read("trips"))
 
 
-def overlapping_trips(spark: SparkSession, root: str) -> DataFrame:
+def overlapping_trips(spark: SparkSession, root: Root) -> DataFrame:
     """Trips of one agent that overlap in time."""
     return trip_overlaps(Feeds(spark, root).read("trips")).where(F.col("other_trips") > 0)
 
 
-def resident_trip_rates(spark: SparkSession, root: str) -> DataFrame:
+def resident_trip_rates(spark: SparkSession, root: Root) -> DataFrame:
     """Trips and kilometres per resident and day, by home SA2."""
     feeds = Feeds(spark, root)
     return trip_rates(feeds.read("stays"), feeds.read("trips"))
 
 
-def trip_next_stay(spark: SparkSession, root: str) -> DataFrame:
+def trip_next_stay(spark: SparkSession, root: Root) -> DataFrame:
     """Each base trip with the stay that follows it."""
     feeds = Feeds(spark, root)
     return link_next_stays(read_trip_base(feeds), feeds.read("stays"))
 
 
-def agent_activity_space(spark: SparkSession, root: str) -> DataFrame:
+def agent_activity_space(spark: SparkSession, root: Root) -> DataFrame:
     """How widely each agent ranges in a month."""
     return activity_spaces(Feeds(spark, root).read("stays"))

@@ -12,7 +12,7 @@ from tripmill.functions.text import label
 from tripmill.operators.totals import share_of
 from tripmill.operators.weighting import weighted_mean
 from tripmill.plans.trips import read_trip_base, weighted_trips
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 WALK = "WALK"
 
@@ -97,16 +97,16 @@ def mode_chains(base: DataFrame) -> DataFrame:
     )
 
 
-def walk_access_egress(spark: SparkSession, root: str) -> DataFrame:
+def walk_access_egress(spark: SparkSession, root: Root) -> DataFrame:
     """How far people walk to, between and from their rides."""
     return walks_around_rides(read_trip_base(Feeds(spark, root)))
 
 
-def mode_transfers(spark: SparkSession, root: str) -> DataFrame:
+def mode_transfers(spark: SparkSession, root: Root) -> DataFrame:
     """Changes between rides, by pair of modes and hour."""
     return transfers_between_rides(read_trip_base(Feeds(spark, root)))
 
 
-def mode_chain_patterns(spark: SparkSession, root: str) -> DataFrame:
+def mode_chain_patterns(spark: SparkSession, root: Root) -> DataFrame:
     """The sequences of modes within trips, by GCC."""
     return mode_chains(read_trip_base(Feeds(spark, root)))

@@ -19,7 +19,7 @@ from tripmill.plans.trips import (
     weighted_trips,
     with_trip_zones,
 )
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
 BALANCING_ITERATIONS = 20
@@ -113,32 +113,32 @@ def match_agents_by_links(trips: DataFrame) -> DataFrame:
     return matches.toDF("agent_id", "links", "match_id", "match_links", "similarity")
 
 
-def unit_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+def unit_flow_rank(spark: SparkSession, root: Root) -> DataFrame:
     """Places ranked by their importance in the network of trips."""
     return rank_units(Feeds(spark, root).read("trips"))
 
 
-def hub_travel_times(spark: SparkSession, root: str) -> DataFrame:
+def hub_travel_times(spark: SparkSession, root: Root) -> DataFrame:
     """How quickly each place can be reached from the busiest one."""
     return times_from_hub(Feeds(spark, root).read("trips"))
 
 
-def link_network_components(spark: SparkSession, root: str) -> DataFrame:
+def link_network_components(spark: SparkSession, root: Root) -> DataFrame:
     """The connected pieces of the link network."""
     return link_components(Feeds(spark, root).read("trips"))
 
 
-def travel_regions(spark: SparkSession, root: str) -> DataFrame:
+def travel_regions(spark: SparkSession, root: Root) -> DataFrame:
     """Functional regions of SA2 zones that hold most of their own trips."""
     feeds = Feeds(spark, root)
     return functional_regions(feeds.read("trips"), feeds.read("geo_hierarchy"))
 
 
-def od_matrix_balancing(spark: SparkSession, root: str) -> DataFrame:
+def od_matrix_balancing(spark: SparkSession, root: Root) -> DataFrame:
     """The first month's SA3 matrix, updated by growth factors."""
     return balance_matrix(read_trip_base(Feeds(spark, root)))
 
 
-def similar_route_agents(spark: SparkSession, root: str) -> DataFrame:
+def similar_route_agents(spark: SparkSession, root: Root) -> DataFrame:
     """Agents who travel the same links: leads for ride sharing, or one person with two devices."""
     return match_agents_by_links(Feeds(spark, root).read("trips"))

@@ -16,7 +16,7 @@ from tripmill.operators.totals import share_of
 from tripmill.plans.legs import unpack_legs, zone_index
 from tripmill.plans.stays import NEAR_HOME
 from tripmill.plans.trips import AGENT_DAY, HOME_STATE, is_late, is_multi_leg, touches_state, with_trip_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 TRIP_FAULTS = ("no_agent", "bad_times", "unknown_unit", "bad_distance", "no_legs", "mode_mismatch")
 STAY_FAULTS = ("no_agent", "unknown_home", "bad_weight", "bad_times", "bad_duration", "bad_flag")
@@ -258,18 +258,18 @@ def compare_origin_zones(trips: DataFrame, hierarchy: DataFrame, sa4_zones: Data
     )
 
 
-def trip_attrition(spark: SparkSession, root: str) -> DataFrame:
+def trip_attrition(spark: SparkSession, root: Root) -> DataFrame:
     """Every delivered trip accounted for: lost, kept or multiplied."""
     feeds = Feeds(spark, root)
     return account_for_trips(*map(feeds.read, ("trips", "agent_weights", "geo_hierarchy")))
 
 
-def trip_route_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def trip_route_reconciliation(spark: SparkSession, root: Root) -> DataFrame:
     """Each trip's distance and link list against its legs' routes."""
     return reconcile_routes(Feeds(spark, root).read("trips"))
 
 
-def zone_assignment_agreement(spark: SparkSession, root: str) -> DataFrame:
+def zone_assignment_agreement(spark: SparkSession, root: Root) -> DataFrame:
     """How often unit lookup and outlines give a trip the same origin SA4."""
     feeds = Feeds(spark, root)
     return compare_origin_zones(*map(feeds.read, ("trips", "geo_hierarchy", "sa4_zones")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.plans.trips import TRIP_ZONES, ZONE_LEVELS, period, read_trip_base, weighted_trips
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
 
 LEAST_AGENTS = 5
@@ -50,6 +50,6 @@ def _flows(trips: DataFrame, level: str, origin: Column, destination: Column) ->
     )
 
 
-def od_matrix_release(spark: SparkSession, root: str) -> DataFrame:
+def od_matrix_release(spark: SparkSession, root: Root) -> DataFrame:
     """The monthly trip matrix for publication: small flows are pooled, and all state their error."""
     return release_flows(read_trip_base(Feeds(spark, root)))

@@ -10,7 +10,7 @@ from tripmill.operators.repeats import without_repeats
 from tripmill.plans.cells import active_cells
 from tripmill.plans.places import CELL_RANGE_M, TIE_M
 from tripmill.plans.stays import with_stay_weight
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
 
 _SITE = ["site_lon", "site_lat"]
@@ -62,7 +62,7 @@ def _closest_azimuth(azimuths: Column, bearing: Column) -> Column:
     return F.array_min(F.transform(azimuths, by_angle))["azimuth"]
 
 
-def cell_sector_load(spark: SparkSession, root: str) -> DataFrame:
+def cell_sector_load(spark: SparkSession, root: Root) -> DataFrame:
     """The person-hours that each active antenna sector serves, to show where capacity is short."""
     feeds = Feeds(spark, root)
     return load_sectors(active_cells(feeds.read("cell_lines"), "antenna_azimuth"), feeds.read("stays"))

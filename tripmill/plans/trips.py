@@ -9,7 +9,7 @@ from tripmill.functions.clock import local_time, month_text, seconds_between
 from tripmill.functions.numbers import whole_number
 from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key, without_repeats
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 HOME_STATE = "1"
 AGENT_DAY = ["agent_id", "file_date"]
@@ -197,7 +197,7 @@ def latest_trip_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def base_trips(spark: SparkSession, root: str) -> DataFrame:
+def base_trips(spark: SparkSession, root: Root) -> DataFrame:
     """Trips touching the home state, with weight, zones and local start time.
 
     ``jobs.stages.write_base_trips`` stores one day of it.
@@ -205,7 +205,7 @@ def base_trips(spark: SparkSession, root: str) -> DataFrame:
     return build_trip_base(*map(Feeds(spark, root).read, _BASE_INPUTS))
 
 
-def monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+def monthly_trips(spark: SparkSession, root: Root) -> DataFrame:
     """The monthly trip extract, without repeated deliveries.
 
     ``jobs.stages.write_monthly_trips`` stores one month of it.
@@ -213,7 +213,7 @@ def monthly_trips(spark: SparkSession, root: str) -> DataFrame:
     return extract_monthly_trips(read_trip_base(Feeds(spark, root)))
 
 
-def retained_trips(spark: SparkSession, root: str) -> DataFrame:
+def retained_trips(spark: SparkSession, root: Root) -> DataFrame:
     """Each month's single-leg trips, kept whole.
 
     ``jobs.stages.write_retained_trips`` stores one month of it.

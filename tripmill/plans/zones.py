@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.wkt import is_blank, is_empty_outline, outline_area
 from tripmill.operators.outlines import with_rings
 from tripmill.operators.overlay import common_areas, shared_borders
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 OUTLINE_MEASURES = ("polygons", "holes", "edges", "min_lon", "min_lat", "max_lon", "max_lat", "area")
 
@@ -82,12 +82,12 @@ def area_correspondence(sa1s: DataFrame, suburbs: DataFrame) -> DataFrame:
     )
 
 
-def zone_adjacency(spark: SparkSession, root: str) -> DataFrame:
+def zone_adjacency(spark: SparkSession, root: Root) -> DataFrame:
     """Which SA1 zones border each other."""
     return bordering_sa1s(Feeds(spark, root).read("sa1_boundaries"))
 
 
-def sa1_suburb_correspondence(spark: SparkSession, root: str) -> DataFrame:
+def sa1_suburb_correspondence(spark: SparkSession, root: Root) -> DataFrame:
     """Area shares for restating SA1 figures by suburb."""
     feeds = Feeds(spark, root)
     return area_correspondence(feeds.read("sa1_boundaries"), feeds.read("suburb_boundaries"))

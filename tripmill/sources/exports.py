@@ -1,4 +1,4 @@
-"""Files for people and tools outside Spark."""
+"""Files for readers outside Spark."""
 
 from collections.abc import Sequence
 

@@ -1,35 +1,41 @@
-"""The inputs under one root folder.
-
-Each input is either a consolidated Parquet table ``<root>/<name>.parquet``, or lies as delivered:
-
-=================================== =====================================================
-``trips/<YYYYMMDD>/``               Parquet
-``stays/<YYYYMMDD>/``               Parquet
-``agent_weights/<YYYYMMDD>/``       CSV without header
-``cell_lines/<YYYYMMDD>/``          lines of 28 fields separated by ``|``, without header
-``geo_hierarchy/latest/``           Parquet
-``sa4_zones/``, ``sa1_zones/``      Parquet
-``sa1_boundaries/``                 CSV separated by ``|``, with header
-``suburb_boundaries/``              CSV separated by ``|``, with header
-=================================== =====================================================
-
-Both layouts give the same columns, so every query and job runs on either. Delivered trips may
-spell their columns as ``agent_id`` or as ``agentId``, as long as all days that are read agree.
+"""The inputs of all jobs.
+
+An input lies under a common root folder, or at a location of its own. It is either a consolidated
+Parquet table, whose name ends in ``.parquet``, or a folder as delivered:
+
+========================================= =====================================================
+``trips/<YYYYMMDD>/``                     Parquet
+``stays/<YYYYMMDD>/``                     Parquet
+``agent_weights/<YYYYMMDD>/``             CSV without header
+``cell_lines/<YYYYMMDD>/``                lines of 28 fields separated by ``|``, without header
+``geo_hierarchy/latest/``                 Parquet
+``sa4_zones/``, ``sa1_zones/``            Parquet
+``network_links/``, ``network_nodes/``    Parquet
+``sa1_boundaries/``                       CSV separated by ``|``, with header
+``suburb_boundaries/``                    CSV separated by ``|``, with header
+========================================= =====================================================
+
+Both layouts give the same columns, so every query and job runs on either. Each Parquet delivery is read
+in its own spelling and types. One that lacks a column is refused, and never read as nulls.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tripmill.functions.clock import day_date, day_in_path, day_text
+from tripmill.operators.tasks import side_by_side
+from tripmill.sources.conforming import conformed, in_both_spellings, mismatches, with_clock_times
 from tripmill.sources.empty import no_rows
 from tripmill.sources.files import Files
 from tripmill.sources.periods import to_date
-from tripmill.sources.schemas import SCHEMAS, delivered_schema, in_camel_case, mismatches
+from tripmill.sources.schemas import SCHEMAS, delivered_schema
 
 # The file format of each input that is delivered day by day.
 _DAILY_FORMATS = {
@@ -41,31 +47,53 @@ _DAILY_FORMATS = {
 _BOUNDARY_FILES = ("sa1_boundaries", "suburb_boundaries")
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """Where the inputs lie: at their own ``locations``, or else under the ``root``.
+
+    With ``days``, all other deliveries are neither read nor counted.
+    """
+
+    root: str | None = None
+    locations: Mapping[str, str] = field(default_factory=dict)
+    days: Sequence[str] | None = None
+
+
+# A plain folder stands for all that was delivered to it.
+Root = str | Inputs
+
+
 class SchemaMismatch(ValueError):
     """A delivery lacks a required column or has one of the wrong type."""
 
 
 class Feeds:
-    """Reads the inputs under a root, as tables or as streams, always with declared schemas."""
+    """Reads the inputs, as tables or as streams, always with their declared columns."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: Root):
         self.spark = spark
-        self._files = Files(spark, root)
+        self.inputs = root if isinstance(root, Inputs) else Inputs(str(root))
 
     def read(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
         """An input; with ``days``, only the rows delivered on those days."""
-        if self._is_consolidated(name):
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
-            return rows if days is None else rows.where(_delivered_on(name, days))
-        if name in _DAILY_FORMATS:
-            folders = self._day_folders(name, days)
-            if not folders:
-                return no_rows(self.spark, SCHEMAS[name])
-            return _load_deliveries(self.spark.read, name, self._file_schema(name, folders), folders)
-        if name in _BOUNDARY_FILES:
-            rows = self.spark.read.csv(self._location(name), sep="|", header=True, escape='"')
-            return rows.select(*(F.col(field).alias(field) for field in SCHEMAS[name].names))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
+        place, days = self._place(name), self._counted(days)
+        if name in _BOUNDARY_FILES and not _is_consolidated(place):
+            rows = self.spark.read.csv(place.root, sep="|", header=True, escape='"')
+            return rows.select(*(F.col(column).alias(column) for column in SCHEMAS[name].names))
+        if name not in _DAILY_FORMATS or _is_consolidated(place):
+            (found,) = self._by_schema([place.root], SCHEMAS[name])
+            rows = self.spark.read.schema(found).parquet(place.root)
+            rows = rows if found == SCHEMAS[name] else rows.select(conformed(found, SCHEMAS[name]))
+            return rows if days is None or name not in _DAILY_FORMATS else rows.where(_delivered_on(name, days))
+        declared, folders = delivered_schema(name), _day_folders(place, days)
+        if not folders:
+            return no_rows(self.spark, SCHEMAS[name])
+        alike = self._by_schema(folders, declared) if _DAILY_FORMATS[name] == "parquet" else {declared: folders}
+        deliveries = (
+            self.spark.read.load(paths, _DAILY_FORMATS[name], found, recursiveFileLookup=True)
+            for found, paths in alike.items()
+        )
+        return reduce(DataFrame.union, (_dated(rows, name, place) for rows in deliveries))
 
     def read_spread(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
         """Like ``read``, for work that is costly per row, such as parsing routes or placing points.
@@ -76,30 +104,36 @@ class Feeds:
         return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A daily input as a stream of its files, oldest first."""
+        """A daily input as a stream of all its files, oldest first.
+
+        Files may use either spelling, but must have the declared types: others stop the stream.
+        """
+        place, file_format = self._place(name), _DAILY_FORMATS[name]
         # By default Spark ignores a file that is dated a week before the newest, as a late copy can be.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._is_consolidated(name):
-            # A stream cannot start on a single file, but it can on a pattern that matches one.
-            table = f"{name}.parquet"
-            table = table if self._files.is_folder(table) else f"{{{table}}}"
-            return reader.schema(SCHEMAS[name]).parquet(self._files.path(table))
-        schema = self._file_schema(name, self._day_folders(name, None))
-        return _load_deliveries(reader, name, schema, self._location(name))
+        if _is_consolidated(place) or file_format == "parquet":
+            self.require_schema(name)
+        if _is_consolidated(place):
+            rows = reader.schema(in_both_spellings(SCHEMAS[name])).parquet(place.as_stream_source())
+            return rows.select(conformed(rows.schema, SCHEMAS[name]))
+        declared = delivered_schema(name)
+        schema = in_both_spellings(declared) if file_format == "parquet" else declared
+        return _dated(reader.load(place.root, file_format, schema, recursiveFileLookup=True), name, place)
 
     def deliveries(self, name: str, days: Sequence[str] | None = None) -> dict[str, int]:
         """The days on which an input came, each with a stamp that changes when its files do."""
-        if self._is_consolidated(name):
+        place = self._place(name)
+        if _is_consolidated(place):
             files = self.read(name, days).select(
                 _delivery_day(name).alias("day"),
                 F.xxhash64(
                     "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
                 ).alias("stamp"),
             )
-        elif folders := self._day_folders(name, days):
-            day = day_in_path(_path_in_feed(name, F.col("path")))
+        elif folders := _day_folders(place, self._counted(days)):
+            day = day_in_path(_path_below(place, F.col("path")))
             files = self._stamped_files(folders).select(day.alias("day"), "stamp")
         else:
             return {}
@@ -108,7 +142,7 @@ class Feeds:
 
     def stamp(self, name: str) -> int:
         """A number that changes when the files of a whole input do."""
-        return self._stamped_files([self._location(name)]).agg(F.bit_xor("stamp")).first()[0]
+        return self._stamped_files([self._place(name).root]).agg(F.bit_xor("stamp")).first()[0]
 
     def require_delivery(self, name: str, days: Sequence[str]) -> dict[str, int]:
         """Like ``deliveries``, but raises ``FileNotFoundError`` if none of the days has come."""
@@ -119,44 +153,44 @@ class Feeds:
         return found
 
     def require_schema(self, name: str, days: Sequence[str] | None = None) -> None:
-        """Raise ``SchemaMismatch`` unless every Parquet delivery has the declared columns."""
-        if self._is_consolidated(name):
-            declared, paths = SCHEMAS[name], [self._location(name)]
+        """Raise ``SchemaMismatch`` unless every Parquet delivery has the declared types, without a cast."""
+        place = self._place(name)
+        if _is_consolidated(place):
+            self._by_schema([place.root], SCHEMAS[name], casts=False)
         else:
-            paths = list(filter(self._holds_files, self._day_folders(name, days)))
-            declared = self._file_schema(name, paths)
-        for path in paths:
-            found = self.spark.read.parquet(path, mergeSchema=True)
-            if faults := list(mismatches(found.schema, declared)):
+            self._by_schema(_day_folders(place, self._counted(days)), delivered_schema(name), casts=False)
+
+    def _place(self, name: str) -> Files:
+        location = self.inputs.locations.get(name)
+        if location is None and self.inputs.root is not None:
+            root = Files(self.spark, self.inputs.root)
+            location = root.path(f"{name}.parquet" if root.exists(f"{name}.parquet") else name)
+        if location is None or not (place := Files(self.spark, location)).exists():
+            raise FileNotFoundError(f"there is no input {name} at {location or 'any of the given locations'}")
+        if name == "geo_hierarchy" and place.exists("latest"):
+            return Files(self.spark, place.path("latest"))
+        return place
+
+    def _counted(self, days: Sequence[str] | None) -> Sequence[str] | None:
+        if days is None or self.inputs.days is None:
+            return self.inputs.days if days is None else days
+        return sorted(set(days) & set(self.inputs.days))
+
+    def _by_schema(self, paths: list[str], declared: StructType, casts: bool = True) -> dict[StructType, list[str]]:
+        """Group Parquet paths by the schema of their files, and refuse any that does not give the declared."""
+
+        def schema_of(path: str) -> StructType:
+            # The files of a delivery may differ in spelling. A consolidated table has one schema.
+            is_delivery = not path.endswith(".parquet")
+            rows = self.spark.read.parquet(path, mergeSchema=is_delivery, recursiveFileLookup=is_delivery)
+            return with_clock_times(rows.schema)
+
+        alike = defaultdict(list)
+        for path, found in zip(paths, side_by_side(self.spark, schema_of, paths)):
+            if faults := list(mismatches(found, declared, casts)):
                 raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-
-    def _is_consolidated(self, name: str) -> bool:
-        return self._files.exists(f"{name}.parquet")
-
-    def _location(self, name: str) -> str:
-        if self._is_consolidated(name):
-            return self._files.path(f"{name}.parquet")
-        return self._files.path(f"{name}/latest" if name == "geo_hierarchy" else name)
-
-    def _day_folders(self, name: str, days: Sequence[str] | None) -> list[str]:
-        if not self._files.exists(name):
-            raise FileNotFoundError(f"{self._files.root} holds neither {name}.parquet nor {name}/")
-        folders = self._files.matching(f"{name}/[!._]*")
-        if days is not None:
-            wanted = set(days)
-            folders = [path for path in folders if _first_day(path) in wanted]
-        return [self._files.path(folder) for folder in folders]
-
-    def _holds_files(self, folder: str) -> bool:
-        return bool(Files(self.spark, folder).matching("[!._]*"))
-
-    def _file_schema(self, name: str, folders: list[str]) -> StructType:
-        """The declared columns of delivered files, in the spelling that the latest folder uses."""
-        declared = delivered_schema(name)
-        latest = next(filter(self._holds_files, reversed(folders)), None) if name == "trips" else None
-        if latest and "agentId" in self.spark.read.parquet(latest, recursiveFileLookup=True).columns:
-            return in_camel_case(declared)
-        return declared
+            alike[found].append(path)
+        return alike
 
     def _stamped_files(self, paths: list[str]) -> DataFrame:
         """One row per file; no file is opened."""
@@ -164,6 +198,19 @@ class Feeds:
         return files.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
 
 
+def _is_consolidated(place: Files) -> bool:
+    return place.root.endswith(".parquet")
+
+
+def _day_folders(place: Files, days: Sequence[str] | None) -> list[str]:
+    """The folders of some days, or of all, that hold files. Those of other days are not looked into."""
+    folders = place.matching("[!._]*")
+    if days is not None:
+        wanted = set(days)
+        folders = [folder for folder in folders if _first_day(folder) in wanted]
+    return [place.path(folder) for folder in folders if place.holds_data(folder)]
+
+
 def _first_day(path: str) -> str | None:
     digits = re.search("[0-9]{8}", path)
     return digits and digits.group()
@@ -179,19 +226,15 @@ def _delivered_on(name: str, days: Sequence[str]) -> Column:
     return F.col("file_date").isin([F.lit(str(to_date(day))).cast("date") for day in days])
 
 
-def _path_in_feed(name: str, path: Column) -> Column:
-    """A file's path from the feed's folder down, so that digits in the root are no date."""
-    return F.concat(F.lit(f"{name}/"), F.substring_index(path, f"/{name}/", -1))
+def _path_below(place: Files, path: Column) -> Column:
+    """A file's path from the input's folder down, so that digits further up are no date."""
+    return F.regexp_replace(path, f"^[^/]*(//[^/]*)?(/[^/]+){{{place.depth()}}}", "")
 
 
-def _load_deliveries(
-    reader: DataFrameReader | DataStreamReader, name: str, schema: StructType, paths: str | list[str]
-) -> DataFrame:
+def _dated(rows: DataFrame, name: str, place: Files) -> DataFrame:
     """Delivered files with the columns of the consolidated table, dated by their paths."""
-    rows = reader.load(paths, _DAILY_FORMATS[name], schema, recursiveFileLookup=True)
-    path = _path_in_feed(name, F.col("_metadata.file_path"))
+    path = _path_below(place, F.col("_metadata.file_path"))
     if name == "cell_lines":
-        return rows.select(path.alias("source_path"), "raw_line")
-    fields = zip(schema.names, delivered_schema(name))
-    renamed = (F.col(spelling).cast(field.dataType).alias(field.name) for spelling, field in fields)
-    return rows.select(*renamed, day_date(day_in_path(path)).alias("file_date"))
+        return rows.select(F.concat(F.lit(name), path).alias("source_path"), "raw_line")
+    file_date = day_date(day_in_path(path)).alias("file_date")
+    return rows.select(*conformed(rows.schema, delivered_schema(name)), file_date)

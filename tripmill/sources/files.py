@@ -22,6 +22,20 @@ class Files:
     def is_folder(self, *parts: str) -> bool:
         return self._system.isDirectory(self._at(*parts))
 
+    def holds_data(self, name: str) -> bool:
+        """Whether this is a file, or a folder with more in it than hidden files and markers."""
+        listed = self._system.listStatus(self._at(name))
+        return any(not item.getPath().getName().startswith((".", "_")) for item in listed)
+
+    def depth(self) -> int:
+        """The number of names in the absolute path of the root."""
+        return self._system.makeQualified(self._at()).depth()
+
+    def as_stream_source(self) -> str:
+        """The root for a stream, which cannot start on a single file but can on a pattern that matches one."""
+        parent, slash, name = self.root.rpartition("/")
+        return self.root if self.is_folder() else f"{parent}{slash}{{{name}}}"
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1

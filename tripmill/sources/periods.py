@@ -42,3 +42,15 @@ def days_of(month: str) -> list[str]:
     checked_month(month)
     _, length = calendar.monthrange(int(month[:4]), int(month[4:]))
     return days_between(f"{month}01", f"{month}{length}")
+
+
+def days_in(period: str) -> list[str]:
+    """All days of a month, of one day, or of a range ``YYYYMMDD-YYYYMMDD``."""
+    first, dash, last = period.partition("-")
+    return days_of(period) if len(period) == 6 else days_between(first, last if dash else first)
+
+
+def checked_period(period: str) -> str:
+    """Return the argument if ``days_in`` can read it, else raise ``ValueError``."""
+    days_in(period)
+    return period

@@ -1,8 +1,5 @@
 """The declared columns of every input."""
 
-import re
-from collections.abc import Iterator
-
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -15,7 +12,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 
@@ -80,6 +76,14 @@ SCHEMAS = {
         "sa1_main16", "sa2_main16", "sa2_name16", "ste_code16", "ste_name16", "geometry"
     ),
     "suburb_boundaries": _texts("ssc_code16", "ssc_name16", "geometry"),
+    "network_nodes": _record(node_id=LongType(), lon=DoubleType(), lat=DoubleType()),
+    "network_links": _record(
+        link_id=StringType(),
+        from_node=LongType(),
+        to_node=LongType(),
+        length_m=IntegerType(),
+        modes=ArrayType(StringType()),
+    ),
 }
 
 # The inputs that hold outlines. In each, the code comes first and the outline last.
@@ -121,31 +125,3 @@ INVENTORY_FIELDS = (
 def delivered_schema(name: str) -> StructType:
     """The columns inside a delivered file, whose day is in its path rather than in a column."""
     return StructType([field for field in SCHEMAS[name] if field.name not in ("file_date", "source_path")])
-
-
-def in_camel_case(data_type: DataType) -> DataType:
-    """The same type with its fields, nested ones too, spelled like ``agentId``."""
-    if isinstance(data_type, ArrayType):
-        return ArrayType(in_camel_case(data_type.elementType))
-    if isinstance(data_type, StructType):
-        names = (re.sub("_(.)", lambda match: match[1].upper(), name) for name in data_type.names)
-        return _record(**{name: in_camel_case(field.dataType) for name, field in zip(names, data_type)})
-    return data_type
-
-
-def mismatches(found: DataType, declared: DataType, column: str = "") -> Iterator[str]:
-    """What keeps a type from being read as the declared one.
-
-    Surplus fields and the order of fields do no harm. An instant is read as its time in UTC.
-    """
-    if isinstance(found, StructType) and isinstance(declared, StructType):
-        for field in declared:
-            name = f"{column}.{field.name}".lstrip(".")
-            if field.name in found.names:
-                yield from mismatches(found[field.name].dataType, field.dataType, name)
-            else:
-                yield f"{name} is missing"
-    elif isinstance(found, ArrayType) and isinstance(declared, ArrayType):
-        yield from mismatches(found.elementType, declared.elementType, column)
-    elif found != declared and (found, declared) != (TimestampType(), TimestampNTZType()):
-        yield f"{column} is {found.simpleString()}, not {declared.simpleString()}"

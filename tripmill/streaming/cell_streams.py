@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.plans.cells import snapshot_statuses, status_changes, usable_cells
+from tripmill.sources.feeds import Root
 from tripmill.streaming.runner import StreamJob, replay
 
 
@@ -35,6 +36,6 @@ class CellStatusStream(StreamJob):
         self.table.replace(version, events.select("cgi", "file_date", "old_status", "new_status"), open_days)
 
 
-def stream_cell_status_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_cell_status_changes(spark: SparkSession, root: Root) -> DataFrame:
     """Each cell's first status and every change of it, as streamed from the inventory."""
     return replay(CellStatusStream, spark, root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions.clock import day_text
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import cached, scratch_folder
 from tripmill.sources.versioned import VersionedTable
 
@@ -23,7 +23,7 @@ class StreamJob:
     output_mode = "append"
 
     def __init__(
-        self, spark: SparkSession, input_root: str, output_root: str, files_per_batch: int | None = None
+        self, spark: SparkSession, input_root: Root, output_root: str, files_per_batch: int | None = None
     ):
         self.feeds = Feeds(spark, input_root)
         self._folder = f"{output_root}/{self.name}"
@@ -70,7 +70,7 @@ class StreamJob:
         return self.table.read()
 
 
-def replay(job: Callable[..., StreamJob], spark: SparkSession, root: str) -> DataFrame:
+def replay(job: Callable[..., StreamJob], spark: SparkSession, root: Root) -> DataFrame:
     """The table that a job builds from all files under a root, kept in a scratch folder."""
     return job(spark, root, scratch_folder(spark, "stream")).catch_up()
 

@@ -7,6 +7,7 @@ from tripmill.functions.clock import month_text
 from tripmill.operators.weighting import weighted_mean
 from tripmill.plans.stays import NEAR_HOME, agent_days_near_home
 from tripmill.plans.trips import HOME_STATE
+from tripmill.sources.feeds import Root
 from tripmill.streaming.runner import StreamJob, replay, upsert
 
 
@@ -48,6 +49,6 @@ class StayMetricStream(StreamJob):
         upsert(self.table, version, metrics, ["file_date", "home_sa2"])
 
 
-def stream_stay_metrics(spark: SparkSession, root: str) -> DataFrame:
+def stream_stay_metrics(spark: SparkSession, root: Root) -> DataFrame:
     """Daily stay metrics per home SA2, as streamed from the stay feed."""
     return replay(StayMetricStream, spark, root)

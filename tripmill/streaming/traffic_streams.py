@@ -18,6 +18,7 @@ from tripmill.plans.trips import (
     weigh_trips,
     with_trip_zones,
 )
+from tripmill.sources.feeds import Root
 from tripmill.sources.scratch import cached
 from tripmill.streaming.runner import StreamJob, replay, upsert
 
@@ -127,16 +128,16 @@ class LinkSpeedStream(StreamJob):
             self.table.replace(version, totals.withColumn("speed_kmh", speed), days)
 
 
-def stream_zone_departures(spark: SparkSession, root: str) -> DataFrame:
+def stream_zone_departures(spark: SparkSession, root: Root) -> DataFrame:
     """Hourly departures from each SA4, as streamed from the trip feed."""
     return replay(ZoneDepartureStream, spark, root)
 
 
-def stream_leg_zone_flows(spark: SparkSession, root: str) -> DataFrame:
+def stream_leg_zone_flows(spark: SparkSession, root: Root) -> DataFrame:
     """Daily leg flows between SA4 zones, as streamed from the trip feed."""
     return replay(LegFlowStream, spark, root)
 
 
-def stream_link_speeds(spark: SparkSession, root: str) -> DataFrame:
+def stream_link_speeds(spark: SparkSession, root: Root) -> DataFrame:
     """Link speeds in sliding windows, as streamed from the trip feed."""
     return replay(LinkSpeedStream, spark, root).drop("metres", "seconds")
