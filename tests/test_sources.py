@@ -1,6 +1,6 @@
 """Reading the feeds in both layouts, versioned tables and the shared folder."""
 
-from datetime import timezone
+from datetime import timedelta, timezone
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, records, tuples
-from tests.samples import DAY, at, deliver, frame, leg, trip
+from tests.samples import DAY, arrow_table, at, deliver, frame, leg, trip
 from tripmill.functions.clock import day_in_path
-from tripmill.sources import periods
-from tripmill.sources.feeds import Feeds
-from tripmill.sources.schemas import SCHEMAS
+from tripmill.sources import periods, versioned
+from tripmill.sources.feeds import Feeds, Inputs, SchemaMismatch
+from tripmill.sources.schemas import SCHEMAS, delivered_schema
 from tripmill.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from tripmill.sources.versioned import VersionedTable
+from tripmill.streaming.traffic_streams import ZoneDepartureStream
 
 
 @pytest.mark.parametrize("name", SCHEMAS)
@@ -45,7 +46,7 @@ def test_digits_in_the_root_are_not_taken_for_the_day(spark, tmp_path):
     assert tuples(Feeds(spark, root).read("trips"), "file_date") == [(DAY,)]
 
 
-def test_trips_delivered_in_camel_case_with_utc_instants(spark, tmp_path):
+def test_spellings_may_differ_between_days_and_between_the_files_of_one(spark, tmp_path):
     ends = {"startLon": 1.0, "startLat": 2.0, "endLon": 3.0, "endLat": 4.0}
     row = {
         "agentId": "a",
@@ -59,16 +60,45 @@ def test_trips_delivered_in_camel_case_with_utc_instants(spark, tmp_path):
         "linksInfo": [{"mode": "CAR", "routeTaken": "1/R1", "unused": 0, **ends}],
         "dominantMode": "CAR",
     }
-    for day in ("20240401", "20240402"):
+    for day in ("20240401", "20240402", "20240404"):
         (tmp_path / "trips" / day).mkdir(parents=True)
-    path = tmp_path / "trips/20240401/part-0"
-    pq.write_table(pa.Table.from_pylist([row]), path, use_deprecated_int96_timestamps=True)
-
+    for day, as_int96 in (("20240401", True), ("20240402", False)):
+        path = tmp_path / "trips" / day / "part-0"
+        pq.write_table(pa.Table.from_pylist([row]), path, use_deprecated_int96_timestamps=as_int96)
+    lists = {"list_of_modes": ["CAR"], "list_of_links": ["R1"], "links_info": [leg("1/R1", "CAR", (1, 2), (3, 4))]}
+    expected = [trip(distance=5.0, dominant_mode="CAR", file_date=DAY + timedelta(n), **lists) for n in (0, 1, 1, 2)]
+    root = deliver(tmp_path, trips=expected[2:], geo_hierarchy=[{"geo_hierarchy_base_id": 1, "sa4": "101"}])
+
+    assert_same_rows(records(Feeds(spark, root).read("trips")), arrow_table(SCHEMAS["trips"], expected).to_pylist())
+    departures = ZoneDepartureStream(spark, root, f"{tmp_path}/out").catch_up()
+    assert tuples(departures, "window_start", "origin_sa4", "trip_count") == [(at("08:00"), "101", 4)]
+
+
+def test_numbers_are_read_as_text_and_a_missing_column_is_refused(spark, tmp_path):
+    def land(day: str, *dropped: str, **columns: pa.Array) -> None:
+        stays = arrow_table(delivered_schema("stays"), [{"agent_id": day}]).drop_columns([*dropped, *columns])
+        (tmp_path / "stays" / day).mkdir(parents=True)
+        pq.write_table(pa.table(dict(zip(stays.column_names, stays)) | columns), tmp_path / "stays" / day / "part")
+
+    land("20240401", w=pa.array([12], pa.int32()), home_sa2=pa.array([101021007]), work_sa2=pa.array([101021008.0]))
+    land("20240402", w=pa.array([12.5]), home_sa2=pa.array(["007"]), stay_dur_mins=pa.array([9], pa.int16()))
+    land("20240403", "coords")
     feeds = Feeds(spark, str(tmp_path))
-    feeds.require_schema("trips")
-    legs = [leg("1/R1", "CAR", (1, 2), (3, 4))]
-    lists = {"list_of_modes": ["CAR"], "list_of_links": ["R1"], "links_info": legs}
-    assert records(feeds.read("trips")) == [trip(distance=5.0, dominant_mode="CAR", **lists)]
+    found = tuples(feeds.read("stays", ["20240401", "20240402"]), "w", "home_sa2", "work_sa2", "stay_dur_mins")
+    assert found == [("12", "101021007", "101021008", None), ("12.5", "007", None, 9)]
+    with pytest.raises(SchemaMismatch, match="20240403: coords is missing"):
+        feeds.read("stays")
+    with pytest.raises(SchemaMismatch, match="w is int"):
+        feeds.stream("stays")
+
+
+def test_an_input_may_lie_anywhere_and_only_the_days_that_count_are_read(spark, delivered, tmp_path):
+    deliver(tmp_path, trips=[trip(), trip(file_date=DAY - timedelta(1))])
+    location = (tmp_path / "trips").rename(tmp_path / "feed of 19991231")
+    feeds = Feeds(spark, Inputs(delivered, {"trips": str(location)}, periods.days_of("202404")))
+    assert tuples(feeds.read("trips"), "file_date") == [(DAY,)]
+    assert {path.split("/")[-2] for path in feeds.read("stays").inputFiles()} == {"20240406", "20240407"}
+    assert list(feeds.deliveries("stays", ["20240331", "20240406"])) == ["20240406"]
 
 
 def test_a_missing_feed_is_an_error_and_not_an_empty_table(spark, tmp_path):
@@ -101,6 +131,17 @@ def test_a_versioned_table_replaces_partitions_and_ignores_a_replay(spark, tmp_p
         table.append(0, rows())
 
 
+def test_many_appends_leave_few_folders_and_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_FOLDERS_PER_MERGE", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    for version in range(20):
+        assert table.next_version() == version
+        written = table.append(version, spark.range(version, version + 1, numPartitions=1))
+        assert len(table.partitions()["all"]) <= 6
+    assert tuples(written.rows) == [(19,)] and len(table.partitions()["all"]) == 4
+    assert sorted(tuples(table.read())) == [(version,) for version in range(20)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

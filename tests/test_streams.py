@@ -75,6 +75,22 @@ def test_a_late_trip_joins_two_journeys_across_midnight(spark, tmp_path):
     assert job.table.partitions()["2024-03-23"] == settled
 
 
+def test_a_very_old_trip_rewrites_only_the_days_of_the_journeys_that_it_touches(spark, tmp_path):
+    def travelled(agent: str, first: int, last: int) -> dict:
+        start, end = at("08:00", DAY + timedelta(first)), at("09:00", DAY + timedelta(last))
+        return trip(agent_id=agent, start_time=start, end_time=end)
+
+    history = [*(travelled("a", day, day) for day in range(6)), travelled("b", -40, 3)]
+    job = JourneyStream(spark, deliver(tmp_path / "in", trips=history), str(tmp_path))
+    job.catch_up()
+    before = job.table.partitions()
+
+    deliver(tmp_path / "in", trips=[travelled("a", -8000, -8000), travelled("b", -30, -30)])
+    assert tuples(job.catch_up(), "agent_id", "trip_count") == [("a", 1)] * 7 + [("b", 2)]
+    changed = {day for day, folders in job.table.partitions().items() if folders != before.get(day)}
+    assert changed == {str(DAY + timedelta(days)) for days in (-8000, 3)}
+
+
 def test_snapshots_in_date_order_only_append_events(spark, tmp_path):
     statuses = {"20240401": "planned", "20240408": "", "20240415": " Planned ", "20240422": "ACTIVE"}
     lines = [inventory_line(day, cell_status=status) for day, status in statuses.items()]

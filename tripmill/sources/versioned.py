@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,10 @@ from tripmill.sources.files import Files
 
 _PARTITION = "part"
 
+# Appended folders are merged this many at a time, and so in turn are the merged ones.
+_FOLDERS_PER_MERGE = 8
+_MERGED = "merged-"
+
 
 class Written(NamedTuple):
     """The rows of one version, read back from storage, and the sorted keys of their partitions."""
@@ -30,6 +36,8 @@ class VersionedTable:
     and then publishes ``versions/<version>.json``, the list of all current folders. Readers see one
     whole version, and nothing is ever removed. Writing a version that exists does nothing, which
     makes a replayed micro-batch harmless when its id is the version. One writer at a time.
+
+    After n appends to a partition it has about log n folders, and each row was rewritten about log n times.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition: Column | None = None):
@@ -40,19 +48,24 @@ class VersionedTable:
         self._partition = F.coalesce(key, F.lit("none"))
 
     def versions(self) -> list[int]:
-        paths = self._files.matching("versions/*.json")
-        return [int(path.removeprefix("versions/").removesuffix(".json")) for path in paths]
+        return list(range(self.next_version()))
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        """Versions are numbered without gaps, so a few probes find their end."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(_listing_path(version))
+
+        beyond = next(filter(is_free, (2**power - 1 for power in count())))
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_free)
 
     def partitions(self, before: int | None = None) -> dict[str, list[str]]:
         """The folders, relative to the root, that make up each partition."""
         return self._listing(before).get("partitions", {})
 
-    def notes(self) -> dict:
+    def notes(self, before: int | None = None) -> dict:
         """What the writer of the latest version recorded with it."""
-        return self._listing(None).get("notes", {})
+        return self._listing(before).get("notes", {})
 
     def unused_folders(self, versions_kept: int = 2) -> list[str]:
         """The data folders that none of the latest versions needs, for the operator to clear away.
@@ -119,19 +132,34 @@ class VersionedTable:
             kept = self.partitions(before=version)
             for key in list(kept) if partitions is None else partitions:
                 kept.pop(key, None)
-            for path in self._write(version, keyed):
-                kept.setdefault(path.rpartition("=")[2], []).append(path)
+            self._merge_folders(version, schema, kept)
+            self._write(f"{version}", keyed, kept)
             listing = {"schema": schema.jsonValue(), "partitions": kept, "notes": notes or {}}
             self._files.publish_text(json.dumps(listing), _listing_path(version))
         newest = {key: paths[-1] for key, paths in self.partitions(before=version + 1).items()}
         own = {key: path for key, path in newest.items() if path.startswith(f"data/{version}-")}
         return Written(self._load(schema, list(own.values())), sorted(own))
 
-    def _write(self, version: int, keyed: DataFrame) -> list[str]:
-        """Write to a folder that no earlier attempt can have used."""
-        folder = f"data/{version}-{uuid.uuid4().hex}"
+    def _merge_folders(self, version: int, schema: StructType, partitions: dict[str, list[str]]) -> None:
+        """Put one folder in place of a partition's latest few, if those were merged equally often before."""
+        for merges in count():
+            due = []
+            for paths in partitions.values():
+                latest = paths[-_FOLDERS_PER_MERGE:]
+                if [path.count(_MERGED) for path in latest] == [merges] * _FOLDERS_PER_MERGE:
+                    due += latest
+                    del paths[-_FOLDERS_PER_MERGE:]
+            if not due:
+                return
+            keyed = self._load(schema, due).withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            self._write(f"{_MERGED * (merges + 1)}{version}", keyed, partitions)
+
+    def _write(self, name: str, keyed: DataFrame, partitions: dict[str, list[str]]) -> None:
+        """Write to a folder that no earlier attempt can have used, and add its parts to the partitions."""
+        folder = f"data/{name}-{uuid.uuid4().hex}"
         keyed.write.partitionBy(_PARTITION).parquet(self._files.path(folder))
-        return self._files.matching(f"{folder}/{_PARTITION}=*")
+        for path in self._files.matching(f"{folder}/{_PARTITION}=*"):
+            partitions.setdefault(path.rpartition("=")[2], []).append(path)
 
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:

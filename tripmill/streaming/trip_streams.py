@@ -14,6 +14,8 @@ from tripmill.plans.trips import (
     usable_weights,
     weigh_trips,
 )
+from tripmill.sources.feeds import Root
+from tripmill.sources.scratch import cached
 from tripmill.streaming.runner import StreamJob, replay
 
 JOURNEY_PAUSE_SECONDS = 30 * 60
@@ -83,8 +85,9 @@ class MonthlyTripStream(StreamJob):
 class JourneyStream(StreamJob):
     """Group each agent's trips into journeys, rejoining those that a late trip bridges.
 
-    Journeys are laid out by the day on which they end. Only those that end shortly before a batch's
-    earliest trip, or later, can change, so the rest of the history is neither read nor written.
+    Journeys are laid out by the day on which they end, and the table notes how far back those of each day
+    reach. A batch reads only the days that its trips can touch, merges only the journeys that they do
+    touch, and rewrites only the days that hold one of these.
     """
 
     name = "stream_agent_journeys"
@@ -97,33 +100,72 @@ class JourneyStream(StreamJob):
         return trips.dropna().where(F.col("end_time") >= F.col("start_time"))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        pause = F.make_dt_interval(secs=F.lit(JOURNEY_PAUSE_SECONDS))
-        seen = self.stored_table("seen_trips", (F.col("start_time") - pause).cast("date"))
+        seen = self.stored_table("seen_trips", (F.col("start_time") - _pause()).cast("date"))
         known = seen.stored(batch.schema, seen.partitions_of(batch, before=version), before=version)
         unseen = batch.distinct().join(known, batch.columns, "left_anti")
-        unseen, days = seen.append(version, unseen, scattered=True)
+        unseen = seen.append(version, unseen, scattered=True).rows
 
         added = unseen.toDF("agent_id", "journey_start", "journey_end").withColumn(
             "trip_count", F.lit(1).cast("bigint")
         )
-        open_days = [day for day in self.table.partitions(before=version) if days and day >= days[0]]
-        pieces = added.unionByName(self.table.stored(added.schema, open_days, before=version))
-        journeys = merge_intervals(
-            pieces, ["agent_id"], "journey_start", "journey_end", "trip_count", JOURNEY_PAUSE_SECONDS
+        reaches = self.table.notes(before=version)
+        near = self.table.stored(added.schema, _days_in_reach(added, reaches), before=version)
+        with cached(_touched_by(added, near)) as touched:
+            days = self.table.partitions_of(touched, before=version)
+            others = self.table.stored(added.schema, days, before=version).join(touched, added.columns, "left_anti")
+            merged = merge_intervals(
+                added.union(touched), ["agent_id"], "journey_start", "journey_end", "trip_count", JOURNEY_PAUSE_SECONDS
+            )
+            with cached(merged) as journeys:
+                self.table.replace(version, journeys.union(others), days, self._widened(reaches, journeys))
+
+    def _widened(self, reaches: dict[str, list[int]], journeys: DataFrame) -> dict[str, list[int]]:
+        """For each partition, the numbers of the first and last day on which a journey of it was under way."""
+        spans = journeys.groupBy(self.partition().cast("string")).agg(
+            F.min(_day_number(F.col("journey_start"))), F.max(_day_number(F.col("journey_end")))
         )
-        self.table.replace(version, journeys, open_days)
+        return reaches | {key: [min([first, *reaches.get(key, ())]), last] for key, first, last in spans.collect()}
 
 
-def stream_base_trips(spark: SparkSession, root: str) -> DataFrame:
+def _pause() -> Column:
+    return F.make_dt_interval(secs=F.lit(JOURNEY_PAUSE_SECONDS))
+
+
+def _day_number(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
+
+
+def _spans(trips: DataFrame, *keys: str) -> DataFrame:
+    """Per day, the time ``since`` and ``until`` when a journey must have been under way to meet these trips."""
+    since, until = F.min("journey_start") - _pause(), F.max("journey_end") + _pause()
+    return trips.groupBy(*keys, F.col("journey_start").cast("date").alias("day")).agg(
+        since.alias("since"), until.alias("until")
+    )
+
+
+def _days_in_reach(trips: DataFrame, reaches: dict[str, list[int]]) -> list[str]:
+    spans = _spans(trips).select(_day_number(F.col("since")), _day_number(F.col("until"))).collect() if reaches else []
+    return [
+        key for key, (first, last) in reaches.items() if any(since <= last and first <= until for since, until in spans)
+    ]
+
+
+def _touched_by(trips: DataFrame, journeys: DataFrame) -> DataFrame:
+    spans = _spans(trips, "agent_id").withColumnRenamed("agent_id", "traveller")
+    meets = F.expr("agent_id = traveller AND journey_end >= since AND journey_start <= until")
+    return journeys.join(spans, meets, "left_semi")
+
+
+def stream_base_trips(spark: SparkSession, root: Root) -> DataFrame:
     """The trip base as streamed from the trip and weight feeds."""
     return replay(BaseTripStream, spark, root)
 
 
-def stream_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_trips(spark: SparkSession, root: Root) -> DataFrame:
     """The monthly trip extract as streamed from the trip feed."""
     return extract_columns(replay(MonthlyTripStream, spark, root))
 
 
-def stream_agent_journeys(spark: SparkSession, root: str) -> DataFrame:
+def stream_agent_journeys(spark: SparkSession, root: Root) -> DataFrame:
     """Each agent's journeys, separated by pauses of over 30 minutes."""
     return replay(JourneyStream, spark, root)
