@@ -1,5 +1,7 @@
 """Points and distances. Coordinates are degrees of longitude and latitude."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,18 @@ def great_circle_m(
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
+def space_coordinates(lon: Column | str, lat: Column | str) -> tuple[Column, Column, Column]:
+    """A position in metres from the earth's centre. Space has no poles and no date line."""
+    lon, lat = F.radians(lon), F.radians(lat)
+    from_axis = EARTH_RADIUS_M * F.cos(lat)
+    return from_axis * F.cos(lon), from_axis * F.sin(lon), EARTH_RADIUS_M * F.sin(lat)
+
+
+def chord_m(great_circle_metres: float) -> float:
+    """The straight distance through space between two positions that lie so far apart on the sphere."""
+    return 2 * EARTH_RADIUS_M * math.sin(great_circle_metres / (2 * EARTH_RADIUS_M))
+
+
 def bearing_degrees(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:
     """The direction from one position to another, clockwise from north, between -180 and 180."""
     across, start, end = F.radians(as_column(lon2) - as_column(lon1)), F.radians(lat1), F.radians(lat2)

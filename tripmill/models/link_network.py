@@ -1,4 +1,9 @@
-"""The link network as routes reveal it: which links meet, and roughly where."""
+"""The link network as routes reveal it: which links meet, who uses them, and roughly where they are.
+
+Each group of modes has a layer of the network to itself, made of the links on which one of them was seen.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +11,47 @@ from pyspark.sql import functions as F
 from tripmill.functions import routes
 from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.geometry import great_circle_m, is_real_position
-from tripmill.functions.text import empty_to_null, label
+from tripmill.functions.text import as_column, empty_to_null, label
 from tripmill.operators.components import connected_components
 from tripmill.plans.legs import unpack_legs
-from tripmill.sources.scratch import checkpointed
+from tripmill.sources.scratch import checkpointed, checkpointed_with
+
+# The modes that share their links. Any other mode has a layer of its own.
+SHARED_LAYERS = {"road": ("CAR", "BUS", "CYCLE"), "rail": ("TRAIN", "TRAM")}
+
+# The layer for legs of unknown mode, which holds every link.
+WHOLE_NETWORK = "any"
 
 # Ends that lie this much further apart than their route is long are wrong, and say nothing of it.
 _POSITION_ERROR_M = 3000.0
 
 
-def observed_network(trips: DataFrame) -> DataFrame:
-    """Each link with its mean ``metres``, the ``modes`` seen on it and its two placed junctions.
+class Network(NamedTuple):
+    """The links, and the graph that they make. A node is a junction within one layer.
+
+    ``links`` has ``link_id`` and its mean ``metres``, null if never measured. ``ways`` has both directions of
+    each link in each of its layers, from ``source`` to ``target``, with a ``length`` in centimetres that is
+    the median of all links where its own is unknown. ``sites`` has the nodes whose position is known.
+    """
+
+    links: DataFrame
+    ways: DataFrame
+    sites: DataFrame
+
+
+def layer_of(mode: Column | str) -> Column:
+    mode = empty_to_null(label(mode))
+    shared = (F.when(mode.isin(*modes), layer) for layer, modes in SHARED_LAYERS.items())
+    return F.coalesce(*shared, mode, F.lit(WHOLE_NETWORK)).alias("layer")
+
+
+def centimetres(metres: Column | str) -> Column:
+    """A whole length, so that sums compare exactly. Null beyond half the way round the earth."""
+    return F.rint(as_column(metres) * 100).try_cast("int").cast("bigint")
+
+
+def observed_network(trips: DataFrame) -> Network:
+    """The network that the trips have travelled.
 
     Where one sub-leg follows another, two link ends meet, and the connected sets of such ends are the
     junctions. So a path may take a turn that nobody was seen to take.
@@ -24,7 +59,7 @@ def observed_network(trips: DataFrame) -> DataFrame:
     weight = F.col("weight")
     passes = checkpointed(
         _junctions_passed(trips)
-        .groupBy("node", "other", "link_id", "mode")
+        .groupBy("node", "other", "link_id", "layer")
         .agg(
             F.count("metres").alias("measured"),
             F.sum("metres").alias("metres"),
@@ -32,21 +67,33 @@ def observed_network(trips: DataFrame) -> DataFrame:
             *(F.sum(weight * F.col(axis)).alias(axis) for axis in ("lon", "lat")),
         )
     )
-    junctions = connected_components(passes.select("node", "other")).select("node", "component")
+    junctions = checkpointed(connected_components(passes.select("node", "other")).select("node", "component"))
+    links, (usual_length,) = checkpointed_with(
+        passes.dropna(subset="link_id")
+        .groupBy("link_id")
+        .agg(F.try_divide(F.sum("metres"), F.sum("measured")).alias("metres"), F.collect_set("layer").alias("seen")),
+        F.median(centimetres("metres")),
+    )
+    joined = links.withColumn("layer", F.explode(F.array_union("seen", F.lit([WHOLE_NETWORK]))))
+    for end in ("tail", "head"):
+        joined = joined.withColumn("node", _link_end(F.col("link_id"), F.lit(end == "head")))
+        joined = joined.join(junctions.toDF("node", end), "node")
+    length = F.greatest(F.coalesce(centimetres("metres"), F.lit(usual_length).cast("bigint")), F.lit(1))
+    ways = checkpointed(
+        joined.selectExpr("*", "stack(2, true, tail, head, false, head, tail) AS (forward, component, onward)").select(
+            *("link_id", "layer", "forward", "component", length.alias("length")),
+            F.xxhash64("layer", "component").alias("source"),
+            F.xxhash64("layer", "onward").alias("target"),
+        )
+    )
     positions = (
-        passes.join(junctions, "node")
+        passes.dropna(subset="weight")
+        .join(junctions, "node")
         .groupBy("component")
-        .agg(*((F.sum(axis) / F.sum(weight)).alias(axis) for axis in ("lon", "lat")))
+        .agg(*(F.round(F.sum(axis) / F.sum(weight), 7).alias(axis) for axis in ("lon", "lat")))
     )
-    ends = checkpointed(junctions.join(positions, "component").select("node", "component", "lon", "lat"))
-    links = passes.groupBy("link_id").agg(
-        F.try_divide(F.sum("metres"), F.sum("measured")).alias("metres"), F.collect_set("mode").alias("modes")
-    )
-    for end in ("tail", "head"):
-        placed = ends.toDF("node", end, f"{end}_lon", f"{end}_lat")
-        links = links.withColumn("node", _link_end(F.col("link_id"), F.lit(end == "head")))
-        links = links.join(placed, "node").drop("node")
-    return links
+    sites = ways.join(positions, "component").select("layer", F.col("source").alias("site"), "lon", "lat")
+    return Network(links.drop("seen"), ways.drop("component"), checkpointed(sites.distinct()))
 
 
 def _link_end(link: Column, is_head: Column) -> Column:
@@ -68,7 +115,7 @@ def _junctions_passed(trips: DataFrame) -> DataFrame:
     )
     legs = (
         unpack_legs(trips)
-        .select(label("mode").alias("mode"), *ends, routes.route_tokens("route_taken").alias("sublegs"))
+        .select(layer_of("mode"), *ends, routes.route_tokens("route_taken").alias("sublegs"))
         .withColumn("lengths", routes.lengths_of("sublegs"))
         .select("*", evaluated_once(located=located))
     )
@@ -83,7 +130,7 @@ def _junctions_passed(trips: DataFrame) -> DataFrame:
         F.coalesce(leaves, arrives).alias("node"),
         F.coalesce(arrives, leaves).alias("other"),
         empty_to_null(after.link).alias("link_id"),
-        "mode",
+        "layer",
         F.when(F.get("lengths", at) > 0, F.get("lengths", at)).alias("metres"),
         F.when(F.col("located"), 1 / (0.25 + F.least(at, count - at) ** 2)).alias("weight"),
         along("lon"),

@@ -1,5 +1,7 @@
 """Completing the legs whose route is missing or cut off, from what other trips show of the network."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,20 @@ from tripmill.functions import routes
 from tripmill.functions.geometry import great_circle_m, is_real_position
 from tripmill.functions.numbers import is_positive_length
 from tripmill.functions.text import empty_to_null, is_filled, label
-from tripmill.models.link_network import observed_network
+from tripmill.models.link_network import Network, centimetres, layer_of, observed_network
+from tripmill.operators.hot_keys import splittable_join
+from tripmill.operators.nearest import with_nearest_sites
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key
-from tripmill.operators.routing import route_requests
+from tripmill.operators.routing import connected_pairs, path_trees, search, trace_paths
 from tripmill.plans.legs import unpack_legs
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
 
 _ENDS = ("start_lon", "start_lat", "end_lon", "end_lat")
 
+# Lengths are delivered to a tenth of a metre.
+_LENGTH_TOLERANCE_CM = 10
+
 
 def damaged_legs(trips: DataFrame) -> DataFrame:
     """The damaged legs of distinct trips, with the links that are ``known`` and all else that is.
@@ -84,20 +91,18 @@ def repair_routes(trips: DataFrame) -> DataFrame:
     """One row per damaged leg, with complete ``links``, their ``distance`` and the ``method`` used.
 
     - ``link_list``: the trip's own list of links pins the gap down.
-    - ``network``: a path from the last known link, or the leg's start, to its end. If ``length_fits``,
-      it makes up exactly what the trip's distance leaves unexplained; otherwise it is the shortest.
+    - ``network``: a path over the links of the leg's mode, from its last known link or its start to its end.
+      If ``length_fits``, it makes up exactly what the trip's distance leaves unexplained; otherwise it is
+      the shortest.
     - ``none``: neither works, and the links that were readable stand.
 
     The distance sums the links' usual lengths. If some were never measured, or there is no path, it
     is at least the straight line between the leg's ends.
     """
-    network, legs = checkpointed(observed_network(trips)), checkpointed(damaged_legs(trips))
-    requests = legs.where("listed IS NULL AND coalesce(start_lon, end_lon) IS NOT NULL").select(
-        "leg", "travel_mode", *_ENDS, "metres", "from_link", "from_forward"
-    )
-    paths = route_requests(requests, network.dropna()).select("leg", "path", "fits")
-    all_but_last = F.slice("known", 1, F.greatest(F.size("known") - 1, F.lit(0)))
-    method = F.when(F.col("listed").isNotNull(), "link_list").when(F.col("path").isNotNull(), "network")
+    network, legs = observed_network(trips), checkpointed(damaged_legs(trips))
+    paths = _plausible_paths(checkpointed(_requests(legs.where("listed IS NULL"), network)), network)
+    completed = F.concat("known", "path")
+    method = F.when(F.col("listed").isNotNull(), "link_list").when(F.size(completed) > 0, "network")
     repaired = legs.join(paths, "leg", "left").select(
         "leg",
         "agent_id",
@@ -106,27 +111,98 @@ def repair_routes(trips: DataFrame) -> DataFrame:
         "travel_mode",
         "damage",
         method.otherwise("none").alias("method"),
-        F.col("fits").alias("length_fits"),
+        F.when(method == "network", F.col("fits")).alias("length_fits"),
         F.size("known").alias("known_links"),
-        F.coalesce("listed", F.concat(all_but_last, "path"), "known").alias("links"),
+        F.coalesce("listed", completed, "known").alias("links"),
         great_circle_m(*_ENDS).alias("direct"),
     )
     measured = (F.col("method") != "none") & (F.count("metres") == F.count("*"))
     distance = F.when(measured, F.sum("metres")).otherwise(F.greatest(F.sum("metres"), "direct"))
     return (
         repaired.withColumn("link_id", F.explode_outer("links"))
-        .join(network.select("link_id", "metres"), "link_id", "left")
+        .join(network.links, "link_id", "left")
         .groupBy(repaired.columns)
         .agg(distance.alias("distance"))
         .drop("leg", "direct")
     )
 
 
-def route_gap_repair(spark: SparkSession, root: str) -> DataFrame:
+def route_gap_repair(spark: SparkSession, root: Root) -> DataFrame:
     """Missing and cut-off leg routes, completed with a plausible path and its length."""
     return repair_routes(Feeds(spark, root).read_spread("trips"))
 
 
+def _requests(legs: DataFrame, network: Network) -> DataFrame:
+    """Each ``leg`` with the ``origin`` and ``destination`` of its gap and the ``radius`` that is its length.
+
+    Any of the three may be unknown. A gap after a known link begins where that link ends.
+    """
+    exits = network.ways.selectExpr("layer", "link_id AS from_link", "forward AS from_forward", "target", "length")
+    ends = {"origin": "start", "destination": "end"}
+    snapped = with_nearest_sites(legs.select("*", layer_of("travel_mode")), network.sites, ends, ["layer"])
+    begun = F.col("from_link").isNotNull()
+    return snapped.join(exits, ["layer", "from_link", "from_forward"], "left").select(
+        "leg",
+        F.when(begun, F.col("target")).otherwise(F.col("origin")).alias("origin"),
+        "destination",
+        (centimetres("metres") - F.zeroifnull("length")).alias("radius"),
+        begun.alias("begun"),
+        *_ENDS,
+    )
+
+
+def _plausible_paths(requests: DataFrame, network: Network) -> DataFrame:
+    """Each ``leg`` that can be routed, with its ``path`` and whether that ``fits`` the known length.
+
+    A path is the shortest way from an ``origin`` to some node ``via``, and from there to a ``destination``. Such
+    ways are the usual model of the alternatives that travellers consider. Best is one of the known length
+    between the nodes nearest to the leg's ends. Their positions are only estimated, so next comes the shortest
+    way of that length from either of them that stops closest to the other end, and then the shortest of all.
+    """
+    pair, radius = ["origin", "destination"], F.col("radius") + _LENGTH_TOLERANCE_CM
+    around = requests.select(F.explode(F.array(*pair)).alias("origin"), radius.alias("radius")).dropna()
+    between = connected_pairs(requests.select(pair).distinct(), network.ways)
+    costs = search(network.ways, between.unionByName(around, allowMissingColumns=True))
+    trees = path_trees(costs, network.ways)
+    arrivals = costs.toDF("origin", "target", "cost").join(trees, ["origin", "target", "cost"], "left")
+    outward, inward = (
+        arrivals.select("origin", "target", "cost", "link_id").toDF(end, "via", f"{end}_cost", f"{end}_link")
+        for end in pair
+    )
+
+    def candidates(rows: DataFrame, rank: int, length: Column, miss: Column = F.lit(0.0)) -> DataFrame:
+        fits = F.coalesce(F.abs(length - F.col("radius")) <= _LENGTH_TOLERANCE_CM, F.lit(False))
+        choice = F.struct(F.lit(rank).alias("rank"), miss.alias("miss"), *pair, "via", fits.alias("fits"))
+        return rows.select("leg", choice.alias("choice"))
+
+    def from_one_end(rows: DataFrame, tree: DataFrame, own: str, other: str, other_end: str) -> DataFrame:
+        reached = splittable_join(rows, tree, [own]).withColumn(other, F.col("via"))
+        placed = reached.join(network.sites.selectExpr("site AS via", "lon", "lat"), "via", "left")
+        miss = F.coalesce(great_circle_m("lon", "lat", f"{other_end}_lon", f"{other_end}_lat"), F.lit(math.inf))
+        # A way that stops further from the other end than it is long leads elsewhere, and fits by chance.
+        on_course = placed.where(F.col(f"{other_end}_lon").isNull() | (centimetres(miss) < F.col("radius")))
+        return candidates(on_course, 1, F.col(f"{own}_cost"), miss).where("choice.fits")
+
+    through = splittable_join(splittable_join(requests, outward, ["origin"]), inward, ["destination", "via"])
+    without_u_turn = through.where("origin_link IS NULL OR NOT origin_link <=> destination_link")
+    direct = requests.withColumn("via", F.col("destination")).join(outward, ["origin", "via"])
+    chosen = checkpointed(
+        candidates(without_u_turn, 0, F.expr("origin_cost + destination_cost"))
+        .where("choice.fits")
+        .union(from_one_end(requests, outward, "origin", "destination", "end"))
+        .union(from_one_end(requests.where("NOT begun"), inward, "destination", "origin", "start"))
+        .union(candidates(direct, 2, F.col("origin_cost")))
+        .groupBy("leg")
+        .agg(F.min("choice").alias("choice"))
+        .select("leg", "choice.*")
+    )
+    halves = chosen.select(F.explode(F.array(*pair)).alias("origin"), F.col("via").alias("destination"))
+    halves = checkpointed(trace_paths(trees, halves, "link_id"))
+    for end in pair:
+        chosen = chosen.join(halves.toDF(end, "via", f"{end}_half"), [end, "via"])
+    return chosen.select("leg", F.concat("origin_half", F.reverse("destination_half")).alias("path"), "fits")
+
+
 def _damage(route: Column) -> Column:
     """``missing``, ``cut_off`` if the last sub-leg lacks tokens, or null for a whole route."""
     last = routes.Subleg.parse(F.substring_index(route, routes.SUBLEG_SEPARATOR, -1))

@@ -36,7 +36,8 @@ def page_rank(
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # A loop that is never taken keeps each node, and its earlier ranks, in the result of a step.
     loops = nodes.select("node", "node", F.lit(0.0))
-    moves = _prepared(edges.select("source", "target", chance.alias("chance")).union(loops), broadcast_limit)
+    moves = edges.select("source", "target", chance.alias("chance")).union(loops)
+    moves = prepared_edges(moves, broadcast_limit)
 
     rank, is_loop = F.col("rank"), F.col("chance") == 0
     onward = F.col("target").alias("source")
@@ -66,7 +67,7 @@ def shortest_paths(
     ``edges`` has ``source``, ``target`` and a positive whole ``length``; ``starts`` has one column.
     ``start`` tells which start the path comes from. Only nodes that just improved are expanded.
     """
-    network = _prepared(edges, broadcast_limit)
+    network = prepared_edges(edges, broadcast_limit)
     reached = starts.toDF("node").select(
         "node",
         F.lit(0).cast("bigint").alias("cost"),
@@ -108,7 +109,7 @@ def fit_proportionally(
     return cells
 
 
-def _prepared(edges: DataFrame, broadcast_limit: int) -> DataFrame:
+def prepared_edges(edges: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The edges, computed once, and broadcast if their count allows it."""
     edges, (count,) = checkpointed_with(edges, F.count("*"))
     return broadcast_if_within(edges, count * _EDGE_BYTES, broadcast_limit)

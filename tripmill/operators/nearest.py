@@ -1,17 +1,23 @@
 """Exact nearest-neighbour joins within a distance limit."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.geometry import EARTH_RADIUS_M, distance_to_segment, great_circle_m
+from tripmill.functions.geometry import (
+    EARTH_RADIUS_M,
+    distance_to_segment,
+    great_circle_m,
+    is_real_position,
+    space_coordinates,
+)
 from tripmill.functions.grids import grid_line, grid_lines
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
-from tripmill.operators.hot_keys import without_partitioning
+from tripmill.operators.hot_keys import splittable_join, without_partitioning
 from tripmill.operators.outlines import LayerSize, edges_of, parse_layer
-from tripmill.sources.scratch import checkpointed_with
+from tripmill.sources.scratch import checkpointed, checkpointed_with
 
 _FINEST_LEVEL = 5
 _AXES = ("_x", "_y", "_z")
@@ -23,18 +29,38 @@ _SLACK_M = 1e-3
 _SITE_BYTES = 96
 _EDGE_BYTES = 80
 
+# Sites may grow with the data, and two tables are made of them.
+_SITE_BROADCAST_BYTES = 64 * 2**20
+
+
+def with_nearest_sites(
+    rows: DataFrame, sites: DataFrame, ends: Mapping[str, str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add for each end the nearest ``site``, however far it is; null where the end is no real position.
+
+    ``ends`` maps each new column to the prefix of an end's ``_lon`` and ``_lat``. Each place is searched once.
+    """
+    positions = (F.struct(*(F.col(f"{end}_{axis}").alias(axis) for axis in ("lon", "lat"))) for end in ends.values())
+    places = rows.select(*within, F.inline(F.array(*positions))).where(is_real_position("lon", "lat")).distinct()
+    found = checkpointed(nearest_site(places, sites, math.pi * EARTH_RADIUS_M, within=within).drop("metres"))
+    for name, end in ends.items():
+        keys = [*within, f"{end}_lon", f"{end}_lat"]
+        rows = splittable_join(rows, found.toDF(*keys, name), keys, "left")
+    return rows
+
 
 def nearest_site(
     points: DataFrame,
     sites: DataFrame,
     max_metres: float,
     tie_metres: float = 0.0,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    broadcast_limit: int = _SITE_BROADCAST_BYTES,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``site`` and great-circle ``metres`` of the nearest site within the limit, or nulls.
 
     Both sides have ``lon`` and ``lat``, and points must be distinct rows. Sites within ``tie_metres``
-    of the nearest tie, and the least ``site`` wins.
+    of the nearest tie, and the least ``site`` wins. Both must agree in the columns named by ``within``.
 
     Both sides grow with the data, and in a city every point has thousands of sites within the
     limit. So sites are filed in cubes of 2**level metres, which know no poles or date line. One
@@ -44,11 +70,11 @@ def nearest_site(
     """
     top_level = max(math.ceil(math.log2(2 * max_metres)), _FINEST_LEVEL)
     sizes = [2.0**level for level in range(_FINEST_LEVEL, top_level + 1)]
-    size, reach = F.col("_size"), F.col("_reach")
-    own_cube = F.xxhash64(size, *(grid_line(F.col(axis), size) for axis in _AXES))
+    size, reach, on_sphere = F.col("_size"), F.col("_reach"), dict(zip(_AXES, space_coordinates("lon", "lat")))
+    own_cube = F.xxhash64(*within, size, *(grid_line(F.col(axis), size) for axis in _AXES))
 
     distinct, (site_bytes,) = checkpointed_with(
-        sites.groupBy("lon", "lat").agg(F.min("site").alias("site")).withColumns(_on_sphere()),
+        sites.groupBy(*within, "lon", "lat").agg(F.min("site").alias("site")).withColumns(on_sphere),
         F.zeroifnull(F.sum(F.octet_length(F.col("site").cast("string")) + _SITE_BYTES)),
     )
     filed = distinct.withColumn("_size", F.explode(F.lit(sizes))).select(
@@ -63,7 +89,7 @@ def nearest_site(
     bound = (F.least(F.min(chord), F.lit(max_metres)) + tie_metres + _SLACK_M).alias("_reach")
     fitting_level = F.least(F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL)), F.lit(top_level))
     steps = {f"{axis}_step": grid_lines(F.col(axis) - reach, F.col(axis) + reach, size) for axis in _AXES}
-    in_reach = (F.xxhash64(size, *steps) == F.col("_cube")) & (chord <= reach)
+    in_reach = (F.xxhash64(*within, size, *steps) == F.col("_cube")) & (chord <= reach)
 
     def bounded_by(found: DataFrame) -> DataFrame:
         return found.groupBy(*points.columns, *_AXES).agg(bound)
@@ -74,7 +100,7 @@ def nearest_site(
             probes = probes.withColumn(name, F.explode_outer(along_axis))
         return probes.join(filed, in_reach, "left")
 
-    in_own_cubes = points.withColumns(_on_sphere()).withColumn("_size", F.explode(F.lit(sizes)))
+    in_own_cubes = points.withColumns(on_sphere).withColumn("_size", F.explode(F.lit(sizes)))
     roughly = bounded_by(in_own_cubes.join(samples, own_cube == F.col("_cube"), "left"))
     tightly = bounded_by(sites_in_reach(roughly))
     candidates = sites_in_reach(tightly).select(
@@ -128,15 +154,6 @@ def nearest_outline(
     return nearest.select(*points.columns, "winner.zone", F.col("least").alias("degrees"))
 
 
-def _on_sphere() -> dict[str, Column]:
-    lon, lat = F.radians("lon"), F.radians("lat")
-    return {
-        "_x": EARTH_RADIUS_M * F.cos(lat) * F.cos(lon),
-        "_y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lon),
-        "_z": EARTH_RADIUS_M * F.sin(lat),
-    }
-
-
 def _closest(
     candidates: DataFrame, point: Sequence[str], name: str, limit: float, tie: float
 ) -> DataFrame:

@@ -1,182 +1,140 @@
-"""Plausible paths for many requests over a network whose junctions have approximate positions."""
+"""Shortest paths between many pairs of nodes, as joins.
 
-import heapq
-import math
-from collections import defaultdict
-from typing import NamedTuple
+A network is given by its ways, with a ``source``, a ``target`` and a positive whole ``length``. There is one
+search for each distinct origin, and all searches advance together. Nothing limits their reach or their
+number of steps: a search ends when it has settled all that is asked of it.
+
+Paths are never carried along. They are read from the finished searches in jumps of 1, 2, 4, ... ways, so
+that takes only as many passes as the logarithm of the longest.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripmill.operators.tasks import runs_in_tasks
+from tripmill.operators.components import connected_components
+from tripmill.operators.graphs import prepared_edges
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
-_FINEST_LEVEL = -3
-_REQUESTS_PER_TASK = 2_000
-_METRES_PER_DEGREE = 111_195.0
+_STEPS_PER_CHECKPOINT = 8
+_UNREACHED = 2**63 - 1
+
+
+def search(ways: DataFrame, goals: DataFrame) -> DataFrame:
+    """The least ``cost`` from each ``origin`` to every ``node`` that is no further than one of its goals.
+
+    A goal has an ``origin`` and either or both of a ``destination`` to reach and a ``radius`` to cover.
+    """
+    network, goals = prepared_edges(ways.select("source", "target", "length")), checkpointed(goals.distinct())
+    cost, no_cost = F.col("cost"), F.lit(0).cast("bigint")
+    reached = goals.select("origin", F.col("origin").alias("node"), no_cost.alias("cost"), F.lit(True).alias("open"))
+    expands = F.col("open") & (F.col("node") == F.col("source"))
+    stay_or_go = F.expr("stack(2, node, cost, false, target, cost + length, true) AS (node, cost, open)")
+    cheapest = F.min(cost).alias("cost"), (~F.min(F.when(~F.col("open"), cost)).eqNullSafe(F.min(cost))).alias("open")
+    finished, searching = [], True
+    while searching:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            offers = reached.join(network, expands, "left").select("origin", stay_or_go)
+            reached = offers.dropna(subset="node").groupBy("origin", "node").agg(*cheapest)
+        reached = checkpointed(reached)
+        progress, (searching,) = checkpointed_with(_progress(reached, goals), F.count_if("searching"))
+        needed = reached.join(progress, "origin").where(cost <= F.col("limit"))
+        finished.append(needed.where("NOT searching").select("origin", "node", "cost"))
+        reached = needed.where("searching").select(reached.columns)
+    return checkpointed(reduce(DataFrame.union, finished))
+
+
+def connected_pairs(pairs: DataFrame, ways: DataFrame) -> DataFrame:
+    """The rows whose ``origin`` and ``destination`` lie in one piece of the network.
+
+    A search for any other destination would cover its origin's whole piece in vain.
+    """
+    pieces = checkpointed(connected_components(ways.select("source", "target")).select("node", "component"))
+    placed = pairs.join(pieces.toDF("origin", "_piece"), "origin")
+    return placed.join(pieces.toDF("destination", "_piece"), ["destination", "_piece"]).select(pairs.columns)
+
+
+def last_ways(costs: DataFrame, ways: DataFrame) -> DataFrame:
+    """For each ``origin`` of a search, the ways on which a shortest path ends, with that path's ``cost``."""
+    onward = costs.withColumnRenamed("node", "source").join(ways, "source")
+    arriving = onward.withColumn("cost", F.col("cost") + F.col("length"))
+    return arriving.join(costs.withColumnRenamed("node", "target"), ["origin", "target", "cost"], "left_semi")
+
 
-# A path may join and leave the network at any of the junctions closest to its ends, at a price.
-_ACCESS_JUNCTIONS = 8
-_OFF_NETWORK_PRICE = 8.0
+def path_trees(costs: DataFrame, ways: DataFrame) -> DataFrame:
+    """Like ``last_ways``, but with only the least of the ways that tie, which leaves one path to each node."""
+    way = F.struct(*ways.drop("target").columns)
+    trees = last_ways(costs, ways).groupBy("origin", "target", "cost").agg(F.min(way).alias("way"))
+    return checkpointed(trees.select("origin", "target", "cost", "way.*"))
 
-# Lengths are delivered to a tenth of a metre.
-_LENGTH_TOLERANCE_M = 0.1
 
+def trace_paths(trees: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """Each distinct ``origin`` and reached ``destination`` with its ``path``: one column of its ways, in order."""
+    ends = pairs.select("origin", "destination").distinct()
+    walkers = ends.withColumns({"node": F.col("destination"), "amount": F.lit(1.0)})
+    passed = _carried(walkers, _jumps(trees), "target", "source").withColumnRenamed("node", "target")
+    in_order = F.sort_array(F.collect_list(F.when(F.col("cost").isNotNull(), F.struct("cost", name))))
+    return passed.join(trees, ["origin", "target"], "left").groupBy(ends.columns).agg(in_order[name].alias("path"))
 
-def route_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each request a ``path`` of links and whether it ``fits`` the known length; null without one.
 
-    Requests have ``start_lon``, ``start_lat``, ``end_lon``, ``end_lat``, a ``travel_mode``, the path's
-    ``metres``, and a ``from_link`` on which it must begin, going ``from_forward`` or not. Any of these
-    may be unknown, though not both ends. Links have ``link_id``, ``metres``, the ``modes`` seen on them,
-    and junctions ``tail`` and ``head``, each with ``_lon`` and ``_lat``.
+def assign_flows(ways: DataFrame, demand: DataFrame) -> DataFrame:
+    """The used ways with their ``flow``, if each pair's ``amount`` is shared equally by all its shortest paths.
 
-    The network is never broadcast. A request belongs to a square tile at least as wide as its span,
-    and a task gets some requests of a tile with the links of that tile and the eight around it.
+    Paths are counted, not listed (Brandes, 2001). The paths over a way are those to its source times those
+    from its target on, and each carries its pair's amount over that pair's number of paths.
     """
-    ends = {axis: F.array(f"start_{axis}", f"end_{axis}") for axis in ("lon", "lat")}
-    between_ends = F.greatest(*(F.abs(both[1] - both[0]) for both in ends.values()))
-    span = F.coalesce(between_ends, F.col("metres") / _METRES_PER_DEGREE)
-    size = F.pow(2.0, "level")
-    column, row = (F.floor((F.array_min(both) + F.array_max(both)) / 2 / size) for both in ends.values())
-    tile = ["level", "column", "row"]
-    levelled = requests.withColumn("level", F.greatest(F.ceil(F.log2(span)), F.lit(_FINEST_LEVEL)))
-    tiled = checkpointed(levelled.withColumns({"column": column, "row": row}))
-    tiles, (levels,) = checkpointed_with(
-        tiled.groupBy(tile).agg(F.ceil(F.count("*") / _REQUESTS_PER_TASK).alias("parts")),
-        F.collect_set("level"),
-    )
-    parts = tiled.join(tiles, tile).withColumn("part", F.pmod(F.xxhash64(*requests.columns), "parts"))
-    around = tiles.withColumn("x", F.explode(F.expr("sequence(column - 1, column + 1)"))).withColumn(
-        "y", F.explode(F.expr("sequence(row - 1, row + 1)"))
-    )
-    nearby = (
-        links.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-        .withColumns({"x": F.floor(F.col("tail_lon") / size), "y": F.floor(F.col("tail_lat") / size)})
-        .join(around, ["level", "x", "y"])
-        .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    demand = checkpointed(demand)
+    goals = demand.select("origin", "destination", F.lit(0).alias("radius"))
+    shortest = checkpointed(last_ways(search(ways, goals), ways))
+    jumps = _jumps(shortest)
+    origins = demand.select("origin", F.col("origin").alias("node"), F.lit(1.0).alias("amount")).distinct()
+    paths = _carried(origins, jumps, "source", "target").withColumnRenamed("amount", "paths")
+    arriving = demand.withColumnRenamed("destination", "node").join(paths, ["origin", "node"])
+    per_path = _carried(arriving.selectExpr("origin", "node", "amount / paths AS amount"), jumps, "target", "source")
+    return (
+        shortest.join(per_path.withColumnRenamed("node", "target"), ["origin", "target"])
+        .join(paths.withColumnRenamed("node", "source"), ["origin", "source"])
+        .groupBy(ways.columns)
+        .agg(F.sum(F.col("paths") * F.col("amount")).alias("flow"))
     )
-    columns = requests.columns
-    routed = StructType([*requests.schema, *StructType.fromDDL("path array<string>, fits boolean")])
+
+
+def _progress(reached: DataFrame, goals: DataFrame) -> DataFrame:
+    """Per origin: the ``limit`` beyond which no goal lies, and whether a node within it is still open."""
+    sought = goals.withColumnRenamed("destination", "node").join(reached.drop("open"), ["origin", "node"], "left")
+    to_destination = F.when(F.col("node").isNotNull(), F.coalesce("cost", F.lit(_UNREACHED)))
+    limits = sought.select("origin", F.greatest(to_destination, "radius", F.lit(0)).alias("limit"))
     return (
-        parts.groupBy(*tile, "part")
-        .cogroup(nearby.toDF(*nearby.columns).groupBy(*tile, "part"))
-        .applyInPandas(lambda asked, network: _route_all(asked[columns], network), routed)
+        limits.unionByName(reached.where("open").select("origin", "cost"), allowMissingColumns=True)
+        .groupBy("origin")
+        .agg(F.max("limit").alias("limit"), (F.min("cost") < F.max("limit")).eqNullSafe(True).alias("searching"))
     )
 
 
-class _Step(NamedTuple):
-    """How a search reached a junction. At its sources there is no link."""
-
-    metres: float
-    previous: str
-    link: str
-
-
-_Tree = dict[str, _Step]
-_Prices = dict[str, float]
-
-
-class _Network:
-    """The links of one task, as a graph of junctions."""
-
-    def __init__(self, links: pd.DataFrame):
-        self._links = {link.link_id: link for link in links.sort_values("link_id").itertuples()}
-        self._ways, places = defaultdict(list), defaultdict(dict)
-        for link in self._links.values():
-            self._ways[link.tail].append((link.link_id, link.head, link.metres))
-            self._ways[link.head].append((link.link_id, link.tail, link.metres))
-            for mode in (None, *link.modes):
-                places[mode][link.tail] = link.tail_lon, link.tail_lat
-                places[mode][link.head] = link.head_lon, link.head_lat
-        self._places = {mode: (list(at), np.array(list(at.values())).T) for mode, at in places.items()}
-
-    def route(self, request) -> tuple[list[str] | None, bool | None]:
-        """A path of the known length if there is one, else the shortest."""
-        mode = None if pd.isna(request.travel_mode) else request.travel_mode
-        begun, metres = [], request.metres
-        if pd.isna(request.from_link):
-            entries = self._near(request.start_lon, request.start_lat, mode)
-        elif first := self._links.get(request.from_link):
-            entries = {first.head if request.from_forward else first.tail: 0.0}
-            begun, metres = [first.link_id], metres - first.metres
-        else:
-            return None, None
-        exits = self._near(request.end_lon, request.end_lat, mode)
-        fitting = self._of_length(entries, exits, metres) if metres > -_LENGTH_TOLERANCE_M else None
-        rest = self._shortest(entries, exits) if fitting is None else fitting
-        return (begun + rest, fitting is not None) if rest is not None and begun + rest else (None, None)
-
-    def _near(self, lon: float, lat: float, mode: str | None) -> _Prices:
-        if pd.isna(lon) or mode not in self._places:
-            return {}
-        names, (lons, lats) = self._places[mode]
-        away = np.hypot((lons - lon) * np.cos(np.radians(lat)), lats - lat) * _METRES_PER_DEGREE
-        closest = np.argsort(away, kind="stable")[:_ACCESS_JUNCTIONS]
-        return {names[at]: away[at] * _OFF_NETWORK_PRICE for at in closest}
-
-    def _of_length(self, entries: _Prices, exits: _Prices, metres: float) -> list[str] | None:
-        """Of the shortest ways through any one junction, the one of this length that lies nearest the ends.
-
-        Such ways are the usual model of the alternatives that travellers consider. If only one end is
-        known, they stop at that junction.
-        """
-        outward, inward = (
-            [(price, self._search({junction: 0.0}, metres)) for junction, price in side.items()]
-            for side in (entries, exits)
-        )
-        if outward and inward:
-            ways = (
-                (price + exit_price, there[via].metres + back[via].metres, via, there, back)
-                for price, there in outward
-                for exit_price, back in inward
-                for via in there.keys() & back.keys()
-                if there[via].link != back[via].link or not there[via].link
-            )
-        elif outward:
-            ways = ((price, tree[end].metres, end, tree, {}) for price, tree in outward for end in tree)
-        else:
-            ways = ((price, tree[start].metres, start, {}, tree) for price, tree in inward for start in tree)
-        fitting = [
-            (price, _links_back(there, via)[::-1] + _links_back(back, via))
-            for price, length, via, there, back in ways
-            if abs(length - metres) <= _LENGTH_TOLERANCE_M
-        ]
-        return min(fitting)[1] if fitting else None
-
-    def _shortest(self, entries: _Prices, exits: _Prices) -> list[str] | None:
-        tree = self._search(exits, wanted=set(entries))
-        reached = [(price + tree[entry].metres, entry) for entry, price in entries.items() if entry in tree]
-        return _links_back(tree, min(reached)[1]) if reached else None
-
-    def _search(self, sources: _Prices, within: float = math.inf, wanted: set[str] | None = None) -> _Tree:
-        """Dijkstra's search, up to a distance or until the wanted junctions are reached."""
-        queue = sorted((_Step(price, junction, ""), junction) for junction, price in sources.items())
-        tree: _Tree = {}
-        while queue and not (wanted is not None and wanted <= tree.keys()):
-            step, junction = heapq.heappop(queue)
-            if junction not in tree and step.metres <= within + _LENGTH_TOLERANCE_M:
-                tree[junction] = step
-                for link, onward, metres in self._ways[junction]:
-                    if onward not in tree:
-                        heapq.heappush(queue, (_Step(step.metres + metres, junction, link), onward))
-        return tree
-
-
-def _links_back(tree: _Tree, junction: str) -> list[str]:
-    """The links from a junction back to the source of a search."""
-    links = []
-    while junction in tree and tree[junction].link:
-        links.append(tree[junction].link)
-        junction = tree[junction].previous
-    return links
-
-
-@runs_in_tasks
-def _route_all(requests: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    network = _Network(links)
-    found = [network.route(request) for request in requests.itertuples()]
-    return requests.assign(path=[path for path, _ in found], fits=[fits for _, fits in found])
+def _jumps(shortest: DataFrame) -> list[DataFrame]:
+    """For 1, 2, 4, ... ways: how many ``paths`` of so many lead from a source to a target, in each origin's search."""
+    jumps, jump = [], shortest.select("origin", "source", "target", F.lit(1.0).alias("paths"))
+    while True:
+        merged = jump.groupBy("origin", "source", "target").agg(F.sum("paths").alias("paths"))
+        jump, (count,) = checkpointed_with(merged, F.count("*"))
+        if not count:
+            return jumps
+        jumps.append(jump)
+        first, second = jump.toDF("origin", "source", "via", "paths"), jump.toDF("origin", "via", "target", "onward")
+        jump = first.join(second, ["origin", "via"]).withColumn("paths", F.col("paths") * F.col("onward"))
+
+
+def _carried(amounts: DataFrame, jumps: Sequence[DataFrame], start: str, end: str) -> DataFrame:
+    """Add each ``node``'s ``amount`` to every node beyond it, once for each path between the two.
+
+    A path's number of ways is a sum of distinct powers of two, so each jump is either taken once or not.
+    """
+    keys = amounts.drop("amount").columns
+    for jump in jumps:
+        jumping = amounts.withColumnRenamed("node", start).join(jump, ["origin", start])
+        landed = jumping.withColumns({"node": F.col(end), "amount": F.col("amount") * F.col("paths")})
+        both = amounts.union(landed.select(amounts.columns))
+        amounts = checkpointed(both.groupBy(keys).agg(F.sum("amount").alias("amount")))
+    return amounts
