@@ -37,6 +37,8 @@ from tripmill.plans import (
     stays_sql,
     trips,
     trips_sql,
+    visits,
+    visits_sql,
     zones,
     zones_sql,
 )
@@ -130,6 +132,8 @@ STATED_IN_SQL = {
     upserts.cell_history: cells_sql.CELL_HISTORY,
     upserts.cell_registry_upsert: cells_sql.CELL_REGISTRY,
     upserts.late_trips_merge: trips_sql.CURRENT_TRIPS,
+    visits.agent_places: visits_sql.RANKED_PLACES,
+    visits.stay_contacts: visits_sql.DAILY_CONTACTS,
     zones.zone_adjacency: zones_sql.BORDERING_SA1S,
 }
 
