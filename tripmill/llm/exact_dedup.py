@@ -20,6 +20,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise the store of every partition reserves megabytes of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 _DOCUMENTS = "doc_id long, text string"
@@ -136,10 +138,7 @@ class ExactDeduplicator:
         reader = self._spark.readStream.schema(_DOCUMENTS).option("maxFileAge", "36500d")
         if self._files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        parent, slash, name = self._source.rpartition("/")
-        # A stream cannot start on a single file, but it can on a pattern that matches one.
-        is_folder = Files(self._spark, self._source).is_folder()
-        return reader.parquet(self._source if is_folder else f"{parent}{slash}{{{name}}}")
+        return reader.parquet(Files(self._spark, self._source).as_stream_source())
 
     def _store(self, batch: DataFrame, version: int) -> None:
         """Log a batch, and note each digest under which its texts differ from each other or from the first."""
