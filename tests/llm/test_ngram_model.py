@@ -91,6 +91,13 @@ def test_held_out_texts_are_far_likelier_than_under_unigrams(model):
     assert sum(row["score"] for row in held_out) > 0.9 * sum(row["unigram_score"] for row in held_out)
 
 
+def test_counts_that_go_through_two_levels_of_relays_give_the_same_scores(spark, model):
+    sizes = {"block_tokens": 1500, "fan_out": 4}
+    relayed = InterpolatedModel(frame(spark, corpus()), F.col("doc_id") >= 80, deleted_one_in=4, **sizes)
+    assert relayed.totals == model.totals
+    assert_same_rows(tuples(relayed.scores()), tuples(model.scores()))
+
+
 def test_with_nothing_to_learn_from_all_scores_are_zero(spark):
     scores = InterpolatedModel(frame(spark, [(1, "a b"), (2, None)]), F.lit(False), order=2).scores()
     assert_same_rows(tuples(scores), [(1, False, 3, 0, 0.0, 0.0), (2, False, 1, 0, 0.0, 0.0)])

@@ -1,9 +1,6 @@
 """The count over a whole corpus of every n-gram, brought to each place where it occurs.
 
-A row per token would shuffle many times the corpus. So documents are gathered in blocks, and a block
-sends each of its distinct n-grams once, in a packed array per shard of the hash range. A shard sums what
-all blocks have counted, and answers each block with the totals in the order in which it asked. The most
-frequent n-gram thus costs one number per block, and no table of counts is broadcast or collected.
+Documents are gathered in blocks, each of which counts its own n-grams and asks for their totals.
 
 N-grams are known by 64-bit hashes. Among 10^13 of them, one in two million shares its count with another.
 """
@@ -17,20 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.batches import slices, word_hashes
+from tripmill.llm.compressing import packed, packed_ascending, unpacked, unpacked_ascending
 from tripmill.llm.corpus import doc_id, finished_pass, text_bytes
+from tripmill.llm.hash_totals import QUESTIONS, answered, questions, totals_in
 from tripmill.sources.scratch import checkpointed
 
 # The roles of documents. Deleted ones are counted too, but can be set against the counts of the rest.
 COUNTED, DELETED, SCORED_ONLY = range(3)
 
 _BLOCKS = "role long, doc_ids array<long>, n_tokens long, lengths binary, vocabulary binary, codes binary"
-_QUESTIONS = "shard long, block long, role long, ngrams binary, counts binary"
-_ANSWERS = "shard long, block long, role long, totals binary, undeleted binary, types long, undeleted_types long"
 
 # No word is empty.
 _END = b""
@@ -59,35 +55,37 @@ class Evidence(NamedTuple):
 class NgramCounts:
     """Counts n-grams up to an order. A task holds one block, or one shard of about as many n-grams."""
 
-    def __init__(self, docs: DataFrame, role: Column, order: int, block_tokens: int = 1_000_000):
+    def __init__(self, docs: DataFrame, role: Column, order: int, block_tokens: int = 1_000_000, fan_out: int = 1000):
         texts = docs.select(role.alias("role"), doc_id(), text_bytes())
         blocks = texts.mapInArrow(partial(_gather_blocks, block_tokens), _BLOCKS)
         self._blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
         sizes = self._blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()
         documents, tokens = (defaultdict(int, {size[0]: size[at] for size in sizes}) for at in (1, 2))
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(math.ceil(sum(tokens.values()) / block_tokens), partitions)
-        answers = [self._answered(length, shards) for length in range(1, order + 1)]
+        shards = max(math.ceil(sum(tokens.values()) / block_tokens), min(partitions, fan_out))
+        answers = [self._answered(length, shards, fan_out) for length in range(1, order + 1)]
         self._answers = reduce(DataFrame.union, answers)
-        types, undeleted_types = answers[0].agg(F.sum("types"), F.sum("undeleted_types")).first()
+        types, undeleted_types = answers[0].agg(F.sum("distinct"), F.sum("second_distinct")).first()
         self.totals = Totals(documents[COUNTED] + documents[DELETED], tokens[COUNTED] + tokens[DELETED], types or 0)
         self.totals_without_deleted = Totals(documents[COUNTED], tokens[COUNTED], undeleted_types or 0)
 
     def per_block(self, function: Callable[[Evidence], pa.Table], schema: str) -> DataFrame:
         """The rows that a function makes of each block, set against all counts."""
-        answers = self._answers.select("block", "order", "shard", "totals")
+        answers = self._answers.select("asker", "order", "shard", "totals")
         return _with_evidence(self._blocks, answers, self.totals, function, schema)
 
     def per_deleted_block(self, function: Callable[[Evidence], pa.Table], schema: str) -> DataFrame:
         """The same for the deleted documents, set against the counts without them."""
-        blocks, answers = (rows.where(F.col("role") == DELETED) for rows in (self._blocks, self._answers))
-        answers = answers.select("block", "order", "shard", F.col("undeleted").alias("totals"))
-        return _with_evidence(blocks, answers, self.totals_without_deleted, function, schema)
+        blocks = self._blocks.where(F.col("role") == DELETED)
+        answers = self._answers.selectExpr("asker", "order", "shard", "second_totals AS totals")
+        wanted = answers.where(F.length("totals") > 0)
+        return _with_evidence(blocks, wanted, self.totals_without_deleted, function, schema)
 
-    def _answered(self, order: int, shards: int) -> DataFrame:
-        questions = self._blocks.drop("doc_ids").mapInArrow(partial(_ask, order, shards), _QUESTIONS)
-        answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
-        return finished_pass(answers.withColumn("order", F.lit(order)))
+    def _answered(self, order: int, shards: int, fan_out: int) -> DataFrame:
+        def ask(count: int) -> DataFrame:
+            return self._blocks.drop("doc_ids").mapInArrow(partial(_ask, order, count), QUESTIONS)
+
+        return finished_pass(answered(ask, shards, fan_out).withColumn("order", F.lit(order)))
 
 
 def _gather_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,17 +109,17 @@ def _block(role: int, doc_ids: tuple[int | None, ...], tokens: tuple[np.ndarray,
             "role": [role],
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "n_tokens": [len(codes)],
-            "lengths": [_packed(np.array(list(map(len, tokens))))],
-            "vocabulary": [_packed_ascending(vocabulary)],
-            "codes": [_packed(codes)],
+            "lengths": [packed(np.array(list(map(len, tokens))))],
+            "vocabulary": [packed_ascending(vocabulary)],
+            "codes": [packed(codes)],
         }
     )
 
 
 def _ngrams(block: dict) -> Iterator[np.ndarray]:
     """For order 1, 2 and so on, the hash of the n-gram that ends at each token."""
-    lengths = _unpacked(block["lengths"])
-    ngrams = tokens = _unpacked_ascending(block["vocabulary"])[_unpacked(block["codes"])]
+    lengths = unpacked(block["lengths"])
+    ngrams = tokens = unpacked_ascending(block["vocabulary"])[unpacked(block["codes"])]
     while True:
         yield ngrams
         contexts = _preceding(ngrams, lengths, _START) * _MULTIPLIER
@@ -136,39 +134,11 @@ def _preceding(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.nda
 
 
 def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The second count of an n-gram leaves out the deleted documents."""
     for block in (block for batch in slices(batches) for block in batch.to_pylist()):
         ngrams, counts = np.unique(next(islice(_ngrams(block), order - 1, None)), return_counts=True)
-        asked, firsts = np.unique((ngrams >> 32) * np.uint64(shards) >> 32, return_index=True)
-        yield pa.record_batch(
-            {
-                "shard": asked.astype(np.int64),
-                "block": np.full(len(asked), block["block"]),
-                "role": np.full(len(asked), block["role"]),
-                "ngrams": list(map(_packed_ascending, np.split(ngrams, firsts[1:]))),
-                "counts": list(map(_packed, np.split(counts, firsts[1:]))),
-            }
-        )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's answers. The first of them also tells how many different n-grams the shard has counted."""
-    asked = list(map(_unpacked_ascending, questions["ngrams"].to_pylist()))
-    sizes, roles = list(map(len, asked)), questions["role"].to_numpy()
-    counts = np.concatenate(list(map(_unpacked, questions["counts"].to_pylist())))
-    numbers = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    totals, undeleted = (
-        np.bincount(numbers, counts * np.repeat(included, sizes)).astype(np.int64)
-        for included in (roles != SCORED_ONLY, roles == COUNTED)
-    )
-    of_blocks = np.split(numbers, np.cumsum(sizes)[:-1])
-    is_first = np.arange(len(asked)) == 0
-    answers = {
-        "totals": [_packed(totals[own]) for own in of_blocks],
-        "undeleted": [_packed(undeleted[own]) if role == DELETED else b"" for own, role in zip(of_blocks, roles)],
-        "types": is_first * np.count_nonzero(totals),
-        "undeleted_types": is_first * np.count_nonzero(undeleted),
-    }
-    return pa.table({name: questions[name] for name in ("shard", "block", "role")} | answers)
+        counts = np.outer([block["role"] != SCORED_ONLY, block["role"] == COUNTED], counts)
+        yield from questions(block["block"], block["role"] == DELETED, ngrams, counts, shards).to_batches()
 
 
 def _with_evidence(
@@ -177,43 +147,16 @@ def _with_evidence(
     def apply(block: pa.Table, own_answers: pa.Table) -> pa.Table:
         return function(_evidence(block.to_pylist()[0], own_answers, totals))
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(apply, schema)
 
 
 def _evidence(block: dict, answers: pa.Table, totals: Totals) -> Evidence:
-    """Shards divide the hashes into ranges, so their answers line up with the block's sorted n-grams."""
-    by_order = defaultdict(list)
-    for answer in answers.sort_by("shard").to_pylist():
-        by_order[answer["order"]].append(_unpacked(answer["totals"]))
+    orders = answers["order"].to_numpy()
     counts = [
-        np.concatenate(by_order.pop(order))[np.unique(ngrams, return_inverse=True)[1]]
-        for order, ngrams in zip(sorted(by_order), _ngrams(block))
+        totals_in(answers.filter(orders == order))[np.unique(ngrams, return_inverse=True)[1]]
+        for order, ngrams in zip(np.unique(orders), _ngrams(block))
     ]
-    lengths = _unpacked(block["lengths"])
+    lengths = unpacked(block["lengths"])
     contexts = [np.broadcast_to(totals.tokens, len(counts[0]))]
     contexts += [_preceding(shorter, lengths, totals.documents) for shorter in counts[:-1]]
     return Evidence(block["role"], pa.array(block["doc_ids"], pa.int64()), lengths, counts, contexts)
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 up, compressed by byte planes: the high bytes of small numbers take no room."""
-    width = max(math.ceil(int(numbers.max()).bit_length() / 8), 1)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<i8").ravel()
-
-
-def _packed_ascending(hashes: np.ndarray) -> bytes:
-    """The first hash in full, then the gaps, which are shorter."""
-    return hashes[:1].astype("<u8").tobytes() + _packed(np.diff(hashes, prepend=hashes[0]))
-
-
-def _unpacked_ascending(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, "<u8", 1) + np.cumsum(_unpacked(packed[8:]).view(np.uint64))
