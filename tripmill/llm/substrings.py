@@ -64,18 +64,20 @@ def remove_repeated_passages(
     texts = docs.select(document_key(), text_bytes())
     originals, stride = _originals(texts)
 
-    placed = texts.join(originals, "key").select("text", "base")
-    anchors = expanded(placed, windows.anchors, "anchor long, location long")
+    def texts_with(known: DataFrame, how: str = "inner") -> DataFrame:
+        """Only what is known of the texts, a few bits to a word, is held for the join. Texts are not sorted."""
+        return texts.join(known.hint("shuffle_hash"), "key", how)
+
+    anchors = expanded(texts_with(originals).select("text", "base"), windows.anchors, "anchor long, location long")
     unique = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("location").alias("location"))
-    originals = _with_marks(originals, unique.where("n = 1"), stride, "unique_anchors")
+    originals = finished_pass(_with_marks(originals, unique.where("n = 1"), stride, "unique_anchors"))
 
-    placed = texts.join(originals, "key").select("text", "base", "unique_anchors")
+    # Extending and cutting are one plan, so they read the same shuffle of the texts.
+    placed = texts_with(originals).select("text", "base", "unique_anchors")
     extended = expanded(placed, windows.extensions, "high long, low long, location long")
     firsts = extended.groupBy("high", "low").agg(F.min("location").alias("location"))
-    originals = _with_marks(originals, firsts, stride, "first_windows")
-
     inputs = ["text", "unique_anchors", "first_windows"]
-    judged = texts.join(originals, "key", "left").select("key.doc_id", *inputs)
+    judged = texts_with(_with_marks(originals, firsts, stride, "first_windows"), "left").select("key.doc_id", *inputs)
     cleaned = with_computed(judged, partial(_without_repeats, windows), inputs, _CLEANED)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
@@ -103,7 +105,7 @@ def _with_marks(originals: DataFrame, marked: DataFrame, stride: int, name: str)
     marks = runs.groupBy(((F.col("run") - own_run) * 64).alias("base")).agg(
         F.collect_list(F.struct(own_run.alias("run"), "bits")).alias(name)
     )
-    return finished_pass(originals.join(marks, "base", "left"))
+    return originals.join(marks, "base", "left")
 
 
 class _Windows:
