@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import frame, odd_documents, prose, words_of
-from tripmill.llm.quality import QualityFilter, best_bin_prior
+from tripmill.llm.pu_learning import best_bin_prior
+from tripmill.llm.quality import QualityFilter
 
 GOOD, ALL = 700, 1000
 
@@ -59,6 +60,18 @@ def test_the_accepted_rows_are_those_that_score_well(spark, fitted):
     assert tuples(accepted, "doc_id") == tuples(fitted.scores().where("score >= 0.5"), "doc_id")
 
 
+def test_texts_of_one_shape_are_told_apart_by_their_words(spark):
+    texts = [prose(number, 80, vocabulary=60).replace("w", "wv"[number >= GOOD]) for number in range(ALL)]
+    scores = dict(tuples(QualityFilter(frame(spark, list(enumerate(texts))), ids(spark, range(300))).scores()))
+    assert np.mean([(scores[number] >= 0.5) == (number < GOOD) for number in range(300, ALL)]) >= 0.98
+
+
+def test_the_fit_does_not_depend_on_the_layout_of_the_rows(spark, fitted):
+    docs = frame(spark, [*odd_documents(), *((number, text(number)) for number in reversed(range(ALL)))])
+    again = QualityFilter(docs.repartition(5), ids(spark, range(300)), sample_rows=400)
+    assert_same_rows(tuples(again.scores()), tuples(fitted.scores()))
+
+
 def test_without_trusted_documents_all_with_words_are_accepted(spark):
     accepted = QualityFilter(frame(spark, odd_documents()), ids(spark, [])).accepted()
     assert Counter(tuples(accepted, "doc_id", "text")) == Counter(r for r in odd_documents() if words_of(r[1]))

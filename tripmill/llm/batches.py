@@ -50,6 +50,17 @@ def expanded(rows: DataFrame, function: Callable, outputs: str) -> DataFrame:
     return rows.mapInArrow(expand, outputs)
 
 
+def summed(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: int | tuple) -> np.ndarray:
+    """The sum over all batches of an array of fixed shape. Only that one array comes back from the cluster."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(function, slices(batches)), np.zeros(shape)).ravel()
+        yield pa.record_batch({"at": np.flatnonzero(total), "value": total[total != 0]})
+
+    at, values = map(np.asarray, rows.mapInArrow(add, "at long, value double").groupBy("at").sum("value").toArrow())
+    return np.bincount(at, values, np.prod(shape)).reshape(shape)
+
+
 def _results(batch: pa.RecordBatch, function: Callable) -> Iterator[tuple]:
     return zip(*map(function, *(column.to_pylist() for column in batch.columns)))
 

@@ -1,40 +1,17 @@
-"""A quality classifier that learns from trusted documents and unlabelled ones, with no bad examples.
+"""A quality classifier that learns from trusted documents and unlabelled ones, with no bad examples."""
 
-If a share p of all documents is good, then the loss on the bad ones is the loss on all, less p times
-that on the trusted. A flexible model can drive this estimate below zero by memorising the trusted
-documents, so it is held at zero (Kiryo et al., 2017). The share p is estimated by best-bin estimation
-(Garg et al., 2021).
-"""
-
-import math
-from collections.abc import Callable
-from typing import NamedTuple
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.batches import with_computed
-from tripmill.llm.corpus import doc_id, document_key, keyed_rows, rows_without, text_bytes
-from tripmill.llm.text_features import FEATURES, text_features
-from tripmill.operators.hot_keys import splittable_join
+from tripmill.llm.corpus import doc_id, document_key, join_side, keyed_rows, rows_without, text_bytes
+from tripmill.llm.pu_learning import Fit, fit_positive_unlabelled
+from tripmill.llm.text_features import LEAST_SCALES, text_features
 from tripmill.sources.scratch import checkpointed
 
-_STEPS = 300
-_STEP_SIZE = 0.1
-_RIDGE = 4.0
-# A feature that hardly varies is not blown up to the scale of the others.
-_LEAST_SCALE = 0.05
-_SCORE_BINS = 1000
-_BOUND_FAILURE_CHANCE = 0.1
-
-
-class QualityModel(NamedTuple):
-    """A logistic model over ``FEATURES``, and the estimated share of good documents behind it."""
 
-    coefficients: tuple[float, ...] = (0.0,) * len(FEATURES)
-    intercept: float = 0.0
-    prior: float | None = None
+class QualityModel(Fit):
+    """A logistic model over ``text_features``. Its ``prior`` is the estimated share of good documents."""
 
     def score(self) -> Column:
         """From 0 to 1, for rows with ``features``."""
@@ -49,8 +26,9 @@ class QualityModel(NamedTuple):
 class QualityFilter:
     """Scores all documents by a model that it fits to them and to the ``doc_id`` values in ``trusted``.
 
-    Scores depend on whole texts alone. The weights are fitted on at most ``sample_rows`` trusted documents
-    and as many of all documents, drawn by hash. Feature scales and the prior are measured on all.
+    Scores depend on whole texts alone. Feature scales, the prior and the risk are measured on all documents,
+    the risk ``passes`` times. The steps in between are taken on at most ``sample_rows`` trusted documents and
+    as many of all, drawn by hash.
 
     Null texts and those without words score 0 and are not learned from. Without any trusted text there is
     nothing to learn, and all others score 0.5 and are accepted. Null ids are never trusted, an id that is
@@ -58,16 +36,20 @@ class QualityFilter:
     score. No documents give no rows, and further columns pass through.
     """
 
-    def __init__(self, docs: DataFrame, trusted: DataFrame, sample_rows: int = 30_000):
-        featured = _featured(docs).withColumn("doc_id", F.col("key.doc_id"))
-        marked = trusted.select(doc_id()).distinct().withColumn("trusted", F.lit(True))
+    def __init__(self, docs: DataFrame, trusted: DataFrame, sample_rows: int = 10_000, passes: int = 3):
+        if min(sample_rows, passes) < 1:
+            raise ValueError("learning needs a sample and a pass")
+        marked = join_side(trusted.select(doc_id()).distinct())
+        examples = _featured(docs).join(marked, F.col("key.doc_id") == F.col("doc_id"), "left")
+        positive, lot = F.col("doc_id").isNotNull().alias("positive"), F.xxhash64("key").alias("lot")
         self._docs = docs
-        self._examples = checkpointed(splittable_join(featured, marked, ["doc_id"], "left"))
-        self.model = _fitted(self._examples.dropna(subset="features"), sample_rows)
+        self._examples = checkpointed(examples.select("key", "features", positive, lot))
+        learned_from = self._examples.dropna(subset="features")
+        self.model = QualityModel(*fit_positive_unlabelled(learned_from, LEAST_SCALES, sample_rows, passes))
 
     def scores(self) -> DataFrame:
         """Per row: ``doc_id`` and ``score``."""
-        return self._examples.select("doc_id", self.model.score())
+        return self._examples.select("key.doc_id", self.model.score())
 
     def accepted(self, threshold: float = 0.5) -> DataFrame:
         """The rows that score at least the threshold, with all their columns."""
@@ -77,87 +59,3 @@ class QualityFilter:
 def _featured(docs: DataFrame) -> DataFrame:
     texts = docs.select(document_key(), text_bytes())
     return with_computed(texts, text_features, ["text"], "features array<float>")
-
-
-def _fitted(examples: DataFrame, sample_rows: int) -> QualityModel:
-    values = [F.col("features")[at] for at in range(len(FEATURES))]
-    n_all, n_trusted, means, deviations = examples.agg(
-        F.count("*"), F.count("trusted"), F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))
-    ).first()
-    if not n_trusted:
-        return QualityModel()
-    scales = np.maximum(deviations, _LEAST_SCALE)
-
-    def inputs(rows: DataFrame, count: int) -> np.ndarray:
-        scaled = (_sample(rows, count, sample_rows) - means) / scales
-        return np.column_stack([scaled, np.ones(len(scaled))])
-
-    def unscaled(weights: np.ndarray, prior: float | None = None) -> QualityModel:
-        coefficients = weights[:-1] / scales
-        return QualityModel(tuple(coefficients.tolist()), float(weights[-1] - coefficients @ means), prior)
-
-    positive, unlabelled = inputs(examples.where("trusted"), n_trusted), inputs(examples, n_all)
-    likeness = unscaled(_minimised(_telling_apart, positive, unlabelled)).score()
-    bins = examples.groupBy(F.floor(likeness * _SCORE_BINS)).agg(F.count("trusted"), F.count("*"))
-    prior = best_bin_prior(np.array(sorted(bins.collect(), reverse=True))[:, 1:])
-    return unscaled(_minimised(_non_negative_risk(prior), positive, unlabelled), prior)
-
-
-def _sample(rows: DataFrame, count: int, size: int) -> np.ndarray:
-    """The features of the rows with the least hashes. Tasks first drop rows that are far from making it."""
-    lots = rows.select("features", (F.pmod(F.xxhash64("key"), F.lit(2**53)) / 2**53).alias("lot"))
-    drawn = lots.where(F.col("lot") < 2 * size / count).orderBy("lot").limit(size).toArrow()
-    if drawn.num_rows < min(size, count):
-        drawn = lots.orderBy("lot").limit(size).toArrow()
-    return drawn["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-
-
-def best_bin_prior(bins: np.ndarray) -> float:
-    """The share of good documents, from counts of trusted and of all documents in bins of falling score.
-
-    Above any score, the share of all documents over that of the trusted is at least the prior, and equals
-    it where no bad document is. The score is taken at which this ratio has the least upper confidence bound.
-    """
-    totals = bins.sum(axis=0)
-    shares = bins.cumsum(axis=0) / totals
-    trusted, everything = shares[shares[:, 0] > 0].T
-    slack = np.sqrt(math.log(4 / _BOUND_FAILURE_CHANCE) / (2 * totals)).sum()
-    best = np.argmin((everything + slack) / trusted)
-    return min(float(everything[best] / trusted[best]), 1.0)
-
-
-# Takes the scores of the positive and the unlabelled rows, and gives a risk's slope in each row's logit.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
-
-def _telling_apart(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic loss as if all unlabelled documents were bad."""
-    return positive - 1, unlabelled
-
-
-def _non_negative_risk(prior: float) -> Slopes:
-    """Under the sigmoid loss, which is a row's score if it is taken as bad, and the rest to 1 if as good."""
-
-    def slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        of_positive, of_unlabelled = prior * positive * (1 - positive), unlabelled * (1 - unlabelled)
-        if unlabelled.mean() < prior * positive.mean():
-            return -of_positive, np.zeros_like(unlabelled)
-        return -2 * of_positive, of_unlabelled
-
-    return slopes
-
-
-def _minimised(slopes: Slopes, positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """The weights that Adam reaches, under a ridge penalty that fades as there are more positives."""
-    weights, momentum, energy = np.zeros((3, positive.shape[1]))
-    ridge = np.append(np.full(len(FEATURES), _RIDGE / len(positive)), 0)
-    for step in range(1, _STEPS + 1):
-        scores = ((1 + np.tanh(rows @ weights / 2)) / 2 for rows in (positive, unlabelled))
-        of_positive, of_unlabelled = slopes(*scores)
-        gradient = of_positive @ positive / len(positive) + of_unlabelled @ unlabelled / len(unlabelled)
-        gradient += ridge * weights
-        momentum = 0.9 * momentum + 0.1 * gradient
-        energy = 0.99 * energy + 0.01 * gradient**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
-        weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
-    return weights

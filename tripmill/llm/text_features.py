@@ -1,4 +1,4 @@
-"""What a classifier sees of a text: its characters, words, lines and repeats, in no particular language."""
+"""What a classifier sees of a text, in no particular language: its shape, and a sketch of its vocabulary."""
 
 import math
 import string
@@ -23,7 +23,10 @@ _SHORT_WORD_BYTES = 3
 _SHORT_LINE_BYTES = 30
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-FEATURES = (
+# Each word adds to or takes from one bucket by its hash, which keeps similar vocabularies close.
+_WORD_BUCKETS = 64
+
+SHAPE_FEATURES = (
     *_CHARACTER_KINDS,
     "short_words",
     "commonest_word",
@@ -36,16 +39,19 @@ FEATURES = (
     "log_word_bytes",
 )
 
+# A feature that hardly varies is not blown up to the scale of the others, nor are the many word buckets.
+LEAST_SCALES = np.repeat([0.05, 0.5], [len(SHAPE_FEATURES), _WORD_BUCKETS])
+
 
 def text_features(text: bytes) -> tuple[np.ndarray | None]:
-    """The values of ``FEATURES`` over the whole text, or None if it has no words. Most are shares."""
+    """The ``SHAPE_FEATURES`` of the whole text, mostly shares, and then its word buckets. None without words."""
     words = text.lower().split()
     if not words:
         return (None,)
     lines = list(filter(None, map(bytes.strip, text.splitlines())))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     hashes = word_hashes(words)
-    word_counts = np.unique(hashes, return_counts=True)[1]
+    vocabulary, word_counts = np.unique(hashes.view(np.int64), return_counts=True)
     triples = np.sort((hashes[:-2] * _MULTIPLIER + hashes[1:-1]) * _MULTIPLIER + hashes[2:])
     of_words = (
         np.count_nonzero(lengths <= _SHORT_WORD_BYTES),
@@ -65,4 +71,5 @@ def text_features(text: bytes) -> tuple[np.ndarray | None]:
         math.log(len(words)),
         math.log(lengths.mean()),
     ]
-    return (np.array(features, np.float32),)
+    signed = np.sign(vocabulary) * np.sqrt(word_counts / len(words))
+    return (np.append(features, np.bincount(vocabulary % _WORD_BUCKETS, signed, _WORD_BUCKETS)).astype(np.float32),)
