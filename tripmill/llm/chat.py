@@ -51,7 +51,8 @@ class ChatFormat:
         """
         role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
         turn = F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn").cast("long"), role, text)
-        ordered = turns.select(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"), turn.alias("turn"))
+        key = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
+        ordered = turns.select(key.alias("key"), turn.alias("turn"))
         in_parts = HotKeys(ordered, "key", turns_per_part).apply(
             ordered,
             whole=lambda ordinary: ordinary.withColumn("part", F.lit(None).cast("long")),
