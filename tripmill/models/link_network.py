@@ -12,7 +12,7 @@ from tripmill.functions import routes
 from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.geometry import great_circle_m, is_real_position
 from tripmill.functions.text import as_column, empty_to_null, label
-from tripmill.operators.components import connected_components
+from tripmill.operators.components import component_labels
 from tripmill.plans.legs import unpack_legs
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
@@ -67,7 +67,7 @@ def observed_network(trips: DataFrame) -> Network:
             *(F.sum(weight * F.col(axis)).alias(axis) for axis in ("lon", "lat")),
         )
     )
-    junctions = checkpointed(connected_components(passes.select("node", "other")).select("node", "component"))
+    junctions = component_labels(passes.select("node", "other"))
     links, (usual_length,) = checkpointed_with(
         passes.dropna(subset="link_id")
         .groupBy("link_id")

@@ -13,7 +13,7 @@ from tripmill.models.link_network import Network, centimetres, layer_of, observe
 from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.nearest import with_nearest_sites
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key
-from tripmill.operators.routing import connected_pairs, path_trees, search, trace_paths
+from tripmill.operators.routing import connected_pairs, path_trees, search, shortcuts, trace_paths
 from tripmill.plans.legs import unpack_legs
 from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
@@ -162,7 +162,7 @@ def _plausible_paths(requests: DataFrame, network: Network) -> DataFrame:
     pair, radius = ["origin", "destination"], F.col("radius") + _LENGTH_TOLERANCE_CM
     around = requests.select(F.explode(F.array(*pair)).alias("origin"), radius.alias("radius")).dropna()
     between = connected_pairs(requests.select(pair).distinct(), network.ways)
-    costs = search(network.ways, between.unionByName(around, allowMissingColumns=True))
+    costs = search(shortcuts(network.ways), between.unionByName(around, allowMissingColumns=True))
     trees = path_trees(costs, network.ways)
     arrivals = costs.toDF("origin", "target", "cost").join(trees, ["origin", "target", "cost"], "left")
     outward, inward = (

@@ -9,30 +9,37 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.tasks import runs_in_tasks
-from tripmill.sources.scratch import checkpointed
+from tripmill.sources.scratch import checkpointed_with
 
 _EDGES_PER_CHUNK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named by its least node, and that component's ``size``.
+    """The ``component_labels`` of the nodes, each with the ``size`` of its component."""
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return splittable_join(labels, sizes, ["component"]).select("node", "component", "size")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, which is named by its least node.
 
     ``edges`` has two columns of one type, without nulls. A node alone is given as an edge to itself.
 
     In each pass, edges are shuffled to both their ends, and every task replaces the edges it holds
     by a star around the least node of each piece it can see. This at least halves the length of
     every path, so passes grow with the logarithm of the diameter. A task needs no node's edges in
-    full, which lets Spark split a hub's edges over many tasks.
+    full, which lets Spark split a hub's edges over many tasks, and it names one centre for a node.
     """
-    links = edges.toDF("node", "component").distinct()
+    links = edges.toDF("node", "component")
     both_ways = F.stack(F.lit(2), "node", "component", "component", "node").alias(*links.columns)
-    while True:
+    undecided = True
+    while undecided:
         gathered = links.select(both_ways).hint("rebalance", "node")
-        links = checkpointed(gathered.mapInPandas(_to_stars, gathered.schema).distinct())
-        if links.groupBy("node").count().where("count > 1").isEmpty():
-            break
-    sizes = links.groupBy("component").agg(F.count("*").alias("size"))
-    return splittable_join(links, sizes, ["component"]).select("node", "component", "size")
+        centres = gathered.mapInPandas(_to_stars, gathered.schema).groupBy("node").agg(F.collect_set("component"))
+        centres, (undecided,) = checkpointed_with(centres.toDF("node", "all"), F.count_if(F.size("all") > 1))
+        links = centres.select("node", F.explode("all").alias("component"))
+    return links
 
 
 @runs_in_tasks

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.clock import epoch_seconds, seconds_between
 from tripmill.functions.geometry import chord_m, space_coordinates
 from tripmill.functions.grids import grid_line, grid_lines
-from tripmill.operators.components import connected_components
+from tripmill.operators.components import component_labels
 from tripmill.operators.hot_keys import PARTS, HotKeys, splittable_join
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
@@ -39,9 +39,9 @@ def with_clusters(points: DataFrame, owner: str, metres: float) -> DataFrame:
     reach = chord_m(metres)
     side = (reach - _SLACK_M) / math.sqrt(3)
     at = F.col("_at")
-    filed = points.withColumn("_at", _in_space()).withColumn("_cube", _by_axis(lambda axis: grid_line(at[axis], side)))
-    outermost = F.array(*(end(F.struct(at[axis].alias("along"), at))["_at"] for axis in _AXES for end in (F.min, F.max)))
-    filed = checkpointed(filed)
+    cube = _by_axis(lambda axis: grid_line(at[axis], side))
+    filed = checkpointed(points.withColumn("_at", _in_space()).withColumn("_cube", cube))
+    outermost = F.array(*(end(F.struct(at[axis], at))["_at"] for axis in _AXES for end in (F.min, F.max)))
     cubes = checkpointed(
         filed.groupBy(owner, "_cube")
         .agg(F.array_distinct(outermost).alias("outermost"))
@@ -51,8 +51,7 @@ def with_clusters(points: DataFrame, owner: str, metres: float) -> DataFrame:
     witnessed = F.exists("outermost", lambda a: F.exists("other_outermost", lambda b: _apart(a, b) <= reach))
     pairs = checkpointed(_nearby_cubes(cubes, owner, reach).withColumn("linked", witnessed))
     links = pairs.where("linked").select("node", "other").union(_linked(pairs.where("NOT linked"), numbered, reach))
-    clusters = connected_components(links).select("node", "component")
-    clustered = splittable_join(numbered, clusters, ["node"], "left")
+    clustered = splittable_join(numbered, component_labels(links), ["node"], "left")
     return clustered.select(*points.columns, F.coalesce("component", "node").alias("cluster"))
 
 
@@ -82,7 +81,9 @@ def meetings(visits: DataFrame, metres: float, least_seconds: int, visits_per_ta
     arriving = arriving.select(cell.alias("cell"), "owner", "at", start)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return crowded.apply(rows, lambda few: few.withColumn("salt", F.lit(0)), lambda many: many.withColumn("salt", salt))
+        return crowded.apply(
+            rows, lambda few: few.withColumn("salt", F.lit(0)), lambda many: many.withColumn("salt", salt)
+        )
 
     crowded = HotKeys(present, "cell", visits_per_task)
     return (

@@ -14,11 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.components import connected_components
+from tripmill.operators.components import component_labels
 from tripmill.operators.graphs import prepared_edges
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
-_STEPS_PER_CHECKPOINT = 8
+_MOST_STEPS_PER_CHECKPOINT = 8
 _UNREACHED = 2**63 - 1
 
 
@@ -31,11 +31,14 @@ def search(ways: DataFrame, goals: DataFrame) -> DataFrame:
     cost, no_cost = F.col("cost"), F.lit(0).cast("bigint")
     reached = goals.select("origin", F.col("origin").alias("node"), no_cost.alias("cost"), F.lit(True).alias("open"))
     expands = F.col("open") & (F.col("node") == F.col("source"))
-    stay_or_go = F.expr("stack(2, node, cost, false, target, cost + length, true) AS (node, cost, open)")
+    stay_or_go = F.inline(
+        F.expr("array((node, cost, false AS open), (target AS node, cost + length AS cost, true AS open))")
+    )
     cheapest = F.min(cost).alias("cost"), (~F.min(F.when(~F.col("open"), cost)).eqNullSafe(F.min(cost))).alias("open")
     finished, searching = [], True
     while searching:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        # Most searches are short, so the first looks at their progress come soon.
+        for _ in range(min(len(finished) + 1, _MOST_STEPS_PER_CHECKPOINT)):
             offers = reached.join(network, expands, "left").select("origin", stay_or_go)
             reached = offers.dropna(subset="node").groupBy("origin", "node").agg(*cheapest)
         reached = checkpointed(reached)
@@ -46,12 +49,25 @@ def search(ways: DataFrame, goals: DataFrame) -> DataFrame:
     return checkpointed(reduce(DataFrame.union, finished))
 
 
+def shortcuts(ways: DataFrame) -> DataFrame:
+    """The least lengths over up to four ways, on which a search needs a quarter of the steps.
+
+    It is for networks such as roads, where few ways meet at a node.
+    """
+    ways = ways.select("source", "target", "length")
+    for _ in range(2):
+        chained = ways.toDF("source", "via", "first").join(ways.toDF("via", "target", "second"), "via")
+        longer = ways.union(chained.selectExpr("source", "target", "first + second")).where("source <> target")
+        ways = longer.groupBy("source", "target").agg(F.min("length").alias("length"))
+    return ways
+
+
 def connected_pairs(pairs: DataFrame, ways: DataFrame) -> DataFrame:
     """The rows whose ``origin`` and ``destination`` lie in one piece of the network.
 
     A search for any other destination would cover its origin's whole piece in vain.
     """
-    pieces = checkpointed(connected_components(ways.select("source", "target")).select("node", "component"))
+    pieces = component_labels(ways.select("source", "target"))
     placed = pairs.join(pieces.toDF("origin", "_piece"), "origin")
     return placed.join(pieces.toDF("destination", "_piece"), ["destination", "_piece"]).select(pairs.columns)
 
@@ -87,7 +103,7 @@ def assign_flows(ways: DataFrame, demand: DataFrame) -> DataFrame:
     """
     demand = checkpointed(demand)
     goals = demand.select("origin", "destination", F.lit(0).alias("radius"))
-    shortest = checkpointed(last_ways(search(ways, goals), ways))
+    shortest = checkpointed(last_ways(search(shortcuts(ways), goals), ways))
     jumps = _jumps(shortest)
     origins = demand.select("origin", F.col("origin").alias("node"), F.lit(1.0).alias("amount")).distinct()
     paths = _carried(origins, jumps, "source", "target").withColumnRenamed("amount", "paths")

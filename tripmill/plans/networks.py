@@ -64,7 +64,7 @@ def link_components(trips: DataFrame) -> DataFrame:
     joins = unpack_turns(legs, "steps").select(
         "from_link", F.coalesce(empty_to_null("to_link"), "from_link")
     )
-    return connected_components(joins).toDF("link_id", "component_id", "component_links")
+    return connected_components(joins.distinct()).toDF("link_id", "component_id", "component_links")
 
 
 def functional_regions(trips: DataFrame, hierarchy: DataFrame) -> DataFrame:
