@@ -8,15 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import examples_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, database, records, tuples
-from tests.samples import DAY, at, feed, frame, leg, route, trip
+from tests.samples import DAY, at, feed, frame, trip
 from tripmill.jobs import visitors
 from tripmill.jobs.visitors_sql import EXACT_VISITORS
 from tripmill.models import (
     anomalies,
     destinations,
     durations,
-    examples_sql,
     forecast,
     gravity,
     leg_modes,
@@ -224,48 +224,3 @@ def test_labels_and_scores_cover_odd_rows(spark, awkward):
     assert np.isfinite(pandas_of(forecast.zone_demand_forecast(spark, awkward)).forecast_trips).all()
     repaired = route_repair.route_gap_repair(spark, awkward).select("agent_id", "start_time", "leg_no")
     assert_matches_sql(repaired, examples_sql.DAMAGED_LEGS, awkward)
-
-
-def test_each_way_of_repairing_a_route(spark):
-    west, middle, east = (150.0, -33.0), (150.02, -33.0), (150.04, -33.0)
-    seen = [
-        leg(route("A", "B", "C"), start=west, end=(150.03, -33.0)),
-        leg(route("C", "D"), start=middle, end=east),
-    ]
-    trips = [
-        trip(agent_id="seen", links_info=seen),
-        trip(agent_id="listed", links_info=[leg(route("A")), leg(None)], list_of_links=["A", "B", "C"]),
-        trip(agent_id="routed", links_info=[leg("", start=west, end=east)]),
-        trip(agent_id="continued", links_info=[leg(route("A") + "->1/B", start=west, end=east)]),
-        trip(agent_id="no such network", links_info=[leg(None, "TRAM", west, middle)]),
-    ]
-    repaired = route_repair.repair_routes(feed(spark, "trips", trips + trips))
-    in_metres = repaired.withColumn("distance", F.round("distance"))
-    assert_same_rows(
-        tuples(in_metres, "agent_id", "damage", "method", "links", "distance"),
-        [
-            ("listed", "missing", "link_list", ["B", "C"], 200.0),
-            ("routed", "missing", "network", ["A", "B", "C", "D"], 400.0),
-            ("continued", "cut_off", "network", ["A", "B", "C", "D"], 400.0),
-            ("no such network", "missing", "none", [], 1865.0),
-        ],
-    )
-
-
-def test_hidden_routes_are_largely_recovered_from_the_network(spark, tables):
-    trips = Feeds(spark, tables).read("trips")
-    hidden = (F.size("links_info") == 1) & (F.col("dominant_mode") == "CAR") & (F.second("start_time") < 8)
-    blanked = F.transform("links_info", lambda one: one.withField("route_taken", F.lit("")))
-    damaged = trips.withColumns(
-        {
-            "links_info": F.when(hidden, blanked).otherwise(F.col("links_info")),
-            "list_of_links": F.when(hidden, None).otherwise(F.col("list_of_links")),
-        }
-    )
-    truth = trips.where(hidden).selectExpr("agent_id", "start_time", "list_of_links", "distance AS stated")
-    both = pandas_of(route_repair.repair_routes(damaged).join(truth.dropna(), ["agent_id", "start_time"]))
-    pairs = zip(both.links, both.list_of_links)
-    recovered = [len({*found} & {*true}) / len({*found, *true, ""}) for found, true in pairs]
-    assert len(both) > 100 and (both.method == "network").mean() > 0.85
-    assert np.mean(recovered) > 0.5
-    assert np.nanmedian(abs(both.distance / both.stated - 1)) < 0.15

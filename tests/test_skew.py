@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import settings
 from tests.samples import DAY, feed, leg, route, trip, write_tables
 from tripmill.plans import legs, quality, trips
+from tripmill.session import changed_settings
 from tripmill.sources.feeds import Feeds
 
 # Kilobytes stand in for gigabytes, and nothing is small enough to be broadcast.
@@ -46,7 +46,7 @@ def judged_weights(spark, root):
     "query", [trips.monthly_trips, legs.exploded_trips, judged_weights], ids=lambda query: query.__name__
 )
 def test_the_shared_id_is_split_and_every_row_stays(spark, skewed, capsys, query):
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         rows = query(spark, skewed)
         assert len(rows.collect()) == ROWS
     rows.explain()
