@@ -7,8 +7,10 @@ from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, database, settings, tuples
+from tests.comparing import assert_same_rows, database, tuples
+from tests.networks_sql import MONTHLY_SA3_FLOWS, SA2_MOVES, UNIT_MOVES
 from tests.samples import frame
 from tripmill.functions.parsing_sql import legs_of
 from tripmill.operators.communities import improve_communities
@@ -16,8 +18,8 @@ from tripmill.operators.components import connected_components
 from tripmill.operators.graphs import page_rank, shortest_paths
 from tripmill.operators.similarity import best_matches
 from tripmill.plans import networks, places
-from tripmill.plans.networks_sql import MONTHLY_SA3_FLOWS, SA2_MOVES, UNIT_MOVES
 from tripmill.plans.places_sql import DENSE_SQUARES
+from tripmill.session import changed_settings
 
 
 def fetch(root: str, sql: str) -> list[tuple]:
@@ -26,7 +28,7 @@ def fetch(root: str, sql: str) -> list[tuple]:
 
 def many_tasks(spark):
     """Keep Spark from gathering a small shuffle in one task, as it could not with a large one."""
-    return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    return changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def flood_fill(edges) -> list[tuple]:
@@ -126,6 +128,14 @@ def test_matching_stays_whole_when_a_third_of_all_sets_are_alike(spark):
     assert_same_rows(tuples(matches, "owner", "similarity"), [(owner, 12 / 14) for owner in range(200)])
 
 
+def test_matches_do_not_depend_on_how_buckets_are_split(spark):
+    chance = random.Random(3)
+    items = frame(spark, "owner int, item int", [(n, chance.randrange(25)) for n in range(300) for _ in range(9)])
+    with many_tasks(spark):
+        split = tuples(best_matches(items, 0.3, orderings=18, rows_per_task=3))
+    assert split == tuples(best_matches(items, 0.3, orderings=18))
+
+
 def test_unit_flow_rank(spark, root):
     moves = [(a, b) for a, b, _ in fetch(root, UNIT_MOVES)]
     out, into = Counter(a for a, _ in moves), Counter(b for _, b in moves)
@@ -174,6 +184,13 @@ def test_travel_regions(spark, root):
     assert_local_optimum(pairs, regions, {zone: zone[:3] for zone in regions}, 1e-4)
 
 
+def test_travel_regions_do_not_depend_on_the_number_of_tasks(spark, tables):
+    with many_tasks(spark):
+        spread = networks.travel_regions(spark, tables)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    assert tuples(spread) == tuples(networks.travel_regions(spark, tables))
+
+
 def test_od_matrix_balancing(spark, root):
     flows = fetch(root, MONTHLY_SA3_FLOWS)
     start, latest = ({(a, b): n for month, a, b, n in flows if month == flows[end][0]} for end in (0, -1))

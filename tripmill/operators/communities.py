@@ -1,110 +1,81 @@
 """Grouping the nodes of a weighted graph so that modularity is locally greatest."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.tasks import runs_in_tasks
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
-_ROUNDING = 1e-12
-
 
 def improve_communities(edges: DataFrame, members: DataFrame, tolerance: float) -> DataFrame:
     """Regroup ``members`` until no move of a node and no union gains over ``tolerance``.
 
-    ``edges`` has ``node``, ``neighbour`` and ``weight``, once in each direction and without loops.
+    ``edges`` has ``node``, ``neighbour`` and a whole ``weight``, once in each direction and without loops.
     ``members`` has ``node``, its summed weight ``degree`` and its ``community`` to start from; so
-    has the result, where a community is named by its least node. Modularity never falls.
+    has the result, where a community is named by its least node.
 
-    Modularity is a sum over communities, so tasks that hold different communities can improve them
-    at the same time without conflict. Each pass shuffles whole communities to tasks, and brings
-    together those between which the most is still to be gained.
+    Each pass makes many changes at once that are sure to gain together, so modularity only rises. The
+    result depends on the rows alone. Without loops a node always gains more by joining some neighbours
+    than by standing alone, so new communities need not be tried.
     """
     edges, (total,) = checkpointed_with(edges, F.sum("weight"))
-    regroup = partial(_regroup, total=total)
-    placed = members.withColumn("block", F.col("community"))
+    community = Window.partitionBy("community")
+    described = {"community": F.min("node").over(community), "volume": F.sum("degree").over(community)}
     while True:
-        blocks = edges.join(placed, "node").repartition("block")
-        members = checkpointed(blocks.mapInPandas(regroup, members.schema))
-        offers, (open_offers,) = checkpointed_with(
-            _gains(edges, members, total).where(F.col("gain") > tolerance), F.count("*")
-        )
-        if not open_offers:
-            return members
-        wishes = (
-            offers.select(F.explode(F.array("own", "other")).alias("community"), "*")
-            .groupBy("community")
-            .agg(F.max(F.struct("gain", F.least("own", "other").alias("block")))["block"].alias("wish"))
-        )
-        placed = members.join(wishes, "community", "left").withColumn(
-            "block", F.coalesce("wish", "community")
+        members = checkpointed(members.withColumns(described))
+        offers = _offers(edges, members, total).where(F.col("gain") > tolerance)
+        changes, (count,) = checkpointed_with(_compatible(offers, total), F.count("*"))
+        if not count:
+            return members.drop("volume")
+        unions = changes.where("node IS NULL").select(F.col("own").alias("community"), F.col("other").alias("host"))
+        members = (
+            members.join(changes.select("node", "other"), "node", "left")
+            .join(unions, "community", "left")
+            .select("node", "degree", F.coalesce("other", "host", "community").alias("community"))
         )
 
 
-def _gains(edges: DataFrame, members: DataFrame, total: int | None) -> DataFrame:
-    """The ``gain`` of each move of a node from its ``own`` community to an ``other``, and of each union."""
-    sized = members.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
-    here = sized.select("node", "degree", "community", "volume").toDF("node", "degree", "own", "own_volume")
-    there = sized.select("node", "community", "volume").toDF("neighbour", "other", "other_volume")
+def _offers(edges: DataFrame, members: DataFrame, total: int | None) -> DataFrame:
+    """For each ``node``, the ``other`` community that gains most by taking it from its ``own``.
+
+    A null node stands for the whole community, which may join a larger one. ``moved`` is the degree that goes.
+    """
+    here = members.toDF("node", "degree", "own", "own_volume")
+    there = members.drop("degree").toDF("neighbour", "other", "other_volume")
     pair = ["own", "own_volume", "other", "other_volume"]
-    degree, own_volume, other_volume, weight = (
-        F.col(name) / total for name in ("degree", "own_volume", "other_volume", "weight")
-    )
-    inward = F.sum(F.when(F.col("own") == F.col("other"), weight).otherwise(0.0))
-    move = weight - inward.over(Window.partitionBy("node")) - degree * (other_volume - own_volume + degree)
-    union = F.sum(weight) - own_volume * other_volume
+    inward = F.sum(F.when(F.col("own") == F.col("other"), F.col("weight")).otherwise(0))
+    is_union = F.col("node").isNull()
+    lost = F.when(is_union, 0).otherwise(inward.over(Window.partitionBy("own", "node")))
+    expected = F.col("moved") / total * F.expr("other_volume - own_volume + moved")
+    gain = 2 * (F.col("weight") - F.col("lost") - expected) / total
     return (
         edges.join(here, "node")
         .join(there, "neighbour")
-        .groupBy("node", "degree", *pair)
+        .groupingSets([pair, [*pair, "node", "degree"]], *pair, "node", "degree")
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("move", move)
-        .where("own <> other")
-        .groupBy(pair)
-        .agg((2 * F.greatest(F.max("move"), union)).alias("gain"))
+        .withColumns({"lost": lost, "moved": F.coalesce("degree", "own_volume")})
+        .where((F.col("own") != F.col("other")) & (~is_union | F.expr("own_volume <= other_volume")))
+        .groupBy("own", "node", "moved")
+        .agg(F.max(F.struct(gain.alias("gain"), "other")).alias("best"))
+        .select("own", "node", "moved", "best.*")
     )
 
 
-@runs_in_tasks
-def _regroup(batches: Iterator[pd.DataFrame], total: int) -> Iterator[pd.DataFrame]:
-    """Move nodes and unite communities, among those of one task, for as long as that gains."""
-    links, degree, community = defaultdict(dict), {}, {}
-    for batch in batches:
-        for edge in batch.itertuples():
-            links[edge.node][edge.neighbour] = edge.weight / total
-            degree[edge.node], community[edge.node] = edge.degree, edge.community
-    volume = Counter()
-    for node, name in community.items():
-        volume[name] += degree[node] / total
-
-    def groups() -> list[list]:
-        nodes = defaultdict(list)
-        for node in sorted(community):
-            nodes[community[node]].append(node)
-        return list(nodes.values())
-
-    def relocate(group: list) -> bool:
-        """Move nodes of one community, together, to where they add most: perhaps a new one."""
-        own, size, inside = community[group[0]], sum(degree[n] for n in group) / total, set(group)
-        ties = Counter({own: 0.0, object(): 0.0})
-        for node in group:
-            for neighbour, weight in sorted(links[node].items()):
-                if neighbour in community and neighbour not in inside:
-                    ties[community[neighbour]] += weight
-        volume[own] -= size
-        worth = {name: tie - size * volume[name] for name, tie in ties.items()}
-        worth[own] += _ROUNDING
-        best = max(worth, key=worth.get)
-        volume[best] += size
-        community.update(dict.fromkeys(group, best))
-        return best != own
+def _compatible(offers: DataFrame, total: int | None) -> DataFrame:
+    """Offers that each still gain after all better ones, the very best among them.
 
-    while sum(relocate([node]) for node in sorted(community)) or sum(map(relocate, groups())):
-        pass
-    rows = [(node, degree[node], group[0]) for group in groups() for node in group]
-    yield pd.DataFrame(rows, columns=["node", "degree", "community"])
+    A community only gives nodes, only takes them or only joins another, as its best offer has it. Two
+    changes can then spoil each other by no more than the product of their degrees, where they share a side.
+    """
+    giving = F.when(F.col("node").isNull(), "joins").otherwise("gives")
+    sides = F.stack(F.lit(2), "own", giving, "other", F.lit("takes")).alias("community", "role")
+    by_gain = Window.partitionBy("community").orderBy(F.desc("gain"), "own", "node")
+    better = by_gain.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        offers.select("*", sides)
+        .withColumn("agreed", F.col("role") == F.first("role").over(by_gain))
+        .where("agreed")
+        .withColumn("ahead", F.zeroifnull(F.sum("moved").over(better)))
+        .groupBy(offers.columns)
+        .agg(F.count("*").alias("sides"), F.sum("ahead").alias("ahead"))
+        .where((F.col("sides") == 2) & (F.col("gain") > 2 * (F.col("moved") / total) * (F.col("ahead") / total)))
+    )

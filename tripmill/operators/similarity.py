@@ -1,19 +1,20 @@
 """Finding, for each set, another that is about as similar to it as any."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.hot_keys import PARTS, HotKeys
+from tripmill.operators.hot_keys import HotKeys
 from tripmill.sources.scratch import checkpointed
 
-_ORDERINGS = 48
 _BUCKET_HASHES = 2
 
 # The hashes that make up an ordering. Their differences all differ, so two orderings share at most one.
 _HASH_OFFSETS = (0, 1, 4, 10, 12, 17)
 
 
-def best_matches(items: DataFrame, least_similarity: float, rows_per_task: int = 1_000_000) -> DataFrame:
+def best_matches(
+    items: DataFrame, least_similarity: float, orderings: int = 48, rows_per_task: int = 1_000_000
+) -> DataFrame:
     """For each ``owner`` of ``item`` rows, a ``match`` of high Jaccard ``similarity``, if one is found.
 
     Also gives both sets' sizes, ``size`` and ``match_size``. Sizes and similarity are exact; that the
@@ -22,15 +23,16 @@ def best_matches(items: DataFrame, least_similarity: float, rows_per_task: int =
     This is an LSH forest (Bawa, Condie and Ganesan, 2005). Sets are sorted by their MinHash values
     in many different orders, in which the most similar sets tend to be neighbours, and neighbours
     are compared. The work is linear in the number of sets, however many of them look alike.
+    More ``orderings`` make a miss less likely. ``rows_per_task`` changes the cost, but not the result.
     """
     hashed = items.select("owner", F.xxhash64("item").alias("item")).distinct()
-    least_hashes = F.array(*(F.min(F.hash(F.lit(seed), "item")) for seed in range(_ORDERINGS)))
+    least_hashes = F.array(*(F.min(F.hash(F.lit(seed), "item")) for seed in range(orderings)))
     sets = checkpointed(
         hashed.groupBy("owner").agg(F.collect_list("item").alias("items"), least_hashes.alias("hashes"))
     )
     a, b = (sets.select("owner", "items").toDF(side, f"{side}_items") for side in "ab")
     compared = (
-        _neighbours(sets, least_similarity, rows_per_task)
+        _neighbours(sets, least_similarity, orderings, rows_per_task)
         .join(a, "a")
         .join(b, "b")
         .select(
@@ -52,26 +54,32 @@ def best_matches(items: DataFrame, least_similarity: float, rows_per_task: int =
     )
 
 
-def _neighbours(sets: DataFrame, least_similarity: float, rows_per_task: int) -> DataFrame:
+def _neighbours(sets: DataFrame, least_similarity: float, orderings: int, rows_per_task: int) -> DataFrame:
     """The distinct pairs ``a`` < ``b`` that are next to each other in some order and close in size."""
-    ordering = F.col("ordering")
-    signature = [F.col("hashes")[(ordering + offset) % _ORDERINGS] for offset in _HASH_OFFSETS]
-    entries = sets.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(_ORDERINGS - 1)))).select(
+    ordering, size = F.col("ordering"), F.size("items").alias("size")
+    signature = [F.col("hashes")[(ordering + offset) % orderings] for offset in _HASH_OFFSETS]
+    entries = sets.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1)))).select(
         F.xxhash64(ordering, *signature[:_BUCKET_HASHES]).alias("bucket"),
-        F.struct(*signature[_BUCKET_HASHES:], F.hash(ordering, "owner")).alias("place"),
-        "owner",
-        F.size("items").alias("size"),
+        F.struct(*signature[_BUCKET_HASHES:], F.hash(ordering, "owner"), "owner", size).alias("entry"),
     )
-
-    def with_neighbour(rows: DataFrame, *part: Column) -> DataFrame:
-        line = Window.partitionBy("bucket", *part).orderBy("place", "owner")
-        return rows.withColumns({"other": F.lag("owner").over(line), "other_size": F.lag("size").over(line)})
-
+    before = F.lag("entry").over(Window.partitionBy("bucket").orderBy("entry"))
+    sizes, owners = (("entry." + field, "before." + field) for field in ("size", "owner"))
     return (
         HotKeys(entries, "bucket", rows_per_task)
-        .apply(entries, with_neighbour, lambda rows: with_neighbour(rows, F.pmod(F.hash("place"), PARTS)))
-        .dropna(subset="other")
-        .where(F.least("size", "other_size") >= least_similarity * F.greatest("size", "other_size"))
-        .select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"))
+        .apply(entries, lambda ordinary: ordinary.withColumn("before", before), _neighbours_by_range)
+        .dropna(subset="before")
+        .where(F.least(*sizes) >= least_similarity * F.greatest(*sizes))
+        .select(F.least(*owners).alias("a"), F.greatest(*owners).alias("b"))
         .distinct()
     )
+
+
+def _neighbours_by_range(entries: DataFrame) -> DataFrame:
+    """Each ``entry`` of a crowded bucket with the one ``before`` it, which may be the last of another task."""
+    ranged = checkpointed(entries.repartitionByRange("bucket", "entry").withColumn("range", F.spark_partition_id()))
+    in_range, ranges = Window.partitionBy("bucket", "range").orderBy("entry"), Window.partitionBy("bucket")
+    inside = ranged.select("bucket", "entry", F.lag("entry").over(in_range).alias("before"))
+    across = ranged.groupBy("bucket", "range").agg(
+        F.min("entry").alias("first"), F.lag(F.max("entry")).over(ranges.orderBy("range"))
+    )
+    return inside.union(across.drop("range"))
