@@ -11,6 +11,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import at, frame
 from tripmill.operators import hot_keys
 from tripmill.operators.hot_keys import HotKeys
+from tripmill.operators.ranges import explode_range
 from tripmill.operators.sequences import count_overlaps, merge_intervals, with_next_event
 from tripmill.operators.weighting import exact_percentile, replicate, weighted_summary
 from tripmill.plans import agents, agents_sql
@@ -116,3 +117,13 @@ def test_a_very_heavy_row_is_copied_whole_and_a_weightless_one_not_at_all(spark)
     copies = replicate(rows, "weight", "number").groupBy("weight")
     found = copies.agg(F.count("*"), F.count_distinct("number"), F.min("number"), F.max("number"))
     assert_same_rows(tuples(found), [(1, 1, 1, 1, 1), (250_001, 250_001, 250_001, 1, 250_001)])
+
+
+def test_a_long_range_comes_whole_from_several_tasks(spark):
+    ranges = [(-5, 9_994), (-5, 9_995), (7, 7), (3, 2), (None, 4), (0, 300_000)]
+    numbers = explode_range(frame(spark, "a int, b int", ranges), "n", F.col("a"), F.col("b"))
+    found = numbers.withColumn("task", F.spark_partition_id()).groupBy("a", "b")
+    found = found.agg(F.count("*"), F.sum("n"), F.count_distinct("task").alias("tasks"))
+    expected = [(a, b, b - a + 1, sum(range(a, b + 1))) for a, b in ranges if a is not None and a <= b]
+    assert_same_rows(tuples(found.drop("tasks")), expected)
+    assert found.where("b = 300000").first()["tasks"] > 3

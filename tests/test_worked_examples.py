@@ -3,10 +3,25 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples
 from tests.samples import DAY, at, box, feed, frame, leg, route, trip, write_tables
-from tripmill.plans import access, gaps, legs, links, release, residence, routines, sectors, trips
+from tripmill.plans import (
+    access,
+    demand,
+    gaps,
+    legs,
+    links,
+    modes,
+    places,
+    release,
+    residence,
+    routines,
+    sectors,
+    stays,
+    trips,
+)
 
 HIERARCHY = [
     {
@@ -68,6 +83,18 @@ def test_young_days_are_grossed_up_by_what_older_days_received_late(spark):
     assert_same_rows(tuples(found, "age_days", "trip_count", "completeness", "expected_trips"), expected)
 
 
+def test_any_delay_lowers_completeness_and_days_before_the_first_delivery_have_none(spark):
+    delivered = [
+        trip(agent_id=str(delay), start_time=at("08:00", day(offset)), file_date=day(offset + delay))
+        for offset in range(-1, 25)
+        for delay in (0, 20)
+        if 0 <= offset + delay < 25
+    ]
+    found = gaps.estimate_completeness(feed(spark, "trips", delivered))
+    expected = [(age, True, 0.5 if age < 20 else 1.0, 2.0) for age in range(25)] + [(25, False, None, None)]
+    assert_same_rows(tuples(found, "age_days", "covered", "completeness", "expected_trips"), expected)
+
+
 def test_a_missing_weight_is_borrowed_from_the_nearest_day_in_reach(spark):
     travelled = feed(spark, "trips", [trip(file_date=day(offset)) for offset in (0, 2, 3, 12)])
     weights = feed(spark, "agent_weights", [weight("5"), weight("0", offset=3), weight("9", offset=4)])
@@ -94,20 +121,32 @@ def test_small_flows_are_pooled_until_they_are_safe(spark, inputs):
 
 def test_a_move_needs_a_settled_home_on_both_sides(spark):
     homes = enumerate("AAAXAAABBBC")
-    stays = [{"agent_id": "a", "w": "4", "home_sa2": zone, "file_date": day(n)} for n, zone in homes]
-    moves = residence.find_relocations(feed(spark, "stays", stays))
-    assert tuples(moves) == [("a", "A", "B", day(6), day(7), 4)]
+    stated = [{"agent_id": "a", "w": "4", "home_sa2": zone, "file_date": day(n)} for n, zone in homes]
+    unweighted = [{**row, "agent_id": "b", "w": "n/a"} for row in stated]
+    moves = residence.find_relocations(feed(spark, "stays", stated + unweighted))
+    assert tuples(moves) == [("a", "A", "B", day(6), day(7), 4), ("b", "A", "B", day(6), day(7), None)]
 
 
 def test_a_long_stay_counts_for_each_night_that_it_covers(spark, inputs):
     times = {"in_time_local": at("03:00"), "out_time_local": at("03:00", day(2))}
     outline = f"POLYGON ({box(0, 0, 2, 2)})"
+    stay = {"agent_id": "a", "w": "4", "home_sa2": "501011", "coords": "1,1", "file_date": DAY, **times}
     root = inputs(
-        stays=[{"agent_id": "a", "w": "4", "home_sa2": "501011", "coords": "1,1", "file_date": DAY, **times}],
+        stays=[stay, {**stay, "agent_id": "b", "w": "n/a"}],
         sa1_boundaries=[{"sa1_main16": "1", "sa2_main16": "101011", "geometry": outline}],
     )
     assert tuples(residence.overnight_visitors(spark, root)) == [(day(n), "101", 1, 4, 4, 4) for n in (0, 1)]
-    assert tuples(residence.home_zone_check(spark, root)) == [("a", 2, 0, "501011", "101011", False)]
+    assert tuples(residence.home_zone_check(spark, root)) == [(a, 2, 0, "501011", "101011", False) for a in "ab"]
+
+
+def test_a_stay_of_many_years_is_present_in_every_hour(spark, inputs):
+    times = {"in_time_local": at("03:00"), "out_time_local": at("03:00", day(5000))}
+    root = inputs(
+        stays=[{"agent_id": "a", "w": "4", "coords": "1,1", "file_date": DAY, **times}],
+        suburb_boundaries=[{"ssc_code16": "S", "geometry": f"POLYGON ({box(0, 0, 2, 2)})"}],
+    )
+    hours = places.suburb_hourly_presence(spark, root).agg(F.count_distinct("at_hour"), F.sum("people"))
+    assert tuples(hours) == [(120_000, 480_000)]
 
 
 def test_each_motif(spark, inputs):
@@ -143,12 +182,107 @@ def test_stays_load_the_sector_that_points_at_them_and_no_hour_is_lost(spark):
     azimuths = {"north": "350", "south": "180", "south too": "180.5", "unknown": None}
     cells = [(cgi, 150.0, -33.0, azimuth) for cgi, azimuth in azimuths.items()]
     minutes = {"150.001,-32.99": 60, "150,-33.01": 120, "151,-33": 30}
-    stays = [{"coords": coords, "stay_dur_mins": length, "w": "3"} for coords, length in minutes.items()]
+    spent = [{"coords": coords, "stay_dur_mins": length, "w": "3"} for coords, length in minutes.items()]
     found = sectors.load_sectors(
         frame(spark, "cgi string, lon double, lat double, antenna_azimuth string", cells),
-        feed(spark, "stays", stays),
+        feed(spark, "stays", spent),
     )
     assert_same_rows(
         tuples(found, "site_lon", "azimuth", "cells", "person_hours"),
         [(150.0, 350, 1, 3.0), (150.0, 180, 2, 6.0), (150.0, None, 1, 0.0), (None, None, 0, 1.5)],
     )
+
+
+def test_jobs_are_reached_through_other_zones_and_every_zone_has_its_own(spark):
+    minutes = {(1, 2): 10, (2, 3): 15, (1, 3): 50, (3, 4): 36}
+    driven = [
+        trip(start_geo_unit_id=a, end_geo_unit_id=b, end_time=at(f"08:{took}"), dominant_mode="CAR")
+        for (a, b), took in minutes.items()
+    ]
+    jobs = frame(spark, "work_sa3 string, jobs bigint", [("10101", 1), ("10102", 20), ("10103", 300), ("10201", 4000)])
+    reach = access.jobs_within_reach(feed(spark, "trips", driven), jobs, feed(spark, "geo_hierarchy", HIERARCHY))
+    found = {(zone, group): figures for zone, group, *figures in tuples(reach)}
+    assert len(found) == 15
+    assert found["10101", "car"] == [3, 21, 321, 321] and found["10102", "car"] == [3, 320, 320, 4320]
+    assert found["10101", "transit"] == [1, 1, 1, 1] and found["50101", "active"] == [1, 0, 0, 0]
+
+
+def test_cars_stand_in_a_zone_through_the_hours_in_which_none_moves(spark, inputs):
+    there = trip(start_time=at("00:10"), end_time=at("00:40"), dominant_mode="CAR")
+    back = {**there, "start_geo_unit_id": 2, "end_geo_unit_id": 1, "start_time": at("04:10"), "end_time": at("04:40")}
+    found = routines.car_accumulation(spark, inputs(trips=[there, back], agent_weights=[weight("5")]))
+    standing = dict(tuples(found.where("sa3 = '10102'"), "local_hour", "accumulation"))
+    assert standing == {hour: 5 * (11 <= hour < 15) for hour in range(24)}
+
+
+def test_stay_metrics_with_unknown_minutes_an_even_count_and_two_spellings(spark):
+    spent = [("a", "1", 10), ("a", "2.9", 20), ("b", "2", 100), ("c", "3", None), ("d", "0.9", 7)]
+    near_home = {"home_sa2": "11", "distance_from_home_1000": True, "file_date": DAY}
+    rows = [{"agent_id": agent, "w": w, "stay_dur_mins": minutes, **near_home} for agent, w, minutes in spent]
+    rows += [{**rows[0], "distance_from_home_1000": False}, {**rows[0], "home_sa2": "19"}]
+    names = [{"sa2": "11", "sa2_name": name} for name in ("St Ives", "St. Ives", "St Ives")]
+    found = stays.daily_stay_metrics(feed(spark, "stays", rows), feed(spark, "geo_hierarchy", names))
+    assert tuples(found, *found.columns[:6], "sa2_name") == [
+        ("11", "20240401", 7, 260, 65.0, 30, name) for name in ("St Ives", "St. Ives")
+    ]
+
+
+@pytest.fixture
+def commutes(inputs) -> str:
+    """Three people drive 2 km in 30 minutes, delivered twice; one drives 6.5 km in an hour; four walk elsewhere."""
+    short = trip(dominant_mode="CAR", distance=2000.0)
+    long = trip(agent_id="b", dominant_mode="car ", distance=6500.0, end_geo_unit_id=3, end_time=at("09:00"))
+    walk = trip(agent_id="c", dominant_mode="WALK", distance=-1.0, end_geo_unit_id=5, start_time=at("07:00"))
+    weights = [weight("3"), weight("1", "b"), weight("4", "c"), weight("-9", "d")]
+    return inputs(trips=[short, short, long, walk, {**short, "agent_id": "d"}], agent_weights=weights)
+
+
+def test_the_matrix_and_its_travel_times_count_people_and_not_rows(spark, commutes):
+    assert tuples(demand.od_matrix_sa4(spark, commutes).drop("period")) == [
+        ("101", "101", "CAR", 2, 2, 4, 12.5, 3.125),
+        ("101", "501", "WALK", 1, 1, 4, None, None),
+    ]
+    assert tuples(demand.od_travel_time_reliability(spark, commutes))[0] == ("101", "101", "CAR", 2, 4, 1800, 3600, 2.0)
+
+
+def test_shares_of_modes_lengths_and_destinations(spark, commutes):
+    shares = tuples(demand.mode_share_rollup(spark, commutes), "zone_level", "travel_mode", "share")
+    assert shares == [(level, mode, 0.5) for level in ("all", "gcc", "sa4", "state") for mode in ("CAR", "WALK")]
+    lengths = tuples(demand.trip_length_distribution(spark, commutes), "band_km", "share", "cumulative_share")
+    assert lengths == [(2, 0.75, 0.75), (6, 0.25, 1.0)]
+    ranked = tuples(demand.top_destinations(spark, commutes), "place", "destination_sa3", "share")
+    assert ranked == [(1, "50101", 0.5), (2, "10102", 0.375), (3, "10103", 0.125)]
+
+
+def test_the_earlier_of_two_equal_hours_is_the_peak_and_flows_net_out(spark, commutes):
+    profile = demand.hourly_departure_profile(spark, commutes)
+    assert profile.count() == 24
+    busy = tuples(profile.where("share > 0"), "local_hour", "weighted_trips", "is_peak")
+    assert busy == [(18, 4, True), (19, 4, False)]
+    assert tuples(demand.interstate_flows(spark, commutes), "destination_state", "net_trips") == [("1", 0), ("5", 4)]
+
+
+def test_the_walks_transfer_and_chain_of_one_trip_by_bus_and_train(spark, inputs):
+    stages = [("WALK", "08:00", 100), ("BUS", "08:10", 900), ("walk", "08:12", 40), ("WALK", "08:13", 60)]
+    stages += [("TRAIN", "08:20", 9000), ("WALK", "08:25", 300)]
+    travelled = [leg(route("L", start=at(start), metres=metres), mode) for mode, start, metres in stages]
+    journey = trip(end_geo_unit_id=4, links_info=travelled, list_of_modes=[mode for mode, *_ in stages])
+    root = inputs(trips=[journey] * 2, agent_weights=[weight("2")])
+    assert tuples(modes.walk_access_egress(spark, root)) == [
+        ("101", "access", "BUS", 1, 2, 100.0),
+        ("101", "transfer", "TRAIN", 2, 4, 50.0),
+        ("102", "egress", "TRAIN", 1, 2, 300.0),
+    ]
+    assert tuples(modes.mode_transfers(spark, root)) == [("BUS", "TRAIN", 8, 1, 2, 540.0, 540)]
+    assert tuples(modes.mode_chain_patterns(spark, root)) == [("1CITY", "WALK>BUS>WALK>TRAIN>WALK", 1, 2, 1.0)]
+
+
+def test_volumes_turns_and_speeds_at_a_fork(spark, inputs):
+    left = trip(links_info=[leg(route("A", "B", seconds=10))])
+    right = trip(agent_id="b", links_info=[leg(route("A", "C", start=at("09:00"), seconds=40))])
+    root = inputs(trips=[left, left, right], agent_weights=[weight("3"), weight("1", "b")])
+    volumes = tuples(links.link_volumes(spark, root), "link_id", "traversals", "volume", "person_km")
+    assert_same_rows(volumes, [("A", 2, 4, 0.4), ("B", 1, 3, 0.3), ("C", 1, 1, 0.1)])
+    assert tuples(links.link_turn_volumes(spark, root), "to_link", "share") == [("B", 0.75), ("C", 0.25)]
+    speeds = links.link_congestion(spark, root).where("link_id = 'A'")
+    assert tuples(speeds, "local_hour", "speed_kmh", "speed_ratio") == [(8, 36.0, 1.0), (9, 9.0, 0.25)]

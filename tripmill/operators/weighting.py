@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.operators.hot_keys import splittable_join
+from tripmill.operators.ranges import explode_range
 
-_COPIES_PER_BLOCK = 100_000
 _BANDS_PER_DOUBLING = 256
 
 
@@ -17,20 +17,8 @@ def weighted_mean(value: Column, weight: str = "weight") -> Column:
 
 
 def replicate(rows: DataFrame, weight: str, number: str) -> DataFrame:
-    """Repeat each row ``weight`` times, numbered from 1. A weight under 1 gives no rows.
-
-    Copies are made in blocks that are spread over the cluster first, so that neither one array nor
-    one task has to hold all copies of a very heavy row.
-    """
-    copies = F.col(weight).cast("bigint")
-    firsts = F.sequence(F.lit(1).cast("bigint"), copies, F.lit(_COPIES_PER_BLOCK).cast("bigint"))
-    blocks = rows.where(copies >= 1).withColumn("_first", F.explode(firsts))
-    last = F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, copies)
-    return (
-        blocks.repartition(*blocks.columns)
-        .withColumn(number, F.explode(F.sequence(F.col("_first").cast("int"), last.cast("int"))))
-        .drop("_first")
-    )
+    """Repeat each row ``weight`` times, numbered from 1. A weight under 1 gives no rows."""
+    return explode_range(rows, number, F.lit(1), F.col(weight))
 
 
 def weighted_summary(

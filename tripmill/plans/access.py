@@ -7,12 +7,13 @@ from tripmill.functions import routes
 from tripmill.functions.clock import month_text
 from tripmill.functions.text import is_filled, label
 from tripmill.operators.repeats import with_content_key, without_repeats
+from tripmill.operators.routing import search
 from tripmill.operators.weighting import weighted_summary
 from tripmill.plans.modes import WALK
 from tripmill.plans.stays import home_to_work_matrix
 from tripmill.plans.trips import read_trip_base, trip_seconds, weighted_trips, with_trip_zones
 from tripmill.plans.zones import with_parent_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 MODE_GROUPS = {"car": ("CAR",), "transit": ("BUS", "TRAIN", "TRAM"), "active": (WALK, "CYCLE")}
 REACH_MINUTES = (15, 30, 60)
@@ -27,29 +28,39 @@ def jobs_by_zone(stays: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 
 def jobs_within_reach(trips: DataFrame, jobs: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Per origin SA3 and group of modes: the jobs in the SA3s within each of ``REACH_MINUTES``.
+    """For every SA3 and group of modes: the jobs in the SA3s within each of ``REACH_MINUTES``.
 
-    The time between two zones is the median of the distinct trips seen between them.
+    A zone's own jobs are always in reach. Others are reached by the quickest chain of zones, where a step
+    takes the median time of the distinct trips seen on it. ``zones_reached`` counts those within the last limit.
     """
     mode = label("dominant_mode")
     group = F.coalesce(*(F.when(mode.isin(*modes), name) for name, modes in MODE_GROUPS.items()))
     timed = without_repeats(
         with_trip_zones(with_content_key(trips), hierarchy, ["sa3"]),
         "origin_sa3",
-        F.col("destination_sa3").alias("work_sa3"),
+        "destination_sa3",
         group.alias("mode_group"),
         trip_seconds().alias("seconds"),
         F.lit(1).alias("one"),
     ).dropna()
-    times = weighted_summary(timed, ["origin_sa3", "work_sa3", "mode_group"], "seconds", "one", {"usual": 50})
+    pair = ("origin_sa3", "destination_sa3")
+    source, target = (F.struct("mode_group", F.col(zone).alias("sa3")) for zone in pair)
+    times = weighted_summary(timed, ["mode_group", *pair], "seconds", "one", {"length": 50})
+    ways = times.select(source.alias("source"), target.alias("target"), "length")
+    goals = (
+        hierarchy.select(F.col("sa3").alias("origin_sa3"), F.explode(F.lit(list(MODE_GROUPS))).alias("mode_group"))
+        .dropna()
+        .select(source.alias("origin"), source.alias("destination"), F.lit(60 * max(REACH_MINUTES)).alias("radius"))
+    )
 
     def jobs_within(minutes: int) -> Column:
-        reached = F.when(F.col("usual") <= 60 * minutes, F.col("jobs"))
+        reached = F.when(F.col("cost") <= 60 * minutes, F.col("jobs"))
         return F.zeroifnull(F.sum(reached)).alias(f"jobs_{minutes}_mins")
 
     return (
-        times.join(jobs, "work_sa3", "left")
-        .groupBy("origin_sa3", "mode_group")
+        search(ways, goals)
+        .join(jobs, F.col("node.sa3") == F.col("work_sa3"), "left")
+        .groupBy(F.col("origin.sa3").alias("origin_sa3"), "origin.mode_group")
         .agg(F.count("*").alias("zones_reached"), *map(jobs_within, REACH_MINUTES))
     )
 
@@ -84,12 +95,12 @@ def walks_to_boardings(base: DataFrame) -> DataFrame:
     )
 
 
-def job_accessibility(spark: SparkSession, root: str) -> DataFrame:
+def job_accessibility(spark: SparkSession, root: Root) -> DataFrame:
     """How many jobs can be reached from each SA3 in 15, 30 and 60 minutes, by car, transit or unaided."""
     trips, stays, hierarchy = map(Feeds(spark, root).read, ("trips", "stays", "geo_hierarchy"))
     return jobs_within_reach(trips, jobs_by_zone(stays, hierarchy), hierarchy)
 
 
-def stop_catchments(spark: SparkSession, root: str) -> DataFrame:
+def stop_catchments(spark: SparkSession, root: Root) -> DataFrame:
     """Boardings of public transport by link, and the walking catchment of each."""
     return walks_to_boardings(read_trip_base(Feeds(spark, root)))

@@ -5,7 +5,7 @@ from tripmill.plans.stays_sql import COMMUTE_MATRIX
 from tripmill.plans.trips_sql import DISTINCT_TRIPS, WEIGHTED_TRIPS
 
 JOBS_WITHIN_REACH = f"""
-WITH workplaces AS (
+WITH RECURSIVE workplaces AS (
     SELECT sa3, sum(workers) AS jobs FROM ({COMMUTE_MATRIX})
     JOIN (SELECT sa2, min(sa3) AS sa3 FROM geo_hierarchy GROUP BY sa2) ON sa2 = work_sa2
     WHERE period = (SELECT max({PERIOD}) FROM stays) GROUP BY sa3),
@@ -18,13 +18,21 @@ timed AS (
     JOIN geo_hierarchy o ON o.geo_hierarchy_base_id = start_geo_unit_id
     JOIN geo_hierarchy d ON d.geo_hierarchy_base_id = end_geo_unit_id),
 times AS (
-    SELECT origin_sa3, sa3, mode_group, quantile_disc(took, 0.5) / 60 AS minutes FROM timed
-    WHERE took >= 1 AND origin_sa3 || sa3 || mode_group IS NOT NULL GROUP BY ALL)
+    SELECT origin_sa3, sa3, mode_group, quantile_disc(took, 0.5) AS usual FROM timed
+    WHERE took >= 1 AND origin_sa3 || sa3 || mode_group IS NOT NULL GROUP BY ALL),
+chains AS (
+    SELECT sa3 AS origin_sa3, unnest(['car', 'transit', 'active']) AS mode_group, sa3, 0::BIGINT AS took
+    FROM geo_hierarchy WHERE sa3 IS NOT NULL
+    UNION
+    SELECT c.origin_sa3, c.mode_group, t.sa3, took + usual
+    FROM chains c JOIN times t ON t.origin_sa3 = c.sa3 AND t.mode_group = c.mode_group
+    WHERE took + usual <= 3600 AND t.sa3 <> c.sa3),
+quickest AS (SELECT origin_sa3, mode_group, sa3, min(took) / 60 AS minutes FROM chains GROUP BY ALL)
 SELECT origin_sa3, mode_group, count(*) AS zones_reached,
     coalesce(sum(jobs) FILTER (minutes <= 15), 0)::BIGINT AS jobs_15_mins,
     coalesce(sum(jobs) FILTER (minutes <= 30), 0)::BIGINT AS jobs_30_mins,
     coalesce(sum(jobs) FILTER (minutes <= 60), 0)::BIGINT AS jobs_60_mins
-FROM times LEFT JOIN workplaces USING (sa3) GROUP BY ALL
+FROM quickest LEFT JOIN workplaces USING (sa3) GROUP BY ALL
 """
 
 WALKS_TO_BOARDINGS = f"""

@@ -1,18 +1,18 @@
 """What the deliveries still lack: trips that are yet to come, and weights that never came."""
 
-import math
+from collections import Counter
+from collections.abc import Iterable
+from itertools import accumulate
+from operator import mul
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import is_filled
 from tripmill.plans.trips import AGENT_DAY, is_identified, is_late, usable_weights
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed_with
 
-# A travel day counts as complete at this age.
-COMPLETE_AFTER_DAYS = 14
-
 BORROW_WITHIN_DAYS = 7
 
 
@@ -21,6 +21,10 @@ def estimate_completeness(trips: DataFrame) -> DataFrame:
 
     This is the chain-ladder method. The days that have reached an age show what share of their trips
     known then was known a day earlier; a day's completeness is the product of the shares ahead of it.
+    Every delay that was ever seen counts, however long.
+
+    Of the days before the first delivery only the late trips were sent. They are not ``covered``, and have
+    no estimate.
     """
     arrivals, (first_delivery, last_delivery) = checkpointed_with(
         trips.where(is_identified())
@@ -31,26 +35,34 @@ def estimate_completeness(trips: DataFrame) -> DataFrame:
         F.min(F.unix_date("file_date")),
         F.max(F.unix_date("file_date")),
     )
-    delay = F.datediff("file_date", "travel_date")
-    age = F.lit(last_delivery).cast("int") - F.unix_date("travel_date")
-
-    def known_a_day_before(days: int) -> Column:
-        known = F.when((delay <= days) & (age >= days), F.col("trips"))
-        return F.sum(F.when(delay < days, known)) / F.sum(known)
-
-    # Of the days before the first delivery, only the late trips were ever sent.
-    covered = arrivals.where(F.unix_date("travel_date") >= F.lit(first_delivery))
-    ages = range(1, COMPLETE_AFTER_DAYS + 1)
-    shares = covered.agg(*map(known_a_day_before, ages)).first()
-    ahead = (F.when(age < days, share or 1.0).otherwise(1.0) for days, share in zip(ages, shares))
+    age = (F.lit(last_delivery).cast("int") - F.unix_date("travel_date")).alias("age_days")
+    covered = (F.unix_date("travel_date") >= F.lit(first_delivery)).alias("covered")
+    # One row for each pair of days since the first delivery, at most.
+    triangle = arrivals.where(covered).select(age, F.datediff("file_date", "travel_date"), "trips").collect()
+    by_age = F.lit(_completeness_by_age(triangle))
+    completeness = F.when(covered, F.get(by_age, F.least(F.greatest(age, F.lit(0)), F.size(by_age) - 1)))
     return (
         arrivals.groupBy("travel_date")
         .agg(F.sum("trips").alias("trip_count"), F.sum("late").alias("late_trips"))
-        .withColumns({"age_days": age, "completeness": math.prod(ahead)})
+        .select("*", age, covered, completeness.alias("completeness"))
         .withColumn("expected_trips", F.col("trip_count") / F.col("completeness"))
     )
 
 
+def _completeness_by_age(triangle: Iterable[tuple[int, int, int]]) -> list[float]:
+    """From the age, delay and number of the trips that came, for every age up to the longest delay."""
+    came, aged_out = Counter(), Counter()
+    for age, delay, trips in triangle:
+        if age >= 0:
+            came[max(delay, 0)] += trips
+            aged_out[age] += trips
+    shares, known = [], 0
+    for age in range(1, max(came, default=0) + 1):
+        known += came[age - 1] - aged_out[age - 1]
+        shares.append(known / (known + came[age]) if known else 1.0)
+    return list(accumulate(reversed(shares), mul, initial=1.0))[::-1]
+
+
 def borrow_weights(trips: DataFrame, weights: DataFrame, within_days: int = BORROW_WITHIN_DAYS) -> DataFrame:
     """The agent-days with trips but no positive weight, each with the weight of the nearest day.
 
@@ -84,12 +96,12 @@ def borrow_weights(trips: DataFrame, weights: DataFrame, within_days: int = BORR
     )
 
 
-def delivery_completeness(spark: SparkSession, root: str) -> DataFrame:
+def delivery_completeness(spark: SparkSession, root: Root) -> DataFrame:
     """How complete each travel day is, and so whether its figures can be published yet."""
     return estimate_completeness(Feeds(spark, root).read("trips"))
 
 
-def weight_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+def weight_gap_fill(spark: SparkSession, root: Root) -> DataFrame:
     """Stand-in weights for the days on which the trip base would lose an agent's trips."""
     feeds = Feeds(spark, root)
     return borrow_weights(feeds.read("trips"), feeds.read("agent_weights"))

@@ -10,15 +10,17 @@ WITH firsts AS (
     FROM trips WHERE agent_id IS NOT NULL AND start_time IS NOT NULL GROUP BY agent_id, start_time),
 shares AS (
     SELECT reached, nullif(count_if(delay < reached), 0) / count(*) AS share
-    FROM firsts JOIN range(1, 15) ages(reached) ON reached BETWEEN delay AND age_days
+    FROM firsts JOIN (SELECT DISTINCT delay AS reached FROM firsts WHERE delay > 0)
+        ON reached BETWEEN delay AND age_days
     WHERE covered GROUP BY reached),
 days AS (
     SELECT travel_date, count(*) AS trip_count, count_if(delay >= 2)::BIGINT AS late_trips,
-        age_days::INTEGER AS age_days
+        age_days::INTEGER AS age_days, covered
     FROM firsts GROUP BY ALL)
 SELECT *, trip_count / completeness AS expected_trips
 FROM (
-    SELECT *, coalesce((SELECT product(share) FROM shares WHERE reached > age_days), 1) AS completeness
+    SELECT *, if(covered, coalesce((SELECT product(share) FROM shares WHERE reached > age_days), 1), NULL)
+        AS completeness
     FROM days)
 """
 

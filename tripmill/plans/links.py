@@ -13,7 +13,7 @@ from tripmill.operators.totals import share_of
 from tripmill.operators.weighting import exact_percentile
 from tripmill.plans.legs import list_sublegs, unpack_legs, unpack_sublegs
 from tripmill.plans.trips import UNIT_OF_END, read_trip_base, weighted_trips
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
 
 FREE_FLOW_PERCENTILE = 85
@@ -128,9 +128,14 @@ def hourly_car_speeds(trips: DataFrame) -> DataFrame:
     )
 
 
-def slow_spells(trips: DataFrame) -> DataFrame:
+def slow_spells(
+    trips: DataFrame, slow_ratio: float = SLOW_RATIO, least_hours: int = LEAST_OBSERVED_HOURS
+) -> DataFrame:
     """Each unbroken run of hours in which cars on a link were far slower than is usual there.
 
+    An hour is slow below ``slow_ratio`` of the link's median hour. Links with cars in fewer than
+    ``least_hours`` hours have no usual speed to go by, and are left out; 1 takes them all.
+
     ``delay_seconds`` is the time that the observed cars lost against ``usual_kmh``. The windows see
     one row per hour, however busy the link is.
     """
@@ -148,9 +153,9 @@ def slow_spells(trips: DataFrame) -> DataFrame:
         .withColumns({"usual_kmh": F.median("speed").over(way), "hours": F.count("*").over(way)})
     )
     # Times are whole seconds, so exact ratios are common and must not be decided by rounding noise.
-    slow = F.round(F.col("speed") / usual, 6) < SLOW_RATIO
+    slow = F.round(F.col("speed") / usual, 6) < slow_ratio
     return (
-        hourly.where(slow & (F.col("hours") >= LEAST_OBSERVED_HOURS))
+        hourly.where(slow & (F.col("hours") >= least_hours))
         .withColumn("spell", F.col("hour") - F.row_number().over(way.orderBy("hour")))
         .groupBy("link_id", "direction", "spell", usual)
         .agg(
@@ -256,41 +261,41 @@ def busy_corridors(trips: DataFrame, one_in: int = 1000) -> DataFrame:
     return with_total.where(F.col("passages") * one_in >= F.col("all_passages"))
 
 
-def link_volumes(spark: SparkSession, root: str) -> DataFrame:
+def link_volumes(spark: SparkSession, root: Root) -> DataFrame:
     """Weighted daily traversals of every link, by direction and mode."""
     return daily_link_volumes(list_sublegs(read_trip_base(Feeds(spark, root))))
 
 
-def link_congestion(spark: SparkSession, root: str) -> DataFrame:
+def link_congestion(spark: SparkSession, root: Root) -> DataFrame:
     """Car speeds on every link by hour, against free flow."""
     return hourly_car_speeds(Feeds(spark, root).read("trips"))
 
 
-def link_slowdowns(spark: SparkSession, root: str) -> DataFrame:
-    """When and where road traffic slowed far below its usual speed, as after an incident."""
+def link_slowdowns(spark: SparkSession, root: Root) -> DataFrame:
+    """When road traffic slowed far below its usual speed, on links seen in five hours or more."""
     return slow_spells(Feeds(spark, root).read("trips"))
 
 
-def link_turn_volumes(spark: SparkSession, root: str) -> DataFrame:
+def link_turn_volumes(spark: SparkSession, root: Root) -> DataFrame:
     """Weighted movements from each link to the next."""
     return turn_volumes(read_trip_base(Feeds(spark, root)))
 
 
-def select_link_flows(spark: SparkSession, root: str) -> DataFrame:
+def select_link_flows(spark: SparkSession, root: Root) -> DataFrame:
     """Where the users of the twenty busiest links come from and go to."""
     return flows_over_busiest_links(read_trip_base(Feeds(spark, root)))
 
 
-def od_route_choice(spark: SparkSession, root: str) -> DataFrame:
+def od_route_choice(spark: SparkSession, root: Root) -> DataFrame:
     """The routes between each pair of units, and the usual one."""
     return route_choices(Feeds(spark, root).read("trips"))
 
 
-def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_speed_quantiles(spark: SparkSession, root: Root) -> DataFrame:
     """Estimated quantiles of link speeds, by mode and hour."""
     return speed_quantiles(Feeds(spark, root).read_spread("trips"))
 
 
-def approx_busy_corridors(spark: SparkSession, root: str) -> DataFrame:
+def approx_busy_corridors(spark: SparkSession, root: Root) -> DataFrame:
     """The most travelled runs of three consecutive links."""
     return busy_corridors(Feeds(spark, root).read("trips"))

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import empty_to_null, is_filled
+from tripmill.operators.ranges import explode_range
 from tripmill.operators.zone_index import ZoneIndex
-from tripmill.plans.stays import located_stays, with_stay_weight
+from tripmill.plans.stays import located_stays, stay_weight
 from tripmill.plans.zones import with_parent_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 # A night is spent wherever the agent is at this hour.
 NIGHT_HOUR = 3
@@ -20,7 +21,7 @@ SETTLED_DAYS = 3
 
 
 def agent_nights(stays: DataFrame, sa1s: DataFrame) -> DataFrame:
-    """Per agent and ``night``: the SA2 they slept in, their stated ``home_sa2`` and their ``weight``.
+    """Per agent and ``night``: the SA2 they slept in, their stated ``home_sa2`` and their ``weight``, if any.
 
     A night is named by the day on which it ends. Of several stays the one that began last counts,
     and of overlapping zones the least code. Stays outside all SA1s are left out.
@@ -30,15 +31,17 @@ def agent_nights(stays: DataFrame, sa1s: DataFrame) -> DataFrame:
         return (F.col(time) - F.expr(f"INTERVAL '{NIGHT_HOUR}:00:00.000001' HOUR TO SECOND")).cast("date")
 
     first, last = F.date_add(last_night_before("in_time_local"), 1), last_night_before("out_time_local")
-    overnight = located_stays(with_stay_weight(stays.where(first <= last)))
-    index = ZoneIndex(sa1s.select("sa2_main16", "geometry").dropna(), "geometry")
+    overnight = located_stays(stays.where(first <= last))
+    index = ZoneIndex.build(sa1s.select("sa2_main16", "geometry").dropna(), "geometry")
     night_sa2 = F.array_min("zones.sa2_main16").alias("night_sa2")
-    stay = F.struct("in_time_local", night_sa2, "weight", empty_to_null("home_sa2").alias("home_sa2"))
+    stay = F.struct("in_time_local", night_sa2, stay_weight(), empty_to_null("home_sa2").alias("home_sa2"))
+    placed = index.with_zones(overnight, "lon", "lat", "zones").select(
+        "agent_id", "in_time_local", "out_time_local", F.when(F.size("zones") > 0, stay).alias("stay")
+    )
     return (
-        index.with_zones(overnight, "lon", "lat", "zones")
-        .withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+        explode_range(placed, "day", F.unix_date(first), F.unix_date(last))
         .groupBy("agent_id", F.date_from_unix_date("day").alias("night"))
-        .agg(F.max(F.when(F.size("zones") > 0, stay)).alias("stay"))
+        .agg(F.max("stay").alias("stay"))
         .dropna(subset="stay")
         .select("agent_id", "night", "stay.night_sa2", "stay.home_sa2", "stay.weight")
     )
@@ -78,12 +81,12 @@ def find_relocations(stays: DataFrame, settled_days: int = SETTLED_DAYS) -> Data
     """Each change from one settled home SA2 to another. Homes that are stated only briefly are noise.
 
     A day's home is the one on most of its rows. ``last_day_before`` and ``first_day_after`` bracket
-    the move, and ``weight`` is the agent's largest at the new home.
+    the move, and ``weight`` is the agent's largest at the new home, or null if none is usable.
     """
     daily = (
-        with_stay_weight(stays.where(is_filled("agent_id") & is_filled("home_sa2")))
+        stays.where(is_filled("agent_id") & is_filled("home_sa2"))
         .groupBy("agent_id", "file_date")
-        .agg(F.mode("home_sa2", deterministic=True).alias("home"), F.max("weight").alias("weight"))
+        .agg(F.mode("home_sa2", deterministic=True).alias("home"), F.max(stay_weight()).alias("weight"))
     )
     days = Window.partitionBy("agent_id").orderBy("file_date")
     settled = (
@@ -109,21 +112,19 @@ def find_relocations(stays: DataFrame, settled_days: int = SETTLED_DAYS) -> Data
     ).where("from_sa2 <> to_sa2")
 
 
-def _read_nights(feeds: Feeds) -> DataFrame:
-    return agent_nights(feeds.read("stays"), feeds.read("sa1_boundaries"))
-
-
-def home_zone_check(spark: SparkSession, root: str) -> DataFrame:
+def home_zone_check(spark: SparkSession, root: Root) -> DataFrame:
     """Each agent's stated home SA2, on which the stay metrics rest, against where they really sleep."""
-    return compare_homes(_read_nights(Feeds(spark, root)))
+    feeds = Feeds(spark, root)
+    return compare_homes(agent_nights(feeds.read("stays"), feeds.read("sa1_boundaries")))
 
 
-def overnight_visitors(spark: SparkSession, root: str) -> DataFrame:
+def overnight_visitors(spark: SparkSession, root: Root) -> DataFrame:
     """How many people sleep in each SA4 each night, and how many of them are visitors."""
     feeds = Feeds(spark, root)
-    return nightly_population(_read_nights(feeds), feeds.read("geo_hierarchy"))
+    nights = agent_nights(feeds.read("stays").where(stay_weight().isNotNull()), feeds.read("sa1_boundaries"))
+    return nightly_population(nights, feeds.read("geo_hierarchy"))
 
 
-def home_relocations(spark: SparkSession, root: str) -> DataFrame:
+def home_relocations(spark: SparkSession, root: Root) -> DataFrame:
     """Agents who moved house: from where, to where and when."""
     return find_relocations(Feeds(spark, root).read("stays"))

@@ -1,14 +1,18 @@
 """Nights, homes and moves in DuckDB SQL."""
 
-from tripmill.functions.parsing_sql import real_position, with_position
+from tripmill.functions.parsing_sql import real_position, whole, with_position
 from tripmill.operators.outlines_sql import zones_holding
 from tripmill.plans.stays_sql import WEIGHTED_STAYS
 
-_NIGHTS = f"""(
+_ALL_STAYS = f"(SELECT *, nullif(greatest({whole('w')}, 0), 0) AS weight FROM stays)"
+
+
+def _nights(stays: str) -> str:
+    return f"""(
     WITH covering AS (
         SELECT *, unnest(range(in_time_local::DATE + INTERVAL 3 HOUR, out_time_local, INTERVAL 1 DAY))
             AS instant
-        FROM {with_position(WEIGHTED_STAYS)}
+        FROM {with_position(stays)}
         WHERE agent_id IS NOT NULL AND {real_position("lon", "lat")}),
     places AS (
         SELECT lon, lat, min(sa2_main16) AS night_sa2
@@ -18,7 +22,8 @@ _NIGHTS = f"""(
     FROM covering JOIN places USING (lon, lat) WHERE instant >= in_time_local
     QUALIFY 1 = row_number() OVER (
         PARTITION BY agent_id, night
-        ORDER BY in_time_local DESC, night_sa2 DESC, weight DESC, home DESC NULLS LAST))"""
+        ORDER BY in_time_local DESC, night_sa2 DESC, weight DESC NULLS LAST, home DESC NULLS LAST))"""
+
 
 HOME_AGREEMENT = f"""
 SELECT agent_id, count(*) AS nights, count(*) FILTER (night_sa2 = home) AS nights_in_home_sa2,
@@ -28,7 +33,7 @@ SELECT agent_id, count(*) AS nights, count(*) FILTER (night_sa2 = home) AS night
 FROM (
     SELECT *, count(home) OVER (PARTITION BY agent_id, home) AS times_stated,
         count(*) OVER (PARTITION BY agent_id, night_sa2) AS times_slept
-    FROM {_NIGHTS})
+    FROM {_nights(_ALL_STAYS)})
 GROUP BY agent_id
 """
 
@@ -37,7 +42,7 @@ WITH parents AS (SELECT sa2, min(sa4) AS sa4, min(state) AS state FROM geo_hiera
 SELECT night, host.sa4, count(*) AS agents, sum(weight)::BIGINT AS people,
     sum(if(own.sa4 <> host.sa4, weight, 0))::BIGINT AS visitors,
     sum(if(own.state <> host.state, weight, 0))::BIGINT AS interstate_visitors
-FROM {_NIGHTS}
+FROM {_nights(WEIGHTED_STAYS)}
 LEFT JOIN parents host ON host.sa2 = night_sa2
 LEFT JOIN parents own ON own.sa2 = home
 GROUP BY ALL
@@ -49,7 +54,7 @@ WITH daily AS (
         max(heaviest) AS weight
     FROM (
         SELECT agent_id, file_date, home_sa2, count(*) AS stated, max(weight) AS heaviest
-        FROM {WEIGHTED_STAYS} WHERE agent_id <> '' AND home_sa2 <> '' GROUP BY ALL)
+        FROM {_ALL_STAYS} WHERE agent_id <> '' AND home_sa2 <> '' GROUP BY ALL)
     GROUP BY ALL),
 spells AS (
     SELECT agent_id, home, min(file_date) AS first_day, max(file_date) AS last_day, max(weight) AS weight

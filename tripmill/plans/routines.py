@@ -7,7 +7,7 @@ from tripmill.functions.clock import day_type, local_time
 from tripmill.functions.text import label
 from tripmill.operators.totals import share_of
 from tripmill.plans.trips import is_identified, read_trip_base, trip_seconds, weighted_trips, with_trip_zones
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 
 def count_motifs(trips: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def count_motifs(trips: DataFrame, hierarchy: DataFrame) -> DataFrame:
 def accumulate_cars(base: DataFrame) -> DataFrame:
     """Per SA3, local day and hour: people arriving and leaving by car, and their balance since midnight.
 
-    Only trips between two SA3s that take time count. Each end is timed by its own state's clock.
+    Only trips between two SA3s that take time count. Each end is timed by its own state's clock. A zone
+    with any movement on a day has all 24 hours, since its cars also stand there while nobody moves.
     """
     driven = base.where(
         (label("dominant_mode") == "CAR")
@@ -56,22 +57,30 @@ def accumulate_cars(base: DataFrame) -> DataFrame:
     both_ends = F.expr(
         "stack(2, origin_sa3, start_time_converted, 0, weight, destination_sa3, arrival, weight, 0)"
     )
-    since_midnight = Window.partitionBy("sa3", "date").orderBy("local_hour")
-    return (
+    hourly = (
         weighted_trips(driven, "origin_sa3", "destination_sa3", "start_time_converted", arrival)
         .select(both_ends.alias("sa3", "time", "arriving", "leaving"))
-        .groupBy("sa3", F.col("time").cast("date").alias("date"), F.hour("time").alias("local_hour"))
-        .agg(F.sum("arriving").alias("arrivals"), F.sum("leaving").alias("departures"))
+        .groupBy("sa3", F.col("time").cast("date").alias("date"), F.hour("time").alias("hour"))
+        .agg(F.struct(F.sum("arriving").alias("arrivals"), F.sum("leaving").alias("departures")).alias("moves"))
+    )
+    moves = F.try_element_at("hours", "local_hour")
+    since_midnight = Window.partitionBy("sa3", "date").orderBy("local_hour")
+    return (
+        hourly.groupBy("sa3", "date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "moves"))).alias("hours"))
+        .withColumn("local_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumns({name: F.zeroifnull(moves[name]) for name in ("arrivals", "departures")})
         .withColumn("accumulation", F.sum(F.expr("arrivals - departures")).over(since_midnight))
+        .drop("hours")
     )
 
 
-def daily_travel_motifs(spark: SparkSession, root: str) -> DataFrame:
+def daily_travel_motifs(spark: SparkSession, root: Root) -> DataFrame:
     """How often a day of travel is a simple loop, a star around one place, or something else."""
     feeds = Feeds(spark, root)
     return count_motifs(feeds.read("trips"), feeds.read("geo_hierarchy"))
 
 
-def car_accumulation(spark: SparkSession, root: str) -> DataFrame:
+def car_accumulation(spark: SparkSession, root: Root) -> DataFrame:
     """How car travellers build up in each SA3 through the day, a measure of the demand for parking."""
     return accumulate_cars(read_trip_base(Feeds(spark, root), state=None))

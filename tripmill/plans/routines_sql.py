@@ -35,7 +35,8 @@ ends AS (
 SELECT *, (sum(arrivals - departures) OVER (PARTITION BY sa3, date ORDER BY local_hour))::BIGINT
     AS accumulation
 FROM (
-    SELECT sa3, moment::DATE AS date, hour(moment)::INTEGER AS local_hour,
-        sum(greatest(change, 0))::BIGINT AS arrivals, sum(greatest(-change, 0))::BIGINT AS departures
-    FROM ends GROUP BY ALL)
+    SELECT sa3, moment::DATE AS date, local_hour::INTEGER AS local_hour,
+        sum(if(hour(moment) = local_hour, greatest(change, 0), 0))::BIGINT AS arrivals,
+        sum(if(hour(moment) = local_hour, greatest(-change, 0), 0))::BIGINT AS departures
+    FROM (SELECT *, unnest(range(24)) AS local_hour FROM ends) GROUP BY ALL)
 """

@@ -1,6 +1,6 @@
 """How long people stay near home, by the zone that they live or work in."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_text, exact_seconds_between
@@ -12,7 +12,7 @@ from tripmill.operators.sequences import merge_intervals
 from tripmill.operators.totals import share_of
 from tripmill.operators.weighting import replicate, weighted_summary
 from tripmill.plans.trips import HOME_STATE, period
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 NEAR_HOME = "distance_from_home_1000"
 
@@ -20,6 +20,11 @@ NEAR_HOME = "distance_from_home_1000"
 CATEGORY = "1km within home_sa2"
 
 
+def stay_weight() -> Column:
+    """The whole number of people that a stay stands for; null unless that is one or more."""
+    return F.when(whole_number("w") >= 1, whole_number("w")).alias("weight")
+
+
 def with_stay_weight(stays: DataFrame) -> DataFrame:
     """The stays that stand for one person or more, with that whole number as ``weight``."""
     return stays.withColumn("weight", whole_number("w")).where(F.col("weight") >= 1)
@@ -173,7 +178,7 @@ def home_to_work_matrix(stays: DataFrame) -> DataFrame:
     )
 
 
-def stay_metrics(spark: SparkSession, root: str) -> DataFrame:
+def stay_metrics(spark: SparkSession, root: Root) -> DataFrame:
     """Daily population and minutes near home for each home SA2 of the home state.
 
     ``jobs.exports.export_stay_metrics`` exports one month of it, for any state.
@@ -182,32 +187,32 @@ def stay_metrics(spark: SparkSession, root: str) -> DataFrame:
     return daily_stay_metrics(feeds.read("stays"), feeds.read("geo_hierarchy"))
 
 
-def stay_quantiles_all_states(spark: SparkSession, root: str) -> DataFrame:
+def stay_quantiles_all_states(spark: SparkSession, root: Root) -> DataFrame:
     """Quantiles of daily minutes near home for every SA2 of every state."""
     return daily_stay_quantiles(Feeds(spark, root).read("stays"))
 
 
-def stay_metrics_work_zone(spark: SparkSession, root: str) -> DataFrame:
+def stay_metrics_work_zone(spark: SparkSession, root: Root) -> DataFrame:
     """Daily minutes near home by work SA2, a measure of working from home."""
     feeds = Feeds(spark, root)
     return workforce_stay_metrics(feeds.read("stays"), feeds.read("geo_hierarchy"))
 
 
-def population_expansion(spark: SparkSession, root: str) -> DataFrame:
+def population_expansion(spark: SparkSession, root: Root) -> DataFrame:
     """The weighted sample as one record per represented person and day."""
     return expand_population(Feeds(spark, root).read("stays"))
 
 
-def stay_at_home_trend(spark: SparkSession, root: str) -> DataFrame:
+def stay_at_home_trend(spark: SparkSession, root: Root) -> DataFrame:
     """The share of time that each SA2's residents spend near home, day by day."""
     return home_share_trend(Feeds(spark, root).read("stays"))
 
 
-def home_episodes(spark: SparkSession, root: str) -> DataFrame:
+def home_episodes(spark: SparkSession, root: Root) -> DataFrame:
     """Unbroken episodes near home, in which no minute counts twice."""
     return merge_home_stays(Feeds(spark, root).read("stays"))
 
 
-def commute_matrix(spark: SparkSession, root: str) -> DataFrame:
+def commute_matrix(spark: SparkSession, root: Root) -> DataFrame:
     """The monthly home-to-work matrix between SA2 zones."""
     return home_to_work_matrix(Feeds(spark, root).read("stays"))
