@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows, database, records, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, database, files_under, records, tuples
 from tests.samples import arrow_table, deliver, trip
 from tripmill.jobs import exports, intake, stages
 from tripmill.plans import cells_sql, quality, quality_sql, stays_sql, zones_sql
-from tripmill.sources.feeds import SchemaMismatch
+from tripmill.sources.feeds import Inputs, SchemaMismatch
 from tripmill.sources.schemas import LAYERS, delivered_schema
 
 
@@ -72,7 +72,7 @@ def test_inventory_lines_are_split_and_none_is_lost(spark, delivered, awkward, t
     assert_matches_sql(others.select("file_date", "status"), expected, awkward)
 
 
-def test_boundaries_are_split_by_whether_their_outline_is_usable(spark, delivered, awkward, tmp_path):
+def test_usable_outlines_are_stored_and_serve_jobs_with_their_index(spark, delivered, awkward, tmp_path):
     intake.load_boundaries(spark, delivered, str(tmp_path))
     found = []
     for layer in LAYERS:
@@ -83,6 +83,13 @@ def test_boundaries_are_split_by_whether_their_outline_is_usable(spark, delivere
     expected = database(awkward).sql(f"SELECT layer, code, status FROM ({zones_sql.OUTLINE_MEASURES})")
     assert_same_rows(found, expected.fetchall())
 
+    indexes = files_under(tmp_path / "zone_indexes")
+    inputs = Inputs(locations={"cell_lines": f"{delivered}/cell_lines", **intake.stored_boundaries(str(tmp_path))})
+    exports.export_enriched_cells(spark, "20240406", inputs, str(tmp_path))
+    cells = as_text(f"FROM ({cells_sql.ENRICHED_CELLS}) WHERE file_date = '20240406'", awkward)
+    assert_same_rows(read_export(tmp_path / "cells_enriched/day=20240406"), cells)
+    assert files_under(tmp_path / "zone_indexes") == indexes
+
 
 @pytest.mark.parametrize(
     ("check", "name", "faults", "sql"),

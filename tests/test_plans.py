@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.comparing import settings
-from tripmill.plans import agents, legs, places, quality, stays, trips
+from tripmill.plans import agents, demand, legs, places, quality, stays, trips
+from tripmill.session import changed_settings
 from tripmill.sources.feeds import Feeds
 from tripmill.sources.scratch import checkpointed
 
@@ -18,7 +18,7 @@ def plan_of(spark, capsys):
         rows.explain("formatted")
         return capsys.readouterr().out
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield explained
 
 
@@ -50,9 +50,15 @@ def test_a_stored_base_becomes_legs_in_one_shuffle_without_routes_or_sorting(spa
         assert not {"links_info", "route_taken"} & columns and "Sort" not in plan
 
 
+@pytest.mark.parametrize("query", [demand.leg_od_matrix_sa1, legs.combined_movements], ids=lambda q: q.__name__)
+def test_reports_without_links_shuffle_them_only_to_merge_legs(spark, awkward, plan_of, query):
+    assert sum("leg_links" in columns for columns in shuffled_columns(plan_of(query(spark, awkward)))) == 1
+
+
 def test_legs_are_placed_in_zones_without_a_shuffle_or_python(spark, tables, plan_of):
     points = checkpointed(legs.leg_points(spark, tables))
-    plan = plan_of(legs.map_legs_to_zones(points, Feeds(spark, tables).read("sa1_zones")))
+    index = legs.index_leg_zones(Feeds(spark, tables).read("sa1_zones"))
+    plan = plan_of(legs.map_legs_to_zones(points, index))
     assert "BroadcastHashJoin" in plan and not shuffled_columns(plan) and "Python" not in plan
 
 

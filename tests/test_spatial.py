@@ -46,7 +46,7 @@ def outlines() -> list[tuple[str, str | None]]:
 def test_points_get_exactly_the_zones_that_hold_them(spark, outlines, broadcast_limit):
     points = [(x / 2, float(y)) for x in range(-68, 69) for y in range(-34, 35)]
     odd = [(None, 1.0), (1.0, None), (math.nan, 1.0), (math.inf, 1.0), (1e300, -1e300)]
-    index = ZoneIndex(frame(spark, "code string, wkt string", outlines), "wkt", broadcast_limit)
+    index = ZoneIndex.build(frame(spark, "code string, wkt string", outlines), "wkt", broadcast_limit)
     placed = index.join(frame(spark, "x double, y double", points + odd), "x", "y", "left")
 
     parsed = [(code, shapes.parse(wkt)) for code, wkt in outlines]
@@ -58,7 +58,7 @@ def test_points_get_exactly_the_zones_that_hold_them(spark, outlines, broadcast_
 
 
 def test_a_layer_without_any_outline_holds_nothing(spark):
-    index = ZoneIndex(frame(spark, "code string, wkt string", [("a", "POLYGON EMPTY")]), "wkt")
+    index = ZoneIndex.build(frame(spark, "code string, wkt string", [("a", "POLYGON EMPTY")]), "wkt")
     points = frame(spark, "x double, y double", [(0.0, 0.0)])
     assert tuples(index.join(points, "x", "y", "left")) == [(0.0, 0.0, None)]
     assert tuples(index.join(points, "x", "y")) == []
@@ -67,7 +67,7 @@ def test_a_layer_without_any_outline_holds_nothing(spark):
 def test_an_outline_of_a_hundred_thousand_vertices(spark):
     turns = np.linspace(0, 2 * math.pi, 100_000, endpoint=False)
     circle = f"POLYGON ({ring(*zip(np.cos(turns).tolist(), np.sin(turns).tolist()))})"
-    index = ZoneIndex(frame(spark, "code string, wkt string", [("disc", circle)]), "wkt")
+    index = ZoneIndex.build(frame(spark, "code string, wkt string", [("disc", circle)]), "wkt")
     points = frame(spark, "x double, y double", [(0.0, 0.0), (0.7071, 0.7071), (0.7072, 0.7072)])
     assert tuples(index.join(points, "x", "y"), "x") == [(0.0,), (0.7071,)]
 
@@ -76,7 +76,7 @@ def test_a_city_among_vast_zones_is_cut_as_finely_as_it_needs(spark):
     blocks = [(x / 1000, y / 1000) for x in range(30) for y in range(30)]
     city = [("city", f"POLYGON ({box(x, y, x + 0.001, y + 0.001)})") for x, y in blocks]
     country = [("country", f"POLYGON ({box(10 * n + 1, 0, 10 * n + 11, 10)})") for n in range(5)]
-    index = ZoneIndex(frame(spark, "code string, wkt string", city + country), "wkt")
+    index = ZoneIndex.build(frame(spark, "code string, wkt string", city + country), "wkt")
     cells, most_zones = index.cells.agg(F.count("*"), F.max(F.size("entries"))).first()
     assert cells < 4 * len(city) and most_zones <= 4
 
@@ -95,7 +95,7 @@ def test_lines_are_shared_out_by_the_length_strictly_inside(spark, outlines):
     lines |= {(*border[n], *border[n + step]) for n in range(30) for step in (1, 2, 9)}
     lines = [line for line in lines if line[:2] != line[2:]]
     ends = ("x1", "y1", "x2", "y2")
-    index = ZoneIndex(frame(spark, "code string, wkt string", outlines), "wkt")
+    index = ZoneIndex.build(frame(spark, "code string, wkt string", outlines), "wkt")
     stretches = split_lines(frame(spark, " double, ".join(ends) + " double", lines), index, *ends)
     shares = stretches.groupBy(*ends, "code").agg(F.sum("fraction").alias("share"))
 

@@ -10,6 +10,7 @@ from tests.faults import Stopped
 from tests.samples import DAYS, awkward_tables, deliver, write_tables
 from tripmill.jobs import catch_up, catch_up_sql, stages
 from tripmill.plans import legs_sql, trips_sql
+from tripmill.sources.feeds import Inputs
 from tripmill.sources.folders import PeriodFolders, UnfinishedFolder
 
 MARCH = ("20240330", "20240331")
@@ -120,6 +121,20 @@ def test_a_month_end_accepts_the_folders_that_single_stages_wrote(spark, deliver
     assert_matches_sql(report, f"FROM ({catch_up_sql.STAGE_TOTALS}) WHERE period = '202403'", awkward)
 
 
+def test_a_new_hierarchy_rebuilds_the_month_end_but_no_backfilled_day(spark, delivered, store, tmp_path):
+    tables = awkward_tables()
+    redrawn = [{**tables["geo_hierarchy"][0], "state": "2"}, *tables["geo_hierarchy"][1:]]
+    expected = write_tables(tmp_path / "redrawn", **tables | {"geo_hierarchy": redrawn})
+    inputs = Inputs(delivered, {"geo_hierarchy": f"{expected}/geo_hierarchy.parquet"})
+    before = files_under(store)
+    catch_up.backfill_base_trips(spark, *MARCH, inputs, str(store))
+    assert files_under(store) == before
+
+    report = catch_up.run_month_end(spark, ["202403"], inputs, str(store))
+    assert_matches_sql(report, f"FROM ({catch_up_sql.STAGE_TOTALS}) WHERE period = '202403'", expected)
+    assert {folder.split("/")[0] for folder in changed_folders(store, before)} == {s.name for s in stages.STAGES}
+
+
 def test_a_stopped_month_end_redoes_only_what_was_unfinished(spark, delivered, awkward, store, monkeypatch):
     mark = PeriodFolders._mark
 

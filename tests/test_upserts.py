@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, tuples
 from tests.faults import Stopped, stopping_before_publishing
-from tests.samples import DAY, at, deliver, trip
+from tests.samples import DAY, at, awkward_tables, deliver, inventory_line, trip
 from tripmill.jobs import upserts, visitors
 from tripmill.jobs.visitors_sql import EXACT_VISITORS
 from tripmill.plans import cells_sql, trips_sql
@@ -62,10 +62,24 @@ def test_the_history_grows_snapshot_by_snapshot(spark, delivered, awkward, tmp_p
     assert_matches_sql(history.read(), cells_sql.CELL_HISTORY, awkward)
 
 
-def test_the_history_refuses_a_snapshot_from_its_past(spark, delivered, tmp_path):
+def test_snapshots_that_come_late_or_in_two_parts_give_the_history_of_a_fresh_build(spark, awkward, tmp_path):
+    lines, store = awkward_tables()["cell_lines"], f"{tmp_path}/out"
+
+    def wave(number: int) -> int:
+        path = lines[number]["source_path"]
+        return 1 if "20241006" in path and number % 2 else 2 if "20240331" in path else 0
+
+    for landing in range(3):
+        landed = [line for number, line in enumerate(lines) if wave(number) == landing]
+        upserts.extend_cell_history(spark, deliver(tmp_path / "in", cell_lines=landed), store)
+    assert_matches_sql(upserts.cell_history_table(spark, store).read(), cells_sql.CELL_HISTORY, awkward)
+
+
+def test_the_history_refuses_a_snapshot_from_its_past_once_later_files_are_gone(spark, delivered, tmp_path):
     upserts.extend_cell_history(spark, delivered, str(tmp_path), ["20240406"])
-    with pytest.raises(ValueError, match="older"):
-        upserts.extend_cell_history(spark, delivered, str(tmp_path), ["20240330"])
+    only_older = deliver(tmp_path / "in", cell_lines=[inventory_line("20240330")])
+    with pytest.raises(FileNotFoundError, match="older"):
+        upserts.extend_cell_history(spark, only_older, str(tmp_path))
 
 
 def test_visitor_sketches_of_separate_runs_combine(spark, delivered, awkward, tmp_path):

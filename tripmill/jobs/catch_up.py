@@ -15,25 +15,29 @@ from tripmill.jobs.stages import BASE_TRIPS, STAGES, Chain, Stage, period_in
 from tripmill.operators.tasks import side_by_side
 from tripmill.plans.trips import period
 from tripmill.sources.empty import no_rows
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.periods import days_between, days_of
 from tripmill.sources.scratch import scratch_folder
 
 
 def backfill_base_trips(
-    spark: SparkSession, first_day: str, last_day: str, input_root: str, output_root: str
+    spark: SparkSession, first_day: str, last_day: str, input_root: Root, output_root: str
 ) -> DataFrame:
     """Bring the trip bases of a range of days up to date, and report on each delivered day.
 
     A day that lacks one of its two feeds gets an empty folder, and is rebuilt when that feed comes.
+    A new hierarchy alone rebuilds no day.
     """
     return _backfill(Chain(spark, input_root, output_root), days_between(first_day, last_day))
 
 
 def run_month_end(
-    spark: SparkSession, months: Sequence[str], input_root: str, output_root: str
+    spark: SparkSession, months: Sequence[str], input_root: Root, output_root: str
 ) -> DataFrame:
-    """Bring all stages of some months up to date, and report the rows and weight stored in each."""
+    """Bring all stages of some months up to date, and report the rows and weight stored in each.
+
+    New trips, weights, outlines or a new hierarchy rebuild whatever rests on them.
+    """
     days = [day for month in months for day in days_of(month)]
     chain = Chain(spark, input_root, output_root)
     trip_stamps = chain.feeds.deliveries("trips", days)
@@ -42,12 +46,12 @@ def run_month_end(
     return _month_end(chain, trip_stamps)
 
 
-def base_trips_backfill(spark: SparkSession, root: str) -> DataFrame:
+def base_trips_backfill(spark: SparkSession, root: Root) -> DataFrame:
     """The report of a backfill of all delivered days into a scratch folder."""
     return _backfill(Chain(spark, root, scratch_folder(spark, "backfill")), days=None)
 
 
-def month_end_run(spark: SparkSession, root: str) -> DataFrame:
+def month_end_run(spark: SparkSession, root: Root) -> DataFrame:
     """The report of a month-end run of all delivered months into a scratch folder."""
     trip_stamps = Feeds(spark, root).deliveries("trips")
     return _month_end(Chain(spark, root, scratch_folder(spark, "month-end")), trip_stamps)
@@ -106,7 +110,9 @@ def _backfill(chain: Chain, days: list[str] | None) -> DataFrame:
     feeds = chain.feeds
     trip_stamps = feeds.deliveries("trips", days)
     days = sorted({*trip_stamps, *feeds.deliveries("agent_weights", days)})
-    _refresh_base(chain, chain.delivery_stamps(days, trip_stamps))
+    built_from = {day: stamp.partition("-")[0] for day, stamp in chain.folders(BASE_TRIPS).finished().items()}
+    stamps = chain.delivery_stamps(days, trip_stamps).items()
+    _refresh_base(chain, {day: stamp for day, stamp in stamps if stamp.partition("-")[0] != built_from.get(day)})
 
     stored = chain.folders(BASE_TRIPS).read(days) if days else chain.trip_base(days)
     rows = [

@@ -4,10 +4,12 @@ import re
 
 from pyspark.sql import SparkSession
 
-from tripmill.plans.cells import enrich_cells
+from tripmill.jobs.indexes import stored_index
+from tripmill.operators.tasks import side_by_side
+from tripmill.plans.cells import BOUNDARY_LAYERS, enrich_cells
 from tripmill.plans.stays import daily_stay_metrics
 from tripmill.sources.exports import export_csv
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.periods import checked_day, days_of
 
 
@@ -18,17 +20,17 @@ def checked_state(state: str) -> str:
     return state
 
 
-def export_enriched_cells(spark: SparkSession, day: str, input_root: str, output_root: str) -> None:
+def export_enriched_cells(spark: SparkSession, day: str, input_root: Root, output_root: str) -> None:
     """Export one inventory snapshot with SA1 and suburb, replacing an earlier export of it."""
     feeds, days = Feeds(spark, input_root), [checked_day(day)]
     feeds.require_delivery("cell_lines", days)
-    lines = feeds.read_spread("cell_lines", days)
-    cells = enrich_cells(lines, feeds.read("sa1_boundaries"), feeds.read("suburb_boundaries"))
+    indexes = side_by_side(spark, lambda layer: stored_index(feeds, layer, output_root), BOUNDARY_LAYERS)
+    cells = enrich_cells(feeds.read_spread("cell_lines", days), *indexes)
     export_csv(cells, f"{output_root}/cells_enriched/day={day}")
 
 
 def export_stay_metrics(
-    spark: SparkSession, month: str, state: str, input_root: str, output_root: str
+    spark: SparkSession, month: str, state: str, input_root: Root, output_root: str
 ) -> None:
     """Export one month's stay metrics of a state by date and zone, replacing an earlier export."""
     feeds, days = Feeds(spark, input_root), days_of(month)

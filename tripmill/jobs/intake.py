@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_text
+from tripmill.jobs.indexes import stored_index
 from tripmill.operators.tasks import side_by_side
 from tripmill.plans import quality
 from tripmill.plans.cells import parse_inventory
 from tripmill.plans.zones import OUTLINE_MEASURES, judge_outlines
 from tripmill.sources.empty import no_rows
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Inputs, Root
 from tripmill.sources.folders import PeriodFolders, stamp_of
 from tripmill.sources.schemas import LAYERS
 from tripmill.sources.scratch import cached, scratch_folder
@@ -37,29 +38,38 @@ def store_by_delivery(rows: DataFrame, path: str, deliveries: Mapping[str, objec
     return folders.read(stamps, rows.schema)
 
 
-def load_weights(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
+def load_weights(spark: SparkSession, input_root: Root, output_root: str, days: Days = None) -> DataFrame:
     """Store the sound weight rows as a typed table by day, quarantine the others, and count both."""
     weights = _take_in_weights(Feeds(spark, input_root), output_root, days)
     return weights.groupBy("file_date", "status").count()
 
 
 def load_cell_inventory(
-    spark: SparkSession, input_root: str, output_root: str, days: Days = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Days = None
 ) -> DataFrame:
     """Store the usable inventory lines as a table by snapshot, quarantine the others, and count both."""
     lines = _take_in_inventory(Feeds(spark, input_root), output_root, days)
     return lines.groupBy("file_date", "status").count()
 
 
-def load_boundaries(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def load_boundaries(spark: SparkSession, input_root: Root, output_root: str) -> DataFrame:
     """Store each layer's usable outlines with their codes, quarantine the others, and count both.
 
-    ``<output root>/boundaries`` can then serve as the input root of the zone mapping jobs.
+    A layer's table ``<output root>/boundaries/<layer>.parquet`` can be given as its location to any job.
+    Its index is stored too, and the jobs under the same output root read that instead of building it.
     """
-    return _take_in_boundaries(Feeds(spark, input_root), output_root).groupBy("layer", "status").count()
+    outlines = take_in_boundaries(Feeds(spark, input_root), output_root)
+    stored = Feeds(spark, Inputs(locations=stored_boundaries(output_root)))
+    side_by_side(spark, lambda layer: stored_index(stored, layer, output_root), LAYERS)
+    return outlines.groupBy("layer", "status").count()
 
 
-def check_trips(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
+def stored_boundaries(output_root: str) -> dict[str, str]:
+    """Where ``load_boundaries`` keeps the usable outlines of each layer."""
+    return {layer: f"{output_root}/boundaries/{layer}.parquet" for layer in LAYERS}
+
+
+def check_trips(spark: SparkSession, input_root: Root, output_root: str, days: Days = None) -> DataFrame:
     """Refuse trips of the wrong schema, quarantine faulty rows and count the faults per day."""
     feeds = Feeds(spark, input_root)
     trips, deliveries = _checked_deliveries(feeds, "trips", days)
@@ -69,7 +79,7 @@ def check_trips(spark: SparkSession, input_root: str, output_root: str, days: Da
     return quality.count_trip_faults(trips, hierarchy)
 
 
-def check_stays(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
+def check_stays(spark: SparkSession, input_root: Root, output_root: str, days: Days = None) -> DataFrame:
     """Refuse stays of the wrong schema, quarantine faulty rows and count the faults per day."""
     feeds = Feeds(spark, input_root)
     stays, deliveries = _checked_deliveries(feeds, "stays", days)
@@ -79,7 +89,7 @@ def check_stays(spark: SparkSession, input_root: str, output_root: str, days: Da
     return quality.count_stay_faults(stays, hierarchy)
 
 
-def check_routes(spark: SparkSession, input_root: str, output_root: str, days: Days = None) -> DataFrame:
+def check_routes(spark: SparkSession, input_root: Root, output_root: str, days: Days = None) -> DataFrame:
     """Quarantine the legs with a faulty route, and count all legs per day and status."""
     trips, deliveries = _checked_deliveries(Feeds(spark, input_root), "trips", days)
     faulty = quality.judge_routes(trips).where(_NOT_OK)
@@ -87,32 +97,32 @@ def check_routes(spark: SparkSession, input_root: str, output_root: str, days: D
     return quality.count_route_statuses(trips, set_aside)
 
 
-def weights_load(spark: SparkSession, root: str) -> DataFrame:
+def weights_load(spark: SparkSession, root: Root) -> DataFrame:
     """Every weight row as loaded into a scratch folder, marked if it would drop or distort trips."""
     return _take_in_weights(Feeds(spark, root), scratch_folder(spark, "weights"), days=None)
 
 
-def cell_inventory_load(spark: SparkSession, root: str) -> DataFrame:
+def cell_inventory_load(spark: SparkSession, root: Root) -> DataFrame:
     """Every inventory line as loaded into a scratch folder: 28 fields, a date and a status."""
     return _take_in_inventory(Feeds(spark, root), scratch_folder(spark, "inventory"), days=None)
 
 
-def boundaries_load(spark: SparkSession, root: str) -> DataFrame:
+def boundaries_load(spark: SparkSession, root: Root) -> DataFrame:
     """The outlines of all four layers as loaded into a scratch folder, with size, extent and area."""
-    return _take_in_boundaries(Feeds(spark, root), scratch_folder(spark, "boundaries"))
+    return take_in_boundaries(Feeds(spark, root), scratch_folder(spark, "boundaries"))
 
 
-def trip_feed_check(spark: SparkSession, root: str) -> DataFrame:
+def trip_feed_check(spark: SparkSession, root: Root) -> DataFrame:
     """Daily counts of incomplete, inconsistent, repeated and late trips; quarantines to scratch."""
     return check_trips(spark, root, scratch_folder(spark, "trip-check"))
 
 
-def stay_feed_check(spark: SparkSession, root: str) -> DataFrame:
+def stay_feed_check(spark: SparkSession, root: Root) -> DataFrame:
     """Daily counts of the stays that the stay metrics would lose or miscount; quarantines to scratch."""
     return check_stays(spark, root, scratch_folder(spark, "stay-check"))
 
 
-def route_check(spark: SparkSession, root: str) -> DataFrame:
+def route_check(spark: SparkSession, root: Root) -> DataFrame:
     """Daily counts of legs by what is wrong with their route; quarantines to scratch."""
     return check_routes(spark, root, scratch_folder(spark, "route-check"))
 
@@ -144,20 +154,22 @@ def _take_in_inventory(feeds: Feeds, output_root: str, days: Days) -> DataFrame:
     return malformed.unionByName(usable.withColumn("status", F.lit("ok")))
 
 
-def _take_in_boundaries(feeds: Feeds, output_root: str) -> DataFrame:
+def take_in_boundaries(feeds: Feeds, output_root: str, layers: Sequence[str] = LAYERS) -> DataFrame:
+    """Store or quarantine every outline of some layers, and give each with its status and measures."""
+
     def stored(rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path, mode="overwrite")
         return feeds.spark.read.schema(rows.schema).parquet(path)
 
     def take_in(name: str) -> DataFrame:
         with cached(judge_outlines(feeds.read(name))) as judged:
-            usable = stored(judged.where(_OK).drop("status"), f"{output_root}/boundaries/{name}.parquet")
+            usable = stored(judged.where(_OK).drop("status"), stored_boundaries(output_root)[name])
             others = stored(judged.where(_NOT_OK).drop(*OUTLINE_MEASURES), f"{output_root}/quarantine/{name}")
         both = usable.withColumn("status", F.lit("ok")).unionByName(others, allowMissingColumns=True)
         code = F.col(both.columns[0]).alias("code")
         return both.select(F.lit(name).alias("layer"), code, "status", *OUTLINE_MEASURES)
 
-    return reduce(DataFrame.unionByName, side_by_side(feeds.spark, take_in, LAYERS))
+    return reduce(DataFrame.unionByName, side_by_side(feeds.spark, take_in, layers))
 
 
 def _checked_deliveries(feeds: Feeds, name: str, days: Days) -> tuple[DataFrame, dict[str, int]]:

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_text
+from tripmill.jobs.indexes import stored_index
 from tripmill.plans import legs, trips
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.folders import PeriodFolders, stamp_of
 from tripmill.sources.periods import checked_day, checked_month
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A stored table. ``build`` takes the rows of ``source``, then the inputs named in ``layers``."""
+    """A stored table. ``build`` takes the rows of ``source``, then the indexes of its ``layers``."""
 
     name: str
     grain: str
@@ -54,7 +55,7 @@ STAGES = (
 class Chain:
     """The stages between one input root and one output root."""
 
-    def __init__(self, spark: SparkSession, input_root: str, output_root: str):
+    def __init__(self, spark: SparkSession, input_root: Root, output_root: str):
         self.spark = spark
         self.feeds = Feeds(spark, input_root)
         self._output_root = output_root
@@ -63,20 +64,20 @@ class Chain:
         return PeriodFolders(self.spark, f"{self._output_root}/{stage.name}", stage.grain)
 
     def trip_base(self, days: list[str]) -> DataFrame:
-        """The trip base of some days, from their deliveries. Trips with other columns are refused."""
-        self.feeds.require_schema("trips", days)
+        """The trip base of some days, from their deliveries. Trips that lack a column are refused."""
         daily = (self.feeds.read(name, days) for name in ("trips", "agent_weights"))
         return trips.build_trip_base(*daily, self.feeds.read("geo_hierarchy"))
 
     def delivery_stamps(self, days: list[str], trip_stamps: Mapping[str, int]) -> dict[str, str]:
-        """For each day, a stamp that changes when its trips or weights are delivered again."""
+        """For each day, the stamp of its trips and weights, and after a dash that of the hierarchy."""
         weight_stamps = self.feeds.deliveries("agent_weights", days)
-        return {day: stamp_of(trip_stamps.get(day), weight_stamps.get(day)) for day in days}
+        hierarchy = stamp_of(self.feeds.stamp("geo_hierarchy"))
+        return {day: f"{stamp_of(trip_stamps.get(day), weight_stamps.get(day))}-{hierarchy}" for day in days}
 
     def rows(self, stage: Stage, source_periods: list[str]) -> DataFrame:
         """The rows of a stage, from the given stored folders of its source."""
         stored = self.folders(stage.source).read(source_periods)
-        return stage.build(stored, *map(self.feeds.read, stage.layers))
+        return stage.build(stored, *(stored_index(self.feeds, name, self._output_root) for name in stage.layers))
 
     def stamps(self, stage: Stage, source_stamps: Mapping[str, str]) -> dict[str, str]:
         """The periods of a stage that these source folders feed, each stamped with its inputs."""
@@ -105,7 +106,7 @@ def period_in(stage: Stage, period: str) -> str:
     return period if stage.grain == "day" else period[:6]
 
 
-def write_base_trips(spark: SparkSession, day: str, input_root: str, output_root: str) -> None:
+def write_base_trips(spark: SparkSession, day: str, input_root: Root, output_root: str) -> None:
     """Build one day's trip base from its trips and weights, replacing only that day."""
     chain = Chain(spark, input_root, output_root)
     days = [checked_day(day)]
@@ -144,12 +145,12 @@ def write_leg_points(spark: SparkSession, month: str, output_root: str) -> None:
     Chain(spark, output_root, output_root).run(LEG_POINTS, checked_month(month), replace=True)
 
 
-def write_legs_mapped_sa4(spark: SparkSession, month: str, input_root: str, output_root: str) -> None:
+def write_legs_mapped_sa4(spark: SparkSession, month: str, input_root: Root, output_root: str) -> None:
     """Place one month's stored leg points in SA4 zones, replacing only that month."""
     Chain(spark, input_root, output_root).run(LEGS_MAPPED_SA4, checked_month(month), replace=True)
 
 
-def write_legs_mapped_sa1(spark: SparkSession, month: str, input_root: str, output_root: str) -> None:
+def write_legs_mapped_sa1(spark: SparkSession, month: str, input_root: Root, output_root: str) -> None:
     """Place one month's stored leg points in SA1 zones, replacing only that month."""
     Chain(spark, input_root, output_root).run(LEGS_MAPPED_SA1, checked_month(month), replace=True)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmill.jobs.intake import store_by_delivery
 from tripmill.plans import cells
 from tripmill.plans.trips import is_identified, latest_trip_versions, trip_versions
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import scratch_folder
 from tripmill.sources.versioned import VersionedTable
 
@@ -29,7 +29,7 @@ def cell_history_table(spark: SparkSession, output_root: str) -> VersionedTable:
 
 
 def merge_trips(
-    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Sequence[str] | None = None
 ) -> None:
     """Upsert trip deliveries into the current trip table, rewriting only their travel days.
 
@@ -48,7 +48,7 @@ def merge_trips(
 
 
 def merge_cell_registry(
-    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Sequence[str] | None = None
 ) -> None:
     """Merge inventory snapshots into the registry of every cell ever seen, in any order."""
     table = cell_registry_table(spark, output_root)
@@ -59,44 +59,48 @@ def merge_cell_registry(
 
 
 def extend_cell_history(
-    spark: SparkSession, input_root: str, output_root: str, days: Sequence[str] | None = None
+    spark: SparkSession, input_root: Root, output_root: str, days: Sequence[str] | None = None
 ) -> None:
-    """Close and open rows of the stored cell history for the snapshots that it does not hold yet.
+    """Close and open rows of the stored cell history for the snapshots that are new or have changed.
 
-    Snapshots that it holds are skipped. A new one from before its latest raises ``ValueError``.
+    If one of them is not the latest, the history is wound back to it and the later ones are applied again.
+    Their files must then still be there.
     """
-    table = cell_history_table(spark, output_root)
-    applied = table.notes().get("snapshots", [])
-    usable = cells.usable_cells(Feeds(spark, input_root).read("cell_lines", days))
-    unseen = usable.where(~F.col("file_date").isin(applied))
-    new = sorted(day for (day,) in unseen.select("file_date").distinct().collect())
-    if applied and not new:
+    feeds, table = Feeds(spark, input_root), cell_history_table(spark, output_root)
+    applied = table.notes().get("stamps", {})
+    changed = [day for day, stamp in feeds.deliveries("cell_lines", days).items() if applied.get(day) != stamp]
+    if applied and not changed:
         return
-    if applied and new[0] < applied[-1]:
-        raise ValueError(f"snapshot {new[0]} is older than {applied[-1]}, which the history holds")
-
-    states = cells.snapshot_states(unseen, new)
+    due = sorted({*changed, *(day for day in applied if day > changed[0])})
+    stamps = feeds.deliveries("cell_lines", due)
+    if gone := [day for day in due if day not in stamps]:
+        raise FileNotFoundError(f"snapshot {changed[0]} is older than {gone[0]}, whose files are gone")
+
+    usable = cells.usable_cells(feeds.read("cell_lines", due))
+    snapshots = sorted(day for (day,) in usable.select("file_date").distinct().collect())
+    states = cells.snapshot_states(usable, snapshots)
     if applied:
-        states = states.unionByName(table.stored(states.schema).fillna(new[0], "valid_to"))
-    history = cells.join_equal_states(states)
-    table.replace(table.next_version(), history, notes={"snapshots": applied + new})
+        earlier = table.stored(states.schema).where(F.col("valid_from") < due[0])
+        closed = F.when(F.col("valid_to") < due[0], F.col("valid_to")).otherwise(min(snapshots, default=None))
+        states = states.unionByName(earlier.withColumn("valid_to", closed))
+    table.replace(table.next_version(), cells.join_equal_states(states), notes={"stamps": applied | stamps})
 
 
-def late_trips_merge(spark: SparkSession, root: str) -> DataFrame:
+def late_trips_merge(spark: SparkSession, root: Root) -> DataFrame:
     """The current trip table after all deliveries, merged in a scratch folder."""
     store = scratch_folder(spark, "current-trips")
     merge_trips(spark, root, store)
     return current_trip_table(spark, store).read()
 
 
-def cell_registry_upsert(spark: SparkSession, root: str) -> DataFrame:
+def cell_registry_upsert(spark: SparkSession, root: Root) -> DataFrame:
     """The cell registry after all snapshots, merged in a scratch folder."""
     store = scratch_folder(spark, "cell-registry")
     merge_cell_registry(spark, root, store)
     return cell_registry_table(spark, store).read()
 
 
-def cell_history(spark: SparkSession, root: str) -> DataFrame:
+def cell_history(spark: SparkSession, root: Root) -> DataFrame:
     """The dated history of each cell's status and position, built in a scratch folder."""
     store = scratch_folder(spark, "cell-history")
     extend_cell_history(spark, root, store)

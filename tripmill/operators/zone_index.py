@@ -11,13 +11,19 @@ ends lies above it. So a point is tested against a handful of edges, however man
 and against none in a cell that lies wholly inside.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.functions.grids import cell_key, grid_line, grid_lines
 from tripmill.functions.text import as_column
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
 from tripmill.operators.outlines import edges_of, parse_layer
+from tripmill.sources.files import Files
 from tripmill.sources.scratch import checkpointed_with
 
 _EDGES_PER_CELL = 4
@@ -33,6 +39,8 @@ _LEAST_SIZE = _SIZE_STEP**-7
 _EDGE_BYTES = 56
 _ENTRY_BYTES = 256
 
+_DESCRIPTION = "_index.json"
+
 
 class ZoneIndex:
     """A layer of zones, cut into grid cells. Build it once and use it for any number of joins.
@@ -43,13 +51,40 @@ class ZoneIndex:
     never shuffled.
     """
 
-    def __init__(self, zones: DataFrame, wkt: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
+    def __init__(
+        self, cells: DataFrame, sizes: list[float], size_bytes: int | None, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    ):
+        self.cells, self.sizes = cells, sorted(sizes) or [1.0]
+        self._bytes, self._broadcast_limit = size_bytes or 0, broadcast_limit
+
+    @classmethod
+    def build(cls, zones: DataFrame, wkt: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> "ZoneIndex":
+        """Index the outlines in one column. All other columns are the fields of a zone."""
         outlines = parse_layer(zones, wkt).withColumn("size", _cell_size(F.col("rings")))
-        self.cells, (sizes, stored_bytes) = checkpointed_with(
+        cells, measures = checkpointed_with(
             _cell_entries(edges_of(outlines)), F.collect_set("size"), F.sum(_bytes_of(F.col("entries")))
         )
-        self.sizes = sorted(sizes) or [1.0]
-        self._bytes, self._broadcast_limit = stored_bytes or 0, broadcast_limit
+        return cls(cells, *measures, broadcast_limit)
+
+    @classmethod
+    def stored(cls, spark: SparkSession, folder: str, build: Callable[[], "ZoneIndex"]) -> "ZoneIndex":
+        """The index that a folder holds. If it holds none yet, one is built and left there."""
+        files = Files(spark, folder)
+        if not files.matching(f"*/{_DESCRIPTION}"):
+            # Jobs that start together each write their own, so none reads what another is writing.
+            index, own = build(), uuid.uuid4().hex
+            index.cells.write.parquet(files.path(own))
+            described = {"schema": index.cells.schema.jsonValue(), "sizes": index.sizes, "bytes": index._bytes}
+            files.publish_text(json.dumps(described), f"{own}/{_DESCRIPTION}")
+        description = files.matching(f"*/{_DESCRIPTION}")[0]
+        described = json.loads(files.read_text(description))
+        reader = spark.read.schema(StructType.fromJson(described["schema"]))
+        return cls(reader.parquet(files.path(description.partition("/")[0])), described["sizes"], described["bytes"])
+
+    @property
+    def fields(self) -> list[str]:
+        """The names of a zone's fields."""
+        return self.cells.schema["entries"].dataType.elementType["zone"].dataType.names
 
     def as_join_side(self, part: DataFrame) -> DataFrame:
         """Hint how to join a table that is made from ``cells`` and is no larger."""

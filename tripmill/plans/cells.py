@@ -12,7 +12,7 @@ from tripmill.functions.numbers import decimal_number
 from tripmill.functions.text import empty_to_null, is_filled, label
 from tripmill.operators.tasks import side_by_side
 from tripmill.operators.zone_index import ZoneIndex
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.schemas import INVENTORY_FIELDS
 
 # Mobile country code and network code, with which every cell global id begins.
@@ -22,6 +22,19 @@ POSITION = ("gda_94_longitude", "gda_94_latitude")
 _STATE = ("cell_status", *POSITION)
 _REGISTERED = (*_STATE, "site_name", "technology")
 
+BOUNDARY_LAYERS = ("sa1_boundaries", "suburb_boundaries")
+
+# The fields of the boundary files, and their names in the export.
+_BOUNDARY_NAMES = {
+    "sa1_main16": "sa1",
+    "sa2_main16": "sa2",
+    "sa2_name16": "sa2_name",
+    "ste_code16": "state",
+    "ste_name16": "state_name",
+    "ssc_name16": "suburb_name",
+    "ssc_code16": "suburb_code",
+}
+
 
 def parse_inventory(lines: DataFrame) -> DataFrame:
     """Add to each line its snapshot ``file_date``, ``cgi``, ``status`` and 28 fields.
@@ -60,25 +73,17 @@ def active_cells(lines: DataFrame, *fields: str) -> DataFrame:
     return current.select("cgi", *POSITION, *fields).toDF("cgi", "lon", "lat", *fields)
 
 
-def enrich_cells(lines: DataFrame, sa1s: DataFrame, suburbs: DataFrame) -> DataFrame:
+def index_boundaries(layer: DataFrame) -> ZoneIndex:
+    """Index ``sa1_boundaries`` or ``suburb_boundaries``, with their fields named as in the export."""
+    fields = [F.col(name).alias(exported) for name, exported in _BOUNDARY_NAMES.items() if name in layer.columns]
+    return ZoneIndex.build(layer.select(*fields, "geometry"), "geometry")
+
+
+def enrich_cells(lines: DataFrame, sa1s: ZoneIndex, suburbs: ZoneIndex) -> DataFrame:
     """Each inventory line with every SA1 and suburb that holds it; lines outside either vanish."""
-    sa1_names = {
-        "sa1_main16": "sa1",
-        "sa2_main16": "sa2",
-        "sa2_name16": "sa2_name",
-        "ste_code16": "state",
-        "ste_name16": "state_name",
-    }
-    suburb_names = {"ssc_name16": "suburb_name", "ssc_code16": "suburb_code"}
     described = ("site_name", "cell_name", "cell_status", "lga_name", "sa3_code", "site_type")
     cells = parse_inventory(lines).select("cgi", *described, *POSITION, "file_date")
-    layers = [
-        layer.select(*names, "geometry").withColumnsRenamed(names)
-        for layer, names in ((sa1s, sa1_names), (suburbs, suburb_names))
-    ]
-    for index in side_by_side(lines.sparkSession, lambda zones: ZoneIndex(zones, "geometry"), layers):
-        cells = index.join(cells, *POSITION)
-    return cells
+    return suburbs.join(sa1s.join(cells, *POSITION), *POSITION)
 
 
 def registry_entries(cells: DataFrame) -> DataFrame:
@@ -150,11 +155,11 @@ def status_changes(statuses: DataFrame) -> DataFrame:
     return statuses.withColumn("old_status", previous).where("NOT old_status <=> new_status")
 
 
-def cells_enriched(spark: SparkSession, root: str) -> DataFrame:
+def cells_enriched(spark: SparkSession, root: Root) -> DataFrame:
     """The cells of all snapshots with global id, SA1 and suburb.
 
     ``jobs.exports.export_enriched_cells`` exports one snapshot of it.
     """
     feeds = Feeds(spark, root)
-    lines = feeds.read_spread("cell_lines")
-    return enrich_cells(lines, feeds.read("sa1_boundaries"), feeds.read("suburb_boundaries"))
+    indexes = side_by_side(spark, lambda layer: index_boundaries(feeds.read(layer)), BOUNDARY_LAYERS)
+    return enrich_cells(feeds.read_spread("cell_lines"), *indexes)

@@ -12,7 +12,7 @@ from tripmill.functions.numbers import is_length
 from tripmill.functions.text import label
 from tripmill.operators.totals import share_of
 from tripmill.operators.weighting import weighted_mean, weighted_summary
-from tripmill.plans.legs import legs_mapped_sa1
+from tripmill.plans.legs import read_mapped_legs
 from tripmill.plans.trips import (
     local_date,
     period,
@@ -21,7 +21,7 @@ from tripmill.plans.trips import (
     trip_seconds,
     weighted_trips,
 )
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 _SA4_PAIR = ("origin_sa4", "destination_sa4")
 _ORIGIN_AREA = ("origin_state", "origin_gcc", "origin_sa4")
@@ -223,49 +223,49 @@ def state_flows(base: DataFrame) -> DataFrame:
     )
 
 
-def od_matrix_sa4(spark: SparkSession, root: str) -> DataFrame:
+def od_matrix_sa4(spark: SparkSession, root: Root) -> DataFrame:
     """The monthly origin-destination matrix between SA4 zones, by main mode."""
     columns = (*_SA4_PAIR, "dominant_mode", "agent_id", "distance")
     return trip_matrix(read_month_trips(Feeds(spark, root), *columns))
 
 
-def leg_od_matrix_sa1(spark: SparkSession, root: str) -> DataFrame:
+def leg_od_matrix_sa1(spark: SparkSession, root: Root) -> DataFrame:
     """The monthly matrix of legs between SA1 zones, by mode."""
-    return leg_matrix(legs_mapped_sa1(spark, root))
+    return leg_matrix(read_mapped_legs(Feeds(spark, root), "sa1_zones", with_links=False))
 
 
-def mode_share_rollup(spark: SparkSession, root: str) -> DataFrame:
+def mode_share_rollup(spark: SparkSession, root: Root) -> DataFrame:
     """Mode shares by origin SA4, GCC and state, and overall."""
     return mode_shares(read_month_trips(Feeds(spark, root), *_ORIGIN_AREA, "dominant_mode"))
 
 
-def hourly_departure_profile(spark: SparkSession, root: str) -> DataFrame:
+def hourly_departure_profile(spark: SparkSession, root: Root) -> DataFrame:
     """When people set out from each SA4, with the peak hour."""
     return departure_profile(read_month_trips(Feeds(spark, root), "origin_sa4", "start_time_converted"))
 
 
-def trip_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+def trip_length_distribution(spark: SparkSession, root: Root) -> DataFrame:
     """Trip lengths by mode, in one-kilometre bands."""
     return length_distribution(read_month_trips(Feeds(spark, root), "dominant_mode", "distance"))
 
 
-def od_travel_time_reliability(spark: SparkSession, root: str) -> DataFrame:
+def od_travel_time_reliability(spark: SparkSession, root: Root) -> DataFrame:
     """Typical and bad-day travel times between SA4 zones."""
     return travel_time_reliability(read_trip_base(Feeds(spark, root)))
 
 
-def od_month_change(spark: SparkSession, root: str) -> DataFrame:
+def od_month_change(spark: SparkSession, root: Root) -> DataFrame:
     """Daily flows between SA4 zones against the month before."""
     feeds = Feeds(spark, root)
     return month_on_month(read_month_trips(feeds, *_SA4_PAIR), feeds.read("trips"))
 
 
-def top_destinations(spark: SparkSession, root: str) -> DataFrame:
+def top_destinations(spark: SparkSession, root: Root) -> DataFrame:
     """The five most visited destination SA3s of each origin SA3."""
     feeds = Feeds(spark, root)
     return rank_destinations(read_trip_base(feeds), feeds.read("geo_hierarchy"))
 
 
-def interstate_flows(spark: SparkSession, root: str) -> DataFrame:
+def interstate_flows(spark: SparkSession, root: Root) -> DataFrame:
     """Daily flows within and between all states."""
     return state_flows(read_trip_base(Feeds(spark, root), state=None))

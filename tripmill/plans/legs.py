@@ -10,6 +10,7 @@ from tripmill.functions.clock import calendar_date, clock_time, seconds_between
 from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.fingerprint import fingerprint
 from tripmill.functions.geometry import location_text, point
+from tripmill.operators.tasks import side_by_side
 from tripmill.operators.zone_index import ZoneIndex
 from tripmill.plans.trips import (
     COARSE_TRIP_ZONES,
@@ -21,7 +22,7 @@ from tripmill.plans.trips import (
     read_merged_trip_base,
     retained_trips,
 )
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Root
 
 _TRIP = ("file_date", "agent_id", "start_time_converted", "dominant_mode")
 _LEG_TIMES = ("leg_start_time", "leg_end_time", "leg_duration")
@@ -171,18 +172,21 @@ def to_leg_points(month_legs: DataFrame) -> DataFrame:
 def zone_index(zones: DataFrame, level: str, *parents: str) -> ZoneIndex:
     """Index ``sa4_zones`` or ``sa1_zones``; the zone's fields are named by their level alone."""
     codes = [F.col(f"origin_{name}").alias(name) for name in (level, *parents)]
-    return ZoneIndex(zones.select(*codes, "geom"), "geom")
+    return ZoneIndex.build(zones.select(*codes, "geom"), "geom")
 
 
-def map_legs_to_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
+def index_leg_zones(zones: DataFrame) -> ZoneIndex:
+    """Index ``sa4_zones`` or ``sa1_zones`` with the codes that mapped legs carry."""
+    return zone_index(zones, "sa1" if "origin_sa1" in zones.columns else "sa4", "gcc", "state")
+
+
+def map_legs_to_zones(points: DataFrame, index: ZoneIndex) -> DataFrame:
     """One row per leg, start zone and end zone. An end in no zone counts once, with nulls.
 
     Both ends are looked up in one pass over the legs. ``uuid`` ties together the rows of a leg that
     overlapping zones multiply. It is drawn after the last join and is never a key, so a task that
     is run again cannot mismatch rows.
     """
-    level = "sa1" if "origin_sa1" in zones.columns else "sa4"
-    index = zone_index(zones, level, "gcc", "state")
     placed = index.with_zones(points, "s_geom.lon", "s_geom.lat", "origin")
     placed = index.with_zones(placed, "e_geom.lon", "e_geom.lat", "destination")
     return (
@@ -196,7 +200,7 @@ def map_legs_to_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
             *(
                 F.col(end)[name].alias(f"{end}_{name}")
                 for end in ("origin", "destination")
-                for name in (level, "gcc", "state")
+                for name in index.fields
             ),
         )
     )
@@ -222,12 +226,29 @@ def combine_movements(retained: DataFrame, mapped_legs: DataFrame) -> DataFrame:
     )
 
 
-def route_sublegs(spark: SparkSession, root: str) -> DataFrame:
+def read_monthly_legs(feeds: Feeds, with_links: bool = True) -> DataFrame:
+    """The monthly legs of all deliveries.
+
+    Without links, ``list_of_links`` is empty. A fingerprint then tells legs apart, and is shuffled in their place.
+    """
+    daily = explode_multi_leg_trips(read_merged_trip_base(feeds))
+    if not with_links:
+        daily = daily.withColumns({"links_key": fingerprint(daily, ["leg_links"]), "leg_links": F.lit("")})
+    return gather_monthly_legs(daily)
+
+
+def read_mapped_legs(feeds: Feeds, layer: str, with_links: bool = True) -> DataFrame:
+    """The monthly legs in the zones of a layer, which is indexed while the rest is being planned."""
+    steps = (lambda: to_leg_points(read_monthly_legs(feeds, with_links)), lambda: index_leg_zones(feeds.read(layer)))
+    return map_legs_to_zones(*side_by_side(feeds.spark, lambda step: step(), steps))
+
+
+def route_sublegs(spark: SparkSession, root: Root) -> DataFrame:
     """One row for each link that a base trip travels."""
     return list_sublegs(base_trips(spark, root))
 
 
-def exploded_trips(spark: SparkSession, root: str) -> DataFrame:
+def exploded_trips(spark: SparkSession, root: Root) -> DataFrame:
     """All base trips as legs, with their trips' zones and distance.
 
     ``jobs.stages.write_exploded_trips`` stores one day of it.
@@ -235,7 +256,7 @@ def exploded_trips(spark: SparkSession, root: str) -> DataFrame:
     return explode_all_trips(read_merged_trip_base(Feeds(spark, root)))
 
 
-def exploded_legs(spark: SparkSession, root: str) -> DataFrame:
+def exploded_legs(spark: SparkSession, root: Root) -> DataFrame:
     """The legs of multi-leg trips, with end coordinates and duration.
 
     ``jobs.stages.write_exploded_legs`` stores one day of it.
@@ -243,15 +264,15 @@ def exploded_legs(spark: SparkSession, root: str) -> DataFrame:
     return explode_multi_leg_trips(read_merged_trip_base(Feeds(spark, root)))
 
 
-def monthly_legs(spark: SparkSession, root: str) -> DataFrame:
+def monthly_legs(spark: SparkSession, root: Root) -> DataFrame:
     """Each month's distinct legs as a flat table.
 
     ``jobs.stages.write_monthly_legs`` stores one month of it.
     """
-    return gather_monthly_legs(exploded_legs(spark, root))
+    return read_monthly_legs(Feeds(spark, root))
 
 
-def leg_points(spark: SparkSession, root: str) -> DataFrame:
+def leg_points(spark: SparkSession, root: Root) -> DataFrame:
     """Monthly legs with start and end points.
 
     ``jobs.stages.write_leg_points`` stores one month of it.
@@ -259,25 +280,26 @@ def leg_points(spark: SparkSession, root: str) -> DataFrame:
     return to_leg_points(monthly_legs(spark, root))
 
 
-def legs_mapped_sa4(spark: SparkSession, root: str) -> DataFrame:
+def legs_mapped_sa4(spark: SparkSession, root: Root) -> DataFrame:
     """Monthly legs with the SA4 zones of both ends.
 
     ``jobs.stages.write_legs_mapped_sa4`` stores one month of it.
     """
-    return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa4_zones"))
+    return read_mapped_legs(Feeds(spark, root), "sa4_zones")
 
 
-def legs_mapped_sa1(spark: SparkSession, root: str) -> DataFrame:
+def legs_mapped_sa1(spark: SparkSession, root: Root) -> DataFrame:
     """Monthly legs with the SA1 zones of both ends.
 
     ``jobs.stages.write_legs_mapped_sa1`` stores one month of it.
     """
-    return map_legs_to_zones(leg_points(spark, root), Feeds(spark, root).read("sa1_zones"))
+    return read_mapped_legs(Feeds(spark, root), "sa1_zones")
 
 
-def combined_movements(spark: SparkSession, root: str) -> DataFrame:
+def combined_movements(spark: SparkSession, root: Root) -> DataFrame:
     """Single-leg trips and mapped legs as one monthly table of movements.
 
     ``jobs.stages.write_combined_movements`` stores one month of it.
     """
-    return combine_movements(retained_trips(spark, root), legs_mapped_sa4(spark, root))
+    mapped = read_mapped_legs(Feeds(spark, root), "sa4_zones", with_links=False)
+    return combine_movements(retained_trips(spark, root), mapped)
