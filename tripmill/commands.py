@@ -1,6 +1,6 @@
 """Everything that the command line can run, by the name of its command."""
 
-from tripmill.jobs import catch_up, exports, intake, stages, upserts, visitors
+from tripmill.jobs import catch_up, conformed, exports, intake, monthly_reports, stages, upserts, visitors
 from tripmill.models import (
     anomalies,
     destinations,
@@ -15,6 +15,7 @@ from tripmill.models import (
 from tripmill.plans import (
     access,
     agents,
+    assignment,
     demand,
     gaps,
     legs,
@@ -28,6 +29,7 @@ from tripmill.plans import (
     routines,
     sectors,
     stays,
+    visits,
     zones,
 )
 from tripmill.streaming import cell_streams, stay_streams, traffic_streams, trip_streams
@@ -46,11 +48,13 @@ JOBS = {
     "combined_movements": stages.write_combined_movements,
     "base_trips_backfill": catch_up.backfill_base_trips,
     "month_end_run": catch_up.run_month_end,
+    "monthly_report_run": monthly_reports.publish_month,
     "cells_enriched": exports.export_enriched_cells,
     "stay_metrics": exports.export_stay_metrics,
     "weights_load": intake.load_weights,
     "cell_inventory_load": intake.load_cell_inventory,
     "boundaries_load": intake.load_boundaries,
+    "mixed_deliveries_load": conformed.load_mixed_deliveries,
     "trip_feed_check": intake.check_trips,
     "stay_feed_check": intake.check_stays,
     "route_check": intake.check_routes,
@@ -80,7 +84,7 @@ STREAMS = (
     cell_streams.CellStatusStream,
 )
 
-# Reports are queries over all delivered days. Each command has the name of its function.
+# Reports are queries over the deliveries of a period, or over all. Each command has the name of its function.
 REPORTS = (
     quality.trip_attrition,
     quality.trip_route_reconciliation,
@@ -113,12 +117,15 @@ REPORTS = (
     links.od_route_choice,
     links.approx_speed_quantiles,
     links.approx_busy_corridors,
+    assignment.car_traffic_assignment,
     agents.panel_turnover,
     agents.agent_tours,
     agents.overlapping_trips,
     agents.resident_trip_rates,
     agents.trip_next_stay,
     agents.agent_activity_space,
+    visits.agent_places,
+    visits.stay_contacts,
     stays.population_expansion,
     stays.stay_quantiles_all_states,
     stays.stay_metrics_work_zone,
