@@ -9,17 +9,18 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, database, tuples
-from tests.samples import feed, frame, leg, route, trip
+from tests.samples import frame, leg, route, trip, write_tables
 from tripmill.functions import routes
 from tripmill.functions.parsing_sql import label, legs_of, real_position
 from tripmill.models import route_repair
 from tripmill.operators.routing import assign_flows, path_trees, search, trace_paths
 from tripmill.plans.assignment import car_traffic_assignment
 from tripmill.plans.trips_sql import WEIGHTED_TRIPS
-from tripmill.sources.feeds import Feeds
+from tripmill.sources.feeds import Feeds, Inputs
 
 WAYS = "source bigint, target bigint, length bigint"
 
@@ -112,7 +113,7 @@ def test_car_traffic_assignment(spark, root):
 
 
 @pytest.fixture(scope="module")
-def repaired(spark) -> dict[str, tuple]:
+def repaired(spark, tmp_path_factory) -> dict[str, tuple]:
     """What became of the one damaged leg of each agent, who is named for its case."""
     west, middle, east = (150.0, -33.0), (150.02, -33.0), (150.04, -33.0)
     shore, inland, other_shore = (140.0, -30.0), (140.0, -28.0), (140.01, -30.0)
@@ -139,7 +140,8 @@ def repaired(spark) -> dict[str, tuple]:
         trip(agent_id="detour", links_info=[leg(None, "CAR", hill, dale)], distance=200.0),
         trip(agent_id="no start", links_info=[leg(None, "CAR", end=east)], distance=200.0),
     ]
-    rows = route_repair.repair_routes(feed(spark, "trips", trips + trips)).withColumn("distance", F.round("distance"))
+    without_map = write_tables(tmp_path_factory.mktemp("routes"), trips=trips + trips)
+    rows = route_repair.route_gap_repair(spark, without_map).withColumn("distance", F.round("distance"))
     found = tuples(rows, "agent_id", "damage", "method", "length_fits", "links", "distance")
     assert len(found) == len(trips) - 1
     return {agent: tuple(rest) for agent, *rest in found}
@@ -162,13 +164,15 @@ def test_the_stated_distance_picks_a_longer_path_or_an_unknown_end(repaired):
     assert repaired["no start"][2:] == (True, ["C", "D"], 200.0)
 
 
-def test_hidden_routes_of_every_mode_are_largely_recovered_from_the_network(spark, tables):
+def test_hidden_routes_of_every_mode_are_largely_recovered_from_the_network(spark, tables, tmp_path):
     trips = Feeds(spark, tables).read("trips")
     hidden = (F.second("start_time") < 8) & (F.size("links_info") > 0)
     middle = F.floor(F.size("links_info") / 2).cast("int")
-    blanked = F.transform(
-        "links_info", lambda one, at: F.when(hidden & (at == middle), one.withField("route_taken", F.lit(""))).otherwise(one)
-    )
+
+    def blank(one: Column, at: Column) -> Column:
+        return F.when(hidden & (at == middle), one.withField("route_taken", F.lit(""))).otherwise(one)
+
+    blanked = F.transform("links_info", blank)
     damaged = trips.withColumns({"links_info": blanked, "list_of_links": F.when(~hidden, F.col("list_of_links"))})
     taken = F.get("links_info", middle)["route_taken"]
     truth = trips.where(hidden).select(
@@ -178,12 +182,14 @@ def test_hidden_routes_of_every_mode_are_largely_recovered_from_the_network(spar
         routes.links_of(routes.route_tokens(taken)).alias("true_links"),
         routes.route_metres(taken).alias("stated"),
     )
-    both = route_repair.repair_routes(damaged).join(truth.dropna(), ["agent_id", "start_time", "leg_no"])
-    both = both.toArrow().to_pandas()
-    both["recovered"] = [len({*found} & {*true}) / len({*found, *true, ""}) for found, true in zip(both.links, both.true_links)]
+    damaged.write.parquet(f"{tmp_path}/trips.parquet")
+    found = route_repair.route_gap_repair(spark, Inputs(tables, {"trips": f"{tmp_path}/trips.parquet"}))
+    both = found.join(truth.dropna(), ["agent_id", "start_time", "leg_no"]).toArrow().to_pandas()
+    pairs = zip(both.links, both.true_links)
+    both["recovered"] = [len({*found} & {*true}) / len({*found, *true, ""}) for found, true in pairs]
     both["routed"], both["error"] = both.method == "network", abs(both.distance / both.stated - 1)
-    by_mode = both.groupby("travel_mode").agg({"leg_no": "size", "routed": "mean", "recovered": "mean", "error": "median"})
-    print(by_mode, np.mean([list(a) == list(b) for a, b, m in zip(both.links, both.true_links, both.travel_mode) if m == "CAR"]))
+    summaries = {"leg_no": "size", "routed": "mean", "recovered": "mean", "error": "median"}
+    by_mode = both.groupby("travel_mode").agg(summaries)
     assert set(by_mode.index) == {"WALK", "CYCLE", "CAR", "BUS", "TRAIN", "TRAM"} and by_mode.leg_no["CAR"] > 100
     assert by_mode.routed.min() > 0.85
     assert by_mode.recovered["CAR"] > 0.5 and by_mode.error["CAR"] < 0.15

@@ -1,6 +1,7 @@
 """The link network as routes reveal it: which links meet, who uses them, and roughly where they are.
 
 Each group of modes has a layer of the network to itself, made of the links on which one of them was seen.
+A map of the network adds a further layer for each mode, which also has the links that nobody has travelled.
 """
 
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.geometry import great_circle_m, is_real_position
 from tripmill.functions.text import as_column, empty_to_null, label
 from tripmill.operators.components import component_labels
+from tripmill.plans.assignment import access_nodes, usable_ways
 from tripmill.plans.legs import unpack_legs
 from tripmill.sources.scratch import checkpointed, checkpointed_with
 
@@ -45,6 +47,10 @@ def layer_of(mode: Column | str) -> Column:
     return F.coalesce(*shared, mode, F.lit(WHOLE_NETWORK)).alias("layer")
 
 
+def map_layer_of(mode: Column | str) -> Column:
+    return F.concat(F.lit("map of "), mode).alias("layer")
+
+
 def centimetres(metres: Column | str) -> Column:
     """A whole length, so that sums compare exactly. Null beyond half the way round the earth."""
     return F.rint(as_column(metres) * 100).try_cast("int").cast("bigint")
@@ -96,6 +102,19 @@ def observed_network(trips: DataFrame) -> Network:
     return Network(links.drop("seen"), ways.drop("component"), checkpointed(sites.distinct()))
 
 
+def with_map(network: Network, links: DataFrame, nodes: DataFrame) -> Network:
+    """Add the layers of ``network_links`` and ``network_nodes``. A link's observed length goes before its mapped."""
+    ways, layer = checkpointed(usable_ways(links, nodes)), map_layer_of("mode")
+    source, target, site = (F.xxhash64(layer, name).alias(name) for name in ("source", "target", "site"))
+    forward, length = (F.col("direction") == "1").alias("forward"), (100 * F.col("length")).alias("length")
+    lengths = network.links.join(ways.select("link_id", "length").distinct(), "link_id", "full")
+    return Network(
+        lengths.select("link_id", F.coalesce("metres", "length").alias("metres")),
+        network.ways.unionByName(ways.select("link_id", layer, forward, length, source, target)),
+        network.sites.unionByName(access_nodes(ways, nodes).select(layer, site, "lon", "lat")),
+    )
+
+
 def _link_end(link: Column, is_head: Column) -> Column:
     return F.concat(empty_to_null(link), F.when(is_head, "/head").otherwise("/tail"))
 

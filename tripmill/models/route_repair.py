@@ -9,16 +9,17 @@ from tripmill.functions import routes
 from tripmill.functions.geometry import great_circle_m, is_real_position
 from tripmill.functions.numbers import is_positive_length
 from tripmill.functions.text import empty_to_null, is_filled, label
-from tripmill.models.link_network import Network, centimetres, layer_of, observed_network
+from tripmill.models.link_network import Network, centimetres, layer_of, map_layer_of, observed_network, with_map
 from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.nearest import with_nearest_sites
 from tripmill.operators.repeats import CONTENT_KEY, with_content_key
 from tripmill.operators.routing import connected_pairs, path_trees, search, shortcuts, trace_paths
 from tripmill.plans.legs import unpack_legs
 from tripmill.sources.feeds import Feeds, Root
-from tripmill.sources.scratch import checkpointed
+from tripmill.sources.scratch import checkpointed, stored
 
 _ENDS = ("start_lon", "start_lat", "end_lon", "end_lat")
+_MAP = ("network_links", "network_nodes")
 
 # Lengths are delivered to a tenth of a metre.
 _LENGTH_TOLERANCE_CM = 10
@@ -87,7 +88,7 @@ def damaged_legs(trips: DataFrame) -> DataFrame:
     )
 
 
-def repair_routes(trips: DataFrame) -> DataFrame:
+def repair_routes(trips: DataFrame, network: Network) -> DataFrame:
     """One row per damaged leg, with complete ``links``, their ``distance`` and the ``method`` used.
 
     - ``link_list``: the trip's own list of links pins the gap down.
@@ -99,8 +100,8 @@ def repair_routes(trips: DataFrame) -> DataFrame:
     The distance sums the links' usual lengths. If some were never measured, or there is no path, it
     is at least the straight line between the leg's ends.
     """
-    network, legs = observed_network(trips), checkpointed(damaged_legs(trips))
-    paths = _plausible_paths(checkpointed(_requests(legs.where("listed IS NULL"), network)), network)
+    legs = checkpointed(damaged_legs(trips))
+    paths = _plausible_paths(stored(_requests(legs.where("listed IS NULL"), network)), network)
     completed = F.concat("known", "path")
     method = F.when(F.col("listed").isNotNull(), "link_list").when(F.size(completed) > 0, "network")
     repaired = legs.join(paths, "leg", "left").select(
@@ -128,21 +129,31 @@ def repair_routes(trips: DataFrame) -> DataFrame:
 
 
 def route_gap_repair(spark: SparkSession, root: Root) -> DataFrame:
-    """Missing and cut-off leg routes, completed with a plausible path and its length."""
-    return repair_routes(Feeds(spark, root).read_spread("trips"))
+    """Missing and cut-off leg routes, completed with a plausible path and its length.
+
+    Paths run over the links seen in other trips. Where a map of the network is among the inputs, it also
+    serves the legs that those do not connect.
+    """
+    feeds = Feeds(spark, root)
+    trips = feeds.read_spread("trips")
+    network = observed_network(trips)
+    if all(map(feeds.has, _MAP)):
+        network = with_map(network, *map(feeds.read, _MAP))
+    return repair_routes(trips, network)
 
 
 def _requests(legs: DataFrame, network: Network) -> DataFrame:
-    """Each ``leg`` with the ``origin`` and ``destination`` of its gap and the ``radius`` that is its length.
+    """For each ``leg`` and layer, the ``origin`` and ``destination`` of its gap, and its length as ``radius``.
 
     Any of the three may be unknown. A gap after a known link begins where that link ends.
     """
     exits = network.ways.selectExpr("layer", "link_id AS from_link", "forward AS from_forward", "target", "length")
-    ends = {"origin": "start", "destination": "end"}
-    snapped = with_nearest_sites(legs.select("*", layer_of("travel_mode")), network.sites, ends, ["layer"])
+    layered = legs.withColumn("layer", F.explode(F.array(layer_of("travel_mode"), map_layer_of("travel_mode"))))
+    snapped = with_nearest_sites(layered, network.sites, {"origin": "start", "destination": "end"}, ["layer"])
     begun = F.col("from_link").isNotNull()
     return snapped.join(exits, ["layer", "from_link", "from_forward"], "left").select(
         "leg",
+        "layer",
         F.when(begun, F.col("target")).otherwise(F.col("origin")).alias("origin"),
         "destination",
         (centimetres("metres") - F.zeroifnull("length")).alias("radius"),
@@ -161,16 +172,17 @@ def _plausible_paths(requests: DataFrame, network: Network) -> DataFrame:
     """
     pair, radius = ["origin", "destination"], F.col("radius") + _LENGTH_TOLERANCE_CM
     around = requests.select(F.explode(F.array(*pair)).alias("origin"), radius.alias("radius")).dropna()
-    between = connected_pairs(requests.select(pair).distinct(), network.ways)
-    costs = search(shortcuts(network.ways), between.unionByName(around, allowMissingColumns=True))
-    trees = path_trees(costs, network.ways)
+    ways = stored(network.ways.join(requests.select("layer").distinct(), "layer", "left_semi"))
+    between = connected_pairs(requests.select(pair).distinct(), ways)
+    costs = search(shortcuts(ways), between.unionByName(around, allowMissingColumns=True))
+    trees = path_trees(costs, ways)
     arrivals = costs.toDF("origin", "target", "cost").join(trees, ["origin", "target", "cost"], "left")
     outward, inward = (
         arrivals.select("origin", "target", "cost", "link_id").toDF(end, "via", f"{end}_cost", f"{end}_link")
         for end in pair
     )
 
-    def candidates(rows: DataFrame, rank: int, length: Column, miss: Column = F.lit(0.0)) -> DataFrame:
+    def candidates(rows: DataFrame, rank: int, length: Column, miss: Column) -> DataFrame:
         fits = F.coalesce(F.abs(length - F.col("radius")) <= _LENGTH_TOLERANCE_CM, F.lit(False))
         choice = F.struct(F.lit(rank).alias("rank"), miss.alias("miss"), *pair, "via", fits.alias("fits"))
         return rows.select("leg", choice.alias("choice"))
@@ -186,18 +198,18 @@ def _plausible_paths(requests: DataFrame, network: Network) -> DataFrame:
     through = splittable_join(splittable_join(requests, outward, ["origin"]), inward, ["destination", "via"])
     without_u_turn = through.where("origin_link IS NULL OR NOT origin_link <=> destination_link")
     direct = requests.withColumn("via", F.col("destination")).join(outward, ["origin", "via"])
-    chosen = checkpointed(
-        candidates(without_u_turn, 0, F.expr("origin_cost + destination_cost"))
+    chosen = stored(
+        candidates(without_u_turn, 0, F.expr("origin_cost + destination_cost"), F.lit(0.0))
         .where("choice.fits")
         .union(from_one_end(requests, outward, "origin", "destination", "end"))
         .union(from_one_end(requests.where("NOT begun"), inward, "destination", "origin", "start"))
-        .union(candidates(direct, 2, F.col("origin_cost")))
+        .union(candidates(direct.where("begun OR origin_cost > 0"), 2, F.col("origin_cost"), F.col("origin_cost")))
         .groupBy("leg")
         .agg(F.min("choice").alias("choice"))
         .select("leg", "choice.*")
     )
     halves = chosen.select(F.explode(F.array(*pair)).alias("origin"), F.col("via").alias("destination"))
-    halves = checkpointed(trace_paths(trees, halves, "link_id"))
+    halves = stored(trace_paths(trees, halves, "link_id"))
     for end in pair:
         chosen = chosen.join(halves.toDF(end, "via", f"{end}_half"), [end, "via"])
     return chosen.select("leg", F.concat("origin_half", F.reverse("destination_half")).alias("path"), "fits")

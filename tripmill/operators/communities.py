@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.sources.scratch import checkpointed, checkpointed_with
+from tripmill.sources.scratch import stored, stored_with
 
 
 def improve_communities(edges: DataFrame, members: DataFrame, tolerance: float) -> DataFrame:
@@ -17,13 +17,13 @@ def improve_communities(edges: DataFrame, members: DataFrame, tolerance: float)
     result depends on the rows alone. Without loops a node always gains more by joining some neighbours
     than by standing alone, so new communities need not be tried.
     """
-    edges, (total,) = checkpointed_with(edges, F.sum("weight"))
+    edges, (total,) = stored_with(edges, F.sum("weight"))
     community = Window.partitionBy("community")
     described = {"community": F.min("node").over(community), "volume": F.sum("degree").over(community)}
     while True:
-        members = checkpointed(members.withColumns(described))
+        members = stored(members.withColumns(described))
         offers = _offers(edges, members, total).where(F.col("gain") > tolerance)
-        changes, (count,) = checkpointed_with(_compatible(offers, total), F.count("*"))
+        changes, (count,) = stored_with(_compatible(offers, total), F.count("*"))
         if not count:
             return members.drop("volume")
         unions = changes.where("node IS NULL").select(F.col("own").alias("community"), F.col("other").alias("host"))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.components import component_labels
 from tripmill.operators.graphs import prepared_edges
-from tripmill.sources.scratch import checkpointed, checkpointed_with
+from tripmill.sources.scratch import stored, stored_with
 
-_MOST_STEPS_PER_CHECKPOINT = 8
+_MOST_STEPS_AT_ONCE = 8
 _UNREACHED = 2**63 - 1
 
 
@@ -27,7 +27,7 @@ def search(ways: DataFrame, goals: DataFrame) -> DataFrame:
 
     A goal has an ``origin`` and either or both of a ``destination`` to reach and a ``radius`` to cover.
     """
-    network, goals = prepared_edges(ways.select("source", "target", "length")), checkpointed(goals.distinct())
+    network, goals = prepared_edges(ways.select("source", "target", "length")), stored(goals.distinct())
     cost, no_cost = F.col("cost"), F.lit(0).cast("bigint")
     reached = goals.select("origin", F.col("origin").alias("node"), no_cost.alias("cost"), F.lit(True).alias("open"))
     expands = F.col("open") & (F.col("node") == F.col("source"))
@@ -38,28 +38,26 @@ def search(ways: DataFrame, goals: DataFrame) -> DataFrame:
     finished, searching = [], True
     while searching:
         # Most searches are short, so the first looks at their progress come soon.
-        for _ in range(min(len(finished) + 1, _MOST_STEPS_PER_CHECKPOINT)):
+        for _ in range(min(len(finished) + 1, _MOST_STEPS_AT_ONCE)):
             offers = reached.join(network, expands, "left").select("origin", stay_or_go)
             reached = offers.dropna(subset="node").groupBy("origin", "node").agg(*cheapest)
-        reached = checkpointed(reached)
-        progress, (searching,) = checkpointed_with(_progress(reached, goals), F.count_if("searching"))
+        reached = stored(reached)
+        progress, (searching,) = stored_with(_progress(reached, goals), F.count_if("searching"))
         needed = reached.join(progress, "origin").where(cost <= F.col("limit"))
         finished.append(needed.where("NOT searching").select("origin", "node", "cost"))
         reached = needed.where("searching").select(reached.columns)
-    return checkpointed(reduce(DataFrame.union, finished))
+    return stored(reduce(DataFrame.union, finished))
 
 
 def shortcuts(ways: DataFrame) -> DataFrame:
-    """The least lengths over up to four ways, on which a search needs a quarter of the steps.
+    """The least lengths over one or two ways, on which a search needs half the steps.
 
     It is for networks such as roads, where few ways meet at a node.
     """
     ways = ways.select("source", "target", "length")
-    for _ in range(2):
-        chained = ways.toDF("source", "via", "first").join(ways.toDF("via", "target", "second"), "via")
-        longer = ways.union(chained.selectExpr("source", "target", "first + second")).where("source <> target")
-        ways = longer.groupBy("source", "target").agg(F.min("length").alias("length"))
-    return ways
+    chained = ways.toDF("source", "via", "first").join(ways.toDF("via", "target", "second"), "via")
+    either = ways.union(chained.selectExpr("source", "target", "first + second")).where("source <> target")
+    return either.groupBy("source", "target").agg(F.min("length").alias("length"))
 
 
 def connected_pairs(pairs: DataFrame, ways: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def path_trees(costs: DataFrame, ways: DataFrame) -> DataFrame:
     """Like ``last_ways``, but with only the least of the ways that tie, which leaves one path to each node."""
     way = F.struct(*ways.drop("target").columns)
     trees = last_ways(costs, ways).groupBy("origin", "target", "cost").agg(F.min(way).alias("way"))
-    return checkpointed(trees.select("origin", "target", "cost", "way.*"))
+    return stored(trees.select("origin", "target", "cost", "way.*"))
 
 
 def trace_paths(trees: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
@@ -101,9 +99,9 @@ def assign_flows(ways: DataFrame, demand: DataFrame) -> DataFrame:
     Paths are counted, not listed (Brandes, 2001). The paths over a way are those to its source times those
     from its target on, and each carries its pair's amount over that pair's number of paths.
     """
-    demand = checkpointed(demand)
+    demand = stored(demand)
     goals = demand.select("origin", "destination", F.lit(0).alias("radius"))
-    shortest = checkpointed(last_ways(search(shortcuts(ways), goals), ways))
+    shortest = stored(last_ways(search(shortcuts(shortcuts(ways)), goals), ways))
     jumps = _jumps(shortest)
     origins = demand.select("origin", F.col("origin").alias("node"), F.lit(1.0).alias("amount")).distinct()
     paths = _carried(origins, jumps, "source", "target").withColumnRenamed("amount", "paths")
@@ -134,7 +132,7 @@ def _jumps(shortest: DataFrame) -> list[DataFrame]:
     jumps, jump = [], shortest.select("origin", "source", "target", F.lit(1.0).alias("paths"))
     while True:
         merged = jump.groupBy("origin", "source", "target").agg(F.sum("paths").alias("paths"))
-        jump, (count,) = checkpointed_with(merged, F.count("*"))
+        jump, (count,) = stored_with(merged, F.count("*"))
         if not count:
             return jumps
         jumps.append(jump)
@@ -152,5 +150,5 @@ def _carried(amounts: DataFrame, jumps: Sequence[DataFrame], start: str, end: st
         jumping = amounts.withColumnRenamed("node", start).join(jump, ["origin", start])
         landed = jumping.withColumns({"node": F.col(end), "amount": F.col("amount") * F.col("paths")})
         both = amounts.union(landed.select(amounts.columns))
-        amounts = checkpointed(both.groupBy(keys).agg(F.sum("amount").alias("amount")))
+        amounts = stored(both.groupBy(keys).agg(F.sum("amount").alias("amount")))
     return amounts

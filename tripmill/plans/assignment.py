@@ -15,13 +15,20 @@ from tripmill.sources.scratch import checkpointed
 CAR = "CAR"
 
 
-def usable_ways(links: DataFrame, nodes: DataFrame, mode: str) -> DataFrame:
-    """Both directions of each link that is open to a mode, has a positive length and joins known nodes."""
-    usable = links.where(F.exists("modes", lambda own: label(own) == mode) & (F.col("length_m") > 0))
+def usable_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both directions of each link that has a positive length and joins known nodes, for each ``mode`` on it."""
+    usable = links.where(F.col("length_m") > 0)
     for end in ("from_node", "to_node"):
         usable = usable.join(nodes.select(F.col("node_id").alias(end)), end, "left_semi")
+    by_mode = usable.withColumn("mode", F.explode(F.array_distinct(F.transform("modes", lambda mode: label(mode)))))
     both_ways = "stack(2, '1', from_node, to_node, '-1', to_node, from_node) AS (direction, source, target)"
-    return usable.selectExpr("link_id", both_ways, "bigint(length_m) AS length")
+    return by_mode.selectExpr("mode", "link_id", both_ways, "bigint(length_m) AS length").dropna(subset="mode")
+
+
+def access_nodes(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Where a leg of each ``mode`` can join the network: as ``site``, the nodes of its ways that have a position."""
+    placed = nodes.where(is_real_position("lon", "lat")).withColumnRenamed("node_id", "site")
+    return ways.select("mode", F.col("source").alias("site")).distinct().join(placed, "site")
 
 
 def assign_cars(base: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -31,10 +38,8 @@ def assign_cars(base: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFram
     wins a tie. Its weight is shared equally by all shortest paths. Legs without two real positions, or
     without any path, count on neither side. Demand is summed per pair of nodes before any search.
     """
-    ways = checkpointed(usable_ways(links, nodes, CAR))
-    junctions = nodes.where(is_real_position("lon", "lat")).withColumnRenamed("node_id", "site")
-    junctions = junctions.join(ways.select(F.col("source").alias("site")), "site", "left_semi")
-    snapped = with_nearest_sites(_car_legs(base), junctions, {"origin": "start", "destination": "end"})
+    ways = checkpointed(usable_ways(links, nodes).where(F.col("mode") == CAR))
+    snapped = with_nearest_sites(_car_legs(base), access_nodes(ways, nodes), {"origin": "start", "destination": "end"})
     legs = checkpointed(connected_pairs(snapped.select("origin", "destination", "weight", "steps"), ways))
     demand = legs.groupBy("origin", "destination").agg(F.sum("weight").alias("amount"))
     observed = (

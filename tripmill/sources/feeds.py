@@ -74,6 +74,10 @@ class Feeds:
         self.spark = spark
         self.inputs = root if isinstance(root, Inputs) else Inputs(str(root))
 
+    def has(self, name: str) -> bool:
+        location = self._location(name)
+        return location is not None and Files(self.spark, location).exists()
+
     def read(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
         """An input; with ``days``, only the rows delivered on those days."""
         place, days = self._place(name), self._counted(days)
@@ -160,11 +164,14 @@ class Feeds:
         else:
             self._by_schema(_day_folders(place, self._counted(days)), delivered_schema(name), casts=False)
 
+    def _location(self, name: str) -> str | None:
+        if name in self.inputs.locations or self.inputs.root is None:
+            return self.inputs.locations.get(name)
+        root = Files(self.spark, self.inputs.root)
+        return root.path(f"{name}.parquet" if root.exists(f"{name}.parquet") else name)
+
     def _place(self, name: str) -> Files:
-        location = self.inputs.locations.get(name)
-        if location is None and self.inputs.root is not None:
-            root = Files(self.spark, self.inputs.root)
-            location = root.path(f"{name}.parquet" if root.exists(f"{name}.parquet") else name)
+        location = self._location(name)
         if location is None or not (place := Files(self.spark, location)).exists():
             raise FileNotFoundError(f"there is no input {name} at {location or 'any of the given locations'}")
         if name == "geo_hierarchy" and place.exists("latest"):

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,11 +41,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, so that Spark knows the true size.
+
+    A checkpoint inherits an estimated size, which every join multiplies. In a loop that joins a result with
+    itself, that number soon has so many digits that planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
     """The checkpointed rows and some aggregates over them, observed while they are written."""
+    return _observed(checkpointed, rows, aggregates)
+
+
+def stored_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    return _observed(stored, rows, aggregates)
+
+
+def _observed(keep: Callable, rows: DataFrame, aggregates: Sequence[Column]) -> tuple[DataFrame, tuple]:
     observation = Observation()
     named = (aggregate.alias(f"figure{at}") for at, aggregate in enumerate(aggregates))
-    kept = checkpointed(rows.observe(observation, *named))
+    kept = keep(rows.observe(observation, *named))
     return kept, tuple(observation.get.values())
 
 
