@@ -5,11 +5,14 @@ A stage takes the session, what the stage before has kept, and the folder that h
 No documents give no rows. The operators' docstrings tell the rest.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm import recipes
 from tripmill.llm.corpus import read_table
 from tripmill.llm.queries import checksums
+from tripmill.session import build_session
 from tripmill.sources.scratch import scratch_folder
 
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="a new shared folder for the token files")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus pipeline"), arguments.input, arguments.output)
+    documents, tokens = written.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"{tokens} tokens of {documents} documents are in {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
