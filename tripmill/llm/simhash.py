@@ -21,18 +21,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripmill.functions.evaluation import evaluated_once
-from tripmill.llm.batches import ranges, slices, with_computed
+from tripmill.llm.batches import ranges, with_computed
 from tripmill.llm.corpus import (
     document_key,
     finished_pass,
     first_key,
+    join_side,
     keyed_rows,
     one_row_per_key,
     rows_without,
     text_bytes,
 )
-from tripmill.operators.components import connected_components, stars
-from tripmill.operators.hot_keys import splittable_join
+from tripmill.operators.components import component_labels, stars
+from tripmill.operators.hot_keys import PARTS, HotKeys
 from tripmill.sources.scratch import checkpointed
 
 _HASH_SEED = 42
@@ -54,12 +55,18 @@ class SimHashGroups:
         of_text = partial(_fingerprint, shingle_words=shingle_words)
         self._docs = docs
         self._prints = checkpointed(with_computed(texts, of_text, ["text"], "fingerprint long"))
-        links = finished_pass(close_links(self._prints, max_distance, **search))
-        pieces = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-        members = splittable_join(self._prints, pieces, ["fingerprint"], "left")
-        members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-        keepers = members.groupBy("component").agg(first_key().alias("keeper"))
-        self._members = splittable_join(members, keepers, ["component"])
+        equal = self._prints.groupBy("fingerprint")
+        points = checkpointed(equal.agg(first_key().alias("key"), F.count("*").alias("n")))
+        pieces = component_labels(finished_pass(close_links(points, max_distance, **search)))
+        # Most documents stand alone, and need no more than a look at the few groups.
+        grouped = checkpointed(
+            points.join(join_side(pieces.toDF("fingerprint", "piece")), "fingerprint", "left")
+            .where("n > 1 OR piece IS NOT NULL")
+            .select("fingerprint", "key", F.coalesce("piece", "fingerprint").alias("group"))
+        )
+        keepers = grouped.join(join_side(grouped.groupBy("group").agg(first_key().alias("keeper"))), "group")
+        members = self._prints.join(join_side(keepers.select("fingerprint", "keeper")), "fingerprint", "left")
+        self._members = members.withColumn("keeper", F.coalesce("keeper", "key"))
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, its ``fingerprint`` as a signed number, and its group's ``component_id``."""
@@ -72,37 +79,33 @@ class SimHashGroups:
 
 
 def close_links(
-    prints: DataFrame,
+    points: DataFrame,
     max_distance: int,
     segment_bits: int = 2,
     fixed_groups: int = 3,
     points_per_block: int = 512,
 ) -> DataFrame:
-    """Edges that connect the same values of ``fingerprint`` as all pairs within the distance would.
+    """Edges that connect the same distinct values of ``fingerprint`` as all pairs within the distance would.
 
     Each grid is of unit width along ``fixed_groups`` groups of axes: more of them make more grids with
     emptier cells. A crowded cell is cut into blocks, and each pair of blocks can go to another task.
     Tasks emit a spanning forest of the pairs that they verify, never the pairs themselves.
     """
-    points = prints.select("fingerprint").distinct()
-    point = F.struct("fingerprint", _segment_counts(F.col("fingerprint"), segment_bits).alias("counts"))
+    counts = _segment_counts(F.col("fingerprint"), segment_bits)
     masks = _grid_masks(segment_bits, fixed_groups, max_distance)
-    cells = (F.xxhash64(F.lit(mask), F.col("point.counts").bitwiseAND(mask)) for mask in masks)
-    placed = points.select(evaluated_once(point=point)).select("point", F.explode(F.array(*cells)).alias("cell"))
-    shared = placed.groupBy("cell").count().where("count > 1")
-    shared = shared.select("cell", F.ceil(F.col("count") / points_per_block).alias("blocks"))
-    blocks = (
-        splittable_join(placed, shared, ["cell"])
-        .groupBy("cell", "blocks", F.pmod(F.xxhash64("point.fingerprint"), "blocks").alias("block"))
-        .agg(F.collect_list("point").alias("points"))
-    )
-    tiles = (
-        blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("cell", F.least("block", "other"), F.greatest("block", "other"))
-        .agg(F.collect_list("points").alias("sides"))
-        .select(F.element_at("sides", 1).alias("left"), F.element_at("sides", -1).alias("right"))
-    )
-    return tiles.mapInArrow(partial(_verified_links, max_distance=max_distance), "node long, component long")
+    cells = F.array(*(F.xxhash64(F.lit(mask), F.col("counts").bitwiseAND(mask)) for mask in masks))
+    embedded = points.select("fingerprint", evaluated_once(counts=counts))
+    placed = embedded.select(F.explode(cells).alias("cell"), "fingerprint")
+    tiled = HotKeys(placed, "cell", points_per_block).apply(placed, lambda roomy: roomy, _in_pairs_of_blocks)
+    by_cell = tiled.repartition("cell").sortWithinPartitions("cell").withColumn("counts", counts)
+    return by_cell.mapInArrow(partial(_verified_links, max_distance=max_distance), "node long, component long")
+
+
+def _in_pairs_of_blocks(crowded: DataFrame) -> DataFrame:
+    """A new cell for every two blocks of an old one."""
+    block = F.pmod(F.xxhash64("fingerprint"), PARTS)
+    paired = crowded.withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), F.col(PARTS) - 1), block)))
+    return paired.withColumn("cell", F.xxhash64("cell", F.sort_array(F.array(block, "other")))).drop("other")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> tuple[int]:
@@ -134,24 +137,34 @@ def _grid_masks(segment_bits: int, fixed_groups: int, max_distance: int) -> list
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _verified_links(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(tiles):
-        (left_prints, left_counts), (right_prints, right_counts) = (
-            [field.to_numpy().view(np.uint64) for field in side.flatten().flatten()] for side in batch.columns
-        )
-        for left, right in _pairs(*(side.value_lengths().to_numpy() for side in batch.columns)):
-            in_range = np.bitwise_count(left_counts[left] ^ right_counts[right]) <= max_distance
-            a, b = left_prints[left[in_range]], right_prints[right[in_range]]
-            close = (a != b) & (np.bitwise_count(a ^ b) <= max_distance)
+def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    def within_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+
+    for cells, prints, counts in _whole_cells(batches):
+        for left, right in _pairs(cells):
+            in_range = within_distance(counts[left], counts[right])
+            a, b = prints[left[in_range]], prints[right[in_range]]
+            close = within_distance(a, b)
             if close.any():
-                forest = stars(pd.DataFrame({"node": a[close], "component": b[close]}).astype(np.int64))
+                forest = stars(pd.DataFrame({"node": a[close], "component": b[close]}))
                 yield pa.RecordBatch.from_pandas(forest[forest.node != forest.component], preserve_index=False)
 
 
-def _pairs(left_sizes: np.ndarray, right_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the points that face each other in a run of tiles, a bounded number at a time."""
-    partners = np.repeat(right_sizes, left_sizes)
-    first_partner = np.repeat(np.cumsum(right_sizes) - right_sizes, left_sizes)
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of rows that are sorted by cell, cut anew so that no cell is divided."""
+    rest = np.empty((3, 0), np.int64)
+    for batch in batches:
+        columns = np.hstack([rest, [column.to_numpy() for column in batch.columns]])
+        whole, rest = np.hsplit(columns, [np.searchsorted(columns[0], columns[0, -1])])
+        yield whole
+    yield rest
+
+
+def _pairs(cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of each point and of the later ones in its cell, a bounded number at a time."""
+    positions = np.arange(len(cells))
+    partners = np.searchsorted(cells, cells, "right") - positions - 1
     cuts = np.flatnonzero(np.diff(np.cumsum(partners) // _PAIRS_AT_ONCE)) + 1
-    for left in np.split(np.arange(len(partners)), cuts):
-        yield np.repeat(left, partners[left]), ranges(first_partner[left], partners[left])
+    for left in np.split(positions, cuts):
+        yield np.repeat(left, partners[left]), ranges(left + 1, partners[left])
