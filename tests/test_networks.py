@@ -90,6 +90,14 @@ def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
     assert_same_rows(found, flood_fill(edges))
 
 
+def test_components_settle_when_a_hub_is_split_and_is_not_its_least_node(spark):
+    leaves = spark.range(2, 20_000, numPartitions=8).select(F.abs(F.xxhash64("id")), F.lit(1).cast("bigint"))
+    in_pieces = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.maxPartitionBytes": "64k"}
+    with many_tasks(spark), changed_settings(spark, in_pieces):
+        found = connected_components(leaves.union(frame(spark, "a bigint, b bigint", [(1, 0)])))
+    assert tuples(found.drop("node").distinct()) == [(0, 20_000)]
+
+
 def test_communities_reach_a_local_optimum_over_many_tasks(spark):
     chance = random.Random(2)
     pairs = [(f"{town}{chance.randrange(6)}", f"{town}{chance.randrange(6)}") for town in "abcd" * 40]

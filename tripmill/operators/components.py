@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.hot_keys import splittable_join
 from tripmill.operators.tasks import runs_in_tasks
-from tripmill.sources.scratch import checkpointed_with
+from tripmill.sources.scratch import stored_with
 
 _EDGES_PER_CHUNK = 2_000_000
 
@@ -28,18 +28,22 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     In each pass, edges are shuffled to both their ends, and every task replaces the edges it holds
     by a star around the least node of each piece it can see. This at least halves the length of
-    every path, so passes grow with the logarithm of the diameter. A task needs no node's edges in
-    full, which lets Spark split a hub's edges over many tasks, and it names one centre for a node.
+    every path, so passes grow with the logarithm of the diameter.
+
+    Spark may split a hub's edges over many tasks, and only one of them sees the hub's least neighbour.
+    So between passes, each node moves on from its centres to the least centre of each of those.
     """
     links = edges.toDF("node", "component")
     both_ways = F.stack(F.lit(2), "node", "component", "component", "node").alias(*links.columns)
-    undecided = True
-    while undecided:
+    while True:
         gathered = links.select(both_ways).hint("rebalance", "node")
         centres = gathered.mapInPandas(_to_stars, gathered.schema).groupBy("node").agg(F.collect_set("component"))
-        centres, (undecided,) = checkpointed_with(centres.toDF("node", "all"), F.count_if(F.size("all") > 1))
-        links = centres.select("node", F.explode("all").alias("component"))
-    return links
+        centres, (undecided,) = stored_with(centres.toDF("node", "centres"), F.count_if(F.size("centres") > 1))
+        least = centres.select("node", F.array_min("centres").alias("component"))
+        if not undecided:
+            return least
+        links = centres.select("node", F.explode("centres").alias("centre"))
+        links = links.join(least.withColumnRenamed("node", "centre"), "centre")
 
 
 @runs_in_tasks
