@@ -121,7 +121,7 @@ def test_faulty_routes_are_quarantined_with_their_place_in_the_trip(spark, deliv
 @pytest.mark.parametrize("distance", [None, pa.array(["12"])], ids=["missing", "wrong type"])
 def test_a_delivery_with_other_columns_is_refused_before_anything_is_written(spark, tmp_path, distance):
     weights = [{"agent_id": "a", "weight": "1", "file_date": trip()["file_date"].replace(day=2)}]
-    feeds = deliver(tmp_path / "in", trips=[trip()], agent_weights=weights)
+    feeds = deliver(tmp_path / "in", trips=[trip()], agent_weights=weights, geo_hierarchy=[{"state": "1"}])
     rows = arrow_table(delivered_schema("trips"), [trip()]).drop_columns("distance")
     (tmp_path / "in/trips/20240402").mkdir()
     rows = rows if distance is None else rows.append_column("distance", distance)

@@ -63,6 +63,13 @@ def test_a_stopped_run_publishes_nothing_and_a_rerun_touches_only_its_month(spar
     assert files_under(tmp_path / "monthly_reports/month=202403") == march
 
 
+def test_every_month_with_trips_or_stays_is_published(spark, awkward, monkeypatch):
+    monkeypatch.setattr(monthly_reports, "REPORTS", {stays.commute_matrix: "workers"})
+    totals = "period, 'commute_matrix' AS report, count(*) AS row_count, sum(workers)::BIGINT AS total"
+    expected = f"SELECT {totals} FROM ({stays_sql.COMMUTE_MATRIX}) GROUP BY ALL"
+    assert_matches_sql(monthly_reports.monthly_report_run(spark, awkward), expected, awkward)
+
+
 def test_conformed_days_serve_as_an_input_root_and_a_faulty_day_stops_the_load(spark, tmp_path):
     feeds = deliver(
         tmp_path / "in",

@@ -135,7 +135,7 @@ def repaired(spark, tmp_path_factory) -> dict[str, tuple]:
         trip(agent_id="routed", links_info=[leg("", start=west, end=east)]),
         trip(agent_id="continued", links_info=[leg(route("A") + "->1/B", start=west, end=east)]),
         trip(agent_id="no such network", links_info=[leg(None, "FERRY", west, middle)]),
-        trip(agent_id="car round the bay", links_info=[leg(None, "CAR", shore, other_shore)]),
+        trip(agent_id="car around the bay", links_info=[leg(None, "CAR", shore, other_shore)]),
         trip(agent_id="tram under the bay", links_info=[leg(None, "TRAM", shore, other_shore)]),
         trip(agent_id="detour", links_info=[leg(None, "CAR", hill, dale)], distance=200.0),
         trip(agent_id="no start", links_info=[leg(None, "CAR", end=east)], distance=200.0),
@@ -154,8 +154,8 @@ def test_each_way_of_repairing_a_route(repaired):
     assert repaired["no such network"] == ("missing", "none", None, [], 1865.0)
 
 
-def test_a_car_goes_far_round_over_unplaced_links_rather_than_by_rail(repaired):
-    assert repaired["car round the bay"][3] == ["out", "unplaced", "unmeasured", "far", "back"]
+def test_a_car_goes_far_around_over_unplaced_links_rather_than_by_rail(repaired):
+    assert repaired["car around the bay"][3] == ["out", "unplaced", "unmeasured", "far", "back"]
     assert repaired["tram under the bay"][3] == ["tunnel"]
 
 

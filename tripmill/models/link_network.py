@@ -52,7 +52,7 @@ def map_layer_of(mode: Column | str) -> Column:
 
 
 def centimetres(metres: Column | str) -> Column:
-    """A whole length, so that sums compare exactly. Null beyond half the way round the earth."""
+    """A whole length, so that sums compare exactly. Null beyond half the way around the earth."""
     return F.rint(as_column(metres) * 100).try_cast("int").cast("bigint")
 
 

@@ -18,7 +18,7 @@ _CHOOSING_FOLDER = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -26,7 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
             if folder is None and not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tripmill-"))
+            if folder is None:
+                on_this_machine = Files(spark, f"file:{tempfile.gettempdir()}")
+                folder = on_this_machine.make_temporary(f"tripmill-{uuid.uuid4().hex}")
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
