@@ -8,11 +8,12 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows, records, tuples
-from tests.llm.corpora import frame, odd_documents, prose, table
+from tests.llm.corpora import frame, lowered, odd_documents, prose, table, words_of
 from tests.llm.test_quality import text
 from tests.llm.test_simhash import fingerprint
 from tripmill.llm import queries, queries_sql
@@ -64,6 +65,23 @@ def test_quality_is_predicted_on_held_out_labels(spark, tables):
         assert np.mean([r["predicted"] == label for r in rows if r["held_out"] and r["quality"] == label]) > 0.95
 
 
+def test_language_model_scores_rest_on_six_documents_in_seven_and_beat_unigrams(spark, tables):
+    texts = tuples(read_table(spark, tables, "documents"), "doc_id", "text")
+    tokens = {doc_id: [*words_of(lowered(own)), ""] for doc_id, own in texts}
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in tokens}
+    counts = Counter(token for doc_id, own in tokens.items() if not held_out[doc_id] for token in own)
+    total = counts.total()
+
+    def expected(doc_id: int) -> tuple:
+        seen = np.array([counts[token] for token in tokens[doc_id]])
+        base = float(np.log10((seen + 1) / (total + len(counts) + 1)).sum())
+        return doc_id, held_out[doc_id], len(seen), int(np.count_nonzero(seen)), total, base
+
+    rows = tuples(queries.language_model_scores(spark, tables))
+    assert_same_rows([row[:-1] for row in rows], map(expected, tokens))
+    assert sum(score - base for _, unseen, *_, base, score in rows if unseen) > 0
+
+
 def test_checksums_are_those_of_the_tokenizer(spark, tables):
     tokenizer, start, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), 0, []
     for doc_id, own in sorted(tuples(read_table(spark, tables, "documents"), "doc_id", "text")):
@@ -94,13 +112,31 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert records(query(spark, write_tables(tmp_path))) == []
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.section_token_counts,
+        queries.token_file_checksums,
+        lambda spark, folder: queries.chat_digests(read_table(spark, folder, "documents")),
+    ],
+    ids=["counts", "files", "chat"],
+)
+def test_bytes_that_are_no_utf8_are_tokenised_as_the_replacement_character(spark, tmp_path, query):
+    # Deliberately corrupted text, and what it should become.
+    texts = frame(spark, [(1, b"a \xff\nb"), (2, "a \ufffd\nb".encode())], "id long, raw binary")
+    rows = texts.selectExpr("id AS doc_id", "id AS conv_id", "0 AS turn", "'assistant' AS role", "string(raw) AS text")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    corrupted, replaced = tuples(query(spark, str(tmp_path)).drop("doc_id", "conv_id", "start"))
+    assert corrupted == replaced
+
+
 @pytest.fixture
 def planted(spark, tmp_path) -> str:
     """Good texts 0 to 199 and spoilt ones from 700, with copies of 0 and 1, and a benchmark passage in 2."""
     docs = [(number, text(number), "ab"[number % 2]) for number in (*range(200), *range(700, 760))]
     docs += [(300, text(0), "a"), (301, text(1).replace("\n", "\n\n"), None), docs[5]]
     labels = [*((number, 1) for number in range(150)), (0, 1), (None, 1), (700, None), (701, 0)]
-    benchmark = [(1, " ".join(text(2).split()[3:15])), (2, prose(-1, 30)), (None, None)]
+    benchmark = [(1, " ".join(text(2).split()[3:15])), (2, prose(99_999, 30)), (None, None)]
     return write_tables(tmp_path, documents=docs, labels=labels, benchmark=benchmark)
 
 
@@ -120,6 +156,13 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path, planted):
     assert mixed == written and set(mixed) <= set(clean) and max(mixed.values()) == 2
 
 
+def test_tokens_are_written_in_the_order_in_which_the_mix_was_stored(spark, tmp_path):
+    docs = frame(spark, [(number, prose(number, number * 7 % 90)) for number in range(60)])
+    docs.repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/mix")
+    written = corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{tmp_path}/mix"), str(tmp_path))
+    assert [row["doc_id"] for row in records(written.orderBy("start"))] == list(reversed(range(60)))
+
+
 def test_the_pipeline_leaves_token_files_where_it_is_told_to(spark, tmp_path, planted):
     written = corpus_pipeline.run(spark, planted, output=str(tmp_path / "tokens"))
     stored = TokenFiles(spark, str(tmp_path / "tokens")).index

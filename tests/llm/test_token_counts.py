@@ -17,10 +17,10 @@ SECTIONED = "doc_id long, text string, cuts array<struct<name: string, length: i
 TEXT = "Internationalisation isn't easy:\n\n  naïve cafés, 漢字 🙂 and <|endoftext|> characteristically differ."
 
 
-def expected(reference: Tokenizer, doc_id: int | None, text: str | None, sections: list | None, rule: str) -> tuple:
+def expected(second: Tokenizer, doc_id: int | None, text: str | None, sections: list | None, rule: str) -> tuple:
     text, sections = text or "", sections or []
     section_at = [at for at, (_, length) in enumerate(sections) for _ in range(length or 0)] + [None] * len(text)
-    touched = [section_at[start:end] for start, end in reference.encode(text, add_special_tokens=False).offsets]
+    touched = [section_at[start:end] for start, end in second.encode(text, add_special_tokens=False).offsets]
     choose = {"first": lambda s: s[0], "last": lambda s: s[-1], "largest_overlap": lambda s: max(s, key=s.count)}
     counts = Counter(map(choose[rule], touched))
     crossing = sum(len(set(some)) > 1 for some in touched)
@@ -29,8 +29,8 @@ def expected(reference: Tokenizer, doc_id: int | None, text: str | None, section
 
 @pytest.mark.parametrize("rule", RULES)
 def test_tokens_go_to_sections_by_the_rule(spark, rule):
-    reference = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
+    second = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    second.encode_special_tokens = True
     chance = random.Random(1)
     lengths = (None, -1, 0, 1, 1, 2, 3, 5, 9)
     texts = [*enumerate([TEXT] * 40), *odd_documents()]
@@ -38,7 +38,7 @@ def test_tokens_go_to_sections_by_the_rule(spark, rule):
     rows.append((41, TEXT, None))
     counted = count_tokens(frame(spark, rows, SECTIONED), F.col("cuts"), tokenizer_file(RANKS), rule)
     found = [tuple(row.values()) for row in records(counted.withColumn("sections", F.col("sections.n_tokens")))]
-    assert_same_rows(found, [expected(reference, *row, rule) for row in rows])
+    assert_same_rows(found, [expected(second, *row, rule) for row in rows])
 
 
 def test_lines_and_fields_make_sections(spark):

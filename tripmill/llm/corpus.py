@@ -41,6 +41,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text for a tokenizer: null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
 def text_bytes() -> Column:
     """The text in UTF-8, which tasks can split and hash without decoding it."""
     return whole_text().cast("binary").alias("text")

@@ -1,4 +1,4 @@
-"""Running totals over a whole table, without sending it through one task."""
+"""Orders and running totals over a whole table, without sending it through one task."""
 
 from collections.abc import Sequence
 
@@ -23,3 +23,9 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **amount
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.col("_before")[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     return ranged.join(offsets, "_range").withColumns(sums).drop("_range", "_before")
+
+
+def stored_order() -> Column:
+    """For rows read straight from files: the order in which they were written, which a scan does not keep."""
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    return F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())

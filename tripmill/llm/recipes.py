@@ -1,6 +1,6 @@
 """The operators with production settings, on a folder that holds ``labels`` and ``benchmark`` as Parquet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import in_fold, read_table
@@ -34,5 +34,5 @@ def source_mix(docs: DataFrame) -> SourceMix:
     return SourceMix(docs, cycled_weights(docs, (5, 2, 1)), budget_share=1.5, max_epochs=2)
 
 
-def token_files(docs: DataFrame, output: str) -> TokenFiles:
-    return write_token_files(docs, output, tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True)
+def token_files(docs: DataFrame, output: str, order: Column | None = None) -> TokenFiles:
+    return write_token_files(docs, output, tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True, order=order)

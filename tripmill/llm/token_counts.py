@@ -4,7 +4,7 @@ Encoding sections one by one gives other tokens at their edges than a model woul
 encoded once, and each token goes to a section by the characters that it stands for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.batches import ranges, with_computed
-from tripmill.llm.corpus import doc_id, whole_text
+from tripmill.llm.corpus import doc_id, valid_text
 from tripmill.llm.tokenizing import BYTE_BPE_PATTERN, OffsetTokenizer
 
 # Which of the sections that a token touches gets it.
@@ -41,7 +41,7 @@ def count_tokens(
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {RULES}")
     tokenizer = OffsetTokenizer.in_tasks(docs.sparkSession, ranks_path, pattern)
-    described = docs.select(doc_id(), whole_text().alias("text"), F.coalesce(sections, F.array()).alias("parts"))
+    described = docs.select(doc_id(), valid_text().alias("text"), F.coalesce(sections, F.array()).alias("parts"))
     described = described.select(
         "doc_id", "text", F.col("parts.name").alias("names"), F.col("parts.length").alias("lengths")
     )
@@ -61,12 +61,12 @@ def line_sections() -> Column:
         name = F.when(at == 0, "lead").otherwise("paragraph")
         return F.struct(name.alias("name"), (F.length(line) + 1).alias("length"))
 
-    return F.transform(F.split(whole_text(), "\n"), section)
+    return F.transform(F.split(valid_text(), "\n"), section)
 
 
 def joined_fields(*fields: str, separator: str = "\n\n") -> tuple[Column, Column]:
     """A text made of columns, with null as empty, and its sections: each field with the separator after it."""
-    values = [F.coalesce(F.col(field).cast("string"), F.lit("")) for field in fields]
+    values = list(map(valid_text, fields))
     sections = (
         F.struct(F.lit(field).alias("name"), (F.length(value) + len(separator)).alias("length"))
         for field, value in zip(fields, values)
@@ -74,7 +74,7 @@ def joined_fields(*fields: str, separator: str = "\n\n") -> tuple[Column, Column
     return F.concat_ws(separator, *values), F.array(*sections)
 
 
-def _count(tokenizer: Callable[[], OffsetTokenizer], rule: str, text: str, lengths: list[int | None]) -> tuple:
+def _count(tokenizer: Callable[[], OffsetTokenizer], rule: str, text: str, lengths: Iterable[int | None]) -> tuple:
     _, starts, ends = tokenizer().encode(text)
     # A last section takes whatever the others leave.
     edges = np.minimum(np.cumsum([0, *(max(length or 0, 0) for length in lengths), len(text)]), len(text))

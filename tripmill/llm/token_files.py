@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.batches import once_per_worker, slices
 from tripmill.llm.bit_packing import pack, packed_size, unpack
-from tripmill.llm.corpus import doc_id, text_bytes
+from tripmill.llm.corpus import doc_id, valid_text
 from tripmill.llm.tokenizing import TextEncoder, WordEncoder
 from tripmill.sources.files import Files
 
@@ -38,9 +38,9 @@ _INDEX = "doc_id long, shard long, block_offset long, in_block long, in_shard lo
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, by_word: bool = False
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, by_word: bool = False, order: Column | None = None
 ) -> "TokenFiles":
-    """Encode each text, append ``end_id``, and write the ids in the order of ``doc_id``.
+    """Encode each text, append ``end_id``, and write the ids in ascending ``order``, or that of ``doc_id``.
 
     An id takes the fewest bits that hold the whole vocabulary. ``by_word`` gives the same ids faster, and is
     for tokenizers that drop white space. A shard appears under its name only when it is whole, so a task
@@ -55,7 +55,9 @@ def write_token_files(
         raise FileExistsError(files.path(_MANIFEST))
     kind, definition = WordEncoder if by_word else TextEncoder, Path(tokenizer_path).read_text("utf-8")
     bits = max(kind(definition).highest_id(), end_id, 1).bit_length()
-    texts = docs.select(doc_id(), text_bytes()).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    place = (doc_id() if order is None else order).alias("place")
+    texts = docs.select(doc_id(), valid_text().cast("binary").alias("text"), place)
+    texts = texts.orderBy(F.col("place").asc_nulls_last(), F.xxhash64("text")).drop("place")
     write = partial(_write_shard, files.root, once_per_worker(spark, kind, definition), end_id, bits)
     texts.mapInArrow(write, _INDEX).write.parquet(files.path("index"))
     # One row per shuffle partition.
