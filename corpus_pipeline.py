@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm import recipes
 from tripmill.llm.corpus import read_table
+from tripmill.llm.ordering import stored_order
 from tripmill.llm.queries import checksums
 from tripmill.session import build_session
 from tripmill.sources.scratch import scratch_folder
@@ -39,9 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row, a null text as empty, and give its place and checksum as read back from the files.
 
-    Without an ``output`` folder they go to the shared scratch folder, and last as long as the application.
+    Rows keep their stored order, so that the sources stay interleaved as they were mixed. Without an ``output``
+    folder the files go to the shared scratch folder, and last as long as the application.
     """
-    return checksums(recipes.token_files(docs, output or scratch_folder(spark, "tokens")))
+    return checksums(recipes.token_files(docs, output or scratch_folder(spark, "tokens"), stored_order()))
 
 
 STAGES = [
