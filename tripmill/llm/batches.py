@@ -62,7 +62,15 @@ def summed(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], sh
 
 
 def _results(batch: pa.RecordBatch, function: Callable) -> Iterator[tuple]:
-    return zip(*map(function, *(column.to_pylist() for column in batch.columns)))
+    return zip(*map(function, *map(_values, batch.columns)))
+
+
+def _values(column: pa.Array) -> Iterable:
+    """Lists of numbers without nulls become NumPy arrays, which spares an object for each number."""
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        if not column.values.null_count:
+            return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:

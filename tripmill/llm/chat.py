@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import compress, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripmill.llm.batches import ranges, slices, with_computed
+from tripmill.llm.corpus import valid_text
 from tripmill.llm.ordering import with_running_totals
 from tripmill.llm.tokenizing import BYTE_BPE_PATTERN, OffsetTokenizer
 from tripmill.operators.hot_keys import HotKeys, splittable_join
@@ -49,7 +50,7 @@ class ChatFormat:
         ordered by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` make one
         conversation. No turns give no rows, and further columns are ignored.
         """
-        role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+        role, text = (valid_text(name).alias(name) for name in ("role", "text"))
         turn = F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn").cast("long"), role, text)
         key = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
         ordered = turns.select(key.alias("key"), turn.alias("turn"))
@@ -118,7 +119,7 @@ def unescaped(text: str) -> str:
     return _ESCAPE.sub(r"\1", text)
 
 
-def _encode(tokenizer: Callable[[], OffsetTokenizer], turns: list[str], learned_lengths: list[int]) -> tuple:
+def _encode(tokenizer: Callable[[], OffsetTokenizer], turns: list[str], learned_lengths: np.ndarray) -> tuple:
     formatted = "".join(turns)
     ids, token_starts, token_ends = tokenizer().encode(formatted)
     text_ends = np.cumsum(list(map(len, turns))) - len(TURN_END)
@@ -129,11 +130,11 @@ def _encode(tokenizer: Callable[[], OffsetTokenizer], turns: list[str], learned_
     return formatted, ids.astype(np.int32), mask
 
 
-def _decode(tokenizer: Callable[[], OffsetTokenizer], token_ids: list[int], loss_mask: list[bool]) -> tuple:
-    formatted = tokenizer().decode(token_ids)
+def _decode(tokenizer: Callable[[], OffsetTokenizer], token_ids: np.ndarray, loss_mask: np.ndarray) -> tuple:
+    formatted = tokenizer().decode(token_ids.tolist())
     turns = _TURN.findall(formatted)
     transcript = "".join(f"{unescaped(role)}\n{unescaped(text)}\n" for role, text in turns)
-    learned = unescaped(tokenizer().decode(list(compress(token_ids, loss_mask))))
+    learned = unescaped(tokenizer().decode(token_ids[loss_mask].tolist()))
     return len(turns), transcript, learned, len(formatted)
 
 
