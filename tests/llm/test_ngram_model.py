@@ -91,6 +91,11 @@ def test_held_out_texts_are_far_likelier_than_under_unigrams(model):
     assert sum(row["score"] for row in held_out) > 0.9 * sum(row["unigram_score"] for row in held_out)
 
 
+def test_blocks_and_answers_are_each_shuffled_once_to_meet(model, capsys):
+    model.scores().explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_counts_that_go_through_two_levels_of_relays_give_the_same_scores(spark, model):
     sizes = {"block_tokens": 1500, "fan_out": 4}
     relayed = InterpolatedModel(frame(spark, corpus()), F.col("doc_id") >= 80, deleted_one_in=4, **sizes)

@@ -21,7 +21,7 @@ from tripmill.llm.batches import slices, word_hashes
 from tripmill.llm.compressing import packed, packed_ascending, unpacked, unpacked_ascending
 from tripmill.llm.corpus import doc_id, finished_pass, text_bytes
 from tripmill.llm.hash_totals import QUESTIONS, answered, questions, totals_in
-from tripmill.sources.scratch import checkpointed
+from tripmill.sources.scratch import checkpointed_with
 
 # The roles of documents. Deleted ones are counted too, but can be set against the counts of the rest.
 COUNTED, DELETED, SCORED_ONLY = range(3)
@@ -58,11 +58,10 @@ class NgramCounts:
     def __init__(self, docs: DataFrame, role: Column, order: int, block_tokens: int = 1_000_000, fan_out: int = 1000):
         texts = docs.select(role.alias("role"), doc_id(), text_bytes())
         blocks = texts.mapInArrow(partial(_gather_blocks, block_tokens), _BLOCKS)
-        self._blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self._blocks = _numbered(blocks)
         sizes = self._blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()
         documents, tokens = (defaultdict(int, {size[0]: size[at] for size in sizes}) for at in (1, 2))
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(math.ceil(sum(tokens.values()) / block_tokens), min(partitions, fan_out))
+        shards = max(math.ceil(sum(tokens.values()) / block_tokens), min(_partitions(docs), fan_out))
         answers = [self._answered(length, shards, fan_out) for length in range(1, order + 1)]
         self._answers = reduce(DataFrame.union, answers)
         types, undeleted_types = answers[0].agg(F.sum("distinct"), F.sum("second_distinct")).first()
@@ -88,6 +87,20 @@ class NgramCounts:
         return finished_pass(answered(ask, shards, fan_out).withColumn("order", F.lit(order)))
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Store the blocks under nearly consecutive numbers, by which they can be dealt out in turn.
+
+    They are so few and large that a hash would give some tasks several and others none.
+    """
+    places = {"task": F.spark_partition_id(), "in_task": F.monotonically_increasing_id() % 2**33}
+    stored, (last_task,) = checkpointed_with(blocks.withColumns(places), F.zeroifnull(F.max("task")))
+    return stored.withColumn("block", (F.col("in_task") * (last_task + 1) + F.col("task")).cast("int")).drop(*places)
+
+
 def _gather_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole documents of one role, until they have ``block_tokens`` tokens."""
     waiting, sizes = defaultdict(list), defaultdict(int)
@@ -147,7 +160,9 @@ def _with_evidence(
     def apply(block: pa.Table, own_answers: pa.Table) -> pa.Table:
         return function(_evidence(block.to_pylist()[0], own_answers, totals))
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(apply, schema)
+    sides = (blocks, answers.withColumn("block", F.col("asker").cast("int")))
+    blocks, answers = (side.repartitionById(_partitions(side), "block").groupBy("block") for side in sides)
+    return blocks.cogroup(answers).applyInArrow(apply, schema)
 
 
 def _evidence(block: dict, answers: pa.Table, totals: Totals) -> Evidence:
