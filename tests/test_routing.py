@@ -73,6 +73,29 @@ def test_an_amount_is_shared_by_paths_and_not_by_turns(spark):
     assert_same_rows(tuples(found), [(*way, flow) for way, flow in flows.items()])
 
 
+def test_broadcast_and_joined_networks_give_the_same_costs_and_flows(spark):
+    chance = random.Random(2)
+    ways = [(a, a + step, chance.randint(1, 2)) for a in range(12) for step in (1, 1, 3)] + [(40, 41, 1)]
+    network = frame(spark, WAYS, ways + [(b, a, length) for a, b, length in ways])
+    pairs = [(0, 14, 7), (0, 14, 2), (0, 5, 1), (9, 2, 3), (4, 4, 5), (40, 0, 1), (77, 1, 1), (None, 1, 1)]
+    demand = frame(spark, "origin bigint, destination bigint, amount int", pairs)
+    goals = demand.withColumnRenamed("amount", "radius")
+    assert_same_rows(tuples(search(network, goals)), tuples(search(network, goals, broadcast_ways=0)))
+    assert_same_rows(tuples(assign_flows(network, demand)), tuples(assign_flows(network, demand, broadcast_ways=0)))
+
+
+def test_a_long_path_through_a_small_network_takes_few_jobs(spark):
+    ways, context = [(a, b, 1) for a, b in pairwise(range(200))], spark.sparkContext
+    demand = frame(spark, "origin bigint, destination bigint, amount int", [(0, 199, 3)])
+    context.setLocalProperty("spark.jobGroup.id", "long path")
+    try:
+        found = tuples(assign_flows(frame(spark, WAYS, ways), demand))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(found, [(*way, 3.0) for way in ways])
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("long path")) < 15
+
+
 def test_car_traffic_assignment(spark, root):
     tables = database(root)
     usable = tables.sql("""

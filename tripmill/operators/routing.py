@@ -1,8 +1,11 @@
-"""Shortest paths between many pairs of nodes, as joins.
+"""Shortest paths between many pairs of nodes.
 
 A network is given by its ways, with a ``source``, a ``target`` and a positive whole ``length``. There is one
-search for each distinct origin, and all searches advance together. Nothing limits their reach or their
-number of steps: a search ends when it has settled all that is asked of it.
+search for each distinct origin. Nothing limits its reach or its number of steps: a search ends when it has
+settled all that is asked of it.
+
+A network whose measured size allows it is broadcast, and the origins are dealt over tasks. On a larger one,
+all searches advance together as joins.
 
 Paths are never carried along. They are read from the finished searches in jumps of 1, 2, 4, ... ways, so
 that takes only as many passes as the logarithm of the longest.
@@ -16,18 +19,25 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.components import component_labels
 from tripmill.operators.graphs import prepared_edges
+from tripmill.operators.origin_searches import costs_by_origin, flows_by_origin
 from tripmill.sources.scratch import stored, stored_with
 
 _MOST_STEPS_AT_ONCE = 8
 _UNREACHED = 2**63 - 1
 
+# Every Python worker holds a broadcast network, at some 200 bytes a way.
+_BROADCAST_WAYS = 1_000_000
+
 
-def search(ways: DataFrame, goals: DataFrame) -> DataFrame:
+def search(ways: DataFrame, goals: DataFrame, broadcast_ways: int = _BROADCAST_WAYS) -> DataFrame:
     """The least ``cost`` from each ``origin`` to every ``node`` that is no further than one of its goals.
 
     A goal has an ``origin`` and either or both of a ``destination`` to reach and a ``radius`` to cover.
     """
-    network, goals = prepared_edges(ways.select("source", "target", "length")), stored(goals.distinct())
+    ways, count = _numbered(ways.select("source", "target", "length"))
+    if count <= broadcast_ways:
+        return stored(costs_by_origin(ways, goals))
+    network, goals = prepared_edges(ways.drop("_way")), stored(goals.distinct())
     cost, no_cost = F.col("cost"), F.lit(0).cast("bigint")
     reached = goals.select("origin", F.col("origin").alias("node"), no_cost.alias("cost"), F.lit(True).alias("open"))
     expands = F.col("open") & (F.col("node") == F.col("source"))
@@ -93,15 +103,19 @@ def trace_paths(trees: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     return passed.join(trees, ["origin", "target"], "left").groupBy(ends.columns).agg(in_order[name].alias("path"))
 
 
-def assign_flows(ways: DataFrame, demand: DataFrame) -> DataFrame:
+def assign_flows(ways: DataFrame, demand: DataFrame, broadcast_ways: int = _BROADCAST_WAYS) -> DataFrame:
     """The used ways with their ``flow``, if each pair's ``amount`` is shared equally by all its shortest paths.
 
     Paths are counted, not listed (Brandes, 2001). The paths over a way are those to its source times those
     from its target on, and each carries its pair's amount over that pair's number of paths.
     """
+    network, count = _numbered(ways)
+    if count <= broadcast_ways:
+        loaded = network.join(flows_by_origin(network, demand), "_way")
+        return loaded.groupBy(ways.columns).agg(F.sum("flow").alias("flow"))
     demand = stored(demand)
     goals = demand.select("origin", "destination", F.lit(0).alias("radius"))
-    shortest = stored(last_ways(search(shortcuts(shortcuts(ways)), goals), ways))
+    shortest = stored(last_ways(search(shortcuts(shortcuts(ways)), goals, broadcast_ways), ways))
     jumps = _jumps(shortest)
     origins = demand.select("origin", F.col("origin").alias("node"), F.lit(1.0).alias("amount")).distinct()
     paths = _carried(origins, jumps, "source", "target").withColumnRenamed("amount", "paths")
@@ -115,6 +129,12 @@ def assign_flows(ways: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(ways: DataFrame) -> tuple[DataFrame, int]:
+    """The stored ways, each with a number of its own in ``_way``, and how many they are."""
+    ways, (count,) = stored_with(ways.withColumn("_way", F.monotonically_increasing_id()), F.count("*"))
+    return ways, count
+
+
 def _progress(reached: DataFrame, goals: DataFrame) -> DataFrame:
     """Per origin: the ``limit`` beyond which no goal lies, and whether a node within it is still open."""
     sought = goals.withColumnRenamed("destination", "node").join(reached.drop("open"), ["origin", "node"], "left")
