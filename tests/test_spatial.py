@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import shapes
 from tests.comparing import assert_same_rows, database, tuples
 from tests.samples import box, frame, ring
+from tests.shuffles import shuffled_rows
 from tripmill.operators.line_shares import split_lines
 from tripmill.operators.nearest import nearest_outline, nearest_site
 from tripmill.operators.overlay import common_areas
@@ -148,6 +149,21 @@ def test_nearest_site_across_clusters_poles_and_the_date_line(spark, broadcast_l
         assert (site, distance) == ((name, pytest.approx(least)) if least <= 3000 else (None, None))
 
 
+def test_crowded_points_find_their_sites_and_ties_in_about_one_shuffled_row_each(spark):
+    chance = np.random.default_rng(3)
+    points, sites = ((151, -33) + chance.random((count, 2)) / 50 for count in (20_000, 60))
+    named = frame(spark, "lon double, lat double, site int", [(*at, n) for n, at in enumerate(sites.tolist())])
+    found = nearest_site(frame(spark, "lon double, lat double", points.tolist()), named, 400.0, 20.0, broadcast_limit=0)
+    winners = {(row.lon, row.lat): row.site for row in found.collect()}
+    assert shuffled_rows(found) < 3 * len(points)
+
+    (x1, y1), (x2, y2) = np.radians(points).T[:, :, None], np.radians(sites).T
+    half = np.sin((y2 - y1) / 2) ** 2 + np.cos(y1) * np.cos(y2) * np.sin((x2 - x1) / 2) ** 2
+    metres = 2 * 6_371_000 * np.arcsin(np.sqrt(half))
+    tied = metres <= np.minimum(metres.min(axis=1, keepdims=True) + 20, 400)
+    assert winners == {tuple(at): own.argmax() if own.any() else None for at, own in zip(points.tolist(), tied)}
+
+
 @pytest.mark.parametrize("broadcast_limit", [2**30, 0], ids=["broadcast", "shuffled"])
 def test_nearest_outline_counts_holes_breaks_ties_and_keeps_far_points(spark, broadcast_limit):
     layer = [("b", f"POLYGON ({box(0, 0, 8, 8)}, {box(2, 2, 6, 6)})"), ("a", f"POLYGON ({box(8, 0, 9, 8)})")]

@@ -1,11 +1,14 @@
 """Exact nearest-neighbour joins within a distance limit."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.geometry import (
     EARTH_RADIUS_M,
     distance_to_segment,
@@ -17,15 +20,22 @@ from tripmill.functions.grids import grid_line, grid_lines
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
 from tripmill.operators.hot_keys import splittable_join, without_partitioning
 from tripmill.operators.outlines import LayerSize, edges_of, parse_layer
-from tripmill.sources.scratch import checkpointed, checkpointed_with
+from tripmill.sources.scratch import checkpointed, checkpointed_with, stored
 
 _FINEST_LEVEL = 5
 _AXES = ("_x", "_y", "_z")
 
 # Searches go this much further than they need to, so that rounding loses no site.
 _SLACK_M = 1e-3
+_SLACK_M2 = 1.0
 
-# What a filed site or edge takes, apart from its name.
+# Space is cut into blocks, and each block into patches that hold about so many points, or so many sites.
+_BLOCK_M = 4096.0
+_POINTS_PER_PATCH = 128
+_SITES_PER_PATCH = 2
+
+# What a block, or a filed site or edge takes, apart from its name.
+_BLOCK_BYTES = 32
 _SITE_BYTES = 96
 _EDGE_BYTES = 80
 
@@ -62,52 +72,127 @@ def nearest_site(
     Both sides have ``lon`` and ``lat``, and points must be distinct rows. Sites within ``tie_metres``
     of the nearest tie, and the least ``site`` wins. Both must agree in the columns named by ``within``.
 
-    Both sides grow with the data, and in a city every point has thousands of sites within the
-    limit. So sites are filed in cubes of 2**level metres, which know no poles or date line. One
-    sample site from each of a point's own cubes bounds its distance, and only the few cubes of the
-    size that fits this bound are searched. A second search, bounded by the nearest site found, leaves
-    just the ties. Until then distances are chords, which order as arcs do and need no trigonometry.
+    Both sides grow with the data, and in a city every point has thousands of sites within the limit. So
+    neighbouring points form a patch, which is smaller where points or sites are dense. One search per patch
+    finds the few sites that can be nearest to any of its points, and each point is joined to them once.
+    Until only ties are left, distances are chords, which order as arcs do and need no trigonometry.
     """
-    top_level = max(math.ceil(math.log2(2 * max_metres)), _FINEST_LEVEL)
-    sizes = [2.0**level for level in range(_FINEST_LEVEL, top_level + 1)]
-    size, reach, on_sphere = F.col("_size"), F.col("_reach"), dict(zip(_AXES, space_coordinates("lon", "lat")))
-    own_cube = F.xxhash64(*within, size, *(grid_line(F.col(axis), size) for axis in _AXES))
-
+    on_sphere = dict(zip(_AXES, space_coordinates("lon", "lat")))
     distinct, (site_bytes,) = checkpointed_with(
         sites.groupBy(*within, "lon", "lat").agg(F.min("site").alias("site")).withColumns(on_sphere),
         F.zeroifnull(F.sum(F.octet_length(F.col("site").cast("string")) + _SITE_BYTES)),
     )
-    filed = distinct.withColumn("_size", F.explode(F.lit(sizes))).select(
+    block = min(max(max_metres, 2.0**_FINEST_LEVEL), _BLOCK_M)
+    placed = _with_patches(stored(points).withColumns(on_sphere), distinct, block, within)
+    patches = placed.groupBy(*within, "_patch").agg(
+        *(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _AXES),
+        (_norm(F.max(axis) - F.min(axis) for axis in _AXES) / 2).alias("_radius"),
+    )
+    candidates = _candidate_sites(patches, distinct, max_metres, tie_metres, site_bytes, broadcast_limit, within)
+    joined = splittable_join(placed.drop(*_AXES), candidates, ["_patch"], "left")
+    located = joined.select(*points.columns, "_candidates", evaluated_once(**on_sphere))
+    winner = _nearest_of(F.col("_candidates"), max_metres, tie_metres)
+    nearest = located.select(*points.columns, evaluated_once(winner=winner))
+    return nearest.select(*points.columns, "winner.site", F.col("winner.distance").alias("metres"))
+
+
+def _with_patches(points: DataFrame, sites: DataFrame, block: float, within: Sequence[str]) -> DataFrame:
+    """Add each point's ``_patch``. Only blocks that need cutting are listed, and the map bounds their number."""
+    own_block = _cube(F.lit(block), within).alias("_block")
+    loads = points.select(own_block, F.lit(1 / _POINTS_PER_PATCH).alias("patches")).union(
+        sites.select(own_block, F.lit(1 / _SITES_PER_PATCH))
+    )
+    cuts = loads.groupBy("_block").agg(F.ceil(F.sqrt(F.sum("patches"))).alias("_cuts")).where("_cuts > 1")
+    cuts, (count,) = checkpointed_with(cuts, F.count("*"))
+    return (
+        points.select("*", own_block)
+        .join(broadcast_if_within(cuts, count * _BLOCK_BYTES, _SITE_BROADCAST_BYTES), "_block", "left")
+        .select(*points.columns, _cube(block / F.coalesce("_cuts", F.lit(1)), within).alias("_patch"))
+    )
+
+
+def _candidate_sites(
+    patches: DataFrame,
+    sites: DataFrame,
+    max_metres: float,
+    tie_metres: float,
+    site_bytes: int,
+    broadcast_limit: int,
+    within: Sequence[str],
+) -> DataFrame:
+    """Per ``_patch``, the ``_candidates`` that may be nearest or tie anywhere within its ``_radius``.
+
+    Sites are filed in cubes of 2**level metres, which know no poles or date line. One sample site from each
+    of a patch's own cubes bounds its reach, and only the few cubes of the size that fits this bound are
+    searched. A second search, bounded by the nearest site found, leaves just the candidates.
+    """
+    top_level = max(math.ceil(math.log2(2 * max_metres)), _FINEST_LEVEL)
+    sizes = [2.0**level for level in range(_FINEST_LEVEL, top_level + 1)]
+    size, reach, radius = F.col("_size"), F.col("_reach"), F.col("_radius")
+    own_cube, chord = _cube(size, within), _norm(F.col(axis) - F.col("_at")[axis] for axis in _AXES)
+
+    filed = sites.withColumn("_size", F.explode(F.lit(sizes))).select(
         own_cube.alias("_cube"), F.struct("lon", "lat", *_AXES).alias("_at"), "site"
     )
     samples = without_partitioning(filed.groupBy("_cube").agg(F.min("_at").alias("_at")), "_cube")
     filed, samples = (
         broadcast_if_within(side, site_bytes * len(sizes), broadcast_limit) for side in (filed, samples)
     )
-    gaps = [F.col(axis) - F.col("_at")[axis] for axis in _AXES]
-    chord = F.sqrt(sum(gap * gap for gap in gaps))
-    bound = (F.least(F.min(chord), F.lit(max_metres)) + tie_metres + _SLACK_M).alias("_reach")
+    bound = (F.least(F.min(chord) + radius, F.lit(max_metres)) + radius + tie_metres + _SLACK_M).alias("_reach")
     fitting_level = F.least(F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL)), F.lit(top_level))
     steps = {f"{axis}_step": grid_lines(F.col(axis) - reach, F.col(axis) + reach, size) for axis in _AXES}
     in_reach = (F.xxhash64(*within, size, *steps) == F.col("_cube")) & (chord <= reach)
 
     def bounded_by(found: DataFrame) -> DataFrame:
-        return found.groupBy(*points.columns, *_AXES).agg(bound)
+        return found.groupBy(patches.columns).agg(bound)
 
     def sites_in_reach(probes: DataFrame) -> DataFrame:
         probes = probes.withColumn("_size", F.pow(2.0, fitting_level))
         for name, along_axis in steps.items():
-            probes = probes.withColumn(name, F.explode_outer(along_axis))
-        return probes.join(filed, in_reach, "left")
+            probes = probes.withColumn(name, F.explode(along_axis))
+        return probes.join(filed, in_reach)
 
-    in_own_cubes = points.withColumns(on_sphere).withColumn("_size", F.explode(F.lit(sizes)))
+    # A sample from a cube that is smaller than the patch would hardly shorten its reach.
+    in_own_cubes = patches.withColumn("_size", F.explode(F.lit(sizes))).where(size >= F.least(radius, F.lit(sizes[-1])))
     roughly = bounded_by(in_own_cubes.join(samples, own_cube == F.col("_cube"), "left"))
-    tightly = bounded_by(sites_in_reach(roughly))
-    candidates = sites_in_reach(tightly).select(
-        *points.columns, "site", great_circle_m("lon", "lat", "_at.lon", "_at.lat").alias("distance")
-    )
-    nearest = _closest(candidates, points.columns, "site", max_metres, tie_metres)
-    return nearest.select(*points.columns, "winner.site", F.col("winner.distance").alias("metres"))
+    found = sites_in_reach(bounded_by(sites_in_reach(roughly)))
+    return found.groupBy("_patch").agg(F.collect_list(F.struct("_at.*", "site")).alias("_candidates"))
+
+
+def _nearest_of(candidates: Column, max_metres: float, tie_metres: float) -> Column:
+    """The ``site`` and ``distance`` of the winner among a point's candidates, null if none is within the limit.
+
+    The scalar product of two positions falls by half their squared chord, and is the cheapest way to compare them.
+    """
+
+    def measured(site: Column) -> Column:
+        distance = great_circle_m("lon", "lat", site["lon"], site["lat"])
+        return F.struct(site["site"].alias("site"), distance.alias("distance"))
+
+    def nearly_nearest(products: Column) -> Column:
+        bound = F.array_max(products) - tie_metres * (max_metres + tie_metres) - _SLACK_M2
+        close = _given(bound, lambda least: F.filter(candidates, lambda _, at: products[at] >= least))
+        return F.filter(F.transform(close, measured), lambda site: site["distance"] <= max_metres)
+
+    def least_tied(close: Column) -> Column:
+        bound = F.array_min(close["distance"]) + tie_metres
+        return F.array_min(_given(bound, lambda most: F.filter(close, lambda site: site["distance"] <= most)))
+
+    products = F.transform(candidates, lambda site: reduce(add, (F.col(axis) * site[axis] for axis in _AXES)))
+    return _given(_given(products, nearly_nearest), least_tied)
+
+
+def _given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """Compute a value once for a row. Inside a function over an array it would be computed for every element."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _cube(size: Column, within: Sequence[str]) -> Column:
+    return F.xxhash64(*within, size, *(grid_line(F.col(axis), size) for axis in _AXES))
+
+
+def _norm(gaps: Iterable[Column]) -> Column:
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
 
 def nearest_outline(
