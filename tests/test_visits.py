@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import DAY, at, feed, frame, write_tables
+from tests.shuffles import shuffled_rows
+from tripmill.operators.partners import daily_partners
 from tripmill.operators.proximity import meetings
 from tripmill.plans import visits, visits_sql
 
@@ -66,3 +68,21 @@ def test_a_crowd_that_is_dealt_over_tasks_meets_exactly_once(spark):
     rows = frame(spark, "owner int, lon double, lat double, start timestamp_ntz, end timestamp_ntz", crowd)
     met = tuples(meetings(rows, 50, 900, visits_per_task=7), "owner", "other")
     assert_same_rows(met, [(later, earlier) for later in range(60) for earlier in range(later)])
+
+
+def test_the_pairs_of_a_crowd_are_counted_without_a_shuffled_row_for_each(spark):
+    agents, days = [f"agent {n}" for n in range(1100)], [DAY, DAY + timedelta(64)]
+    crowd = [stay(agent, n % 40, at("08:00", day), 60) for n, agent in enumerate(agents) for day in days]
+    contacts = visits.count_contacts(feed(spark, "stays", crowd))
+    expected = [(agent, day, 1099, 1099 * (day == DAY)) for agent in agents for day in days]
+    assert sorted(contacts.collect()) == sorted(expected)
+    assert shuffled_rows(contacts) < 20 * len(crowd)
+
+
+def test_partners_add_up_over_distant_numbers_and_days(spark):
+    far, early = 2**31 - 1, DAY - timedelta(40_000)
+    pairs = [(0, 1, DAY), (1, 0, DAY), (0, far, DAY), (far, 0, early)]
+    assert_same_rows(
+        tuples(daily_partners(frame(spark, "owner int, other int, date date", pairs))),
+        [(0, DAY, 2, 1), (0, early, 1, 1), (1, DAY, 1, 1), (far, DAY, 1, 0), (far, early, 1, 1)],
+    )

@@ -4,17 +4,22 @@ Both file positions in cubes of space and compare chords, which order as great-c
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import epoch_seconds, seconds_between
+from tripmill.functions.clock import epoch_seconds
 from tripmill.functions.geometry import chord_m, space_coordinates
 from tripmill.functions.grids import grid_line, grid_lines
 from tripmill.operators.components import component_labels
 from tripmill.operators.hot_keys import PARTS, HotKeys, splittable_join
-from tripmill.sources.scratch import checkpointed, checkpointed_with
+from tripmill.operators.tasks import runs_in_tasks
+from tripmill.sources.scratch import checkpointed, stored_with
 
 _AXES = ("x", "y", "z")
 
@@ -24,9 +29,15 @@ _CUBES_PER_BLOCK = 8
 # Searches go this much further than they need to, so that rounding loses nothing.
 _SLACK_M = 1e-3
 
-# A visit is filed in periods of two hours, or of a power of 16 times that, so that it takes only a few.
-_SHORTEST_PERIOD_SECONDS = 7200
-_PERIOD_STEP = 16.0
+# Visits are shuffled by day and by tiles so wide that few lie within reach of a second one.
+_REACHES_PER_TILE = 32
+_DAY_SECONDS = 86_400
+
+# Days are filed in a ring, so that a visit takes no more than so many, however long it is.
+_DAYS_IN_RING = 64
+
+_CANDIDATES_AT_ONCE = 2**16
+_ODD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64).view(np.int64)
 
 
 def with_clusters(points: DataFrame, owner: str, metres: float) -> DataFrame:
@@ -55,46 +66,103 @@ def with_clusters(points: DataFrame, owner: str, metres: float) -> DataFrame:
     return clustered.select(*points.columns, F.coalesce("component", "node").alias("cluster"))
 
 
-def meetings(visits: DataFrame, metres: float, least_seconds: int, visits_per_task: int = 2000) -> DataFrame:
+def meetings(visits: DataFrame, metres: float, least_seconds: int, visits_per_task: int = 50_000) -> DataFrame:
     """Each time that an ``owner`` arrives within ``metres`` of an ``other``, and both stay for ``least_seconds``.
 
     Visits have ``owner``, ``lon``, ``lat``, ``start`` and ``end``; a meeting has the ``start`` of the later one.
-    Two that start together give a row each. Only visits in one cube and period are compared, and those of
-    a crowded one are dealt over many tasks.
+    Two that start together give a row each. A visit arrives in one cell, which is a tile on a day, and is a host
+    in all that it reaches. The arrivals of a crowded cell are dealt over many tasks. A task holds only its
+    arrivals, and lets the hosts stream past them.
     """
     reach, start, last = chord_m(metres), F.col("start"), F.col("last_arrival")
-    side, at, period = 4 * reach, F.col("at"), F.col("period")
-    periods_needed = F.greatest(seconds_between(start, last) / _SHORTEST_PERIOD_SECONDS, F.lit(1.0))
-    fitting = _SHORTEST_PERIOD_SECONDS * F.pow(_PERIOD_STEP, F.floor(F.log(_PERIOD_STEP, periods_needed)))
+    side, at = _REACHES_PER_TILE * (reach + _SLACK_M), F.col("at")
     last_arrival = (F.col("end") - F.make_dt_interval(secs=F.lit(least_seconds))).alias("last_arrival")
-    lasting = visits.select("owner", _in_space().alias("at"), start, last_arrival).where(start <= last)
-    lasting, (periods,) = checkpointed_with(lasting.distinct().withColumn("period", fitting), F.collect_set(period))
-
-    present = lasting.withColumn("step", F.explode(grid_lines(epoch_seconds(start), epoch_seconds(last), period)))
-    own_cell = F.xxhash64(period, "step", *(grid_line(at[axis], side) for axis in _AXES))
-    present = present.select(own_cell.alias("cell"), F.struct("owner", "at", start, last).alias("host"))
-    arriving = lasting.withColumn("period", F.explode(F.lit(periods).cast("array<double>")))
+    lasting = visits.select("owner", "lon", "lat", start, last_arrival).where(start <= last).dropna()
+    lasting, (count,) = stored_with(lasting.distinct(), F.count("*"))
+
+    first_day, last_day = (grid_line(epoch_seconds(time), _DAY_SECONDS) for time in (start, last))
+    own_cell = F.xxhash64(F.pmod(first_day, F.lit(_DAYS_IN_RING)), *(grid_line(at[axis], side) for axis in _AXES))
+    arriving = lasting.withColumn("at", _in_space()).withColumn("cell", own_cell)
+    present = arriving.withColumn(
+        "day", F.explode(F.sequence(first_day, F.least(last_day, first_day + _DAYS_IN_RING - 1)))
+    )
     for axis in _AXES:
         around = grid_lines(at[axis] - reach - _SLACK_M, at[axis] + reach + _SLACK_M, side)
-        arriving = arriving.withColumn(axis, F.explode(around))
-    cell = F.xxhash64(period, grid_line(epoch_seconds(start), period), *_AXES)
-    arriving = arriving.select(cell.alias("cell"), "owner", "at", start)
+        present = present.withColumn(axis, F.explode(around))
+    cell = F.xxhash64(F.pmod("day", F.lit(_DAYS_IN_RING)), *_AXES)
+    present = present.select(*lasting.columns, cell.alias("cell"), (cell == F.col("cell")).alias("arrives"))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return crowded.apply(
-            rows, lambda few: few.withColumn("salt", F.lit(0)), lambda many: many.withColumn("salt", salt)
-        )
+    def in_parts(crowd: DataFrame) -> DataFrame:
+        salted = crowd.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)))
+        own_part = F.col("salt") == F.pmod(F.xxhash64(*lasting.columns), PARTS)
+        return salted.withColumns({"cell": F.xxhash64("cell", "salt"), "arrives": F.col("arrives") & own_part})
 
-    crowded = HotKeys(present, "cell", visits_per_task)
+    crowded = HotKeys(arriving, "cell", visits_per_task)
+    tasks = max(math.ceil(count / visits_per_task), visits.sparkSession.sparkContext.defaultParallelism)
     return (
-        salted(arriving, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)))
-        .join(salted(present, F.pmod(F.xxhash64("host"), PARTS)), ["cell", "salt"])
-        .where("owner <> host.owner AND start BETWEEN host.start AND host.last_arrival")
-        .where(_apart(at, F.col("host.at")) <= reach)
-        .select("owner", F.col("host.owner").alias("other"), start)
+        crowded.apply(present, lambda few: few, lambda many: in_parts(many).drop("salt"))
+        .repartition(tasks, "cell")
+        .sortWithinPartitions(F.desc("arrives"))
+        .withColumns(dict(zip(_AXES, space_coordinates("lon", "lat"))))
+        .drop("lon", "lat")
+        .mapInArrow(partial(_meet, reach), lasting.select("owner", F.col("owner").alias("other"), start).schema)
+        .where("owner <> other")
     )
 
 
+@runs_in_tasks
+def _meet(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair a task's arrivals, which come first, with its hosts.
+
+    Arrivals are ordered by small cube and time, so those that a host may meet are one run in each of eight cubes.
+    """
+    batches, leading = filter(len, batches), []
+    for batch in batches:
+        leading.append(batch)
+        if batch["arrives"].false_count:
+            break
+    if not leading or not leading[0]["arrives"].true_count:
+        return
+    arrivals = pa.concat_batches([batch.filter(batch["arrives"]) for batch in leading]).sort_by("start")
+    side, starts, count = 2 * (reach + _SLACK_M), arrivals["start"].to_numpy(), len(arrivals)
+    cubes, own_cube = np.unique(_cube_keys(arrivals, _positions(arrivals) / side), return_inverse=True)
+    filed = np.sort(own_cube * count + np.arange(count))
+    arrivals = arrivals.take(filed % count)
+    arrived_at = _positions(arrivals)
+    for hosts in chain(leading, batches):
+        at = _positions(hosts)
+        lowest_cube = _cube_keys(hosts, at / side - 0.5)
+        sought = (lowest_cube[:, None] + np.array(list(product((0, 1), repeat=3))) @ _ODD_FACTORS).ravel()
+        cube = np.searchsorted(cubes, sought) % len(cubes)
+        found = np.flatnonzero(cubes[cube] == sought)
+        seeker = found // 8
+        first, end = (
+            np.searchsorted(filed, cube[found] * count + np.searchsorted(starts, hosts[time].to_numpy(), edge)[seeker])
+            for time, edge in (("start", "left"), ("last_arrival", "right"))
+        )
+        for host, guest in _runs(seeker, first, end - first):
+            close = np.sqrt(sum((here[guest] - there[host]) ** 2 for here, there in zip(arrived_at, at))) <= reach
+            owner, start = arrivals.select(["owner", "start"]).take(guest[close]).columns
+            yield pa.record_batch({"owner": owner, "other": hosts["owner"].take(host[close]), "start": start})
+
+
+def _positions(visits: pa.RecordBatch) -> np.ndarray:
+    return np.array([visits[axis].to_numpy() for axis in _AXES])
+
+
+def _cube_keys(visits: pa.RecordBatch, in_cubes: np.ndarray) -> np.ndarray:
+    return visits["cell"].to_numpy() + _ODD_FACTORS @ np.floor(in_cubes).astype(np.int64)
+
+
+def _runs(names: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each run's name beside each of its numbers, in portions of bounded size."""
+    portion = np.cumsum(lengths) // _CANDIDATES_AT_ONCE
+    for some in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(portion)) + 1):
+        length = lengths[some]
+        offsets = np.repeat(firsts[some] - (np.cumsum(length) - length), length)
+        yield np.repeat(names[some], length), offsets + np.arange(len(offsets))
+
+
 def _nearby_cubes(cubes: DataFrame, owner: str, reach: float) -> DataFrame:
     """Each ``node`` with every ``other`` whose points' box is within reach of its own. That is two cubes at most."""
     cube, seeking = F.col("_cube"), cubes

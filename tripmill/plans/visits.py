@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.hot_keys import splittable_join
+from tripmill.operators.partners import daily_partners, numbered
 from tripmill.operators.proximity import meetings, with_clusters
 from tripmill.operators.repeats import without_repeats
 from tripmill.operators.totals import share_of
 from tripmill.plans.stays import located_stays
 from tripmill.sources.feeds import Feeds, Root
+from tripmill.sources.scratch import stored
 
 PLACE_LINK_M = 200.0
 CONTACT_M = 50.0
@@ -54,23 +57,20 @@ def count_contacts(stays: DataFrame, metres: float = CONTACT_M, least_seconds: i
     A meeting belongs to the day on which the two stays begin to overlap.
     """
     lasting = located_stays(stays.where(F.col("out_time_local") > F.col("in_time_local")))
-    visits = lasting.selectExpr("agent_id AS owner", "lon", "lat", "in_time_local AS start", "out_time_local AS end")
-    date = F.col("start").cast("date").alias("date")
-    met = (
-        meetings(visits, metres, least_seconds)
-        .select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"), date)
-        .groupBy("a", "b")
-        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
-        .withColumn("agent_id", F.explode(F.array("a", "b")))
-        .select("agent_id", F.posexplode("dates").alias("days_met_before", "date"))
+    agents = stored(numbered(stays.dropna(subset="agent_id"), "agent_id"))
+    visits = stored(
+        splittable_join(lasting, agents, ["agent_id"]).selectExpr(
+            "number AS owner", "lon", "lat", "in_time_local AS start", "out_time_local AS end"
+        )
     )
+    date = F.col("start").cast("date").alias("date")
+    met = daily_partners(meetings(visits, metres, least_seconds).select("owner", "other", date))
     return (
-        met.unionByName(visits.select(F.col("owner").alias("agent_id"), date), allowMissingColumns=True)
-        .groupBy("agent_id", "date")
-        .agg(
-            F.count("days_met_before").alias("contacts"),
-            F.count_if(F.col("days_met_before") == 0).alias("new_contacts"),
-        )
+        met.unionByName(visits.select(F.col("owner").alias("number"), date), allowMissingColumns=True)
+        .groupBy("number", "date")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("partners", "new_partners")))
+        .join(agents, "number")
+        .selectExpr("agent_id", "date", "partners AS contacts", "new_partners AS new_contacts")
     )
 
 
