@@ -10,17 +10,25 @@ from tripmill.functions.clock import calendar_date, clock_time, seconds_between
 from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.fingerprint import fingerprint
 from tripmill.functions.geometry import location_text, point
+from tripmill.operators.hot_keys import Plan
 from tripmill.operators.tasks import side_by_side
 from tripmill.operators.zone_index import ZoneIndex
 from tripmill.plans.trips import (
     COARSE_TRIP_ZONES,
+    HOME_STATE,
     TRIP_ZONES,
+    Weigh,
     base_trips,
+    by_agent,
     is_multi_leg,
     local_date,
+    local_start,
+    merged_weights,
     period,
     read_merged_trip_base,
     retained_trips,
+    trips_in_state,
+    weigh_trips,
 )
 from tripmill.sources.feeds import Feeds, Root
 
@@ -65,7 +73,7 @@ def _copies(base: DataFrame) -> Column:
     return (F.col("copies") if "copies" in base.columns else F.lit(1)).alias("copies")
 
 
-def _merge_equal_legs(legs: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def _merge_equal_legs(legs: DataFrame, keys: Sequence[Column | str], weigh: Plan | None = None) -> DataFrame:
     """Make one leg of all that agree in the keys and in their route.
 
     Distances add up, the links repeat once per copy and the largest weight counts. Routes are read
@@ -80,9 +88,9 @@ def _merge_equal_legs(legs: DataFrame, keys: Sequence[Column | str]) -> DataFram
         routes.route_end_text("route_taken").alias("leg_end_time"),
         routes.total_length(routes.lengths_of("_sublegs")).alias("leg_distance"),
         routes.links_of("_sublegs").alias("leg_links"),
-        "weight",
-        "copies",
+        *(() if weigh else ("weight", "copies")),
     )
+    read = weigh(read) if weigh else read
     merged = read.groupBy(read.drop("weight", "copies").columns).agg(
         F.sum("copies").cast("int").alias("_copies"), F.max("weight").alias("weight")
     )
@@ -110,13 +118,17 @@ def explode_all_trips(base: DataFrame) -> DataFrame:
     )
 
 
-def explode_multi_leg_trips(base: DataFrame) -> DataFrame:
-    """The legs of multi-leg base trips, with end coordinates and times as they were written."""
-    legs = unpack_legs(base.where(is_multi_leg()), *_TRIP, *COARSE_TRIP_ZONES, "weight", _copies(base))
+def explode_multi_leg_trips(base: DataFrame, weigh: Plan | None = None) -> DataFrame:
+    """The legs of multi-leg base trips, with end coordinates and times as they were written.
+
+    For trips without weights, ``weigh`` adds ``weight`` and ``copies`` to the legs once their routes are read.
+    """
+    weights = () if weigh else ("weight", _copies(base))
+    legs = unpack_legs(base.where(is_multi_leg()), *_TRIP, *COARSE_TRIP_ZONES, *weights)
     ends = [location_text(f"{end}_lon", f"{end}_lat").alias(f"{end}_loc") for end in ("start", "end")]
     duration = seconds_between(clock_time("leg_start_time"), clock_time("leg_end_time"))
     return (
-        _merge_equal_legs(legs, [*_TRIP, *COARSE_TRIP_ZONES, *ends])
+        _merge_equal_legs(legs, [*_TRIP, *COARSE_TRIP_ZONES, *ends], weigh)
         .withColumn("leg_duration", duration)
         .select(
             *_TRIP,
@@ -229,12 +241,23 @@ def combine_movements(retained: DataFrame, mapped_legs: DataFrame) -> DataFrame:
 def read_monthly_legs(feeds: Feeds, with_links: bool = True) -> DataFrame:
     """The monthly legs of all deliveries.
 
-    Without links, ``list_of_links`` is empty. A fingerprint then tells legs apart, and is shuffled in their place.
+    Without links, ``list_of_links`` is empty and a fingerprint tells legs apart. Routes are then read where they
+    lie, and one shuffle by agent serves to weigh the legs, merge them and drop their repeats.
     """
-    daily = explode_multi_leg_trips(read_merged_trip_base(feeds))
-    if not with_links:
-        daily = daily.withColumns({"links_key": fingerprint(daily, ["leg_links"]), "leg_links": F.lit("")})
-    return gather_monthly_legs(daily)
+    if with_links:
+        return gather_monthly_legs(explode_multi_leg_trips(read_merged_trip_base(feeds)))
+    zoned = trips_in_state(feeds.read_spread("trips"), feeds.read("geo_hierarchy"), HOME_STATE)
+    weights = merged_weights(feeds.read("agent_weights"))
+
+    def monthly(trips: DataFrame, weigh: Plan | None = None) -> DataFrame:
+        daily = explode_multi_leg_trips(trips, weigh)
+        keyed = daily.withColumns({"links_key": fingerprint(daily, ["leg_links"]), "leg_links": F.lit("")})
+        return gather_monthly_legs(keyed)
+
+    def gathered(few: DataFrame, weigh: Weigh) -> DataFrame:
+        return monthly(few.select("*", local_start()), lambda legs: weigh(legs, weights))
+
+    return by_agent(feeds, zoned, gathered, lambda many: monthly(weigh_trips(many, weights)))
 
 
 def read_mapped_legs(feeds: Feeds, layer: str, with_links: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from tripmill.operators.repeats import without_repeats
 from tripmill.operators.totals import share_of
 from tripmill.operators.weighting import exact_percentile
 from tripmill.plans.legs import list_sublegs, unpack_legs, unpack_sublegs
-from tripmill.plans.trips import UNIT_OF_END, read_trip_base, weighted_trips
+from tripmill.plans.trips import UNIT_OF_END, read_by_agent, read_trip_base, weighted_trips
 from tripmill.sources.feeds import Feeds, Root
 from tripmill.sources.scratch import checkpointed
 
@@ -73,14 +73,15 @@ def unpack_turns(legs: DataFrame, steps: str, *kept: str) -> DataFrame:
     )
 
 
-def daily_link_volumes(sublegs: DataFrame) -> DataFrame:
-    """Traversals, agents, people and person-kilometres per day, link, direction and mode."""
+def agent_link_volumes(sublegs: DataFrame) -> DataFrame:
+    """Each agent's traversals, people and person-kilometres per day, link, direction and mode."""
     km = F.when(F.col("link_distance") >= 0, F.col("link_distance") / 1000)
     return (
         sublegs.where((F.col("weight") > 0) & is_filled("link_id"))
         .drop("file_date")
         .distinct()
         .groupBy(
+            "agent_id",
             F.col("enter_time").cast("date").alias("date"),
             "link_id",
             "direction",
@@ -88,13 +89,22 @@ def daily_link_volumes(sublegs: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("traversals"),
-            F.count_distinct("agent_id").alias("agents"),
             F.sum("weight").alias("volume"),
             F.sum(km * F.col("weight")).alias("person_km"),
         )
     )
 
 
+def daily_link_volumes(agent_volumes: DataFrame) -> DataFrame:
+    """The ``agent_link_volumes`` of all agents together, with the number of agents."""
+    return agent_volumes.groupBy("date", "link_id", "direction", "travel_mode").agg(
+        F.sum("traversals").alias("traversals"),
+        F.count("agent_id").alias("agents"),
+        F.sum("volume").alias("volume"),
+        F.sum("person_km").alias("person_km"),
+    )
+
+
 def car_traversals(trips: DataFrame) -> DataFrame:
     """The ``timed_traversals`` of named links by car, with each trip counted once."""
     by_car = F.filter("links_info", lambda leg: label(leg["mode"]) == "CAR")
@@ -263,7 +273,7 @@ def busy_corridors(trips: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def link_volumes(spark: SparkSession, root: Root) -> DataFrame:
     """Weighted daily traversals of every link, by direction and mode."""
-    return daily_link_volumes(list_sublegs(read_trip_base(Feeds(spark, root))))
+    return daily_link_volumes(read_by_agent(Feeds(spark, root), lambda base: agent_link_volumes(list_sublegs(base))))
 
 
 def link_congestion(spark: SparkSession, root: Root) -> DataFrame:
