@@ -81,6 +81,26 @@ def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
         assert by_word.encode(texts) == whole.encode(texts)
 
 
+def test_plain_words_are_only_merged_and_get_the_same_ids(monkeypatch):
+    definition, chance = Path(tokenizer_file(WORD_BPE)).read_text("utf-8"), random.Random(2)
+    by_word, whole = WordEncoder(definition), TextEncoder(definition)
+    each_character = [f"{c} a{c} {c}A, É{c}à.".encode() for c in map(chr, range(0x400))]
+    assert by_word.encode(each_character) == whole.encode(each_character)
+
+    letters, marks = list(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)]))), ["", "", ".", ",;:", '!?)"']
+    words = ["".join(chance.choices(letters, k=chance.randint(1, 9))) + chance.choice(marks) for _ in range(3000)]
+    texts = [" ".join(chance.choices(words, k=count)).encode() for count in range(100)]
+    monkeypatch.setattr(by_word, "_tokenizer", None)
+    assert by_word.encode(texts) == whole.encode(texts)
+
+
+def test_a_tokenizer_with_other_steps_prepares_every_word_itself():
+    cased = Tokenizer.from_file(tokenizer_file(WORD_BPE))
+    cased.normalizer = None
+    texts = ["Élan, and MORE more.".encode()]
+    assert WordEncoder(cased.to_str()).encode(texts) == TextEncoder(cased.to_str()).encode(texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_used_by_word():
     with pytest.raises(ValueError, match="word by word"):
         WordEncoder(Path(tokenizer_file(BYTE_BPE)).read_text("utf-8"))

@@ -1,10 +1,12 @@
 """Public tokenizers, wrapped for use in tasks. Their files are read where the job starts, and broadcast."""
 
 import base64
+import json
 import math
 import os
 import re
 from collections.abc import Callable, Sequence
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,38 @@ BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _LONGEST_BLANK = 2**19
 _WORD_PROBE = "It's  a Probe,\n\tof 12 (naïve) words.\r\n"
 
+# How tokenizers of the CLIP family prepare a text for merging.
+_CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _CLIP_PATTERN}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+    "post_processor": None,
+}
+
+# Letters of Latin-1 in UTF-8, and then perhaps punctuation.
+_PUNCTUATION = b'.,;:!?)"'
+_PLAIN_WORD = re.compile(rb"(?:[A-Za-z]|\xc3[^\x97\xb7])+[%b]*" % _PUNCTUATION)
+
+# Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _UNPRINTED.index(byte) if byte in _UNPRINTED and byte != 0x20 else byte for byte in range(256)]
+
+# Holds the place of an unknown word. No id ends in such a byte.
+_GAP = b"\xff" * 4
+
 
 def tokenizer_file(name: str) -> str:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -89,6 +123,52 @@ class TextEncoder:
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
 
+class _PlainWords:
+    """Encodes plain words by the merges alone, as preparing them costs a tokenizer more than merging.
+
+    All that the CLIP family does to such a word is to lower its case and part the letters from the punctuation.
+    """
+
+    def __init__(self, settings: dict):
+        bare = {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
+        self._merges, model = TextEncoder(json.dumps(settings | bare)), settings["model"]
+        self._ends_piece = np.zeros(max(model["vocab"].values()) + 1, bool)
+        self._ends_piece[[number for token, number in model["vocab"].items() if token.endswith("</w>")]] = True
+
+    @staticmethod
+    def suits(settings: dict) -> bool:
+        model = settings["model"]
+        symbols = (chr(code) for code in _SPELLING if code != 0x20)
+        return (
+            all(settings.get(step) == value for step, value in _CLIP_STEPS.items())
+            and model.get("end_of_word_suffix") == "</w>"
+            and not (model.get("ignore_merges") or model.get("continuing_subword_prefix"))
+            and all(f"{symbol}</w>" in model["vocab"] for symbol in symbols)
+            and all(token["content"].startswith("<") for token in settings.get("added_tokens", ()))
+        )
+
+    def encode(self, words: Sequence[bytes]) -> list[bytes]:
+        letters = [word.rstrip(_PUNCTUATION) for word in words]
+        marks = list(map(bytes.removeprefix, words, letters))
+        pieces = b" ".join(filter(None, chain.from_iterable(zip(letters, marks)))).decode().lower().encode()
+        (ids,) = self._merges.encode([pieces.decode("latin-1").translate(_SPELLING).encode()])
+        piece_ends = 4 * np.flatnonzero(self._ends_piece[np.frombuffer(ids, "<u4")]) + 4
+        ends = piece_ends[np.cumsum(np.fromiter(map(bool, marks), int) + 1) - 1].tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+
+class _KnownWords(dict):
+    """The ids of words. Any other word gives a gap, and is noted in ``missed``."""
+
+    def __init__(self):
+        super().__init__()
+        self.missed: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> bytes:
+        self.missed.append(word)
+        return _GAP
+
+
 class WordEncoder(TextEncoder):
     """The same ids several times as fast, for tokenizers that drop white space: each word is encoded once."""
 
@@ -97,17 +177,19 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known, settings = _KnownWords(), json.loads(definition)
+        self._plain = _PlainWords(settings) if _PlainWords.suits(settings) else None
         (self._divider,) = super().encode([b"\0"])
         if self.encode([_WORD_PROBE.encode()]) != super().encode([_WORD_PROBE.encode()]):
             raise ValueError("this tokenizer encodes white space, so its texts cannot be encoded word by word")
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        split = list(map(bytes.split, texts))
-        unknown = list(set().union(*split).difference(self._known))
-        for first in range(0, len(unknown), 256):
-            self._learn(unknown[first : first + 256])
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        self._known.missed.clear()
+        ids_of = self._known.__getitem__
+        around_gaps = [b"".join(map(ids_of, text.split())).split(_GAP) for text in texts]
+        self._learn(list(dict.fromkeys(self._known.missed)))
+        fillings = map(ids_of, self._known.missed)
+        encoded = [b"".join([*chain.from_iterable(zip(runs, fillings)), last]) for *runs, last in around_gaps]
         # Frequent words are met early, so the latest are forgotten first.
         if len(self._known) > self.REMEMBERED_WORDS:
             while len(self._known) > 0.8 * self.REMEMBERED_WORDS:
@@ -115,9 +197,18 @@ class WordEncoder(TextEncoder):
         return encoded
 
     def _learn(self, words: list[bytes]) -> None:
+        plain = list(filter(_PLAIN_WORD.fullmatch, words)) if self._plain else []
+        others = list(filterfalse(set(plain).__contains__, words))
+        for first in range(0, len(words), 256):
+            if some := plain[first : first + 256]:
+                self._known.update(zip(some, self._plain.encode(some)))
+            if some := others[first : first + 256]:
+                self._known.update(zip(some, self._encode_words(some)))
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Encode many words in one call, with NUL words between them, unless they hold its ids themselves."""
         (joined,) = super().encode([b" \0 ".join(words)])
         encoded = joined.split(self._divider) if self._divider else []
         if len(encoded) != len(words) or math.gcd(4, *map(len, encoded)) != 4:
             encoded = super().encode(words)
-        self._known.update(zip(words, encoded))
+        return encoded
