@@ -164,6 +164,27 @@ def test_crowded_points_find_their_sites_and_ties_in_about_one_shuffled_row_each
     assert winners == {tuple(at): own.argmax() if own.any() else None for at, own in zip(points.tolist(), tied)}
 
 
+@pytest.mark.parametrize("cuttings", [0, 3], ids=["in parts", "cut again"])
+def test_a_hub_inside_a_ring_of_sites_finds_what_all_pairs_find(spark, monkeypatch, cuttings):
+    sizes = {"_CUTTINGS": cuttings, "_POINTS_PER_PATCH": 20, "_POINTS_PER_PART": 100, "_PAIRS_AT_ONCE": 1000}
+    for name, size in sizes.items():
+        monkeypatch.setattr(f"tripmill.operators.nearest.{name}", size)
+    chance = np.random.default_rng(5)
+    points = (151, -33) + np.concatenate([chance.normal(0, spread, (700, 2)) for spread in (1e-6, 1e-3, 2e-2)])
+    angles = chance.random(400) * 2 * math.pi
+    sites = (151, -33) + np.column_stack([np.cos(angles) / math.cos(math.radians(33)), np.sin(angles)]) / 100
+    named = frame(spark, "lon double, lat double, site int", [(*at, n) for n, at in enumerate(sites.tolist())])
+    unplaced = [(None, None), (151.0, None), (None, -33.0)]
+    found = nearest_site(frame(spark, "lon double, lat double", [*points.tolist(), *unplaced]), named, 1500.0, 0.5)
+
+    (x1, y1), (x2, y2) = np.radians(points).T[:, :, None], np.radians(sites).T
+    half = np.sin((y2 - y1) / 2) ** 2 + np.cos(y1) * np.cos(y2) * np.sin((x2 - x1) / 2) ** 2
+    metres = 2 * 6_371_000 * np.arcsin(np.sqrt(half))
+    tied = metres <= np.minimum(metres.min(axis=1, keepdims=True) + 0.5, 1500)
+    expected = [(*at, int(own.argmax()) if own.any() else None) for at, own in zip(points.tolist(), tied)]
+    assert Counter(tuples(found, "lon", "lat", "site")) == Counter(expected + [(*at, None) for at in unplaced])
+
+
 @pytest.mark.parametrize("broadcast_limit", [2**30, 0], ids=["broadcast", "shuffled"])
 def test_nearest_outline_counts_holes_breaks_ties_and_keeps_far_points(spark, broadcast_limit):
     layer = [("b", f"POLYGON ({box(0, 0, 8, 8)}, {box(2, 2, 6, 6)})"), ("a", f"POLYGON ({box(8, 0, 9, 8)})")]

@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
-from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tripmill.functions.evaluation import evaluated_once
 from tripmill.functions.geometry import (
@@ -18,29 +19,36 @@ from tripmill.functions.geometry import (
 )
 from tripmill.functions.grids import grid_line, grid_lines
 from tripmill.operators.broadcasts import BROADCAST_LIMIT_BYTES, broadcast_if_within
-from tripmill.operators.hot_keys import splittable_join, without_partitioning
+from tripmill.operators.hot_keys import PARTS, splittable_join, without_partitioning
 from tripmill.operators.outlines import LayerSize, edges_of, parse_layer
+from tripmill.operators.tasks import runs_in_tasks
 from tripmill.sources.scratch import checkpointed, checkpointed_with, stored
 
 _FINEST_LEVEL = 5
 _AXES = ("_x", "_y", "_z")
+_HALF_WIDTHS = {axis: f"{axis}_half" for axis in _AXES}
 
 # Searches go this much further than they need to, so that rounding loses no site.
 _SLACK_M = 1e-3
 _SLACK_M2 = 1.0
 
-# Space is cut into blocks, and each block into patches that hold about so many points, or so many sites.
-_BLOCK_M = 4096.0
-_POINTS_PER_PATCH = 128
-_SITES_PER_PATCH = 2
+# Space is cut into blocks, and crowded ones again and again into patches of about so many points, or so many sites.
+_BLOCK_M = 16384.0
+_CUTTINGS = 3
+_POINTS_PER_PATCH = 8192
+_SITES_PER_PATCH = 256
 
-# What a block, or a filed site or edge takes, apart from its name.
-_BLOCK_BYTES = 32
-_SITE_BYTES = 96
+# A task takes so many points of a patch at a time, and compares so many pairs of a point and a site.
+_POINTS_PER_PART = 50_000
+_PAIRS_AT_ONCE = 2**18
+
+# What the cuts or parts of a patch take, all its cubes in a search, and a filed edge apart from its name.
+_CUT_BYTES = 32
+_SEARCH_BYTES = 1024
 _EDGE_BYTES = 80
 
-# Sites may grow with the data, and two tables are made of them.
-_SITE_BROADCAST_BYTES = 64 * 2**20
+# Patches grow with the data, and several tables are made of them.
+_PATCH_BROADCAST_BYTES = 64 * 2**20
 
 
 def with_nearest_sites(
@@ -64,7 +72,7 @@ def nearest_site(
     sites: DataFrame,
     max_metres: float,
     tie_metres: float = 0.0,
-    broadcast_limit: int = _SITE_BROADCAST_BYTES,
+    broadcast_limit: int = _PATCH_BROADCAST_BYTES,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``site`` and great-circle ``metres`` of the nearest site within the limit, or nulls.
@@ -73,42 +81,59 @@ def nearest_site(
     of the nearest tie, and the least ``site`` wins. Both must agree in the columns named by ``within``.
 
     Both sides grow with the data, and in a city every point has thousands of sites within the limit. So
-    neighbouring points form a patch, which is smaller where points or sites are dense. One search per patch
-    finds the few sites that can be nearest to any of its points, and each point is joined to them once.
+    some thousand neighbouring points form a patch, which is smaller where points or sites are dense. One search
+    per patch finds the sites that can be nearest to any of its points, and one shuffle brings both together.
     Until only ties are left, distances are chords, which order as arcs do and need no trigonometry.
     """
     on_sphere = dict(zip(_AXES, space_coordinates("lon", "lat")))
-    distinct, (site_bytes,) = checkpointed_with(
-        sites.groupBy(*within, "lon", "lat").agg(F.min("site").alias("site")).withColumns(on_sphere),
-        F.zeroifnull(F.sum(F.octet_length(F.col("site").cast("string")) + _SITE_BYTES)),
-    )
-    block = min(max(max_metres, 2.0**_FINEST_LEVEL), _BLOCK_M)
-    placed = _with_patches(stored(points).withColumns(on_sphere), distinct, block, within)
-    patches = placed.groupBy(*within, "_patch").agg(
+    distinct = checkpointed(sites.groupBy(*within, "lon", "lat").agg(F.min("site").alias("site")))
+    distinct = distinct.withColumns(on_sphere)
+    placed = _with_patches(stored(points).withColumns(on_sphere), distinct, within)
+    boxes = placed.groupBy(*within, "_patch").agg(
         *(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _AXES),
-        (_norm(F.max(axis) - F.min(axis) for axis in _AXES) / 2).alias("_radius"),
+        *(((F.max(axis) - F.min(axis)) / 2).alias(half) for axis, half in _HALF_WIDTHS.items()),
+        F.ceil(F.count("*") / _POINTS_PER_PART).alias(PARTS),
+    )
+    is_crowded = F.col(PARTS) > 1
+    patches, (count, crowded) = checkpointed_with(boxes, F.count("*"), F.count_if(is_crowded))
+
+    # A patch that is still crowded is dealt over tasks in parts, each of which gets all its candidates.
+    parts = patches.where(is_crowded).select("_patch", PARTS)
+    own_part = F.zeroifnull(F.pmod(F.xxhash64(*points.columns), PARTS)).alias("_part")
+    every_part = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)).alias("_part")
+    dealt = placed.join(broadcast_if_within(parts, crowded * _CUT_BYTES, _PATCH_BROADCAST_BYTES), "_patch", "left")
+    found = _candidate_sites(patches, distinct, max_metres, tie_metres, count * _SEARCH_BYTES, broadcast_limit, within)
+    shortlisted = _with_close_sites(
+        dealt.select(*points.columns, "_patch", own_part),
+        found.select("_site", "_patch", every_part),
+        _tie_m2(max_metres, tie_metres),
     )
-    candidates = _candidate_sites(patches, distinct, max_metres, tie_metres, site_bytes, broadcast_limit, within)
-    joined = splittable_join(placed.drop(*_AXES), candidates, ["_patch"], "left")
-    located = joined.select(*points.columns, "_candidates", evaluated_once(**on_sphere))
-    winner = _nearest_of(F.col("_candidates"), max_metres, tie_metres)
-    nearest = located.select(*points.columns, evaluated_once(winner=winner))
+    winner = _nearest_of(F.col("_close"), max_metres, tie_metres)
+    nearest = shortlisted.select(*points.columns, evaluated_once(winner=winner))
     return nearest.select(*points.columns, "winner.site", F.col("winner.distance").alias("metres"))
 
 
-def _with_patches(points: DataFrame, sites: DataFrame, block: float, within: Sequence[str]) -> DataFrame:
-    """Add each point's ``_patch``. Only blocks that need cutting are listed, and the map bounds their number."""
-    own_block = _cube(F.lit(block), within).alias("_block")
-    loads = points.select(own_block, F.lit(1 / _POINTS_PER_PATCH).alias("patches")).union(
-        sites.select(own_block, F.lit(1 / _SITES_PER_PATCH))
-    )
-    cuts = loads.groupBy("_block").agg(F.ceil(F.sqrt(F.sum("patches"))).alias("_cuts")).where("_cuts > 1")
-    cuts, (count,) = checkpointed_with(cuts, F.count("*"))
-    return (
-        points.select("*", own_block)
-        .join(broadcast_if_within(cuts, count * _BLOCK_BYTES, _SITE_BROADCAST_BYTES), "_block", "left")
-        .select(*points.columns, _cube(block / F.coalesce("_cuts", F.lit(1)), within).alias("_patch"))
+def _with_patches(points: DataFrame, sites: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add each point's ``_patch``. Only cubes that need cutting are listed, and each stands for many rows."""
+    own_cube = _cube(F.col("_size"), within).alias("_patch")
+    finer = (F.col("_size") / F.ceil(F.sqrt("patches"))).alias("_finer")
+    loads = points.select(*within, *_AXES, F.lit(1 / _POINTS_PER_PATCH).alias("patches")).union(
+        sites.select(*within, *_AXES, F.lit(1 / _SITES_PER_PATCH))
     )
+    placed, loads = (rows.withColumn("_size", F.lit(_BLOCK_M)) for rows in (points, loads))
+
+    def cut(rows: DataFrame, cuts: DataFrame, how: str) -> DataFrame:
+        joined = rows.select("*", own_cube).join(cuts, "_patch", how)
+        return joined.withColumn("_size", F.coalesce("_finer", "_size")).select(rows.columns)
+
+    for _ in range(_CUTTINGS):
+        crowded = loads.groupBy(own_cube, "_size").agg(F.sum("patches").alias("patches")).where("patches > 2")
+        cuts, (count,) = checkpointed_with(crowded.select("_patch", finer), F.count("*"))
+        if not count:
+            break
+        cuts = broadcast_if_within(cuts, count * _CUT_BYTES, _PATCH_BROADCAST_BYTES)
+        placed, loads = cut(placed, cuts, "left"), cut(loads, cuts, "inner")
+    return placed.select(*points.columns, own_cube)
 
 
 def _candidate_sites(
@@ -116,70 +141,106 @@ def _candidate_sites(
     sites: DataFrame,
     max_metres: float,
     tie_metres: float,
-    site_bytes: int,
+    search_bytes: int,
     broadcast_limit: int,
     within: Sequence[str],
 ) -> DataFrame:
-    """Per ``_patch``, the ``_candidates`` that may be nearest or tie anywhere within its ``_radius``.
+    """Each patch with every ``_site`` that may be nearest or tie anywhere in the box around its points.
 
     Sites are filed in cubes of 2**level metres, which know no poles or date line. One sample site from each
     of a patch's own cubes bounds its reach, and only the few cubes of the size that fits this bound are
-    searched. A second search, bounded by the nearest site found, leaves just the candidates.
+    searched. That finds the site nearest to the centre. A second search keeps the sites that can match it.
+    Patches are the small side of these joins, so a site is shuffled only where it is a sample or a candidate.
     """
-    top_level = max(math.ceil(math.log2(2 * max_metres)), _FINEST_LEVEL)
-    sizes = [2.0**level for level in range(_FINEST_LEVEL, top_level + 1)]
-    size, reach, radius = F.col("_size"), F.col("_reach"), F.col("_radius")
-    own_cube, chord = _cube(size, within), _norm(F.col(axis) - F.col("_at")[axis] for axis in _AXES)
-
-    filed = sites.withColumn("_size", F.explode(F.lit(sizes))).select(
-        own_cube.alias("_cube"), F.struct("lon", "lat", *_AXES).alias("_at"), "site"
-    )
-    samples = without_partitioning(filed.groupBy("_cube").agg(F.min("_at").alias("_at")), "_cube")
-    filed, samples = (
-        broadcast_if_within(side, site_bytes * len(sizes), broadcast_limit) for side in (filed, samples)
+    top_level = math.ceil(math.log2(2 * (max_metres + tie_metres + _BLOCK_M)))
+    sizes = F.explode(F.lit([2.0**level for level in range(_FINEST_LEVEL, top_level + 1)]))
+    size, reach, at = F.col("_size"), F.col("_reach"), F.col("_at")
+    halves = {axis: F.col(half) for axis, half in _HALF_WIDTHS.items()}
+    radius, chord = _norm(halves.values()), _norm(F.col(axis) - at[axis] for axis in _AXES)
+    own_cube = _cube(size, within).alias("_cube")
+    filed = sites.withColumn("_size", sizes).select(
+        own_cube, F.struct(*_AXES).alias("_at"), F.struct("lon", "lat", "site").alias("_site")
     )
-    bound = (F.least(F.min(chord) + radius, F.lit(max_metres)) + radius + tie_metres + _SLACK_M).alias("_reach")
     fitting_level = F.least(F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL)), F.lit(top_level))
     steps = {f"{axis}_step": grid_lines(F.col(axis) - reach, F.col(axis) + reach, size) for axis in _AXES}
-    in_reach = (F.xxhash64(*within, size, *steps) == F.col("_cube")) & (chord <= reach)
 
-    def bounded_by(found: DataFrame) -> DataFrame:
-        return found.groupBy(patches.columns).agg(bound)
+    def small(side: DataFrame) -> DataFrame:
+        return broadcast_if_within(without_partitioning(side, "_cube"), search_bytes, broadcast_limit)
 
-    def sites_in_reach(probes: DataFrame) -> DataFrame:
-        probes = probes.withColumn("_size", F.pow(2.0, fitting_level))
+    def sites_within(metres: Column, probes: DataFrame) -> DataFrame:
+        probes = probes.withColumn("_reach", metres + _SLACK_M).withColumn("_size", F.pow(2.0, fitting_level))
         for name, along_axis in steps.items():
             probes = probes.withColumn(name, F.explode(along_axis))
-        return probes.join(filed, in_reach)
+        probes = probes.withColumn("_cube", F.xxhash64(*within, size, *steps)).drop("_size", *steps)
+        return filed.join(small(probes), "_cube").where(chord <= reach)
+
+    # A sample from a cube that is much smaller than the patch would hardly shorten its reach.
+    in_own_cubes = patches.withColumn("_size", sizes).where(4 * size >= radius).select(*patches.columns, own_cube)
+    wanted = filed.join(small(in_own_cubes.select("_cube").distinct()), "_cube", "left_semi")
+    samples = wanted.groupBy("_cube").agg(F.min(at).alias("_at"))
+    sampled = in_own_cubes.join(small(samples), "_cube", "left")
+    least = F.min(chord).alias("_least")
+    roughly = sampled.groupBy(patches.columns).agg(least)
+    measured = sites_within(F.least("_least", radius + max_metres), roughly).groupBy(patches.columns).agg(least)
+    central = sites_within(F.col("_least"), measured).groupBy(*measured.columns).agg(F.min(at).alias("_central"))
+
+    # Between two sites, the difference of the squared chords is linear in space, and so least at a corner of the box.
+    rival = F.col("_central")
+    behind = chord**2 - _norm(F.col(axis) - rival[axis] for axis in _AXES) ** 2
+    regained = 2 * sum(half * F.abs(at[axis] - rival[axis]) for axis, half in halves.items())
+    from_box = _norm(F.greatest(F.abs(at[axis] - F.col(axis)) - half, F.lit(0.0)) for axis, half in halves.items())
+    furthest = F.least(F.col("_least") + radius, F.lit(max_metres)) + radius + tie_metres
+    return sites_within(furthest, central).where(
+        (behind - regained <= _tie_m2(max_metres, tie_metres)) & (from_box <= max_metres + _SLACK_M)
+    )
 
-    # A sample from a cube that is smaller than the patch would hardly shorten its reach.
-    in_own_cubes = patches.withColumn("_size", F.explode(F.lit(sizes))).where(size >= F.least(radius, F.lit(sizes[-1])))
-    roughly = bounded_by(in_own_cubes.join(samples, own_cube == F.col("_cube"), "left"))
-    found = sites_in_reach(bounded_by(sites_in_reach(roughly)))
-    return found.groupBy("_patch").agg(F.collect_list(F.struct("_at.*", "site")).alias("_candidates"))
 
+def _tie_m2(max_metres: float, tie_metres: float) -> float:
+    """By how much the squared chord to a tied site can exceed the least."""
+    return 2 * (tie_metres * (max_metres + tie_metres) + _SLACK_M2)
 
-def _nearest_of(candidates: Column, max_metres: float, tie_metres: float) -> Column:
-    """The ``site`` and ``distance`` of the winner among a point's candidates, null if none is within the limit.
 
-    The scalar product of two positions falls by half their squared chord, and is the cheapest way to compare them.
-    """
+def _with_close_sites(points: DataFrame, candidates: DataFrame, tie_m2: float) -> DataFrame:
+    """Add to each point the ``_close`` sites: those candidates of its patch that are nearest or may tie."""
+    schema = StructType([*points.schema, StructField("_close", ArrayType(candidates.schema["_site"].dataType))])
+    together = points.groupBy("_patch", "_part").cogroup(candidates.groupBy("_patch", "_part"))
+    return together.applyInArrow(lambda own, sites: _shortlist(own, sites, tie_m2), schema)
+
+
+@runs_in_tasks
+def _shortlist(points: pa.Table, candidates: pa.Table, tie_m2: float) -> pa.Table:
+    """The scalar product of two positions falls by half their squared chord, and is the cheapest way to compare."""
+    sites = candidates["_site"].combine_chunks()
+    pairs = [np.empty(0, np.int64)]
+    if len(sites):
+        here, there = _in_space(points["lon"], points["lat"]).T, _in_space(sites.field("lon"), sites.field("lat"))
+        step = max(_PAIRS_AT_ONCE // len(sites), 1)
+        for first in range(0, len(points), step):
+            products = here[first : first + step] @ there
+            is_close = products >= products.max(axis=1, keepdims=True) - tie_m2 / 2
+            pairs.append(np.flatnonzero(is_close) + first * len(sites))
+    point, site = np.divmod(np.concatenate(pairs), len(sites))
+    starts = np.searchsorted(point, np.arange(len(points) + 1))
+    return points.append_column("_close", pa.ListArray.from_arrays(starts, sites.take(site)))
+
+
+def _in_space(lon: pa.Array, lat: pa.Array) -> np.ndarray:
+    lon, lat = (np.radians(np.asarray(degrees, np.float64)) for degrees in (lon, lat))
+    return EARTH_RADIUS_M * np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _nearest_of(sites: Column, max_metres: float, tie_metres: float) -> Column:
+    """The ``site`` and ``distance`` of the winner among a point's close sites, null if none is within the limit."""
 
     def measured(site: Column) -> Column:
         distance = great_circle_m("lon", "lat", site["lon"], site["lat"])
         return F.struct(site["site"].alias("site"), distance.alias("distance"))
 
-    def nearly_nearest(products: Column) -> Column:
-        bound = F.array_max(products) - tie_metres * (max_metres + tie_metres) - _SLACK_M2
-        close = _given(bound, lambda least: F.filter(candidates, lambda _, at: products[at] >= least))
-        return F.filter(F.transform(close, measured), lambda site: site["distance"] <= max_metres)
-
     def least_tied(close: Column) -> Column:
         bound = F.array_min(close["distance"]) + tie_metres
         return F.array_min(_given(bound, lambda most: F.filter(close, lambda site: site["distance"] <= most)))
 
-    products = F.transform(candidates, lambda site: reduce(add, (F.col(axis) * site[axis] for axis in _AXES)))
-    return _given(_given(products, nearly_nearest), least_tied)
+    return _given(F.filter(F.transform(sites, measured), lambda site: site["distance"] <= max_metres), least_tied)
 
 
 def _given(value: Column, result: Callable[[Column], Column]) -> Column:
